@@ -6,7 +6,8 @@ WITH centres AS (
 ),
 matches AS (
     SELECT region, place_id, match_rank,
-           if(abs(latitude) <= 90 AND abs(longitude) <= 180, DISTANCE(lon, lat, longitude, latitude), NULL) AS km
+           CASE WHEN isfinite(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180
+                THEN DISTANCE(lon, lat, longitude, latitude) END AS km
     FROM centres JOIN geocoder_places USING (region)
 )
 SELECT region,
