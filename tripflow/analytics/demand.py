@@ -18,7 +18,7 @@ from tripflow.functions.times import (
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.keyed import most_common
 from tripflow.operators.regions import with_country
-from tripflow.sources.scratch import save, snapshot
+from tripflow.sources.scratch import checkpoint, snapshot
 
 HOURS_PER_WEEK = DAYS_PER_WEEK * HOURS_PER_DAY
 
@@ -53,7 +53,7 @@ def weekly_series(trips: DataFrame, average_weeks: int = 4) -> DataFrame:
 def country_rollup(trips: DataFrame, places: DataFrame) -> DataFrame:
     """Trips, active days and datasources per country, region and month, with subtotals at each `level`."""
     # The rollup copies its input for every level and distinct count, so it is given days, not trips.
-    days = save(trips.groupBy("region", day_of("departure_time").alias("day"), "datasource").count())
+    days = checkpoint(trips.groupBy("region", day_of("departure_time").alias("day"), "datasource").count())
     countries = with_country(days.select("region").distinct(), places).select("region", "country")
     groups = ["country", "region", "departure_month"]
     level = F.get(F.lit(["month", "region", "country", "total"]), F.bit_count(F.grouping_id()))
@@ -145,7 +145,7 @@ def peak_windows(journeys: DataFrame, seconds: int = SECONDS_PER_HOUR, cell_leng
     second = F.col("second")
     own_slot = F.floor(second / seconds)
     slots_in_reach = F.explode(F.array(own_slot - 1, own_slot))
-    departures = save(
+    departures = checkpoint(
         journeys.select(
             "region", epoch_seconds("departure_time").alias("second"), cell_of("origin", cell_length).alias("cell")
         )

@@ -8,7 +8,7 @@ from tripflow.functions.times import DAYS_PER_WEEK, day_of, is_weekend, week_sta
 from tripflow.operators.joins import with_group_total
 from tripflow.operators.keyed import most_common
 from tripflow.operators.trips import CELL_PAIR, with_cells
-from tripflow.sources.scratch import save
+from tripflow.sources.scratch import checkpoint
 
 
 def similar_groups(journeys: DataFrame, cell_length: int = 6) -> DataFrame:
@@ -31,7 +31,7 @@ def flow_matrix(journeys: DataFrame, cell_length: int = 5) -> DataFrame:
     """Each region's origin-destination matrix for weekdays and weekends, with shares and return flows."""
     day_type = F.when(is_weekend("departure_time"), "weekend").otherwise("weekday").alias("day_type")
     counted = with_cells(journeys, cell_length).groupBy("region", day_type, *CELL_PAIR)
-    flows = save(counted.agg(F.count("*").alias("trips")))
+    flows = checkpoint(counted.agg(F.count("*").alias("trips")))
     both_directions = Window.partitionBy("region", "day_type", F.least(*CELL_PAIR), F.greatest(*CELL_PAIR))
     returning = F.sum("trips").over(both_directions) - F.when(_changes_cell(), F.col("trips")).otherwise(0)
     return (
@@ -47,7 +47,7 @@ def flow_matrix(journeys: DataFrame, cell_length: int = 5) -> DataFrame:
 
 def busiest_routes(journeys: DataFrame, count: int = 10, cell_length: int = 6) -> DataFrame:
     """Each region's `count` busiest pairs of different cells, in either direction, with their peak hour."""
-    routes = save(
+    routes = checkpoint(
         _by_cell_and_hour(journeys, cell_length)
         .where(_changes_cell())
         .withColumns({"cell_a": F.least(*CELL_PAIR), "cell_b": F.greatest(*CELL_PAIR)})

@@ -1,17 +1,19 @@
 """Where trips start and end, and how far they go."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.boxes import BOUNDS, box_contains
-from tripflow.functions.geohash import cell_centre, cell_text, enclosing_cells
-from tripflow.functions.points import distance_km
+from tripflow.functions.geohash import cell_at, cell_centre, cell_text, grid_position, parent_cell
+from tripflow.functions.points import TRIP_ENDS, distance_km, lon_lat
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.ordered import exact_percentiles, percentile_points
-from tripflow.operators.proximity import tile_of, with_nearby_tiles
 from tripflow.operators.regions import place_position
-from tripflow.operators.trips import computed_once, with_cells
-from tripflow.sources.scratch import save, snapshot
+from tripflow.operators.tiles import tile_of, with_nearby_tiles
+from tripflow.operators.trips import computed_once
+from tripflow.sources.scratch import checkpoint, snapshot
 
 SHORT_TRIP_KM = 2
 LONG_TRIP_KM = 50
@@ -20,7 +22,7 @@ MAP_CELL_LENGTHS = range(3, 8)
 
 def trimmed_boxes(located: DataFrame, trim_percent: int = 1) -> DataFrame:
     """Each region's box around both trip ends, without the outermost `trim_percent` on every side."""
-    points = save(located.select("region", F.explode(F.array("origin", "destination")).alias("point")))
+    points = checkpoint(located.select("region", F.explode(F.array("origin", "destination")).alias("point")))
     corners = percentile_points(points, ["region"], "point", {"min": trim_percent, "max": 100 - trim_percent})
     boxes = corners.select("region", *(F.col(name.replace("_", ".")).alias(name) for name in BOUNDS))
     return (
@@ -36,7 +38,7 @@ def trimmed_boxes(located: DataFrame, trim_percent: int = 1) -> DataFrame:
 
 def distance_summary(journeys: DataFrame) -> DataFrame:
     """Counts of short and long trips per region, and the total, mean, median and 90th percentile length."""
-    lengths = save(journeys.select("region", distance_km("origin", "destination").alias("km")))
+    lengths = checkpoint(journeys.select("region", distance_km("origin", "destination").alias("km")))
     totals = lengths.groupBy("region").agg(
         F.count("*").alias("trips"),
         F.count_if(F.col("km") < SHORT_TRIP_KM).alias("short_trips"),
@@ -50,26 +52,31 @@ def distance_summary(journeys: DataFrame) -> DataFrame:
 
 def heatmap(located: DataFrame, lengths: range = MAP_CELL_LENGTHS) -> DataFrame:
     """Origins and destinations per cell at each zoom level. Coarser levels are summed from the finest."""
-    ends = F.stack(F.lit(2), "origin_cell", F.lit(False), "destination_cell", F.lit(True))
-    centre = F.coalesce(*(F.when(F.col("cell_length") == n, cell_centre("cell", n)) for n in lengths))
-    cells = (
-        with_cells(located, max(lengths))
-        .select(ends.alias("finest", "arrives"))
-        .groupBy("finest")
+    finest = max(lengths)
+    column, row = grid_position("point", finest)
+    counts = checkpoint(
+        located.select(F.stack(F.lit(2), "origin", F.lit(False), "destination", F.lit(True)).alias("point", "arrives"))
+        .groupBy(column.alias("column"), row.alias("row"))
         .agg(F.count_if(~F.col("arrives")).alias("origins"), F.count_if("arrives").alias("destinations"))
-        .select("origins", "destinations", F.inline(enclosing_cells("finest", lengths)))
-        .groupBy("cell_length", "cell")
-        .agg(F.sum("origins").alias("origins"), F.sum("destinations").alias("destinations"))
-    )
-    return cells.select(
-        cell_text("cell", F.col("cell_length")).alias("cell"),
-        "cell_length",
-        "origins",
-        "destinations",
-        centre["lon"].alias("centre_lon"),
-        centre["lat"].alias("centre_lat"),
+        .select(cell_at("column", "row", finest).alias("cell"), "origins", "destinations")
     )
 
+    def level(length: int) -> DataFrame:
+        summed = counts.groupBy(parent_cell("cell", finest - length).alias("cell")).agg(
+            F.sum("origins").alias("origins"), F.sum("destinations").alias("destinations")
+        )
+        lon, lat = lon_lat(cell_centre("cell", length))
+        return (counts if length == finest else summed).select(
+            cell_text("cell", length).alias("cell"),
+            F.lit(length).alias("cell_length"),
+            "origins",
+            "destinations",
+            lon.alias("centre_lon"),
+            lat.alias("centre_lat"),
+        )
+
+    return reduce(DataFrame.unionByName, map(level, lengths))
+
 
 def flows_between_places(journeys: DataFrame, places: DataFrame, max_km: float = 30) -> DataFrame:
     """Assign both ends of each journey to the nearest place within `max_km`, and count the flows.
@@ -82,7 +89,7 @@ def flows_between_places(journeys: DataFrame, places: DataFrame, max_km: float =
     tiles = snapshot(in_reach.groupBy("tile").agg(F.collect_list(F.struct("position", "place_id")).alias("places")))
 
     trips = journeys.select("row_id", "origin", "destination")
-    for end in ("origin", "destination"):
+    for end in TRIP_ENDS:
         near = lookup_join(trips.withColumn("tile", tile_of(end, max_km)), tiles, ["tile"])
         trips = (
             computed_once(near, {"nearest": _nearest_place(end)})
@@ -95,7 +102,7 @@ def flows_between_places(journeys: DataFrame, places: DataFrame, max_km: float =
         .groupBy("origin_place_id", "destination_place_id")
         .agg(F.count("*").alias("trips"), F.avg(distance_km("origin", "destination")).alias("mean_km"))
     )
-    for end in ("origin", "destination"):
+    for end in TRIP_ENDS:
         names = places.select("place_id", "region").toDF(f"{end}_place_id", f"{end}_name")
         flows = flows.join(names, f"{end}_place_id")
     return flows.select(

@@ -3,61 +3,46 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.times import epoch_seconds
-from tripflow.operators.components import connected_components
 from tripflow.operators.joins import lookup_join
-from tripflow.operators.proximity import from_both_sides, near_trips
+from tripflow.operators.proximity import Nearness, NearTrips
 from tripflow.operators.trips import preference
-from tripflow.sources.scratch import save
+from tripflow.sources.scratch import checkpoint
 
-SAME_TRIP_SECONDS, SAME_TRIP_KM = 120, 0.15
-POOLING_SECONDS, POOLING_KM = 600, 0.5
+# Two providers' reports of one trip differ by their clocks and by the accuracy of their positions.
+SAME_TRIP = Nearness(seconds=120, km=0.15, same_feed=False)
+# Riders wait ten minutes and walk half a kilometre. Across feeds, a trip would pool with a report of itself.
+SHARED_RIDE = Nearness(seconds=600, km=0.5, same_feed=True)
 
-# Rows equal in these columns are copies of one report. They have the same matches, so one stands for all.
-_REPORT = ["region", "feed", "second", "origin", "destination"]
 
-
-def feed_matches(located: DataFrame, seconds: int = SAME_TRIP_SECONDS, km: float = SAME_TRIP_KM) -> DataFrame:
+def feed_matches(located: DataFrame, rule: Nearness = SAME_TRIP) -> DataFrame:
     """For each row that another feed also reports: how many rows it matches, and the closest in time."""
-    rows = save(_timed(located).select("row_id", *_REPORT))
-    reports = save(rows.groupBy(*_REPORT).agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies")))
-    offset = F.col("other.second") - F.col("own.second")
-    closest = F.min(F.struct(F.abs(offset), "other.row_id", "other.feed", offset.alias("offset")))
-    matched = (
-        from_both_sides(_same_trips(reports, seconds, km))
-        .groupBy("own.row_id")
-        .agg(F.sum("other.copies").alias("matches"), closest.alias("best"))
-    )
-    return lookup_join(rows, reports.join(matched, "row_id").drop("row_id"), _REPORT).select(
+    matched = NearTrips(located, rule).partners().where(F.col("partners") > 0)
+    return matched.select(
         "row_id",
-        "matches",
-        F.col("best.row_id").alias("best_row_id"),
-        F.col("best.feed").alias("best_feed"),
-        F.col("best.offset").alias("offset_s"),
+        F.col("partners").alias("matches"),
+        F.col("closest.row_id").alias("best_row_id"),
+        F.col("closest.feed").alias("best_feed"),
+        F.col("closest.offset").alias("offset_s"),
     )
 
 
-def trip_clusters(located: DataFrame, seconds: int = SAME_TRIP_SECONDS, km: float = SAME_TRIP_KM) -> DataFrame:
+def trip_clusters(located: DataFrame, rule: Nearness = SAME_TRIP) -> DataFrame:
     """Join rows into clusters along chains of `feed_matches`, and mark each cluster's preferred row.
 
     Copies within one feed do not match each other, so they share a cluster only through another feed.
     """
-    rows = save(_timed(located).select("row_id", *_REPORT, preference(located).alias("preference")))
-    reports = save(
-        rows.groupBy(*_REPORT).agg(
-            F.min("row_id").alias("row_id"), F.count("*").alias("copies"), F.min("preference").alias("best")
+    ranked = located.withColumn("preference", preference(located))
+    rows = checkpoint(NearTrips(ranked, rule, "preference").components())
+    clusters = (
+        rows.where(F.isnotnull("component"))
+        .groupBy("component")
+        .agg(
+            F.min("row_id").alias("cluster_id"),
+            F.count("*").alias("cluster_rows"),
+            F.min("preference")["row_id"].alias("survivor"),
         )
     )
-    pairs = _same_trips(reports.drop("copies", "best"), seconds, km)
-    labels = connected_components(pairs.select("earlier.row_id", "later.row_id").toDF("node", "neighbour"))
-    members = save(reports.join(labels.toDF("row_id", "component"), "row_id"))
-    clusters = members.groupBy("component").agg(
-        F.min("row_id").alias("cluster_id"),
-        F.sum("copies").alias("cluster_rows"),
-        F.min("best")["row_id"].alias("survivor"),
-    )
-    clustered = lookup_join(members.select(*_REPORT, "component"), clusters, ["component"])
-    return lookup_join(rows.drop("preference"), clustered, _REPORT, "left").select(
+    return lookup_join(rows.drop("preference"), clusters, ["component"], "left").select(
         "row_id",
         F.coalesce("cluster_id", "row_id").alias("cluster_id"),
         F.coalesce("cluster_rows", F.lit(1)).alias("cluster_rows"),
@@ -65,30 +50,17 @@ def trip_clusters(located: DataFrame, seconds: int = SAME_TRIP_SECONDS, km: floa
     )
 
 
-def pooling_potential(journeys: DataFrame, seconds: int = POOLING_SECONDS, km: float = POOLING_KM) -> DataFrame:
-    """Per region and hour of the day, how many journeys could share a ride with another.
-
-    Partners must come from the same feed, or a trip would pool with another provider's report of itself.
-    """
+def pooling_potential(journeys: DataFrame, rule: Nearness = SHARED_RIDE) -> DataFrame:
+    """Per region and hour of the day, how many journeys could share a ride with another."""
     group = ["region", "hour_of_day"]
-    trips = save(_timed(journeys).select("row_id", *_REPORT, F.hour("departure_time").alias("hour_of_day")))
-    pairs = near_trips(trips.drop("hour_of_day"), ["region", "feed"], seconds, km)
-    partners = from_both_sides(pairs).groupBy("own.row_id").count()
     return (
-        trips.join(partners, "row_id", "left")
+        NearTrips(journeys.withColumn("hour_of_day", F.hour("departure_time")), rule, *group)
+        .partners()
         .groupBy(*group)
         .agg(
             F.count("*").alias("trips"),
-            F.count("count").alias("poolable_trips"),
-            F.zeroifnull(F.sum("count")).alias("partners"),
+            F.count_if(F.col("partners") > 0).alias("poolable_trips"),
+            F.sum("partners").alias("partners"),
         )
         .withColumn("poolable_share", F.col("poolable_trips") / F.col("trips"))
     )
-
-
-def _timed(trips: DataFrame) -> DataFrame:
-    return trips.withColumn("second", epoch_seconds("departure_time"))
-
-
-def _same_trips(reports: DataFrame, seconds: int, km: float) -> DataFrame:
-    return near_trips(reports, ["region"], seconds, km).where(F.col("earlier.feed") != F.col("later.feed"))

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tripflow.functions import ColumnOrName, as_column
 from tripflow.functions.points import lon_lat, make_point
 
-# The geohash alphabet, and the digits that Spark's `conv` writes for the same 32 values.
+# The geohash alphabet: one character for each value of five bits.
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
-_BASE_32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BITS_PER_CHARACTER = 5
 
 
@@ -78,9 +77,12 @@ def enclosing_cells(cell: ColumnOrName, lengths: range) -> Column:
     )
 
 
-def cell_text(cell: ColumnOrName, length: int | Column) -> Column:
-    digits = F.lpad(F.conv(as_column(cell).cast("string"), 10, 32), length, "0")
-    return F.translate(digits, _BASE_32_DIGITS, ALPHABET)
+def cell_text(cell: str, length: int) -> Column:
+    """The text of the cell number in the named column."""
+    # Indexing bytes takes constant time, whereas a string is walked character by character.
+    shifts = range((length - 1) * _BITS_PER_CHARACTER, -1, -_BITS_PER_CHARACTER)
+    characters = (f"substr(binary('{ALPHABET}'), int(shiftright(`{cell}`, {shift}) & 31) + 1, 1)" for shift in shifts)
+    return F.expr(f"string(concat({', '.join(characters)}))")
 
 
 def cell_texts(length: int, *names: str) -> dict[str, Column]:

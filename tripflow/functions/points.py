@@ -10,6 +10,7 @@ from tripflow.functions import ColumnOrName, as_column
 EARTH_RADIUS_KM = 6371.0
 KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 NUMBER_PATTERN = r"-?[0-9]+(?:\.[0-9]+)?"
+TRIP_ENDS = ("origin", "destination")
 
 
 def make_point(lon: ColumnOrName, lat: ColumnOrName) -> Column:
@@ -51,6 +52,12 @@ def distance_km(start: ColumnOrName, end: ColumnOrName) -> Column:
     return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(half_chord), F.lit(math.pi / 2))
 
 
+def within_km(start: ColumnOrName, end: ColumnOrName, km: Column | float) -> Column:
+    """Whether `distance_km` is at most `km`. The latitudes alone rule most pairs out, at far less cost."""
+    (_, lat_a), (_, lat_b) = lon_lat(start), lon_lat(end)
+    return (F.abs(lat_a - lat_b) * math.floor(KM_PER_DEGREE) <= km) & (distance_km(start, end) <= km)
+
+
 def bearing(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The direction in which to set out, in radians clockwise from north."""
     (lon_a, lat_a), (lon_b, lat_b) = (map(F.radians, lon_lat(point)) for point in (start, end))

@@ -7,17 +7,20 @@ _NONE = -1
 
 
 def matched_edges(edges: pd.DataFrame) -> pd.DataFrame:
-    """The rows of a maximum matching among distinct edges from `left` to `right`."""
+    """The rows of a maximum matching among distinct edges from `left` to `right`, trying a low `choice` first.
+
+    `covers_left` picks one end of each matched edge, such that the picked nodes touch all edges.
+    """
     left, right = (pd.factorize(edges[side])[0] for side in ("left", "right"))
-    right_of = np.full(left.max() + 1, _NONE)
-    left_of = np.full(right.max() + 1, _NONE)
-    neighbours = right[np.argsort(left, kind="stable")]
+    neighbours = right[np.lexsort((edges["choice"], left))]
     starts = np.concatenate([[0], np.cumsum(np.bincount(left))])
+    right_of, left_of = _greedy(starts, neighbours)
     random = np.random.default_rng(0)
     while True:
         ends, parent = _search(starts, neighbours, right_of, left_of, random)
         if not ends.size:
-            return edges[right_of[left] == right]
+            matched = right_of[left] == right
+            return edges[matched].drop(columns="choice").assign(covers_left=parent[right[matched]] == _NONE)
         while ends.size:
             owners = parent[ends]
             released = right_of[owners]
@@ -25,6 +28,20 @@ def matched_edges(edges: pd.DataFrame) -> pd.DataFrame:
             ends = released[released != _NONE]
 
 
+def _greedy(starts: np.ndarray, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Let all free left nodes ask their neighbours in turn. Returns the partner of each left and right node."""
+    right_of = np.full(starts.size - 1, _NONE)
+    left_of = np.full(neighbours.max() + 1, _NONE)
+    degrees = np.diff(starts)
+    for turn in range(degrees.max()):
+        asking = np.flatnonzero((right_of == _NONE) & (degrees > turn))
+        asked, first = np.unique(neighbours[starts[asking] + turn], return_index=True)
+        is_free = left_of[asked] == _NONE
+        lefts, rights = asking[first[is_free]], asked[is_free]
+        right_of[lefts], left_of[rights] = rights, lefts
+    return right_of, left_of
+
+
 def _search(
     starts: np.ndarray, neighbours: np.ndarray, right_of: np.ndarray, left_of: np.ndarray, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ from tripflow.functions.times import time_literal
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.keyed import most_common
 from tripflow.operators.trips import with_cells
-from tripflow.sources.scratch import save
+from tripflow.sources.scratch import checkpoint
 
 _CELL_LENGTH = 6
 _SITUATION = ["region", "origin_cell", "day_part"]
@@ -71,7 +71,7 @@ def predict_destinations(model: DataFrame, trips: DataFrame) -> DataFrame:
 
 def held_out_predictions(journeys: DataFrame, split: datetime) -> DataFrame:
     """Train on the journeys before `split`, and predict the later ones beside their `actual_cell`."""
-    trips = save(situations(journeys))
+    trips = checkpoint(situations(journeys))
     is_training = F.col("departure_time") < time_literal(split)
     cells = ["actual_cell", "baseline_cell", "predicted_cell"]
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import DAYS_PER_WEEK
-from tripflow.sources.scratch import save, snapshot
+from tripflow.sources.scratch import checkpoint, snapshot
 
 _HALF_LIFE_DAYS = 21
 _TREND_DAYS = 112
@@ -27,7 +27,7 @@ def forecast_demand(daily: DataFrame, start: date, days: int) -> DataFrame:
     """`forecast_trips` per region and `trip_date` for `days` from `start`, from `daily` counts before it."""
     history = daily.where(F.col("trip_date") < start).withColumn("weighted", F.col("trips") * _weight(start))
     # At most _MEMORY_DAYS rows, as is everything derived from it below.
-    totals = save(_daily_totals(history, start))
+    totals = checkpoint(_daily_totals(history, start))
     since = Window.partitionBy(F.lit(0)).orderBy(F.desc("trip_date"))
     exposure = totals.select(F.col("trip_date").alias("since"), F.sum("weighted").over(since).alias("exposure"))
 

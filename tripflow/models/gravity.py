@@ -8,7 +8,7 @@ from tripflow.functions.points import distance_km
 from tripflow.network.graph import cell_flows
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.trips import computed_once
-from tripflow.sources.scratch import Snapshot, save, snapshot
+from tripflow.sources.scratch import Snapshot, checkpoint, snapshot
 
 MAX_DECAY = 5.0
 
@@ -37,7 +37,7 @@ def fit_decay(journeys: DataFrame, max_km: float = 50, min_trips: int = 50, min_
         .where((F.col("trips") >= min_trips) & (F.col("cells") >= min_cells))
         .select("region", "trips", "mean_cell_km", F.lit(0.0).alias("at_least"))
     )
-    origins = save(flows.groupBy("region", "origin").agg(F.sum("trips").alias("departures")))
+    origins = checkpoint(flows.groupBy("region", "origin").agg(F.sum("trips").alias("departures")))
     destinations = snapshot(flows.groupBy("region", "destination").agg(F.sum("trips").alias("arrivals")))
 
     step = MAX_DECAY

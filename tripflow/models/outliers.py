@@ -12,7 +12,7 @@ from tripflow.functions.times import HOURS_PER_DAY
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.ordered import binned_percentiles
 from tripflow.operators.regions import region_centres
-from tripflow.sources.scratch import save
+from tripflow.sources.scratch import checkpoint
 
 FLAG_SCORE = 5.0
 
@@ -33,8 +33,8 @@ def outlier_scores(journeys: DataFrame, flag_score: float = FLAG_SCORE) -> DataF
     The score combines, in standard deviations, how unusual the trip's length is, how far beyond the usual
     its two ends lie from the region's centre, and how rare its hour of departure is there.
     """
-    trips = save(journeys.select("row_id", "region", "departure_time", "origin", "destination"))
-    measured = save(
+    trips = checkpoint(journeys.select("row_id", "region", "departure_time", "origin", "destination"))
+    measured = checkpoint(
         lookup_join(trips, region_centres(trips), ["region"]).select(
             "row_id",
             "region",
@@ -70,7 +70,7 @@ def _distance_profiles(measured: DataFrame) -> DataFrame:
     """Per region and distance, a struct of its `typical` value and `spread` on the logarithmic scale."""
     percents = {"median": 50, "p90": 90}
     bins = [F.round(F.log1p(column) / _BIN).alias(reason) for reason, column in _DISTANCES.items()]
-    histogram = save(measured.unpivot("region", bins, "reason", "bin").groupBy("region", "reason", "bin").count())
+    histogram = checkpoint(measured.unpivot("region", bins, "reason", "bin").groupBy("region", "reason", "bin").count())
     # One row per distance, so three.
     common = binned_percentiles(histogram.groupBy("reason", "bin").agg(F.sum("count").alias("count")), ["reason"], percents)
     trust = F.col("trips") / (F.col("trips") + _PRIOR_TRIPS)

@@ -10,7 +10,7 @@ from tripflow.functions.points import bearing, distance_km, point_towards
 from tripflow.kernels.kmeans import fit_centres
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.regions import region_centres
-from tripflow.sources.scratch import save, snapshot
+from tripflow.sources.scratch import checkpoint, snapshot
 
 # Demand is summed on a polar grid whose cells widen with the distance from the centre. Out to 50 km it has
 # under 40,000 cells however many trips there are, and moves no trip by more than a few percent of that distance.
@@ -24,7 +24,7 @@ def place_stops(journeys: DataFrame, count: int = 8, radius_km: float = 50, min_
     Demand is the origins within `radius_km` of the region's centre. A region needs `min_positions`
     distinct ones to get stops.
     """
-    origins = save(journeys.select("region", "row_id", "origin"))
+    origins = checkpoint(journeys.select("region", "row_id", "origin"))
     centres = snapshot(region_centres(origins))
     demand = (
         lookup_join(origins, centres, ["region"])
@@ -35,7 +35,7 @@ def place_stops(journeys: DataFrame, count: int = 8, radius_km: float = 50, min_
     def fit(cells: pd.DataFrame) -> pd.DataFrame:
         return fit_centres(cells, count).assign(region=cells["region"].iat[0])
 
-    grid = save(_on_polar_grid(demand))
+    grid = checkpoint(_on_polar_grid(demand))
     served = grid.groupBy("region").agg(F.sum("positions").alias("total")).where(F.col("total") >= min_positions)
     position = point_towards("centre", F.atan2("x", "y"), F.hypot("x", "y"))
     stops = snapshot(

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tripflow.feeds import CAR_NAVIGATION, Feed
 from tripflow.functions.geohash import cell_texts
 from tripflow.operators.trips import CELL_PAIR, with_cells
-from tripflow.sources.scratch import save
+from tripflow.sources.scratch import checkpoint
 
-_ITERATIONS_PER_SAVE = 4
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def balanced_matrix(
@@ -29,8 +29,8 @@ def balanced_matrix(
     )
     balanced = F.col("balanced_trips")
     for iteration in range(iterations):
-        if iteration % _ITERATIONS_PER_SAVE == 0:
-            matrix = save(matrix)
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            matrix = checkpoint(matrix)
         for end, line in lines.items():
             matrix = matrix.withColumn("balanced_trips", balanced * F.col(f"{end}_target") / F.sum(balanced).over(line))
     return matrix.withColumns(cell_texts(cell_length, *CELL_PAIR)).select(

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tripflow.functions.points import distance_km
 from tripflow.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, day_of, epoch_seconds
 from tripflow.operators.matching import maximum_matching
-from tripflow.operators.proximity import block_join, tile_of, with_nearby_tiles
-from tripflow.sources.scratch import save
+from tripflow.operators.proximity import nearby_join
+from tripflow.sources.scratch import checkpoint
 
 _DAY = ["region", "trip_date"]
 
@@ -20,21 +20,18 @@ def fewest_shifts(journeys: DataFrame, speed_kmh: float = 25, max_wait_seconds:
     """
     second = F.pmod(epoch_seconds("departure_time"), F.lit(SECONDS_PER_DAY))
     timed = journeys.withColumns({"trip_date": day_of("departure_time"), "second": second})
-    trips = save(timed.select(*_DAY, "row_id", "second", "origin", "destination"))
-    chained = maximum_matching(_successions(trips, speed_kmh, max_wait_seconds), _DAY)
+    trips = checkpoint(timed.select(*_DAY, "row_id", "second", "origin", "destination"))
+    chained = maximum_matching(_successions(trips, speed_kmh, max_wait_seconds))
     return (
-        trips.select(*_DAY, F.lit(1).alias("shifts"))
-        .unionByName(chained.select(*_DAY, F.lit(-1).alias("shifts")))
+        trips.join(chained, F.col("row_id") == F.col("left"), "left")
         .groupBy(*_DAY)
-        .agg(F.count_if(F.col("shifts") > 0).alias("trips"), F.sum("shifts").alias("shifts"))
+        .agg(F.count("*").alias("trips"), F.count_if(F.isnull("left")).alias("shifts"))
     )
 
 
 def _successions(trips: DataFrame, speed_kmh: float, max_wait: int) -> DataFrame:
     """Edges from each journey, `left`, to those that its vehicle can reach in time and without a long wait."""
     reach_km = speed_kmh * max_wait / SECONDS_PER_HOUR
-    tile_km = 2 * reach_km
-    block = [*_DAY, "slot", "tile"]
 
     def driving(start: str, end: str) -> Column:
         return distance_km(start, end) / speed_kmh * SECONDS_PER_HOUR
@@ -47,13 +44,13 @@ def _successions(trips: DataFrame, speed_kmh: float, max_wait: int) -> DataFrame
         (F.col("second") + driving("origin", "destination")).alias("free_at"),
         "destination",
     ).withColumn("slot", F.explode(F.sequence(F.floor(free_at / max_wait), F.floor(free_at / max_wait + 1))))
-    pickups = trips.withColumns({"slot": F.floor(F.col("second") / max_wait), "tile": tile_of("origin", tile_km)})
-    return block_join(
-        pickups.select(*block, F.col("row_id").alias("right"), "second", "origin"),
-        with_nearby_tiles(vehicles, "destination", reach_km, tile_km, "tile"),
-        block,
-    ).where(
+    own_slot = F.floor(F.col("second") / max_wait).alias("slot")
+    pickups = trips.select(*_DAY, own_slot, F.col("row_id").alias("right"), "second", "origin")
+    candidates = nearby_join(pickups, vehicles, ["slot", *_DAY], {"origin": "destination"}, reach_km, tile_km=reach_km)
+    feasible = candidates.where(
         (F.col("second") > F.col("left_at"))
         & F.col("second").between(free_at, free_at + max_wait)
         & (free_at + driving("destination", "origin") <= F.col("second"))
     )
+    # Two days whose hashes collide are matched together, which changes nothing as they share no journey.
+    return feasible.select(F.xxhash64(*_DAY).alias("graph"), "left", "right", F.col("second").alias("cost"))

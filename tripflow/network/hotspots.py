@@ -1,41 +1,35 @@
 """Pickup hotspots of any shape: connected patches of busy cells."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.geohash import cell_at, cell_texts, grid_position, grid_size
-from tripflow.operators.components import connected_components
 from tripflow.operators.joins import with_group_total
 from tripflow.operators.keyed import most_common
-from tripflow.sources.scratch import save
+from tripflow.sources.scratch import checkpoint
 
-# Steps east and north to half of a cell's eight neighbours; the other half find it in turn.
-_NEIGHBOURS = ((0, 1), (1, 1), (1, 0), (1, -1))
+# A busy cell holds at least one in this many of its region's journeys, so no region has more busy cells.
+MAX_BUSY_CELLS = 1_000
 
 
-def hotspots(journeys: DataFrame, min_trips: int = 3, one_in: int = 1_000, cell_length: int = 7) -> DataFrame:
+def hotspots(journeys: DataFrame, min_trips: int = 3, cell_length: int = 7) -> DataFrame:
     """Merge busy cells that share a side or corner. Each hotspot is named after its least cell.
 
-    A cell is busy if `min_trips` journeys start in it, and at least one in `one_in` of its region's.
+    A cell is busy if `min_trips` journeys start in it, and at least a thousandth of its region's. That
+    bounds a region's busy cells whatever its traffic, so they are merged within one row.
     """
     column, row = grid_position("origin", cell_length)
-    counts = save(journeys.groupBy("region", column.alias("column"), row.alias("row")).count())
-    busy = save(
-        with_group_total(counts, ["region"], "count", "total")
-        .where((F.col("count") >= min_trips) & (F.col("count") * one_in >= F.col("total")))
-        .withColumns({"node": F.struct("region", "column", "row"), "cell": cell_at("column", "row", cell_length)})
-    )
-    columns, _ = grid_size(cell_length)
-    around = [
-        F.struct("region", ((F.col("column") + east) % columns).alias("column"), (F.col("row") + north).alias("row"))
-        for east, north in _NEIGHBOURS
-    ]
-    adjacent = busy.select("node", F.explode(F.array(*around)).alias("neighbour")).join(
-        busy.select(F.col("node").alias("neighbour")), "neighbour"
-    )
+    counts = checkpoint(journeys.groupBy("region", column.alias("column"), row.alias("row")).count())
+    is_busy = (F.col("count") >= min_trips) & (F.col("count") * MAX_BUSY_CELLS >= F.col("total"))
     return (
-        busy.join(connected_components(adjacent), "node", "left")
-        .groupBy("region", F.coalesce("component", "node").alias("patch"))
+        with_group_total(counts, ["region"], "count", "total")
+        .where(is_busy)
+        .groupBy("region")
+        .agg(F.max("total").alias("total"), F.collect_list(F.struct("column", "row", "count")).alias("busy"))
+        .select("region", "total", F.posexplode(_patches("busy", cell_length)).alias("patch", "members"))
+        .select("region", "total", "patch", F.inline("members"))
+        .withColumn("cell", cell_at("column", "row", cell_length))
+        .groupBy("region", "patch")
         .agg(
             F.min("cell").alias("hotspot"),
             F.count("*").alias("cells"),
@@ -46,3 +40,22 @@ def hotspots(journeys: DataFrame, min_trips: int = 3, one_in: int = 1_000, cell_
         .drop("patch")
         .withColumns(cell_texts(cell_length, "hotspot", "peak_cell"))
     )
+
+
+def _patches(cells: str, cell_length: int) -> Column:
+    """Split an array of cells into connected patches: each cell in turn unites the patches that it touches."""
+    columns, _ = grid_size(cell_length)
+
+    def adjacent(cell: Column, other: Column) -> Column:
+        # The first and the last column meet at the date line.
+        return (F.abs(cell["row"] - other["row"]) <= 1) & F.abs(cell["column"] - other["column"]).isin(0, 1, columns - 1)
+
+    def add(patches: Column, cell: Column) -> Column:
+        def is_touched(patch: Column) -> Column:
+            return F.exists(patch, lambda other: adjacent(cell, other))
+
+        united = F.array_append(F.flatten(F.filter(patches, is_touched)), cell)
+        return F.array_append(F.filter(patches, lambda patch: ~is_touched(patch)), united)
+
+    no_patches = F.array().cast("array<array<struct<column: bigint, row: bigint, count: bigint>>>")
+    return F.aggregate(cells, no_patches, add)

@@ -16,7 +16,7 @@ from tripflow.functions.points import distance_km
 from tripflow.network.graph import cell_flows, cells_of
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.keyed import first_per_key, most_common
-from tripflow.sources.scratch import save, snapshot
+from tripflow.sources.scratch import checkpoint, snapshot
 
 # The zone of trips that start outside the service area, most of which have faulty coordinates.
 OUTSIDE = 0
@@ -41,12 +41,12 @@ def service_zones(journeys: DataFrame, rules: ZoneRules | None = None) -> DataFr
     Zones are numbered from 1. Every journey counts in the zone of its origin, or else in zone `OUTSIDE`.
     """
     rules = rules or ZoneRules()
-    flows = save(_in_service_area(cell_flows(journeys, _CELL_LENGTH), rules.service_radius_km))
+    flows = checkpoint(_in_service_area(cell_flows(journeys, _CELL_LENGTH), rules.service_radius_km))
     for level in range(rules.max_halvings):
         cuts = snapshot(_best_cuts(flows, 2**level, rules))
         if not cuts.count:
             break
-        flows = save(_halved(lookup_join(flows, cuts, ["region", "zone"], "left")).select(flows.columns))
+        flows = checkpoint(_halved(lookup_join(flows, cuts, ["region", "zone"], "left")).select(flows.columns))
     return _summary(flows)
 
 

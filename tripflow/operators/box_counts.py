@@ -9,38 +9,45 @@ from tripflow.functions.boxes import box_contains
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.ordered import with_running_total
 from tripflow.session import Limit
-from tripflow.sources.scratch import save, snapshot
+from tripflow.sources.scratch import Snapshot, snapshot
 
-DIRECT_BOXES = Limit("spark.tripflow.directBoxes", 256)
+DIRECT_BOXES = Limit("spark.tripflow.directBoxes", 2_048)
 
 # At equal coordinates a lower edge sorts before the points and an upper edge after: edges are inside.
 _LOWER_EDGE, _POINT, _UPPER_EDGE = -1, 0, 1
 
 
-def count_in_boxes(points: DataFrame, boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each distinct `box` of a key, the number of that key's `point` rows in it, as `points`.
+class BoxCounter:
+    """The distinct `box` values of each key, prepared once for counting any number of sets of points.
 
     A key with few boxes tests each point against them, which needs no shuffle of the points. A key
     with many is swept instead, at a cost per point that grows with the logarithm of their number.
-    Boxes without points are left out.
     """
-    points = points.select(*keys, "point")
-    boxes = boxes.select(*keys, "box").distinct()
-    per_key = snapshot(boxes.groupBy(*keys).count(), most=F.max("count"))
-    limit = DIRECT_BOXES.of(points.sparkSession)
-    most = per_key.metrics["most"] or 0
-    if most <= limit:
-        return _count_directly(points, boxes, keys)
-
-    points, boxes = (save(lookup_join(side, per_key, keys)) for side in (points, boxes))
-    few, many = F.col("count") <= limit, F.col("count") > limit
-    direct = _count_directly(points.where(few).drop("count"), boxes.where(few).drop("count"), keys)
-    return direct.unionByName(_count_by_sweeps(points.where(many), boxes.where(many), keys, most))
-
-
-def _count_directly(points: DataFrame, boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    inside = lookup_join(points, boxes, keys).where(box_contains("box", "point"))
-    return inside.groupBy(*keys, "box").agg(F.count("*").alias("points"))
+
+    def __init__(self, boxes: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        self._boxes = snapshot(boxes.select(*keys, "box").distinct())
+        many = self._boxes.rows.groupBy(*keys).count().where(F.col("count") > DIRECT_BOXES.of(boxes.sparkSession))
+        self._swept_keys = snapshot(many, most=F.max("count"))
+
+    def count(self, points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Per key, box and value of `by`, the number of that key's `point` rows in the box, as `points`.
+
+        Boxes without points are left out. `points` may be read several times.
+        """
+        keys, groups = self._keys, [*self._keys, *by]
+        points = points.select(*groups, "point")
+
+        def count_directly(boxes: DataFrame | Snapshot) -> DataFrame:
+            inside = lookup_join(points, boxes, keys).where(box_contains("box", "point"))
+            return inside.groupBy(*groups, "box").agg(F.count("*").alias("points"))
+
+        if not self._swept_keys.count:
+            return count_directly(self._boxes)
+        direct = count_directly(lookup_join(self._boxes.rows, self._swept_keys, keys, "left_anti"))
+        swept_points = lookup_join(points, self._swept_keys, keys, "left_semi")
+        swept_boxes = lookup_join(self._boxes.rows, swept_points.select(*groups).distinct(), keys)
+        return direct.unionByName(_count_by_sweeps(swept_points, swept_boxes, groups, self._swept_keys.metrics["most"]))
 
 
 def _count_by_sweeps(points: DataFrame, boxes: DataFrame, keys: Sequence[str], most_boxes: int) -> DataFrame:

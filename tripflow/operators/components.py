@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.sources.scratch import save, snapshot
+from tripflow.operators.joins import lookup_join
+from tripflow.sources.scratch import Snapshot, save, snapshot
+
+_PASSES_PER_SAVE = 4
 
 
 def both_ways(edges: DataFrame, *keys: str) -> DataFrame:
@@ -17,19 +20,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node merges into whichever of itself and its neighbours has the least hash. That
     shrinks the graph by a constant factor, so even a long chain takes a logarithmic number of passes,
-    and finished components drop out of the work. No component is ever gathered in one place.
+    and finished components drop out of the work. No component is ever gathered in one place. `edges`
+    are read twice, so costly ones should be checkpointed first.
     """
-    merges = []
-    remaining = snapshot(edges.select("node", "neighbour"))
-    while remaining.count or not merges:
-        merges.append(save(_merge_targets(remaining.rows, seed=len(merges))))
-        remaining = snapshot(_contracted(remaining.rows, merges[-1]))
+    edges = edges.select("node", "neighbour")
+    merges = [snapshot(_merge_targets(edges, seed=0))]
+    while (contracted := snapshot(_contracted(edges, merges[-1]))).count:
+        edges = contracted.rows if len(merges) % _PASSES_PER_SAVE else save(contracted.rows)
+        merges.append(snapshot(_merge_targets(edges, seed=len(merges))))
 
-    labels = merges.pop()
+    labels = merges.pop().rows
     for earlier in reversed(merges):
-        labels = earlier.join(labels.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        followed = lookup_join(earlier.rows, labels.toDF("component", "final"), ["component"], "left")
+        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
@@ -38,7 +41,9 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return choices.groupBy("node").agg(F.min_by("choice", F.xxhash64(F.lit(seed), "choice")).alias("component"))
 
 
-def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    merged = edges.join(targets.toDF("node", "a"), "node").join(targets.toDF("neighbour", "b"), "neighbour")
-    ends = F.least("a", "b").alias("node"), F.greatest("a", "b").alias("neighbour")
-    return merged.where(F.col("a") != F.col("b")).select(*ends).distinct()
+def _contracted(edges: DataFrame, targets: Snapshot) -> DataFrame:
+    """The edges between merged nodes. One end is renamed at a time, after which the ends change places."""
+    for _ in range(2):
+        edges = lookup_join(edges, targets, ["node"]).select("neighbour", "component").toDF("node", "neighbour")
+    ends = F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")
+    return edges.where(F.col("node") != F.col("neighbour")).select(*ends).distinct()

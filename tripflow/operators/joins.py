@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions import any_null
 from tripflow.session import BROADCAST_BYTES, BROADCAST_ROWS, ROWS_PER_TASK
 from tripflow.sources.scratch import Snapshot, snapshot
 
 # Keys beyond the hottest ten thousand each hold under a ten-thousandth of the rows, and join unsplit.
 MAX_SALTED_KEYS = 10_000
+# A key's size is estimated from this many rows per task that it would fill.
+_PROBES_PER_SHARE = 32
 
 
 def fits_broadcast(table: Snapshot) -> bool:
@@ -17,12 +20,15 @@ def fits_broadcast(table: Snapshot) -> bool:
     return table.count <= BROADCAST_ROWS.of(spark) and table.size_in_bytes <= BROADCAST_BYTES.of(spark)
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame | Snapshot, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def broadcast_if_small(table: Snapshot) -> DataFrame:
+    """The rows, to be broadcast if they were measured to be small and shuffled otherwise."""
+    return F.broadcast(table.rows) if fits_broadcast(table) else table.rows.hint("merge")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame | Snapshot, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join skewed `rows` to a table that has few rows per key.
 
-    The lookup is written out and measured. If it proves small it is broadcast and `rows` are not
+    The lookup is computed and measured first. If it proves small it is broadcast and `rows` are not
     shuffled at all; otherwise the join is salted. `how` is inner, left, left_semi or left_anti.
     """
     if isinstance(lookup, DataFrame):
@@ -40,24 +46,42 @@ def salted_join(
     Only the matches of hot keys are copied. The salt is a hash of the whole row, so a retried task
     sends each row to the same place; rows should therefore carry an id, and no needless columns.
     """
-    keys = list(keys)
-    share = share or ROWS_PER_TASK.of(rows.sparkSession)
-    parts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_parts"))
-    hot = snapshot(parts.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(MAX_SALTED_KEYS))
+    spark, keys = rows.sparkSession, list(keys)
+    hot = _hot_keys(rows, keys, share or ROWS_PER_TASK.of(spark))
     if not hot.count:
-        return rows.join(other, keys, how)
+        return rows.join(other.hint("merge"), keys, how)
 
     def with_parts(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(hot.rows), keys, "left").fillna({"_parts": 1})
 
-    spread = with_parts(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_parts"))
+    def by_salt(side: DataFrame) -> DataFrame:
+        # An explicit number keeps adaptive execution from merging the parts again where they are few bytes.
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return side.drop("_parts").repartition(partitions, *keys, "_salt")
+
+    # A null key matches nothing, so its rows may go anywhere.
+    row_hash = F.xxhash64(*rows.columns)
+    salt = F.when(any_null(*keys), row_hash).otherwise(F.pmod(row_hash, "_parts"))
+    spread = with_parts(rows).withColumn("_salt", salt)
     copied = with_parts(other).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-    return spread.drop("_parts").join(copied.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
+    return by_salt(spread).join(by_salt(copied).hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_total(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
     """Add the sum of `amount` over each row's group, without gathering the group as a window would.
 
-    `rows` are read twice, so costly ones should be saved first.
+    `rows` are read twice, so costly ones should be checkpointed first.
     """
     return lookup_join(rows, rows.groupBy(*keys).agg(F.sum(amount).alias(name)), keys)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], share: int) -> Snapshot:
+    """The keys with more than `share` rows, and into how many `_parts` to cut each.
+
+    Sizes are estimated, which spares a shuffle of all keys. The estimate only steers where rows are
+    joined, so an error in it costs balance and never a row.
+    """
+    fraction = min(1.0, _PROBES_PER_SHARE / share)
+    probes = rows.select(*keys).sample(fraction, seed=0)
+    parts = probes.groupBy(*keys).agg(F.ceil(F.count("*") / (fraction * share)).alias("_parts"))
+    return snapshot(parts.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(MAX_SALTED_KEYS))

@@ -1,56 +1,101 @@
-"""Exact maximum matching in many separate bipartite graphs."""
+"""Exact maximum matching in many separate bipartite graphs, however dense.
 
-from collections.abc import Sequence
+A dense graph is never stored. It is matched on a few edges per node, which also yields a set of nodes, as
+large as the matching, that touches all of those edges. If the set touches every other edge too, no larger
+matching exists (König's theorem). Otherwise some of the untouched edges are added, and the graph is
+matched again.
+"""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tripflow.kernels.augmenting_paths import matched_edges
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.keyed import absent_from, first_per_key
-from tripflow.session import ROWS_PER_TASK
+from tripflow.session import ROWS_PER_TASK, Limit
 from tripflow.sources.scratch import Snapshot, combined, save, snapshot
 
+EDGES_PER_NODE = Limit("spark.tripflow.edgesPerNode", 32)
+EDGES_PER_TASK = Limit("spark.tripflow.edgesPerTask", 10_000_000)
+
+_EDGE = ["graph", "left", "right"]
+# `covers_left` tells which end of a matched edge belongs to the set that touches all edges.
+_MATCHED = "graph long, left long, right long, covers_left boolean"
 
-def maximum_matching(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The largest set of `edges` in which no `left` and no `right` node occurs twice.
 
-    `keys` name the graph that an edge belongs to; node ids must not recur in other graphs. Graphs that
-    are counted to fit in a task are solved there, many at a time. Larger ones stay spread over the
-    cluster, where the same search for augmenting paths runs as joins.
+def maximum_matching(edges: DataFrame) -> DataFrame:
+    """The largest set of distinct `edges` in which no `left` and no `right` node occurs twice.
+
+    `graph` numbers the graph that an edge belongs to; node ids must not recur in other graphs. Edges of
+    low `cost` are tried first, which affects only the speed. `edges` may be computed several times.
     """
-    spark = edges.sparkSession
-    limit = ROWS_PER_TASK.of(spark)
-    stored = snapshot(edges.select(*keys, "left", "right"))
-    large = snapshot(stored.rows.groupBy(*keys).count().where(F.col("count") > limit))
-
-    batches = max(stored.count // limit + 1, spark.sparkContext.defaultParallelism)
-    matched = (
-        lookup_join(stored.rows, large, keys, "left_anti")
-        .groupBy(F.pmod(F.xxhash64(*keys), F.lit(batches)))
-        .applyInPandas(matched_edges, stored.rows.schema)
-    )
-    if large.count:
-        rest = save(lookup_join(stored.rows, large, keys, "left_semi"))
-        matched = matched.unionByName(rest.join(_match_by_joins(rest.select("left", "right")), ["left", "right"]))
-    return matched
+    chosen = snapshot(_few_per_node(edges, F.col("cost")), widest=F.max("choice"))
+    if (chosen.metrics["widest"] or 0) < EDGES_PER_NODE.of(edges.sparkSession):
+        return _match(chosen).select(_EDGE)
+
+    proven = []
+    while chosen.count:
+        matching = save(_match(chosen))
+        missed = save(_few_per_node(_uncovered(edges, matching), F.xxhash64(F.lit(len(proven)), "left", "right")))
+        unproven = snapshot(missed.select("graph").distinct())
+        proven.append(lookup_join(matching, unproven, ["graph"], "left_anti"))
+        chosen = snapshot(lookup_join(chosen.rows, unproven, ["graph"], "left_semi").unionByName(missed))
+    return reduce(DataFrame.unionByName, proven).select(_EDGE)
+
+
+def _few_per_node(edges: DataFrame, order: Column) -> DataFrame:
+    """Each left node's first edges, numbered by `choice`. Spark applies the limit before the shuffle too."""
+    ranking = Window.partitionBy("left").orderBy(order, F.xxhash64("left", "right"))
+    numbered = edges.select(*_EDGE, F.row_number().over(ranking).alias("choice"))
+    return numbered.where(F.col("choice") <= EDGES_PER_NODE.of(edges.sparkSession))
+
+
+def _uncovered(edges: DataFrame, matching: DataFrame) -> DataFrame:
+    """The edges of the matching's graphs that touch none of its covering nodes."""
+    edges = lookup_join(edges.select(_EDGE), matching.select("graph").distinct(), ["graph"], "left_semi")
+    edges = absent_from(edges, matching.where(F.col("covers_left")), ["left"])
+    return absent_from(edges, matching.where(~F.col("covers_left")), ["right"])
+
+
+def _match(edges: Snapshot) -> DataFrame:
+    """Graphs that are counted to fit in a task are solved there, many at a time; the others by joins."""
+    spark = edges.rows.sparkSession
+    batches = max(edges.count // ROWS_PER_TASK.of(spark) + 1, spark.sparkContext.defaultParallelism)
+
+    def in_tasks(graphs: DataFrame) -> DataFrame:
+        return graphs.groupBy(F.pmod(F.xxhash64("graph"), F.lit(batches))).applyInPandas(matched_edges, _MATCHED)
+
+    limit = EDGES_PER_TASK.of(spark)
+    if edges.count <= limit:
+        return in_tasks(edges.rows)
+    large = snapshot(edges.rows.groupBy("graph").count().where(F.col("count") > limit))
+    matched = in_tasks(lookup_join(edges.rows, large, ["graph"], "left_anti"))
+    if not large.count:
+        return matched
+    rest = save(lookup_join(edges.rows, large, ["graph"], "left_semi").select(_EDGE))
+    return matched.unionByName(rest.join(_match_by_joins(rest.drop("graph")), ["left", "right"]))
 
 
 def _match_by_joins(edges: DataFrame) -> DataFrame:
     """Flip augmenting paths until none is left, which by Berge's lemma makes the matching maximum."""
     lefts = save(edges.select("left").distinct())
     matching = edges.limit(0)
-    while paths := _augmenting_paths(edges, absent_from(lefts, matching, ["left"]), matching):
+    while True:
+        paths, reached = _augmenting_paths(edges, absent_from(lefts, matching, ["left"]), matching)
+        if not paths:
+            covered = reached.withColumn("covers_left", F.lit(False))
+            return matching.join(covered, "right", "left").fillna({"covers_left": True})
         flipped = combined(paths).select(F.inline("path"))
         matching = save(absent_from(matching, flipped, ["left"]).unionByName(flipped))
-    return matching
 
 
-def _augmenting_paths(edges: DataFrame, free: DataFrame, matching: DataFrame) -> list[Snapshot]:
+def _augmenting_paths(edges: DataFrame, free: DataFrame, matching: DataFrame) -> tuple[list[Snapshot], DataFrame]:
     """Grow disjoint alternating trees from all free left nodes, each until it meets a free right node.
 
-    A `path` lists the unmatched edges from a tree's root to that node.
+    Returns each such `path`, as its unmatched edges, and every `right` node that the search reached.
     """
     no_edges = F.array().cast(ArrayType(edges.schema))
     frontier = free.select("left", F.col("left").alias("root"), no_edges.alias("path"))
@@ -67,7 +112,8 @@ def _augmenting_paths(edges: DataFrame, free: DataFrame, matching: DataFrame) ->
         levels.append(level)
         frontier = level.rows.where(F.isnotnull("left")).drop("right")
         if level.metrics["matched"] < level.count:
-            paths.append(snapshot(first_per_key(level.rows.where(F.isnull("left")), ["root"], ["path"], F.col("right"))))
+            ends = level.rows.where(F.isnull("left"))
+            paths.append(snapshot(first_per_key(ends, ["root"], ["path"], F.col("right"))))
             frontier = absent_from(frontier, paths[-1].rows, ["root"])
         if not level.metrics["matched"]:
-            return paths
+            return paths, combined(levels).select("right")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tripflow.functions import ColumnOrName
 from tripflow.functions.points import make_point
 from tripflow.operators.joins import lookup_join
-from tripflow.sources.scratch import save
+from tripflow.session import ROWS_PER_TASK
+from tripflow.sources.scratch import checkpoint, snapshot
 
 _BLOCK_LOOKBACKS = 10
 _COORDINATE_BIN_DEGREES = 0.002
@@ -26,8 +27,8 @@ def with_running_total(
 
     Null is a key like any other. Rows that tie in `order` are summed in no particular sequence.
     """
-    # Slice borders come from a sample. Saving fixes them, so both reads below see the same slices.
-    sliced = save(
+    # Slice borders come from a sample. The checkpoint fixes them, so both reads below see the same slices.
+    sliced = checkpoint(
         rows.repartitionByRange(*keys, *order).withColumns({"_slice": F.spark_partition_id(), "_amount": amount})
     ).withColumn("_group", F.struct(*keys))
     subtotals = sliced.groupBy("_group", "_slice").agg(F.sum("_amount").alias("subtotal"))
@@ -83,12 +84,16 @@ def exact_percentiles(
 
     A histogram tells which bin holds each position, and only the values of those bins are shuffled and
     ordered. `bin_width` affects the cost alone. Keys and values must not be null. `rows` are read
-    twice, so costly ones should be saved first.
+    twice, so costly ones should be checkpointed first.
     """
     binned = rows.select(*keys, value, F.floor(F.col(value) / bin_width).alias("bin"))
-    wanted = _bins_holding(binned.groupBy(*keys, "bin").count(), keys, percents)
+    wanted = snapshot(_bins_holding(binned.groupBy(*keys, "bin").count(), keys, percents), fullest=F.max("count"))
     candidates = lookup_join(binned, wanted, [*keys, "bin"]).groupBy(*keys, "percent", "rank", value).count()
-    counted = with_running_total(candidates, [*keys, "percent"], [value], F.col("count"), "through")
+    if (wanted.metrics["fullest"] or 0) <= ROWS_PER_TASK.of(rows.sparkSession):
+        one_bin = Window.partitionBy(*keys, "percent").orderBy(value)
+        counted = candidates.withColumn("through", F.sum("count").over(one_bin))
+    else:
+        counted = with_running_total(candidates, [*keys, "percent"], [value], F.col("count"), "through")
     return _one_column_each(counted.where(F.col("through") >= F.col("rank")), keys, value, percents)
 
 
@@ -115,7 +120,7 @@ def _one_column_each(found: DataFrame, keys: Sequence[str], value: str, percents
 
 
 def _bins_holding(histogram: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
-    """The `bin` of each group and `percent`, with the wanted `rank` inside that bin."""
+    """The `bin` of each group and `percent`, with its `count` and the wanted `rank` inside it."""
     bins = Window.partitionBy(*keys)
     return (
         histogram.withColumns(
@@ -127,5 +132,5 @@ def _bins_holding(histogram: DataFrame, keys: Sequence[str], percents: Mapping[s
         .withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
         .withColumn("rank", F.expr("(total * percent + 99) div 100 - before"))
         .where(F.col("rank").between(1, F.col("count")))
-        .select(*keys, "bin", "percent", "rank")
+        .select(*keys, "bin", "count", "percent", "rank")
     )

@@ -1,107 +1,208 @@
-"""Find what is near in space and time with equi-joins on tiles, instead of comparing all pairs.
+"""Relate trips that depart, start and end close to each other, without listing the pairs of a crowd.
 
-Tiles are bands of latitude, each cut into as many columns as keep them roughly square. One side of a
-join takes its own tile and the other every tile that its circle touches, so each near pair meets
-exactly once, also across the date line and at the poles.
+The trips of one feed that leave in the same second, from one small patch to another, form a **bundle**.
+Most bundles hold a single trip, but any number of copies or near copies make only a few. Bundles meet
+through time slots and tiles. If two are near even at their farthest members, they are settled by their
+totals; only those that straddle the limit are opened and compared position by position.
 """
 
-import math
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.points import KM_PER_DEGREE, distance_km, lon_lat
-from tripflow.operators.joins import salted_join
-from tripflow.session import ROWS_PER_TASK
+from tripflow.functions.points import KM_PER_DEGREE, TRIP_ENDS, lon_lat, make_point, within_km
+from tripflow.functions.times import epoch_seconds
+from tripflow.operators.components import both_ways, connected_components
+from tripflow.operators.joins import lookup_join
+from tripflow.operators.tiles import block_join, nearby_join
+from tripflow.sources.scratch import checkpoint, snapshot
 
-# Wider tiles and slots mean fewer copies of each trip, and more candidates to compare.
+_PATCHES_PER_RADIUS = 2
+# Wider tiles and slots mean fewer copies of each bundle, and more candidates to compare.
 _TILE_RADII = 6
 _SLOT_TOLERANCES = 2
-_ROUNDING_MARGIN_DEGREES = 1e-9
+# Spreads are rounded up to this, so that rounding errors never settle a pair that should be opened.
+_SPREAD_UNIT_KM = 1e-6
 
+_BUNDLE_KEY = ["second", "origin_patch", "destination_patch", "feed", "region"]
+_POSITION = ["feed", "second", *TRIP_ENDS]
 
-def tile_of(point: str, tile_km: float) -> Column:
-    lon, lat = lon_lat(point)
-    band = _band(lat, tile_km)
-    columns = _columns_in(band, tile_km)
-    return _tile_number(band, _column(lon, columns), columns)
 
+@dataclass(frozen=True)
+class Nearness:
+    """Two trips of a region are partners if they depart within `seconds`, and start and end within `km`.
 
-def with_nearby_tiles(rows: DataFrame, point: str, radius_km: float, tile_km: float, name: str) -> DataFrame:
-    """Repeat each row for every tile, given as column `name`, that may hold a place within the radius."""
-    lon, lat = lon_lat(point)
-    radius = radius_km / KM_PER_DEGREE + _ROUNDING_MARGIN_DEGREES
-    sideways = F.degrees(F.asin(math.sin(math.radians(radius)) / F.cos(F.radians(lat))))
-    reach = F.when(F.abs(lat) + radius < 90, sideways).otherwise(180.0)
-    bands = F.sequence(_band(lat - radius, tile_km), _band(lat + radius, tile_km))
-    band, columns = F.col("_band"), F.col("_columns")
-    west = _column(lon - F.col("_reach"), columns)
-    east = F.least(_column(lon + F.col("_reach"), columns), west + columns - 1)
-    return (
-        rows.select("*", reach.alias("_reach"), F.explode(bands).alias("_band"))
-        .withColumn("_columns", _columns_in(band, tile_km))
-        .withColumn("_column", F.explode(F.sequence(west, east)))
-        .select(*rows.columns, _tile_number(band, F.col("_column"), columns).alias(name))
-    )
-
+    `same_feed` says whether they must come from one feed or from different ones.
+    """
 
-def block_join(probes: DataFrame, targets: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Join on blocks whose work grows with the square of their size, splitting the crowded ones early."""
-    return salted_join(probes, targets, block, share=math.isqrt(ROWS_PER_TASK.of(probes.sparkSession)))
+    seconds: int
+    km: float
+    same_feed: bool
+
+
+class NearTrips:
+    """The partners among located trips, which need a unique `row_id`. Columns in `carry` reach the results."""
+
+    def __init__(self, located: DataFrame, rule: Nearness, *carry: str):
+        self._rule = rule
+        self._columns = ["row_id", *carry]
+        keys = {"second": epoch_seconds("departure_time")} | {f"{end}_patch": _patch(end, rule.km) for end in TRIP_ENDS}
+        trips = checkpoint(located.withColumns(keys).select(*dict.fromkeys([*self._columns, *_BUNDLE_KEY, *TRIP_ENDS])))
+        bundles = snapshot(_bundled(trips), widest=F.max("spread"))
+        # A bundle goes by the lowest id of its trips.
+        shared = bundles.rows.where(F.col("size") > 1).select(*_BUNDLE_KEY, F.col("row_id").alias("bundle"))
+        bundle = F.coalesce("bundle", "row_id")
+        self._trips = lookup_join(trips, shared, _BUNDLE_KEY, "left").withColumn("bundle", bundle)
+        self._pairs = _near_bundles(bundles.rows, rule, bundles.metrics["widest"] or 0.0)
+
+    def partners(self) -> DataFrame:
+        """Every trip with its number of `partners`.
+
+        Across feeds it also gets the partner `closest` in time, or null: a struct of its `row_id`, `feed`
+        and `offset` in seconds. Ties go to the lowest `row_id`.
+        """
+        # One pass folds all settled links of a bundle into one row, and leaves the others a row each.
+        straddled = F.when(~F.col("settled"), F.col("other.row_id")).alias("other_bundle")
+        folded = _from_both_sides(self._pairs).groupBy(F.col("own.row_id").alias("bundle"), straddled)
+        links = snapshot(folded.agg(self._summary().alias("shared")), straddling=F.count("other_bundle"))
+        partners, closest = F.zeroifnull("shared.partners"), F.col("shared.closest")
+
+        if links.metrics["straddling"]:
+            is_settled = F.isnull("other_bundle")
+            opened = self._opened(links.rows.where(~is_settled).select("bundle", "other_bundle"))
+            trips = lookup_join(self._members(), links.rows.where(is_settled), ["bundle"], "left").join(
+                opened.groupBy("own.row_id").agg(self._summary().alias("single")), "row_id", "left"
+            )
+            partners, closest = partners + F.zeroifnull("single.partners"), F.least(closest, "single.closest")
+        else:
+            trips = lookup_join(self._members(), links, ["bundle"], "left")
+
+        if self._rule.same_feed:
+            return trips.select(*self._columns, partners.alias("partners"))
+        return trips.select(*self._columns, partners.alias("partners"), closest.alias("closest"))
+
+    def components(self) -> DataFrame:
+        """Every trip with its `component`, which is equal along chains of partners, and null without any."""
+        ends = self._pairs.select("earlier.row_id", "later.row_id", "settled").toDF("node", "neighbour", "settled")
+        pairs = snapshot(ends, straddling=F.count_if(~F.col("settled")))
+        labels = connected_components(pairs.rows.where("settled")).toDF("bundle", "component")
+        trips = lookup_join(self._members(), labels, ["bundle"], "left").drop("bundle")
+        if not pairs.metrics["straddling"]:
+            return trips
+        opened = self._opened(both_ways(pairs.rows.where(~F.col("settled"))).toDF("bundle", "other_bundle"))
+        return _joined_by(checkpoint(trips), opened.select("own.row_id", F.col("other.row_id").alias("other_id")))
+
+    def _members(self) -> DataFrame:
+        return self._trips.select(*self._columns, "bundle")
+
+    def _summary(self) -> Column:
+        """An aggregate over links from `own` to `other`."""
+        found = [F.sum("other.size").alias("partners")]
+        if not self._rule.same_feed:
+            offset = F.col("other.second") - F.col("own.second")
+            closeness = F.struct(F.abs(offset).alias("apart"), "other.row_id", "other.feed", offset.alias("offset"))
+            found.append(F.min(closeness).alias("closest"))
+        return F.struct(*found)
+
+    def _opened(self, straddling: DataFrame) -> DataFrame:
+        """The links from the trips of each `bundle` to their partners in its `other_bundle`.
+
+        `own` is a single trip, and `other` stands for the `size` exact copies of one position.
+        """
+        involved = lookup_join(self._trips, straddling.select("bundle").distinct(), ["bundle"])
+        members = checkpoint(involved.select("bundle", "row_id", *_POSITION))
+        positions = (
+            members.groupBy("bundle", *_POSITION)
+            .agg(F.min("row_id").alias("row_id"), F.count("*").alias("size"))
+            .select(F.col("bundle").alias("other_bundle"), F.struct("row_id", "size", *_POSITION).alias("other"))
+        )
+        facing = block_join(members.select("bundle", F.struct("row_id", *_POSITION).alias("own")), straddling, ["bundle"])
+        compared = block_join(facing.drop("bundle"), positions, ["other_bundle"])
+        return compared.where(_both_ends_within("own", "other", self._rule.km)).select("own", "other")
+
+
+def _patch(point: str, km: float) -> Column:
+    degrees = km / _PATCHES_PER_RADIUS / KM_PER_DEGREE
+    lon, lat = lon_lat(point)
+    return F.shiftleft(F.floor(lat / degrees), 32) + F.floor(lon / degrees)
 
 
-def near_trips(trips: DataFrame, keys: Sequence[str], max_seconds: int, max_km: float) -> DataFrame:
-    """Pairs of trips with equal `keys` that depart, start and end close to each other.
+def _bundled(trips: DataFrame) -> DataFrame:
+    """Per bundle: its lowest `row_id`, its `size`, its middle at both ends, and a `spread` in km.
 
-    `trips` need a unique `row_id`, `second`, `origin` and `destination`, and are read several times.
-    Each pair comes once, as the structs `earlier` and `later` of all columns but the keys.
+    No member starts or ends further than the spread from the middle. It is 0 for exact copies.
     """
-    tile_km, slot_seconds = _TILE_RADII * max_km, _SLOT_TOLERANCES * max_seconds
-    trip = F.struct(*(name for name in trips.columns if name not in keys))
-    block = [*keys, "slot", "origin_tile", "destination_tile"]
-
-    def slot(ahead: int) -> Column:
-        return F.floor((F.col("second") + ahead) / slot_seconds)
-
-    probes = trips.withColumn("slot", F.explode(F.sequence(slot(0), slot(max_seconds))))
-    targets = trips.withColumn("slot", slot(0))
-    for end in ("origin", "destination"):
-        probes = with_nearby_tiles(probes, end, max_km, tile_km, f"{end}_tile")
-        targets = targets.withColumn(f"{end}_tile", tile_of(end, tile_km))
-
-    # The side with one row per trip goes first: it is the cheaper one to count.
-    candidates = block_join(
-        targets.select(*block, trip.alias("later")), probes.select(*block, trip.alias("earlier")), block
+    middles, diagonals = [], []
+    for end in TRIP_ENDS:
+        (west, east), (south, north) = ((F.min(axis), F.max(axis)) for axis in lon_lat(end))
+        middles.append(make_point((west + east) / 2, (south + north) / 2).alias(end))
+        diagonals.append(F.hypot(east - west, north - south))
+    spread = F.ceil(F.greatest(*diagonals) * (KM_PER_DEGREE / 2 / _SPREAD_UNIT_KM)) * _SPREAD_UNIT_KM
+    return trips.groupBy(*_BUNDLE_KEY).agg(
+        F.min("row_id").alias("row_id"), F.count("*").alias("size"), *middles, spread.alias("spread")
     )
-    wait = F.col("later.second") - F.col("earlier.second")
-    return candidates.where(
-        wait.between(0, max_seconds)
-        & ((wait > 0) | (F.col("earlier.row_id") < F.col("later.row_id")))
-        & (distance_km("earlier.origin", "later.origin") <= max_km)
-        & (distance_km("earlier.destination", "later.destination") <= max_km)
-    ).select("earlier", "later")
-
-
-def from_both_sides(pairs: DataFrame) -> DataFrame:
-    """Turn each pair of `near_trips` into two rows of `own` and `other`."""
-    sides = [("earlier", "later"), ("later", "earlier")]
-    views = [F.struct(F.col(own).alias("own"), F.col(other).alias("other")) for own, other in sides]
-    return pairs.select(F.inline(F.array(*views)))
 
 
-def _band(lat: Column, tile_km: float) -> Column:
-    return F.floor(lat * (KM_PER_DEGREE / tile_km))
-
-
-def _columns_in(band: Column, tile_km: float) -> Column:
-    middle = F.radians((band + 0.5) * (tile_km / KM_PER_DEGREE))
-    return F.greatest(F.floor(F.cos(middle) * (360 * KM_PER_DEGREE / tile_km)), F.lit(1))
-
-
-def _column(lon: Column, columns: Column) -> Column:
-    return F.floor(lon / 360 * columns)
+def _near_bundles(bundles: DataFrame, rule: Nearness, widest: float) -> DataFrame:
+    """Each pair of bundles that may hold partners once, as `earlier` and `later`; `settled` if all are.
 
+    A bundle whose own members are partners is paired with itself.
+    """
+    keys = ["slot", "region", "feed"] if rule.same_feed else ["slot", "region"]
+    slot_seconds = max(_SLOT_TOLERANCES * rule.seconds, 1)
+    own_slot, last_slot = (F.floor((F.col("second") + ahead) / slot_seconds) for ahead in (0, rule.seconds))
+    bundle = F.struct("row_id", "size", "spread", *_POSITION)
+    candidates = nearby_join(
+        bundles.withColumn("slot", own_slot).select(*keys, bundle.alias("later")),
+        bundles.withColumn("slot", F.explode(F.sequence(own_slot, last_slot))).select(*keys, bundle.alias("earlier")),
+        keys,
+        points={f"later.{end}": f"earlier.{end}" for end in TRIP_ENDS},
+        radius_km=rule.km + 2 * widest,
+        tile_km=_TILE_RADII * rule.km,
+    )
 
-def _tile_number(band: Column, column: Column, columns: Column) -> Column:
-    return F.shiftleft(band, 32) + F.pmod(column, columns)
+    wait = F.col("later.second") - F.col("earlier.second")
+    earlier_id, later_id = F.col("earlier.row_id"), F.col("later.row_id")
+    in_order = (wait > 0) | (earlier_id < later_id)
+    if rule.same_feed:
+        eligible = in_order | ((earlier_id == later_id) & (F.col("earlier.size") > 1))
+    else:
+        eligible = in_order & (F.col("earlier.feed") != F.col("later.feed"))
+    slack = F.col("earlier.spread") + F.col("later.spread")
+    may_be_near = _both_ends_within("earlier", "later", rule.km + slack)
+    settled = (slack == 0) | _both_ends_within("earlier", "later", rule.km - slack)
+    near = candidates.where(wait.between(0, rule.seconds) & eligible & may_be_near)
+    return near.select("earlier", "later", settled.alias("settled"))
+
+
+def _both_ends_within(first: str, second: str, km: Column | float) -> Column:
+    origins, destinations = (within_km(f"{first}.{end}", f"{second}.{end}", km) for end in TRIP_ENDS)
+    return origins & destinations
+
+
+def _from_both_sides(pairs: DataFrame) -> DataFrame:
+    """Each pair as seen by either bundle, `own` and `other`. Within one bundle a member sees all but itself."""
+    is_one_bundle = F.col("earlier.row_id") == F.col("later.row_id")
+    earlier, later = (
+        F.struct(
+            f"{side}.row_id",
+            f"{side}.feed",
+            f"{side}.second",
+            (F.col(f"{side}.size") - is_one_bundle.cast("long")).alias("size"),
+        )
+        for side in ("earlier", "later")
+    )
+    views = F.stack(F.lit(2), earlier, later, F.lit(False), later, earlier, is_one_bundle)
+    return pairs.select(views.alias("own", "other", "is_repeat"), "settled").where(~F.col("is_repeat"))
+
+
+def _joined_by(trips: DataFrame, links: DataFrame) -> DataFrame:
+    """Merge the components of `trips` along further `links` from a `row_id` to an `other_id`."""
+    links = checkpoint(links)
+    trips = trips.withColumn("node", F.coalesce("component", "row_id"))
+    nodes = snapshot(trips.select("row_id", "node").join(links.select("row_id").distinct(), "row_id"))
+    half = lookup_join(links, nodes, ["row_id"]).select("other_id", "node").toDF("row_id", "neighbour").distinct()
+    edges = checkpoint(lookup_join(half, nodes, ["row_id"]).select("node", "neighbour").distinct())
+    merged = lookup_join(trips, connected_components(edges).toDF("node", "merged"), ["node"], "left")
+    return merged.withColumn("component", F.coalesce("merged", "component")).drop("node", "merged")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripflow.feeds import TRIP_FIELDS
 from tripflow.functions.geohash import cell_of
 from tripflow.functions.keys import feed_rank, prefix_cell, similarity_key
-from tripflow.functions.points import on_the_map, parse_point
+from tripflow.functions.points import TRIP_ENDS, on_the_map, parse_point
 from tripflow.functions.times import parse_time
 from tripflow.operators.keyed import first_per_key
 
@@ -34,7 +34,7 @@ def with_departure(bronze: DataFrame) -> DataFrame:
 
 def with_points(bronze: DataFrame) -> DataFrame:
     """Add `origin` and `destination`, null where the text is malformed."""
-    return computed_once(bronze, {end: parse_point(f"{end}_coord") for end in ("origin", "destination")})
+    return computed_once(bronze, {end: parse_point(f"{end}_coord") for end in TRIP_ENDS})
 
 
 def unusable_reason() -> Column:
@@ -120,4 +120,4 @@ def journeys(bronze: DataFrame) -> DataFrame:
 
 def with_cells(trips: DataFrame, length: int) -> DataFrame:
     """Add the numbers of the geohash cells of both ends, `origin_cell` and `destination_cell`."""
-    return computed_once(trips, {f"{end}_cell": cell_of(end, length) for end in ("origin", "destination")})
+    return computed_once(trips, {f"{end}_cell": cell_of(end, length) for end in TRIP_ENDS})

@@ -1,38 +1,45 @@
 """The gold tables: weekly counts per region, the trip fact and the region dimension."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.feeds import CELL_PHONE
 from tripflow.functions.boxes import BOUNDS, box_text, outer_bound
-from tripflow.functions.times import DAYS_PER_WEEK, day_of, reporting_week
+from tripflow.functions.points import parse_point
+from tripflow.functions.times import DAYS_PER_WEEK, reporting_week
+from tripflow.operators.constraints import check, evaluate, require_passed
 from tripflow.operators.regions import region_boxes, with_country
-from tripflow.plans.increments import increment_of
+from tripflow.plans.increments import Increment
 from tripflow.warehouse import Run, Step
 from tripflow.warehouse.schemas import REGION_DIMENSION, SILVER_TRIPS, TRIP_FACT, WEEKLY_STATS
 
 
 def weekly_counts(trips: DataFrame) -> DataFrame:
     """`total_trips` and `avg_trips_daily` per region and reporting week; incomplete weeks have 7 days too."""
-    return (
-        trips.withColumns(reporting_week("departure_time"))
-        .groupBy(*WEEKLY_STATS.key)
-        .agg(F.count("*").alias("total_trips"))
-        .withColumn("avg_trips_daily", F.col("total_trips") / DAYS_PER_WEEK)
-    )
+    return _by_week(trips).groupBy(*WEEKLY_STATS.key).agg(*_weekly_figures(F.count("*")))
 
 
-def recount_weeks(trips: DataFrame, changed: DataFrame) -> DataFrame:
-    """`weekly_counts` of stored `trips` for just the regions and weeks of the `changed` ones.
+def recount_weeks(trips: DataFrame, changes: DataFrame) -> DataFrame:
+    """`weekly_counts` of stored silver `trips` for just the regions and weeks in which `changes` depart.
 
-    Counting again, rather than adding to the stored figure, is what makes a repeated run harmless.
+    The `adjustment` of a change is 0 if `trips` reflect it already, 1 for a trip yet to be added and -1
+    for one yet to be removed. Counting again, rather than adding to the stored figure, is what makes a
+    repeated run harmless.
     """
-    days = changed.select(day_of("departure_time")).distinct().collect()
-    months = sorted({month for (day,) in days for month in _months_of_reporting_week(day)})
-    nearby = trips.where(F.col("departure_month").isin(months))
-    return weekly_counts(nearby).join(weekly_counts(changed), list(WEEKLY_STATS.key), "left_semi")
+    changes = _by_week(changes).select(*WEEKLY_STATS.key, "adjustment")
+    weeks = changes.select("week_number", "year").distinct().collect()
+    months = sorted({month for week, year in weeks for month in _months_of_reporting_week(week, year)})
+    stored = _by_week(trips.where(F.col("departure_month").isin(months))).select(*WEEKLY_STATS.key)
+    total = F.sum(F.coalesce("adjustment", F.lit(1)))
+    return (
+        stored.unionByName(changes, allowMissingColumns=True)
+        .groupBy(*WEEKLY_STATS.key)
+        .agg(*_weekly_figures(total), F.count("adjustment").alias("changes"))
+        .where(F.col("changes") > 0)
+        .drop("changes")
+    )
 
 
 def refresh_weekly_stats(run: Run, trips: DataFrame, *, incremental: bool = False) -> Step:
@@ -42,14 +49,16 @@ def refresh_weekly_stats(run: Run, trips: DataFrame, *, incremental: bool = Fals
     last such run are touched.
     """
 
+    def upsert(weeks: DataFrame) -> int:
+        return run.warehouse.table(WEEKLY_STATS).upsert(weeks.withColumns(run.stamps("gold")))
+
+    def upsert_weeks_of(new_trips: DataFrame) -> int:
+        return upsert(recount_weeks(trips, new_trips.withColumn("adjustment", F.lit(0))))
+
     def work() -> int:
-        table = run.warehouse.table(WEEKLY_STATS)
-        if not incremental:
-            return table.upsert(weekly_counts(trips).withColumns(run.stamps("gold")))
-        new = increment_of(run.warehouse, WEEKLY_STATS.name, trips, "inserted_at")
-        upserted = table.upsert(recount_weeks(trips, new.rows).withColumns(run.stamps("gold")))
-        new.commit()
-        return upserted
+        if incremental:
+            return Increment(run.warehouse, WEEKLY_STATS.name, trips, "inserted_at").process(upsert_weeks_of)
+        return upsert(weekly_counts(trips))
 
     return run.step(WEEKLY_STATS.name, SILVER_TRIPS.name, work)
 
@@ -63,12 +72,9 @@ def load_trip_fact(run: Run, *, incremental: bool = False) -> Step:
 
     def work() -> int:
         trips = run.warehouse.table(SILVER_TRIPS).read()
-        if not incremental:
-            return insert(trips)
-        new = increment_of(run.warehouse, TRIP_FACT.name, trips, "inserted_at")
-        inserted = insert(new.rows)
-        new.commit()
-        return inserted
+        if incremental:
+            return Increment(run.warehouse, TRIP_FACT.name, trips, "inserted_at").process(insert)
+        return insert(trips)
 
     return run.step(TRIP_FACT.name, SILVER_TRIPS.name, work)
 
@@ -79,17 +85,24 @@ def dimension_rows(boxes: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def refresh_region_dimension(
-    run: Run, bronze: DataFrame, places: DataFrame, *, incremental: bool = False
+    run: Run, bronze: DataFrame, places: DataFrame, *, incremental: bool = False, strict: bool = False
 ) -> Step:
-    """Upsert each region of the cell-phone feed with its country and the box around its origins."""
+    """Upsert each region of the cell-phone feed with its country and the box around its origins.
+
+    A malformed origin is left out of the box, or with `strict` fails the step.
+    """
+
+    def vetted(rows: DataFrame) -> DataFrame:
+        if strict:
+            readable = check("origin_point_type", F.isnull("origin_coord") | parse_point("origin_coord").isNotNull())
+            require_passed(evaluate(rows.where(F.col("feed") == CELL_PHONE.name), [readable]))
+        return rows
 
     def work() -> int:
-        if not incremental:
-            return _upsert_regions(run, region_boxes(bronze), places)
-        new = increment_of(run.warehouse, REGION_DIMENSION.name, bronze, "extracted_at")
-        upserted = grow_region_dimension(run, new.rows, places)
-        new.commit()
-        return upserted
+        if incremental:
+            increment = Increment(run.warehouse, REGION_DIMENSION.name, bronze, "extracted_at")
+            return increment.process(lambda rows: grow_region_dimension(run, vetted(rows), places))
+        return _upsert_regions(run, region_boxes(vetted(bronze)), places)
 
     return run.step(REGION_DIMENSION.name, CELL_PHONE.table_name, work)
 
@@ -111,9 +124,15 @@ def _upsert_regions(run: Run, boxes: DataFrame, places: DataFrame) -> int:
     return run.warehouse.table(REGION_DIMENSION).upsert(rows)
 
 
-def _months_of_reporting_week(day: date) -> set[date]:
-    """The months with a day that is filed under the same week and year, which may be both ends of the year."""
-    new_year = date(day.year, 1, 1)
-    length = (date(day.year, 12, 31) - new_year).days + 1
-    days = (new_year + timedelta(days=offset) for offset in range(length))
-    return {other.replace(day=1) for other in days if other.isocalendar().week == day.isocalendar().week}
+def _by_week(trips: DataFrame) -> DataFrame:
+    return trips.withColumns(reporting_week("departure_time"))
+
+
+def _weekly_figures(total: Column) -> list[Column]:
+    return [total.alias("total_trips"), (total / DAYS_PER_WEEK).alias("avg_trips_daily")]
+
+
+def _months_of_reporting_week(week: int, year: int) -> set[date]:
+    """The months with a day that is filed under a week and year, which may be both ends of the year."""
+    days = map(date.fromordinal, range(date(year, 1, 1).toordinal(), date(year, 12, 31).toordinal() + 1))
+    return {day.replace(day=1) for day in days if day.isocalendar().week == week}

@@ -1,6 +1,6 @@
 """Process only what is new, by keeping a high-water mark for each target table."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,25 +9,25 @@ from tripflow.functions.times import time_literal
 from tripflow.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
 class Increment:
-    """The input rows that a consumer has not processed yet."""
+    """The `rows` whose `stamp` is later than a consumer's mark; Parquet statistics skip the older files.
 
-    warehouse: Warehouse
-    consumer: str
-    rows: DataFrame
-    stamp: str
+    Rows that are stored with a stamp at or before the mark, as in a backfill, need a full run.
+    """
+
+    def __init__(self, warehouse: Warehouse, consumer: str, rows: DataFrame, stamp: str):
+        self._warehouse = warehouse
+        self._consumer = consumer
+        self._stamp = stamp
+        mark = warehouse.mark(consumer)
+        self.rows = rows if mark is None else rows.where(F.col(stamp) > time_literal(mark))
 
     def commit(self) -> None:
         """Advance the mark. Call this after the write, so that a failed run sees the same rows again."""
-        self.warehouse.advance_mark(self.consumer, self.rows.agg(F.max(self.stamp)).first()[0])
-
+        self._warehouse.advance_mark(self._consumer, self.rows.agg(F.max(self._stamp)).first()[0])
 
-def increment_of(warehouse: Warehouse, consumer: str, rows: DataFrame, stamp: str) -> Increment:
-    """The rows whose `stamp` is later than the consumer's mark; Parquet statistics skip the older files.
-
-    Rows that are stored with a stamp at or before the mark, as in a backfill, need a full run.
-    """
-    mark = warehouse.mark(consumer)
-    fresh = rows if mark is None else rows.where(F.col(stamp) > time_literal(mark))
-    return Increment(warehouse, consumer, fresh, stamp)
+    def process(self, write: Callable[[DataFrame], int]) -> int:
+        """Hand the rows to `write`, and `commit` if it succeeds."""
+        written = write(self.rows)
+        self.commit()
+        return written

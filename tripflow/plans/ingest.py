@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.feeds import TRIP_FIELDS
-from tripflow.functions.times import time_literal
+from tripflow.functions.times import month_start, time_literal
 from tripflow.plans.bindings import BY_POSITION, Binding
 from tripflow.sources.datasets import local_table
 from tripflow.sources.deliveries import read_deliveries
@@ -80,7 +80,8 @@ def ingest_files(
 def import_bronze(warehouse: Warehouse, rows: DataFrame) -> None:
     """Append raw rows that were loaded elsewhere, such as when migrating, to the tables of their feeds.
 
-    They keep their own `row_id` and `extracted_at`. Rows of unknown feeds are left out.
+    They keep their own `row_id` and `extracted_at`. Each month becomes one load, so that withdrawing a
+    delivery later rewrites only its month. Rows of unknown feeds are left out.
     """
     tables = {feed.name: warehouse.table(spec) for feed, spec in BRONZE.items()}
     staging = staging_folder(warehouse.root)
@@ -91,7 +92,7 @@ def import_bronze(warehouse: Warehouse, rows: DataFrame) -> None:
         F.col("extracted_at").alias("inserted_at"),
         F.lit("bronze").alias("layer"),
         "row_id",
-        F.lit(f"import-{uuid.uuid4().hex}").alias("load_id"),
+        F.concat(F.lit(f"import-{uuid.uuid4().hex}-"), month_start("extracted_at").cast("string")).alias("load_id"),
     )
     stamped.write.partitionBy("feed", "load_id").parquet(staging)
     for name, table in tables.items():

@@ -21,7 +21,7 @@ from tripflow.plans.rollback import withdraw_deliveries
 from tripflow.plans.silver import count_bad_times, load_silver, step_source
 from tripflow.quality.deliveries import delivery_quality
 from tripflow.sources.datasets import local_table, read_bronze, read_places
-from tripflow.sources.scratch import save
+from tripflow.sources.scratch import checkpoint
 from tripflow.warehouse import Run, Warehouse
 from tripflow.warehouse.run_log import require_success
 from tripflow.warehouse.schemas import REGION_DIMENSION, SILVER_TRIPS, TRIP_FACT, WEEKLY_STATS
@@ -96,14 +96,15 @@ def weekly_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     for run, rows in backfill_stages(warehouse, read_bronze(spark, data_dir)):
         require_success(refresh_weekly_stats(run, silver_trips(rows, "region", "departure_time")))
-    return warehouse.read(WEEKLY_STATS)
+    figures = ["avg_trips_daily", "total_trips"]
+    return warehouse.read(WEEKLY_STATS).select(*WEEKLY_STATS.key, *figures, "inserted_at", "last_updated", "layer")
 
 
 def weekly_stats_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh only the weeks that gain trips, and show what the second stage did to each."""
     warehouse = Warehouse.in_scratch(spark)
     for run, rows in backfill_stages(warehouse, read_bronze(spark, data_dir)):
-        previous = save(warehouse.table(WEEKLY_STATS).read().select(*WEEKLY_STATS.key, "total_trips"))
+        previous = checkpoint(warehouse.table(WEEKLY_STATS).read().select(*WEEKLY_STATS.key, "total_trips"))
         require_success(*load_silver(run, rows, incremental=True))
         require_success(refresh_weekly_stats(run, warehouse.read(SILVER_TRIPS), incremental=True))
     action = (

@@ -1,12 +1,14 @@
 """The whole refresh: landing files to bronze, then silver, then the three gold tables."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tripflow.plans.gold import load_trip_fact, refresh_region_dimension, refresh_weekly_stats
 from tripflow.plans.ingest import ingest_landing
 from tripflow.plans.silver import load_silver
+from tripflow.session import side_by_side
 from tripflow.warehouse import Run, Step, Warehouse
 from tripflow.warehouse.run_log import require_success
 from tripflow.warehouse.schemas import SILVER_TRIPS
@@ -26,7 +28,8 @@ def refresh(
 
     A failed step does not stop the later ones, and the next refresh catches up on it. `incremental`
     makes every step read only what was stored since its last success, which needs a `clock` that
-    advances from run to run; `strict` is explained at `load_silver`.
+    advances from run to run. `strict` lets one unreadable time fail its feed, and one malformed cell-phone
+    origin the dimension, instead of setting those rows aside.
     """
     run = Run(warehouse.setup(), clock)
     ingested = ingest_landing(run, landing, archive)
@@ -40,11 +43,12 @@ def build_layers(run: Run, places: DataFrame, *, incremental: bool = False, stri
         *load_silver(run, bronze, incremental=incremental, strict=strict),
         refresh_weekly_stats(run, run.warehouse.table(SILVER_TRIPS).read(), incremental=incremental),
         load_trip_fact(run, incremental=incremental),
-        refresh_region_dimension(run, bronze, places, incremental=incremental),
+        refresh_region_dimension(run, bronze, places, incremental=incremental, strict=strict),
     ]
 
 
 def build_trip_tables(run: Run, bronze: DataFrame) -> None:
     """Build the rejects, silver and both fact tables, which need no geocoder; any failure raises."""
     require_success(*load_silver(run, bronze))
-    require_success(refresh_weekly_stats(run, run.warehouse.read(SILVER_TRIPS)), load_trip_fact(run))
+    weekly_stats = partial(refresh_weekly_stats, run, run.warehouse.read(SILVER_TRIPS))
+    require_success(*side_by_side(run.warehouse.spark, weekly_stats, partial(load_trip_fact, run)))

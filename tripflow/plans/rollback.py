@@ -1,23 +1,27 @@
 """Withdraw deliveries after they were loaded, and correct every layer as if they had never come."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.boxes import BOUNDS, box_text
+from tripflow.functions.keys import similarity_key
 from tripflow.functions.times import time_literal
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.keyed import absent_from, upserted
 from tripflow.operators.regions import region_boxes
-from tripflow.operators.trips import DELIVERY_KEY, keyed_rows
-from tripflow.plans.gold import recount_weeks, weekly_counts
+from tripflow.operators.trips import DELIVERY_KEY, JOURNEY_KEY, usable_rows
+from tripflow.plans.gold import recount_weeks
 from tripflow.plans.silver import silver_rows
-from tripflow.sources.scratch import Snapshot, save, snapshot
+from tripflow.session import side_by_side
+from tripflow.sources.scratch import Snapshot, checkpoint, snapshot
 from tripflow.warehouse import Run
 from tripflow.warehouse.run_log import require_success
 from tripflow.warehouse.schemas import (
     BRONZE,
+    OVERLONG_LINES,
     REGION_DIMENSION,
     REJECTED_TRIPS,
     SILVER_TRIPS,
@@ -25,6 +29,7 @@ from tripflow.warehouse.schemas import (
     WEEKLY_STATS,
     TableSpec,
 )
+from tripflow.warehouse.table import Table
 
 ROLLBACK_SOURCE = "Rollback"
 
@@ -40,7 +45,7 @@ def withdraw_deliveries(run: Run, deliveries: DataFrame) -> DataFrame:
     """
     rollback = _Rollback(run, snapshot(deliveries.select(*DELIVERY_KEY).distinct()))
     rollback.apply()
-    old = rollback.lost.select("similarity_key", "region", F.col("row_id").alias("old_row_id"))
+    old = rollback.lost.rows.select("similarity_key", "region", F.col("row_id").alias("old_row_id"))
     new = rollback.successors.select("similarity_key", F.col("row_id").alias("new_row_id"))
     action = F.when(F.isnull("new_row_id"), "deleted").otherwise("replaced")
     return old.join(new, "similarity_key", "left").select(*old.columns, action.alias("action"), "new_row_id")
@@ -55,63 +60,67 @@ class _Rollback:
         self._withdrawn = withdrawn
         self._remaining = self._kept(self._warehouse.bronze())
         silver = self._warehouse.table(SILVER_TRIPS)
-        self.lost, self._lost_count, self._months = silver.stage(self._taken(silver.read()))
-        keys = self.lost.select("similarity_key")
-        reports = lookup_join(keyed_rows(self._remaining), keys, ["similarity_key"], "left_semi")
-        self.successors = save(silver_rows(run, reports.select(self._remaining.columns)))
+        self.lost = silver.stage(self._taken(silver.read()))
+        keyed = usable_rows(self._remaining).withColumn("similarity_key", similarity_key(*JOURNEY_KEY))
+        reports = lookup_join(keyed, self.lost.rows.select("similarity_key"), ["similarity_key"], "left_semi")
+        self.successors = checkpoint(silver_rows(run, reports.select(self._remaining.columns)))
 
     def apply(self) -> None:
-        corrections = {
-            WEEKLY_STATS: self._correct_weeks,
-            TRIP_FACT: self._correct_trips,
-            REGION_DIMENSION: self._correct_regions,
-            SILVER_TRIPS: self._correct_trips,
-            REJECTED_TRIPS: self._remove_rows,
-            **dict.fromkeys(BRONZE.values(), self._remove_rows),
-        }
-        for spec, correct in corrections.items():
-            if not self._warehouse.table(spec).is_blank():
-                require_success(self._run.step(spec.name, ROLLBACK_SOURCE, partial(correct, spec)))
-
-    def _correct_trips(self, spec: TableSpec) -> int:
-        table = self._warehouse.table(spec)
-        kept = absent_from(table.read(self._months), self.lost, spec.key)
-        successors = self.successors.withColumns(self._run.stamps(spec.layer)).select(kept.columns)
-        table.replace(kept.unionByName(successors), self._months)
-        return self._lost_count
-
-    def _correct_weeks(self, spec: TableSpec) -> int:
-        table = self._warehouse.table(spec)
-        successors = self.successors.select(self.lost.columns)
-        kept = absent_from(self._warehouse.read(SILVER_TRIPS), self.lost, SILVER_TRIPS.key)
-        changed = self.lost.unionByName(successors)
-        weeks, count, years = table.stage(
-            weekly_counts(changed)
-            .select(*spec.key)
-            .join(recount_weeks(kept.unionByName(successors), changed), list(spec.key), "left")
-            .withColumns(self._run.stamps(spec.layer))
+        self._correct(
+            {
+                WEEKLY_STATS: self._correct_weeks,
+                TRIP_FACT: self._correct_trips,
+                REGION_DIMENSION: self._correct_regions,
+                REJECTED_TRIPS: self._remove_rows,
+                OVERLONG_LINES: self._remove_rows,
+            }
         )
-        merged = upserted(table.read(years), weeks, spec.key, keep=["inserted_at"])
-        table.replace(merged.where(F.isnotnull("total_trips")), years)
-        return count
+        self._correct({SILVER_TRIPS: self._correct_trips})
+        self._correct({spec: partial(self._remove_rows, feed=feed.name) for feed, spec in BRONZE.items()})
+
+    def _correct(self, corrections: dict[TableSpec, Callable[[Table], int]]) -> None:
+        """Correct tables that do not depend on each other, in one logged step each."""
+        tables = [table for table in map(self._warehouse.table, corrections) if not table.is_blank()]
+        steps = [
+            partial(self._run.step, table.spec.name, ROLLBACK_SOURCE, partial(corrections[table.spec], table))
+            for table in tables
+        ]
+        require_success(*side_by_side(self._warehouse.spark, *steps))
+
+    def _correct_trips(self, table: Table) -> int:
+        months = self.lost.partitions
+        kept = absent_from(table.read(months), self.lost.rows, table.spec.key)
+        successors = self.successors.withColumns(self._run.stamps(table.spec.layer)).select(kept.columns)
+        table.replace(kept.unionByName(successors), months)
+        return self.lost.row_count
+
+    def _correct_weeks(self, table: Table) -> int:
+        def without_empty_weeks(stored: DataFrame, weeks: DataFrame) -> DataFrame:
+            return upserted(stored, weeks, table.spec.key, keep=["inserted_at"]).where(F.col("total_trips") > 0)
+
+        changes = self.lost.rows.withColumn("adjustment", F.lit(-1)).unionByName(
+            self.successors.withColumn("adjustment", F.lit(1)), allowMissingColumns=True
+        )
+        recounted = recount_weeks(self._warehouse.read(SILVER_TRIPS), changes)
+        return table.merge(recounted.withColumns(self._run.stamps(table.spec.layer)), without_empty_weeks)
 
-    def _correct_regions(self, spec: TableSpec) -> int:
+    def _correct_regions(self, table: Table) -> int:
         """A box cannot be shrunk from its bounds alone, so it is measured again; countries stay."""
-        table = self._warehouse.table(spec)
         measured = table.read().drop(*BOUNDS).join(region_boxes(self._remaining), "region")
         updates = {"region_bounding_box": box_text(), "last_updated": time_literal(self._run.clock)}
-        regions, count, _ = table.stage(measured.withColumns(updates))
-        table.replace(regions)
-        return count
-
-    def _remove_rows(self, spec: TableSpec) -> int:
-        table = self._warehouse.table(spec)
-        feeds = {"feed": F.lit(feed.name) for feed, own in BRONZE.items() if own == spec}
-        taken = self._taken(table.read().withColumns(feeds))
-        _, count, partitions = table.stage(taken.select("load_id"))
-        if count:
-            table.replace(self._kept(table.read(partitions).withColumns(feeds)), partitions)
-        return count
+        return table.replace(measured.withColumns(updates))
+
+    def _remove_rows(self, table: Table, feed: str | None = None) -> int:
+        """`feed` is given for a table that belongs to one feed and so has no such column."""
+
+        def read(partitions: list | None = None) -> DataFrame:
+            rows = table.read(partitions)
+            return rows.withColumn("feed", F.lit(feed)) if feed else rows
+
+        taken = dict(self._taken(read()).groupBy(table.spec.partition_by).count().collect())
+        if taken:
+            table.replace(self._kept(read(list(taken))), taken)
+        return sum(taken.values())
 
     def _taken(self, rows: DataFrame) -> DataFrame:
         return lookup_join(rows, self._withdrawn, DELIVERY_KEY, "left_semi")

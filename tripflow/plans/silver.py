@@ -1,6 +1,7 @@
 """Merge the feeds into silver: one trip per similarity key, over all history."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from tripflow.feeds import FEEDS, Feed
 from tripflow.functions.keys import trip_id
 from tripflow.functions.times import month_start, parse_time
 from tripflow.operators.trips import has_bad_time, silver_trips, unusable_rows, with_departure
-from tripflow.plans.increments import increment_of
+from tripflow.plans.increments import Increment
+from tripflow.session import side_by_side
 from tripflow.warehouse import Run, Step, Warehouse
 from tripflow.warehouse.run_log import Outcome, isolating_failures
 from tripflow.warehouse.schemas import REJECTED_TRIPS, SILVER_TRIPS
@@ -28,13 +30,13 @@ def load_silver(run: Run, bronze: DataFrame, *, incremental: bool = False, stric
     `strict` fails a whole feed that has an unreadable time, instead of quarantining that row.
     """
     opened = run.open((SILVER_TRIPS.name, step_source(feed)) for feed in FEEDS)
-    increment = increment_of(run.warehouse, SILVER_TRIPS.name, bronze, "extracted_at") if incremental else None
+    increment = Increment(run.warehouse, SILVER_TRIPS.name, bronze, "extracted_at") if incremental else None
     rows = increment.rows if increment else bronze
 
     def merge(feeds: Sequence[Feed]) -> dict[Feed, int]:
         chosen = rows if len(feeds) == len(FEEDS) and not strict else _of_feeds(rows, feeds)
-        quarantine_unusable(run.warehouse, chosen)
-        inserted = _insert_trips(run, chosen)
+        jobs = partial(_insert_trips, run, chosen), partial(quarantine_unusable, run.warehouse, chosen)
+        inserted, _ = side_by_side(run.warehouse.spark, *jobs)
         return {feed: inserted[feed.name] for feed in feeds}
 
     outcomes = _time_failures(rows) if strict else {}
@@ -59,7 +61,8 @@ def silver_rows(run: Run, bronze: DataFrame) -> DataFrame:
 
 def quarantine_unusable(warehouse: Warehouse, bronze: DataFrame) -> int:
     """Store the rows that cannot become trips with their reasons, each once. Returns how many were new."""
-    return warehouse.table(REJECTED_TRIPS).insert_absent(unusable_rows(_with_load_id(bronze)))["count"]
+    dated = _with_load_id(bronze).withColumn("load_month", month_start("extracted_at"))
+    return warehouse.table(REJECTED_TRIPS).insert_absent(unusable_rows(dated), dated.select("load_month"))["count"]
 
 
 def count_bad_times(bronze: DataFrame, feeds: Sequence[Feed] = FEEDS) -> dict[Feed, int]:
@@ -70,7 +73,7 @@ def count_bad_times(bronze: DataFrame, feeds: Sequence[Feed] = FEEDS) -> dict[Fe
 
 def _insert_trips(run: Run, bronze: DataFrame) -> dict[str, int]:
     # A key includes its hour, so it can only be stored in the month of its departure.
-    months = bronze.select(month_start(parse_time("datetime"))).dropna()
+    months = bronze.select(month_start(parse_time("datetime")))
     per_feed = {feed.name: _rows_of(feed) for feed in FEEDS}
     return run.warehouse.table(SILVER_TRIPS).insert_absent(silver_rows(run, bronze), months, **per_feed)
 

@@ -10,7 +10,7 @@ from tripflow.functions.times import DAYS_PER_WEEK, SECONDS_PER_DAY, epoch_secon
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.ordered import exact_percentiles
 from tripflow.operators.trips import DELIVERY_KEY, has_bad_time, is_located, with_departure, with_points
-from tripflow.sources.scratch import save, snapshot
+from tripflow.sources.scratch import checkpoint, save, snapshot
 
 MIN_LOCATED_PERCENT = 90
 LATE_AFTER_SECONDS = DAYS_PER_WEEK * SECONDS_PER_DAY
@@ -73,7 +73,7 @@ def lateness(bronze: DataFrame) -> DataFrame:
     group = ["feed", "load_month"]
     timed = with_departure(bronze).where(F.isnotnull("departure_time"))
     lag = epoch_seconds("extracted_at") - epoch_seconds("departure_time")
-    lags = save(timed.select("feed", month_start("extracted_at").alias("load_month"), lag.alias("lag")))
+    lags = checkpoint(timed.select("feed", month_start("extracted_at").alias("load_month"), lag.alias("lag")))
     totals = lags.groupBy(*group).agg(
         F.count("*").alias("trips"),
         F.max("lag").alias("max_lag_s"),

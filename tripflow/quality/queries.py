@@ -31,7 +31,7 @@ def trip_rejects_quarantine(spark: SparkSession, data_dir: str, passes: int = 2)
     bronze = read_bronze(spark, data_dir)
     for _ in range(passes):
         quarantine_unusable(warehouse, bronze)
-    return warehouse.read(REJECTED_TRIPS).drop("load_id")
+    return warehouse.read(REJECTED_TRIPS).drop("load_id", "load_month")
 
 
 def delivery_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tripflow.operators.joins import lookup_join
 from tripflow.operators.keyed import first_per_key, most_common
 from tripflow.operators.regions import match_order, place_position, region_centres
 from tripflow.operators.trips import located_rows, with_points
-from tripflow.sources.scratch import save
+from tripflow.sources.scratch import checkpoint
 
 VOTING_CELL_LENGTHS = range(4, 7)
 SUSPECT_KM = 100
@@ -20,7 +20,7 @@ def spelling_groups(bronze: DataFrame) -> DataFrame:
     """Map each region text to the commonest one that differs only in case, accents or spacing."""
     plain = F.pandas_udf(without_accents_and_case, "string")("region")
     counted = bronze.where(F.isnotnull("region")).groupBy("region").agg(F.count("*").alias("bronze_rows"))
-    names = save(counted.withColumn("folded", F.trim(F.regexp_replace(plain, " +", " "))))
+    names = checkpoint(counted.withColumn("folded", F.trim(F.regexp_replace(plain, " +", " "))))
     groups = names.groupBy("folded").agg(
         most_common("region", "bronze_rows").alias("canonical"), F.sum("bronze_rows").alias("group_rows")
     )
@@ -36,7 +36,7 @@ def infer_regions(bronze: DataFrame) -> DataFrame:
     home = cell_of("origin", max(VOTING_CELL_LENGTHS)).alias("home")
     levels = F.inline(enclosing_cells("home", VOTING_CELL_LENGTHS))
     unnamed = with_points(bronze.where(F.isnull("region"))).where(on_the_map("origin"))
-    orphans = save(unnamed.select("row_id", home))
+    orphans = checkpoint(unnamed.select("row_id", home))
     winners = (
         located_rows(bronze)
         .groupBy("region", home)
@@ -58,7 +58,7 @@ def infer_regions(bronze: DataFrame) -> DataFrame:
 
 def check_matches(bronze: DataFrame, places: DataFrame, suspect_km: float = SUSPECT_KM) -> DataFrame:
     """Compare each region's best geocoder match, and its nearest one, with where its trips really start."""
-    centres = region_centres(save(located_rows(bronze).select("region", "origin")))
+    centres = region_centres(checkpoint(located_rows(bronze).select("region", "origin")))
     matches = places.join(centres, "region").withColumn("km", distance_km("centre", place_position()))
     return (
         matches.groupBy("region")

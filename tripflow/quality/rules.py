@@ -12,7 +12,7 @@ from tripflow.functions.keys import similarity_key
 from tripflow.operators.constraints import Rule, check, evaluate, not_null, require_passed, unique
 from tripflow.operators.steps import FAIL, PROCESSING, SUCCESS
 from tripflow.operators.trips import JOURNEY_KEY, has_bad_time, with_departure
-from tripflow.sources.scratch import save
+from tripflow.sources.scratch import checkpoint
 from tripflow.warehouse import Run
 from tripflow.warehouse.schemas import TableSpec
 
@@ -52,7 +52,7 @@ def write_guarded(run: Run, writes: Sequence[GuardedWrite]) -> DataFrame:
 
     A write with a violated rule is logged as a failed step and leaves its table unchanged.
     """
-    report = save(
+    report = checkpoint(
         reduce(
             DataFrame.unionByName,
             (evaluate(write.rows, write.rules).withColumn("write", F.lit(n)) for n, write in enumerate(writes)),

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.boxes import parse_box
 from tripflow.functions.times import DAYS_PER_WEEK, week_start
-from tripflow.operators.box_counts import count_in_boxes
+from tripflow.operators.box_counts import BoxCounter
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.trips import computed_once
-from tripflow.sources.scratch import save
+from tripflow.sources.scratch import checkpoint
 
 
 def parse_areas(requests: DataFrame) -> DataFrame:
@@ -23,8 +23,10 @@ def area_averages(journeys: DataFrame, requests: DataFrame) -> DataFrame:
     Equal requests are counted once and share the answer. An invalid request gets nulls.
     """
     areas = parse_areas(requests)
-    origins = save(journeys.select("region", F.col("origin").alias("point"), week_start("departure_time").alias("week")))
-    counts = count_in_boxes(origins, areas.where("valid"), ["region"])
+    origins = checkpoint(
+        journeys.select("region", F.col("origin").alias("point"), week_start("departure_time").alias("week"))
+    )
+    counts = BoxCounter(areas.where("valid"), ["region"]).count(origins)
     span = F.datediff(F.max("week"), F.min("week")) / DAYS_PER_WEEK + 1
     spans = origins.groupBy("region").agg(span.cast("long").alias("weeks"))
     answered = lookup_join(lookup_join(areas, counts, ["region", "box"], "left"), spans, ["region"], "left")

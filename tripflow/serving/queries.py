@@ -1,5 +1,7 @@
 """Answer the requests found in a folder of Parquet tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators.trips import journeys, silver_trips
@@ -7,6 +9,7 @@ from tripflow.plans.gold import refresh_region_dimension, refresh_weekly_stats
 from tripflow.serving.areas import area_averages
 from tripflow.serving.stats import answer_requests, known_at_request_time, region_week_stats
 from tripflow.serving.status import latest_statuses, list_steps, with_duration
+from tripflow.session import side_by_side
 from tripflow.sources.datasets import read_bronze, read_log_events, read_places, read_table
 from tripflow.warehouse import Run, Warehouse
 from tripflow.warehouse.run_log import require_success
@@ -59,8 +62,7 @@ def _gold_tables(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse holding just the two tables that answer requests."""
     run = Run(Warehouse.in_scratch(spark))
     bronze = read_bronze(spark, data_dir)
-    require_success(
-        refresh_weekly_stats(run, silver_trips(bronze, "region", "departure_time")),
-        refresh_region_dimension(run, bronze, read_places(spark, data_dir)),
-    )
+    weekly_stats = partial(refresh_weekly_stats, run, silver_trips(bronze, "region", "departure_time"))
+    dimension = partial(refresh_region_dimension, run, bronze, read_places(spark, data_dir))
+    require_success(*side_by_side(spark, weekly_stats, dimension))
     return run.warehouse

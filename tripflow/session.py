@@ -1,7 +1,10 @@
 """The Spark session and the settings that the library reads from it."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -16,8 +19,8 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-BROADCAST_ROWS = Limit("spark.tripflow.broadcastRows", 1_000_000)
-BROADCAST_BYTES = Limit("spark.tripflow.broadcastBytes", 32 * 1024 * 1024)
+BROADCAST_ROWS = Limit("spark.tripflow.broadcastRows", 500_000)
+BROADCAST_BYTES = Limit("spark.tripflow.broadcastBytes", 64 * 1024 * 1024)
 ROWS_PER_TASK = Limit("spark.tripflow.rowsPerTask", 2_000_000)
 
 
@@ -26,6 +29,18 @@ def build_session(name: str = "tripflow", settings: dict[str, str] | None = None
     defaults = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Lets Spark drop this session's checkpoints once nothing refers to them, which streams rely on.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
     }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
+
+
+def side_by_side[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+    """Run independent jobs at the same time, so that each uses the cores which the others leave idle.
+
+    All of them are waited for, and only then is the first error raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]

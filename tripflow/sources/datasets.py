@@ -7,26 +7,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+INPUT_SCHEMAS = {
+    # The raw trips of all feeds. `row_id` is unique and gives the order within a delivery.
+    "bronze_trips": "row_id bigint, feed string, region string, origin_coord string, destination_coord string, "
+    "datetime string, datasource string, extracted_at timestamp_ntz",
+    # A geocoder's matches for region names; rank 1 is best, and `raw` is its JSON reply.
+    "geocoder_places": "place_id bigint, region string, match_rank int, display_address string, raw string, "
+    "latitude double, longitude double",
+    # The opening and closing writes of a run log.
+    "log_events": "event_id bigint, log_id string, run_id bigint, table_name string, source_file string, "
+    "execution_start timestamp_ntz, execution_end timestamp_ntz, status string, records_inserted bigint, "
+    "error_message string",
+    # What callers asked for, as they typed it.
+    "stats_requests": "request_id bigint, requested_at timestamp_ntz, region string, week int, year int",
+    "area_requests": "area_id bigint, region string, bounding_box string",
+    # An inventory of delivered files, and the lines after their headers.
+    "landing_files": "file_id bigint, file_name string, modified_at timestamp_ntz, header string",
+    "landing_lines": "line_id bigint, file_id bigint, line_text string",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw trips of all feeds: `row_id`, `feed`, the five delivered fields and `extracted_at`."""
     return read_table(spark, data_dir, "bronze_trips")
 
 
 def read_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A geocoder's ranked matches for region names."""
     return read_table(spark, data_dir, "geocoder_places")
 
 
 def read_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The opening and closing writes of a run log."""
     return read_table(spark, data_dir, "log_events")
 
 
+def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
+    """The rows of an input table as a stream, from the Parquet files that arrive anywhere below `inbox`."""
+    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(inbox, recursiveFileLookup=True)
+
+
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A table of bookkeeping values such as file names. Arrow hands it over without a Spark job."""
     struct = StructType.fromDDL(schema)

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from tripflow.functions.times import EPOCH
@@ -37,6 +38,10 @@ class FileSystem:
         """The percent-encoded form in which Spark's `_metadata.file_path` names a file."""
         return self._path(self.qualified(path)).toUri().toString()
 
+    def status(self, path: str) -> FileStatus:
+        """One file, as found in its own folder."""
+        return self._described(self._fs.getFileStatus(self._path(path)), posixpath.basename(path))
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -52,9 +57,6 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._statuses(folder))
         return (name for name in names if not name.startswith(("_", ".")))
 
-    def has_entries(self, folder: str) -> bool:
-        return any(self.names(folder))
-
     def walk(self, folder: str, prefix: str = "") -> Iterator[FileStatus]:
         """Every file below a folder, including the empty ones that Spark's own listing omits."""
         for status in self._statuses(folder):
@@ -63,8 +65,7 @@ class FileSystem:
             if status.isDirectory():
                 yield from self.walk(path, relative + "/")
             else:
-                modified_at = EPOCH + timedelta(milliseconds=status.getModificationTime())
-                yield FileStatus(path, relative, status.getLen(), modified_at)
+                yield self._described(status, relative)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, refusing to replace anything."""
@@ -85,6 +86,14 @@ class FileSystem:
         finally:
             reader.close()
 
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def add_file(self, folder: str, suffix: str, text: str) -> None:
         """Add a small file under a new name. Readers see all of it or nothing."""
         name = uuid.uuid4().hex + suffix
@@ -97,5 +106,10 @@ class FileSystem:
         if not self._fs.rename(hidden, self._path(f"{folder}/{name}")):
             raise OSError(f"cannot publish {name} in {folder}")
 
-    def _statuses(self, folder: str) -> Iterable:
+    def _statuses(self, folder: str) -> Iterable[JavaObject]:
         return self._fs.listStatus(self._path(folder))
+
+    @staticmethod
+    def _described(status: JavaObject, relative: str) -> FileStatus:
+        modified_at = EPOCH + timedelta(milliseconds=status.getModificationTime())
+        return FileStatus(status.getPath().toString(), relative, status.getLen(), modified_at)

@@ -1,15 +1,17 @@
-"""Intermediate results, written to shared storage so that they survive the loss of executors."""
+"""Intermediate results, kept in shared storage so that they survive the loss of executors."""
 
 import tempfile
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tripflow.sources.files import FileSystem
+_BYTES_PER_FIELD = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,12 +31,33 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tripflow-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows now, keep them in the shared folder and cut their lineage."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
+def save(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
+    """Write rows to a new Parquet folder, a scratch one by default, and return them as stored.
+
+    This is for results that others read, and for loops that join a table with itself: a checkpoint
+    keeps Spark's size estimate, which such a loop would square in every pass until planning stalls.
+    """
+    spark = rows.sparkSession
+    path = path or scratch_path(spark, "table")
+    rows.write.parquet(path, partitionBy=partition_by)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if partition_by else stored
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """Rows that were written out, with what was measured on the way."""
+    """Checkpointed rows, with what was measured while they were written."""
 
     rows: DataFrame
-    path: str
     metrics: dict[str, Any]
 
     @property
@@ -43,28 +66,29 @@ class Snapshot:
 
     @property
     def size_in_bytes(self) -> int:
-        return FileSystem(self.rows.sparkSession, self.path).total_bytes(self.path)
-
-
-def save(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
-    """Write rows to a new Parquet folder, a scratch one by default, and return them as stored."""
-    spark = rows.sparkSession
-    path = path or scratch_path(spark, "table")
-    rows.write.parquet(path, partitionBy=partition_by)
-    stored = spark.read.schema(rows.schema).parquet(path)
-    return stored.select(rows.columns) if partition_by else stored
+        """The size of the rows in memory, before any compression."""
+        return self.metrics["bytes"] or 0
 
 
 def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
-    """Like `save`, and count the rows and take any other aggregates in the same pass."""
-    path = scratch_path(rows.sparkSession, "snapshot")
+    """Like `checkpoint`, and in the same pass measure the rows and take any other aggregates."""
+    metrics = {"count": F.count("*"), "bytes": F.sum(F.expr(_row_size_sql(rows.schema))), **metrics}
     observation = Observation()
-    aggregates = [metric.alias(name) for name, metric in {"count": F.count("*"), **metrics}.items()]
-    stored = save(rows.observe(observation, *aggregates), path)
-    return Snapshot(stored, path, observation.get)
+    stored = checkpoint(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+    return Snapshot(stored, observation.get)
 
 
 def combined(snapshots: Sequence[Snapshot]) -> DataFrame:
-    """The rows of snapshots with the same columns, as one scan however many there are."""
-    first = snapshots[0].rows
-    return first.sparkSession.read.schema(first.schema).parquet(*(part.path for part in snapshots))
+    """The rows of snapshots with the same columns."""
+    return reduce(DataFrame.unionByName, (part.rows for part in snapshots))
+
+
+def _row_size_sql(schema: StructType, parent: str = "") -> str:
+    terms = [str(_BYTES_PER_FIELD * len(schema))]
+    for field in schema:
+        name = f"{parent}`{field.name}`"
+        if isinstance(field.dataType, StructType):
+            terms.append(_row_size_sql(field.dataType, f"{name}."))
+        elif isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType):
+            terms.append(f"coalesce(octet_length(cast({name} AS string)), 0)")
+    return " + ".join(terms)

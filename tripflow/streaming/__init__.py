@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
 Providers deliver trips weeks late, and all of them must count, so no job has a watermark. State that
-grows with history is kept in the warehouse's tables instead of Spark's state store. Spark may replay a
-batch after a crash, so every sink is written to make that harmless.
+grows with the trips is kept in partitioned tables, of which a batch reads only the months it touches;
+Spark's state store holds just the run log's steps. Spark may replay a batch after a crash, so every sink
+is written to make that harmless.
 """

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.times import time_literal
-from tripflow.operators.joins import lookup_join
-from tripflow.operators.keyed import absent_from, first_per_key
+from tripflow.operators.keyed import absent_from, first_per_key, upserted
 from tripflow.operators.steps import FAIL, PROCESSING, SUCCESS, has_status
-from tripflow.sources.scratch import save, snapshot
+from tripflow.sources.scratch import snapshot
 from tripflow.streaming.sinks import Sink
 from tripflow.warehouse import Warehouse
 from tripflow.warehouse.schemas import TableSpec
@@ -23,9 +22,10 @@ STATUS_FEED = TableSpec(
 )
 
 _STEP = "log_id string, table_name string, started_at timestamp_ntz, closed_at timestamp_ntz"
-# What each batch said about a step. Folding is indifferent to repeats, so a replay may append again.
-STEP_SIGHTINGS = TableSpec("audit.step_sightings", f"{_STEP}, was_opened boolean, event_id bigint")
-OPEN_STEPS = TableSpec("audit.open_steps", f"{_STEP}, was_opened boolean", key=("log_id",))
+# The steps that time alone can make late, and the one that started last, which tells what time it is.
+WATCHED_STEPS = TableSpec(
+    "audit.watched_steps", f"{_STEP}, was_opened boolean, last_start timestamp_ntz", key=("log_id",)
+)
 STEP_ALERTS = TableSpec("audit.step_alerts", f"{_STEP}, alert string", key=("log_id",))
 
 _STATUS = ["log_id", "last_event", "last_execution_on"]
@@ -55,47 +55,29 @@ def published_statuses(warehouse: Warehouse) -> DataFrame:
 def watch_steps(events: DataFrame, sink: Sink, timeout: timedelta = STEP_TIMEOUT) -> StreamingQuery:
     """Keep a table of the steps that are `hung`, `overran` or were `never_opened`.
 
-    Each batch judges anew the steps that it mentions and those still open, so a late write changes or
-    withdraws an alert. The present is the latest start seen in the log.
+    Spark's state pairs the writes of each step. A batch judges anew the steps that it changed and those
+    still open, so a late write alters or withdraws an alert. The present is the latest start in the log.
     """
-    warehouse = sink.warehouse
-    sightings = events.select(
-        "log_id",
-        "table_name",
-        F.col("execution_start").alias("started_at"),
-        F.when(has_status(SUCCESS, FAIL), F.col("execution_end")).alias("closed_at"),
-        has_status(PROCESSING).alias("was_opened"),
-        "event_id",
+    steps = events.groupBy("log_id").agg(
+        F.max_by("table_name", "event_id").alias("table_name"),
+        F.min("execution_start").alias("started_at"),
+        F.min(F.when(has_status(SUCCESS, FAIL), F.col("execution_end"))).alias("closed_at"),
+        F.bool_or(has_status(PROCESSING)).alias("was_opened"),
+        F.max("execution_start").alias("last_start"),
     )
 
-    def write(batch: DataFrame, _: int) -> None:
-        mentioned = snapshot(_folded(batch), now=F.max("last_start"))
-        if not mentioned.count:
+    def write(changed: DataFrame, _: int) -> None:
+        watched, alerts = sink.warehouse.table(WATCHED_STEPS), sink.warehouse.table(STEP_ALERTS)
+        due = snapshot(upserted(watched.read(), changed, ["log_id"]), now=F.max("last_start"))
+        if not due.count:
             return
-        history, still_open, alerts = map(warehouse.table, (STEP_SIGHTINGS, OPEN_STEPS, STEP_ALERTS))
-        history.append(mentioned.rows)
-        warehouse.advance_mark(STEP_ALERTS.name, mentioned.metrics["now"])
-
-        updated = _folded(lookup_join(history.read(), mentioned, ["log_id"], "left_semi"))
-        waiting = absent_from(still_open.read(), mentioned.rows, ["log_id"])
-        alert = _alert(warehouse.mark(STEP_ALERTS.name), timeout)
-        judged = save(waiting.unionByName(updated.select(waiting.columns)).withColumn("alert", alert))
-        settled = absent_from(alerts.read(), judged, ["log_id"])
-        alerts.replace(settled.unionByName(judged.where(F.isnotnull("alert")).select(settled.columns)))
-        still_open.replace(judged.where(F.isnull("closed_at")))
-
-    return sink.start("step-alerts", sightings, write)
+        now = due.metrics["now"]
+        standing = absent_from(alerts.read(), due.rows, ["log_id"])
+        raised = due.rows.withColumn("alert", _alert(now, timeout)).where(F.isnotnull("alert"))
+        alerts.replace(standing.unionByName(raised.select(standing.columns)))
+        watched.replace(due.rows.where(F.isnull("closed_at") | (F.col("last_start") == time_literal(now))))
 
-
-def _folded(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("log_id").agg(
-        F.max_by("table_name", "event_id").alias("table_name"),
-        F.min("started_at").alias("started_at"),
-        F.max("started_at").alias("last_start"),
-        F.min("closed_at").alias("closed_at"),
-        F.bool_or("was_opened").alias("was_opened"),
-        F.max("event_id").alias("event_id"),
-    )
+    return sink.start("step-alerts", steps, write, mode="update")
 
 
 def _alert(now: datetime, timeout: timedelta) -> Column:

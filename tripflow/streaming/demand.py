@@ -1,17 +1,25 @@
 """Keep demand figures current from a stream of bronze rows."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.points import distance_km
-from tripflow.functions.times import SECONDS_PER_DAY, day_of, epoch_seconds, month_start, week_start
-from tripflow.operators.box_counts import count_in_boxes
+from tripflow.functions.times import day_of, month_start, week_start
+from tripflow.operators.box_counts import BoxCounter
 from tripflow.operators.joins import lookup_join
+from tripflow.operators.keyed import absent_from
 from tripflow.operators.trips import JOURNEY_KEY, journeys, located_rows, usable_rows
 from tripflow.serving.areas import parse_areas
-from tripflow.streaming.sinks import Sink, add_once, holds_batch
+from tripflow.sources.scratch import snapshot
+from tripflow.streaming.sinks import Sink, add_once
 from tripflow.warehouse.schemas import TableSpec
+from tripflow.warehouse.table import Table
+
+# A pause of this length ends a provider's session.
+SESSION_PAUSE = timedelta(days=1)
 
 SLIDING_DEMAND = TableSpec(
     "gold.sliding_demand",
@@ -38,8 +46,9 @@ AREA_WEEKS = TableSpec(
 PROVIDER_SESSIONS = TableSpec(
     "gold.provider_sessions",
     "region string, datasource string, first_departure timestamp_ntz, last_departure timestamp_ntz, "
-    "trips bigint, batch_id bigint",
+    "trips bigint, batch_id bigint, last_month date",
     key=("region", "datasource", "first_departure"),
+    partition_by="last_month",
 )
 
 
@@ -63,15 +72,16 @@ def maintain_sliding_demand(
 def maintain_area_counts(bronze: DataFrame, requests: DataFrame, sink: Sink) -> StreamingQuery:
     """Count the journeys that start in each requested area per week; repeats count once across batches."""
     areas = parse_areas(requests).where("valid")
+    boxes = BoxCounter(areas, ["region"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        seen = sink.warehouse.table(SEEN_JOURNEYS)
-        stamps = {"batch_id": F.lit(batch_id), "month": month_start("departure_time")}
-        arrived, _, months = seen.stage(journeys(batch).withColumns(stamps).select(seen.schema.names))
-        seen.insert_absent(arrived, arrived.select("month"))
-        # Read back by batch id, so that a replay finds the same journeys although they are no longer absent.
-        new = seen.read(months).where(F.col("batch_id") == batch_id)
-        add_once(sink.warehouse.table(AREA_WEEKS), _weekly_area_counts(new, areas), batch_id)
+        origins = _first_seen(sink.warehouse.table(SEEN_JOURNEYS), journeys(batch), batch_id).select(
+            "region", week_start("departure_time").alias("week_start"), F.col("origin").alias("point")
+        )
+        weeks = lookup_join(areas, boxes.count(origins, by=["week_start"]), ["region", "box"]).select(
+            "area_id", "week_start", F.col("points").alias("trips"), month_start("week_start").alias("month")
+        )
+        add_once(sink.warehouse.table(AREA_WEEKS), weeks, batch_id)
 
     return sink.start("area-counts", bronze, write)
 
@@ -79,42 +89,51 @@ def maintain_area_counts(bronze: DataFrame, requests: DataFrame, sink: Sink) ->
 def maintain_provider_sessions(bronze: DataFrame, sink: Sink) -> StreamingQuery:
     """Track the periods in which a datasource reports for a region with no pause of 24 hours.
 
-    A late row can bridge a pause, so each batch is merged with the stored sessions, which it replaces.
+    A late row can bridge a pause, so each batch is merged with the stored sessions that it can reach:
+    those that end no more than a pause before its earliest departure.
     """
     provider = ["region", "datasource"]
     departures = usable_rows(bronze.where(F.isnotnull("datasource"))).select(*provider, "departure_time")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table = sink.warehouse.table(PROVIDER_SESSIONS)
-        if holds_batch(table, batch_id):
-            return
         # No pause fits inside one day, so a provider's rows shrink to one span per day before any sorting.
-        days = batch.groupBy(*provider, day_of("departure_time")).agg(
+        spans = batch.groupBy(*provider, day_of("departure_time").alias("day")).agg(
             F.min("departure_time").alias("first_departure"),
             F.max("departure_time").alias("last_departure"),
             F.count("*").alias("trips"),
             F.lit(batch_id).alias("batch_id"),
         )
-        table.replace(_merged_spans(table.read().unionByName(days.select(table.schema.names)), provider))
+        reach = month_start(F.col("first_departure") - F.lit(SESSION_PAUSE))
+        days = snapshot(spans.drop("day"), first_month=F.min(reach).cast("string"))
+        if not days.count:
+            return
+        table = sink.warehouse.table(PROVIDER_SESSIONS)
+        months = [month for month in table.partitions() if month >= days.metrics["first_month"]]
+        stored = table.read(months).select(days.rows.columns)
+        is_replay = not stored.where(F.col("batch_id") >= batch_id).isEmpty()
+        if not is_replay:
+            table.replace(_merged_spans(stored.unionByName(days.rows), provider), months)
 
     return sink.start("provider-sessions", departures, write)
 
 
-def _weekly_area_counts(trips: DataFrame, areas: DataFrame) -> DataFrame:
-    week = ["region", "week_start"]
-    origins = trips.select("region", week_start("departure_time").alias("week_start"), F.col("origin").alias("point"))
-    boxes = lookup_join(areas.select("region", "box").distinct(), origins.select(*week).distinct(), ["region"])
-    return lookup_join(areas, count_in_boxes(origins, boxes, week), ["region", "box"]).select(
-        "area_id", "week_start", F.col("points").alias("trips"), month_start("week_start").alias("month")
-    )
+def _first_seen(seen: Table, trips: DataFrame, batch_id: int) -> DataFrame:
+    """Remember a batch's journeys, and return those that no earlier batch had.
+
+    They are read back by batch id, so that a replay finds the same ones although they are stored by then.
+    """
+    stamps = {"batch_id": F.lit(batch_id), "month": month_start("departure_time")}
+    arrived = seen.stage(trips.withColumns(stamps).select(seen.schema.names))
+    seen.append(absent_from(arrived.rows, seen.read(arrived.partitions), seen.spec.key))
+    return seen.read(arrived.partitions).where(F.col("batch_id") == batch_id)
 
 
 def _merged_spans(spans: DataFrame, provider: list[str]) -> DataFrame:
     in_order = Window.partitionBy(*provider).orderBy("first_departure")
     reached = F.max("last_departure").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("pause", epoch_seconds("first_departure") - epoch_seconds(reached))
-        .withColumn("session", F.count_if(F.col("pause") >= SECONDS_PER_DAY).over(in_order))
+        spans.withColumn("pause", F.col("first_departure") - reached)
+        .withColumn("session", F.count_if(F.col("pause") >= F.lit(SESSION_PAUSE)).over(in_order))
         .groupBy(*provider, "session")
         .agg(
             F.min("first_departure").alias("first_departure"),
@@ -122,4 +141,5 @@ def _merged_spans(spans: DataFrame, provider: list[str]) -> DataFrame:
             F.sum("trips").alias("trips"),
             F.max("batch_id").alias("batch_id"),
         )
+        .withColumn("last_month", month_start("last_departure"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripflow.operators.keyed import absent_from
 from tripflow.warehouse import Warehouse
 from tripflow.warehouse.table import Table
 
@@ -35,18 +36,16 @@ class Sink:
         )
 
 
-def holds_batch(table: Table, batch_id: int) -> bool:
-    """Whether a table that is swapped in whole batches, and stamps rows with their `batch_id`, has this one."""
-    return not table.is_blank() and not table.read().where(F.col("batch_id") >= batch_id).isEmpty()
-
-
 def add_once(table: Table, amounts: DataFrame, batch_id: int) -> None:
-    """Add a batch's sums to those stored under the same keys, unless that was done before a crash."""
-    if holds_batch(table, batch_id):
-        return
-    keys = list(dict.fromkeys([*table.spec.key, table.spec.partition_by]))
+    """Add a batch's sums to those stored under the same keys, unless that was done before a crash.
+
+    Each stored row remembers the last `batch_id` that went into it.
+    """
+    keys = [*table.spec.key, table.spec.partition_by]
     sums = [F.sum(name).alias(name) for name in amounts.columns if name not in keys]
-    staged, count, partitions = table.stage(amounts.withColumn("batch_id", F.lit(batch_id)))
-    if count:
-        both = table.read(partitions).unionByName(staged)
-        table.replace(both.groupBy(*keys).agg(*sums, F.max("batch_id").alias("batch_id")), partitions)
+
+    def added(stored: DataFrame, new: DataFrame) -> DataFrame:
+        pending = absent_from(new, stored.where(F.col("batch_id") >= batch_id), table.spec.key)
+        return stored.unionByName(pending).groupBy(*keys).agg(*sums, F.max("batch_id").alias("batch_id"))
+
+    table.merge(amounts.withColumn("batch_id", F.lit(batch_id)), added)

@@ -10,7 +10,8 @@ from tripflow.functions.boxes import BOUNDS
 class TableSpec:
     """A table called `<layer>.<name>`. `key` columns must be filled and identify a row.
 
-    An `evolving` table also shows any further columns found in its files.
+    The column that it is partitioned by comes last, as Spark reads it. An `evolving` table also shows any
+    further columns found in its files.
     """
 
     name: str
@@ -57,8 +58,10 @@ SILVER_TRIPS = TableSpec(
 
 REJECTED_TRIPS = TableSpec(
     "silver.rejected_trips",
-    f"row_id bigint, feed string, extracted_at timestamp_ntz, {_FIELDS}, reason string, load_id string",
+    f"row_id bigint, feed string, extracted_at timestamp_ntz, {_FIELDS}, reason string, load_id string, "
+    "load_month date",
     key=("feed", "extracted_at", "load_id", "row_id"),
+    partition_by="load_month",
 )
 
 TRIP_FACT = TableSpec(
@@ -71,7 +74,7 @@ TRIP_FACT = TableSpec(
 
 WEEKLY_STATS = TableSpec(
     "gold.weekly_region_stats_fact",
-    f"region string, week_number int, year int, avg_trips_daily double, total_trips bigint, {_GOLD_STAMPS}",
+    f"region string, week_number int, avg_trips_daily double, total_trips bigint, {_GOLD_STAMPS}, year int",
     key=("region", "week_number", "year"),
     partition_by="year",
 )

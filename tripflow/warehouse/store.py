@@ -62,8 +62,9 @@ class Warehouse:
         return reduce(DataFrame.unionByName, feeds)
 
     def ingestion_logs(self) -> DataFrame:
-        """One current row per logged step."""
-        return current_steps(self.read(schemas.LOG_EVENTS))
+        """The audit table: one current row per logged step, with its duration."""
+        steps = current_steps(self.read(schemas.LOG_EVENTS))
+        return steps.withColumn("execution_time_seconds", F.col("execution_end") - F.col("execution_start"))
 
     def row_counts(self) -> DataFrame:
         """`table_name`, `layer` and `row_count` of the seven data tables and the audit log."""
@@ -81,16 +82,19 @@ class Warehouse:
 
     def mark(self, consumer: str) -> datetime | None:
         """The high-water mark up to which a consumer has processed its input."""
-        marks = self.table(schemas.HIGH_WATER_MARKS)
-        if marks.is_blank():
-            return None
-        return marks.read().where(F.col("consumer") == consumer).agg(F.max("mark")).first()[0]
+        return self._marks().get(consumer)
 
     def advance_mark(self, consumer: str, mark: datetime | None) -> None:
         """Record progress. A mark never moves back."""
-        if mark is not None:
-            self.table(schemas.HIGH_WATER_MARKS).append_records([{"consumer": consumer, "mark": mark}])
+        marks = self._marks()
+        if mark is not None and (consumer not in marks or mark > marks[consumer]):
+            records = [{"consumer": name, "mark": time} for name, time in (marks | {consumer: mark}).items()]
+            self.table(schemas.HIGH_WATER_MARKS).replace_records(records)
 
     def checkpoint_folder(self, job: str) -> str:
         """Streams keep their checkpoints beside their tables, since neither is valid without the other."""
         return f"{self.root}/_checkpoints/{job}"
+
+    def _marks(self) -> dict[str, datetime]:
+        records = self.table(schemas.HIGH_WATER_MARKS).records()
+        return {record["consumer"]: datetime.fromisoformat(record["mark"]) for record in records}

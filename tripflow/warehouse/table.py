@@ -7,8 +7,10 @@ A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import datetime
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,19 +32,30 @@ def staging_folder(root: str) -> str:
     return f"{root}/_staging/{uuid.uuid4().hex}"
 
 
+class Staged(NamedTuple):
+    """Checkpointed rows bound for a table, and the partitions they fall into if it has any."""
+
+    rows: DataFrame
+    row_count: int
+    partitions: list | None
+
+
 class Table:
     """One table of a warehouse; get it from `Warehouse.table`."""
 
     def __init__(self, spark: SparkSession, fs: FileSystem, root: str, spec: TableSpec, catalog: Catalog | None):
         self.spark = spark
         self.spec = spec
-        self.schema = StructType.fromDDL(spec.columns)
         self.location = f"{root}/{spec.name.replace('.', '/')}"
         self._fs = fs
         self._root = root
         self._catalog = catalog
         self._pending = f"{root}/_pending/{spec.name}"
 
+    @cached_property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.spec.columns)
+
     def prepare(self) -> None:
         """Create the folder if it is missing, and complete a swap that an earlier writer left unfinished."""
         self._finish_swap()
@@ -50,75 +63,77 @@ class Table:
 
     def is_blank(self) -> bool:
         """Whether nothing was ever written, in which case merges can skip their join."""
-        return not self._fs.has_entries(self.location)
+        return not any(self._fs.names(self.location))
 
     def has_partition(self, value: object) -> bool:
         return self._fs.exists(self._partition_in(self.location, value))
 
+    def partitions(self) -> list[str]:
+        """The values of the stored partitions, as text."""
+        return sorted(name.partition("=")[2] for name in self._fs.names(self.location))
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """All rows, or those of the given partitions, in which case no other folder is even listed."""
         paths = [self.location]
         if partitions is not None:
             paths = [self._partition_in(self.location, value) for value in partitions if self.has_partition(value)]
+        if not paths:
+            return self._no_rows()
         reader = self.spark.read.format(self.spec.file_format).option("basePath", self.location)
         if self.spec.evolving and any(map(self._fs.total_bytes, paths)):
             return self._no_rows().unionByName(reader.load(paths, mergeSchema=True), allowMissingColumns=True)
-        return reader.load(paths, schema=self.schema).select(self.schema.names) if paths else self._no_rows()
+        return reader.load(paths, schema=self.spec.columns)
 
     def read_stream(self) -> DataFrame:
         """The rows of a table that is only ever appended to, as they arrive."""
         return self.spark.readStream.load(self.location, self.spec.file_format, self.schema)
 
-    def append(self, rows: DataFrame, **metrics: Column) -> dict[str, int]:
-        """Add rows. Returns their `count` and any other aggregates asked for, taken during the write."""
-        observation = Observation()
-        aggregates = [metric.alias(name) for name, metric in {"count": F.count("*"), **metrics}.items()]
-        self._write(self._arranged(rows).observe(observation, *aggregates), self.location, "append")
+    def append(self, rows: DataFrame, **counts: Column) -> dict[str, int]:
+        """Add rows. Returns their `count` and any other `counts` asked for, taken during the write."""
+        written = self._write(rows, self.location, "append", counts)
         self._announce()
-        return observation.get
-
-    def append_records(self, records: Sequence[dict]) -> None:
-        """Add bookkeeping records to a JSON table. This needs no executor, so it works while jobs fail."""
-        if records:
-            lines = "".join(json.dumps(record, default=datetime.isoformat) + "\n" for record in records)
-            self._fs.add_file(self.location, ".json", lines)
-            self._announce()
+        return written
 
-    def insert_absent(self, rows: DataFrame, scope: DataFrame | None = None, **metrics: Column) -> dict[str, int]:
+    def insert_absent(self, rows: DataFrame, scope: DataFrame, **counts: Column) -> dict[str, int]:
         """Like `append` for the rows whose key is not stored yet. Stored rows never change.
 
-        If keys determine their partition, `scope` lists the partition values of the rows in its one
-        column, and only those partitions are searched.
+        A key must determine its partition. `scope` lists the partition values of the rows in its one
+        column, and only those partitions are searched, so the cost does not grow with the table.
         """
-        if not self.is_blank():
-            partitions = None if scope is None else [value for (value,) in scope.distinct().collect()]
-            rows = absent_from(rows, self.read(partitions), self.spec.key)
-        return self.append(rows, **metrics)
+        if self.is_blank():
+            return self.append(rows, **counts)
+        partitions = [value for (value,) in scope.distinct().collect() if value is not None]
+        if not partitions:
+            return dict.fromkeys(["count", *counts], 0)
+        return self.append(absent_from(rows, self.read(partitions), self.spec.key), **counts)
 
     def upsert(self, rows: DataFrame) -> int:
-        """Insert or overwrite by key, keeping `inserted_at`. Returns the number of rows supplied.
-
-        Only the partitions that the rows fall into are rewritten.
-        """
-        incoming, count, partitions = self.stage(rows)
-        if count and self.is_blank():
-            self.replace(incoming, partitions)
-        elif count:
-            merged = upserted(self.read(partitions), incoming, self.spec.key, keep=["inserted_at"])
-            self.replace(merged, partitions)
-        return count
-
-    def stage(self, rows: DataFrame) -> tuple[DataFrame, int, list | None]:
-        """Save rows that are about to be merged in; also returns their number and their partitions."""
+        """Insert or overwrite by key, keeping `inserted_at`. Returns the number of rows supplied."""
+        return self.merge(rows, partial(upserted, keys=self.spec.key, keep=["inserted_at"]))
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+        """Rewrite the partitions that `rows` fall into as `combine(stored, rows)`. Returns the number of `rows`."""
+        if self.is_blank():
+            return self.replace(rows)
+        staged = self.stage(rows)
+        if staged.row_count:
+            self.replace(combine(self.read(staged.partitions), staged.rows), staged.partitions)
+        return staged.row_count
+
+    def stage(self, rows: DataFrame) -> Staged:
         column = self.spec.partition_by
-        staged = snapshot(rows, **({"partitions": F.collect_set(column)} if column else {}))
-        return staged.rows, staged.count, staged.metrics.get("partitions")
+        staged = snapshot(rows, partitions=F.collect_set(column)) if column else snapshot(rows)
+        return Staged(staged.rows, staged.count, staged.metrics.get("partitions"))
 
-    def replace(self, rows: DataFrame, partitions: Collection | None = None) -> None:
-        """Make `rows` the content of the given partitions, or of the whole table if it has none."""
+    def replace(self, rows: DataFrame, partitions: Collection | None = None) -> int:
+        """Make `rows` the content of their own and the given partitions, or of the whole table if it has none.
+
+        Returns the number of rows written.
+        """
         staging = staging_folder(self._root)
-        self._write(self._arranged(rows), staging, "error")
+        written = self._write(rows, staging, "error", {})
         self.adopt(staging, partitions or ())
+        return written["count"]
 
     def adopt(self, folder: str, partitions: Collection = ()) -> None:
         """Swap in a folder written in this table's layout. Those of `partitions` that it lacks become empty."""
@@ -130,6 +145,22 @@ class Table:
         self._finish_swap()
         self._announce()
 
+    def records(self) -> list[dict]:
+        """The content of a JSON table of a few bookkeeping records, read without a Spark job."""
+        texts = (self._fs.read_text(f"{self.location}/{name}") for name in self._fs.names(self.location))
+        return [json.loads(line) for text in texts for line in text.splitlines()]
+
+    def append_records(self, records: Sequence[dict]) -> None:
+        """Add bookkeeping records to a JSON table. This needs no executor, so it works while jobs fail."""
+        if records:
+            self._fs.add_file(self.location, ".json", _json_lines(records))
+            self._announce()
+
+    def replace_records(self, records: Sequence[dict]) -> None:
+        staging = staging_folder(self._root)
+        self._fs.add_file(staging, ".json", _json_lines(records))
+        self.adopt(staging)
+
     def _finish_swap(self) -> None:
         if not self._fs.exists(self._pending):
             return
@@ -142,20 +173,23 @@ class Table:
         if self.spec.partition_by:
             self._fs.move(self._pending, f"{replaced}/_swap")
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows in this table's columns, regrouped so that files are neither tiny nor huge."""
+    def _write(self, rows: DataFrame, folder: str, mode: str, counts: dict[str, Column]) -> dict[str, int]:
+        """Write rows in this table's columns, regrouped so that files are neither tiny nor huge."""
         partition = [self.spec.partition_by] if self.spec.partition_by else []
-        return rows.select(*map(self._conformed, self.schema)).hint("rebalance", *partition)
+        arranged = rows.selectExpr(*map(self._conformed, self.schema)).hint("rebalance", *partition)
+        observation = Observation()
+        aggregates = [count.alias(name) for name, count in {"count": F.count("*"), **counts}.items()]
+        options = _WRITE_OPTIONS.get(self.spec.file_format, {})
+        arranged.observe(observation, *aggregates).write.save(
+            folder, self.spec.file_format, mode, self.spec.partition_by, **options
+        )
+        return observation.get
 
-    def _conformed(self, field: StructField) -> Column:
-        value = F.col(field.name).cast(field.dataType)
+    def _conformed(self, field: StructField) -> str:
+        value = f"CAST(`{field.name}` AS {field.dataType.simpleString()})"
         if field.name in self.spec.key:
-            value = F.coalesce(value, F.raise_error(f"{self.spec.name}.{field.name} must not be null"))
-        return value.alias(field.name)
-
-    def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
-        options = _WRITE_OPTIONS.get(self.spec.file_format, {})
-        rows.write.save(folder, self.spec.file_format, mode, self.spec.partition_by, **options)
+            value = f"coalesce({value}, raise_error('{self.spec.name}.{field.name} must not be null'))"
+        return f"{value} AS `{field.name}`"
 
     def _partition_in(self, folder: str, value: object) -> str:
         return f"{folder}/{self.spec.partition_by}={value}"
@@ -166,3 +200,7 @@ class Table:
     def _announce(self) -> None:
         if self._catalog:
             self._catalog.sync(self.spec)
+
+
+def _json_lines(records: Sequence[dict]) -> str:
+    return "".join(json.dumps(record, default=datetime.isoformat) + "\n" for record in records)
