@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tripflow import Warehouse, build_session
 from tripflow.operators.box_counts import DIRECT_BOXES
+from tripflow.operators.tiles import UNTILED_ROWS
 from tripflow.session import BROADCAST_ROWS, ROWS_PER_TASK
 
 
@@ -20,6 +21,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
+        # The tests run thousands of tiny jobs, whose time goes into starting them.
+        "spark.buffer.pageSize": "2m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
         # A zone with clock changes, which must not affect any result.
         "spark.sql.session.timeZone": "Europe/Prague",
     }
@@ -68,10 +75,11 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def cluster_methods(configure: Callable[[str, object], None]) -> None:
-    """Make small inputs take the paths meant for huge ones: salted joins, sweeps and many slices."""
+    """Make small inputs take the paths meant for huge ones: salted joins, tiles, sweeps and many slices."""
     configure(BROADCAST_ROWS.key, 0)
     configure(ROWS_PER_TASK.key, 40)
     configure(DIRECT_BOXES.key, 3)
+    configure(UNTILED_ROWS.key, 2)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 

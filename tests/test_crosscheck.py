@@ -18,6 +18,7 @@ SIZE_AWARE = [
     "delivery_lateness",
     "delivery_rollback",
     "failure_streak_alerts",
+    "hub_reachability",
     "intercity_flows",
     "missing_region_fill",
     "peak_demand_window",

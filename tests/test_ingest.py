@@ -1,13 +1,15 @@
 import csv
 import io
 import random
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
 
 from tests.faults import Crash, crash_on_call
-from tests.rows import FIELDS, HEADER, deliver, line, values
+from tests.rows import FIELDS, HEADER, bronze, deliver, line, trip, values
 from tripflow import Run
+from tripflow.feeds import APP_USAGE
 from tripflow.plans import ingest
 from tripflow.plans.archive import expire_archive, replay_archive, replay_report
 from tripflow.plans.bindings import BY_NAME, BY_POSITION
@@ -34,7 +36,8 @@ def test_missing_folders_are_created_and_nothing_is_logged(load, landing, archiv
 
 
 def test_lines_are_padded_skipped_or_quarantined(load, warehouse, landing):
-    lines = ["a, b ,0042,NA,back\\", "short", "", "   ", ",,,,", HEADER, '"x,y","say ""hi""","",#N/A,"null"', "1,2,3,4,5,"]
+    quoted = '"x,y","say ""hi""","",#N/A,"null"'
+    lines = ["a, b ,0042,NA,back\\", "short", "", "   ", ",,,,", HEADER, quoted, "1,2,3,4,5,"]
     deliver(landing / "app_logs.csv", *lines, header="\N{BYTE ORDER MARK}v,w,x,y,z")
     assert load() == {"app_logs.csv": ("success", 5)}
     assert warehouse.bronze().orderBy("input_offset", "row_id").select(FIELDS).collect() == [
@@ -61,6 +64,30 @@ def test_any_text_survives_the_round_trip(load, warehouse, landing, quoting):
     assert warehouse.bronze().orderBy("input_offset", "row_id").select(FIELDS).collect() == records
 
 
+def test_quoted_line_breaks_are_read_when_asked_for(load, warehouse, landing):
+    deliver(landing / "app_logs.csv", '"two\nlines",o,d,t,s', "", "  ", "short", "1,2,3,4,5,6")
+    load(replace(BY_POSITION, multi_line=True))
+    assert values(warehouse.bronze(), "region", "datasource") == [("short", None), ("two\nlines", "s")]
+    assert warehouse.read(OVERLONG_LINES).count() == 1
+
+
+def test_row_ids_are_unique_over_all_loads(spark, load, warehouse, landing):
+    ingest.import_bronze(warehouse, bronze(spark, trip(), trip()))
+    for drop in "12":
+        deliver(landing / drop / "app_logs.csv", line(), line())
+        load()
+    assert len(set(values(warehouse.bronze(), "row_id"))) == 6
+
+
+def test_one_file_of_any_name_can_be_given_a_feed(warehouse, landing, archive):
+    path = str(deliver(landing / "export.txt", line()))
+    step = ingest.ingest_file(Run(warehouse), path, APP_USAGE, str(archive))
+    assert (step.table_name, step.status, step.records_inserted) == (APP_USAGE.table_name, "success", 1)
+    assert (archive / "export.txt").is_file()
+    assert ingest.ingest_file(Run(warehouse), path, APP_USAGE, str(archive)) is None
+    assert warehouse.ingestion_logs().count() == 1
+
+
 def test_each_file_has_its_own_outcome(load, warehouse, landing, archive, monkeypatch):
     monkeypatch.setattr(ingest, "FILES_PER_WRITE", 3)
     deliver(landing / "drop [1] 100%+/cell_phone_trips.csv", line(), line() + ",extra")
@@ -71,7 +98,8 @@ def test_each_file_has_its_own_outcome(load, warehouse, landing, archive, monkey
     load()
     deliver(landing / "6/app_logs.csv", line())
     outcomes = file_outcomes(warehouse, str(landing), str(archive))
-    assert values(outcomes, "source_file", "outcome", "location", "records_inserted", "quarantined_lines", "logged") == [
+    columns = ["source_file", "outcome", "location", "records_inserted", "quarantined_lines", "logged"]
+    assert values(outcomes, *columns) == [
         ("2/app_logs.csv", "success", "archive", 0, 0, True),
         ("3/app_logs.csv", "fail", "landing", 0, 0, True),
         ("4/app_logs.csv", "fail", "landing", 0, 0, True),
@@ -98,7 +126,7 @@ def test_a_name_that_is_delivered_again_loads_and_is_archived_again(load, wareho
     assert values(file_outcomes(warehouse, str(landing), str(archive)), "records_inserted") == [1, 1]
 
 
-@pytest.mark.parametrize("moment", [(Table, "adopt", 2), (Table, "adopt", 3), (ingest, "move_into", 1)])
+@pytest.mark.parametrize("moment", [*((Table, "adopt", call) for call in (1, 2, 3, 4)), (ingest, "move_into", 1)])
 def test_a_restart_stores_every_row_once(load, warehouse, landing, moment):
     for name in ("1/app_logs.csv", "2/app_logs.csv", "3/cell_phone_trips.csv"):
         deliver(landing / name, line(), line(), line() + ",extra", modified=NOON)

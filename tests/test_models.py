@@ -56,10 +56,11 @@ def squared_error(rows, column):
 def test_a_forecast_covers_the_last_two_weeks_of_every_known_region(spark, any_dir):
     counts = Counter(term(any_dir, "journeys")[["region", "trip_date"]].itertuples(index=False))
     start = max(day for _, day in counts) - timedelta(days=13)
+    repeated_from = {start + timedelta(n): start + timedelta(n % 7 - 7) for n in range(14)}
     expected = [
-        (region, start + timedelta(n), counts[region, start + timedelta(n)], counts[region, start + timedelta(n % 7 - 7)])
+        (region, day, counts[region, day], counts[region, earlier])
         for region in {region for region, day in counts if day < start}
-        for n in range(14)
+        for day, earlier in repeated_from.items()
     ]
     rows = queries.daily_demand_forecast(spark, any_dir).collect()
     assert sorted(row[:4] for row in rows) == sorted(expected)
@@ -139,8 +140,8 @@ def test_planted_outliers_are_flagged_for_the_right_reason(spark):
 
     def ordinary():
         lon, lat = chance.gauss(7.6, 0.03), chance.gauss(45, 0.03)
-        ends = {"origin_coord": point(lon, lat), "destination_coord": point(chance.gauss(lon, 0.03), chance.gauss(lat, 0.03))}
-        return trip(datetime(2024, 5, 20, chance.randint(7, 19)), **ends)
+        goal = point(chance.gauss(lon, 0.03), chance.gauss(lat, 0.03))
+        return trip(datetime(2024, 5, 20, chance.randint(7, 19)), origin_coord=point(lon, lat), destination_coord=goal)
 
     planted = [
         trip(origin_coord=point(45, 7.6), destination_coord=point(45.02, 7.6)),

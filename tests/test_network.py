@@ -7,6 +7,8 @@ from tests.rows import bronze, km, point, trip, values
 from tripflow.network import queries
 from tripflow.network.fleet import fewest_shifts
 from tripflow.network.zones import OUTSIDE, service_zones
+from tripflow.operators.matching import EDGES_PER_NODE
+from tripflow.operators.tiles import UNTILED_ROWS
 from tripflow.operators.trips import journeys
 
 MORNING = datetime(2024, 5, 20, 8)
@@ -18,14 +20,24 @@ def may_follow(a, b):
     return wait > 0 and km((a.d_lon, a.d_lat), (b.o_lon, b.o_lat)) / 25 * 3600 <= idle <= 900
 
 
-def test_fleet_size_equals_brute_force(spark, any_dir):
+def shifts_by_brute_force(folder):
     expected = []
-    for day, trips in term(any_dir, "journeys").groupby(["region", "trip_date"]):
+    for day, trips in term(folder, "journeys").groupby(["region", "trip_date"]):
         pairs = permutations(trips.itertuples(), 2) if len(trips) > 1 else []
         chained = matching_size((a.row_id, b.row_id) for a, b in pairs if may_follow(a, b))
         expected.append((*day, len(trips), len(trips) - chained))
-    assert sorted(queries.minimum_fleet_size(spark, any_dir).collect()) == expected
     assert any(shifts < trips for *_, trips, shifts in expected)
+    return expected
+
+
+def test_fleet_size_equals_brute_force(spark, any_dir):
+    assert sorted(queries.minimum_fleet_size(spark, any_dir).collect()) == shifts_by_brute_force(any_dir)
+
+
+def test_fleet_size_is_the_same_by_the_methods_for_crowded_days(spark, awkward_dir, configure):
+    configure(UNTILED_ROWS.key, 2)
+    configure(EDGES_PER_NODE.key, 2)
+    assert sorted(queries.minimum_fleet_size(spark, awkward_dir).collect()) == shifts_by_brute_force(awkward_dir)
 
 
 def test_a_vehicle_waits_fifteen_minutes_and_not_past_midnight(spark):

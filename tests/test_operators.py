@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from tests.brute_force import matching_size
 from tests.rows import values
 from tripflow.kernels.augmenting_paths import matched_edges
-from tripflow.operators.box_counts import count_in_boxes
+from tripflow.operators.box_counts import BoxCounter
 from tripflow.operators.components import connected_components
 from tripflow.operators.joins import lookup_join, salted_join
 from tripflow.operators.keyed import upserted
-from tripflow.operators.matching import maximum_matching
+from tripflow.operators.matching import EDGES_PER_NODE, EDGES_PER_TASK, maximum_matching
 from tripflow.operators.ordered import exact_percentiles, with_preceding, with_running_total
-from tripflow.session import ROWS_PER_TASK
 from tripflow.sources.datasets import local_table
 
 
@@ -39,12 +38,14 @@ def test_upsert_lets_nulls_overwrite_and_keeps_first_stamps(spark):
 def test_lookup_join_equals_a_plain_join(spark, chance, either_method, how):
     rows = local_table(spark, [(n, chance.choice([1, 1, 1, 2, n, None])) for n in range(400)], "id int, key int")
     lookup = local_table(spark, [(1, "a"), (1, "b"), (7, "c"), (None, "d")], "key int, label string")
-    assert Counter(lookup_join(rows, lookup, ["key"], how).collect()) == Counter(rows.join(lookup, "key", how).collect())
+    expected = Counter(rows.join(lookup, "key", how).collect())
+    assert Counter(lookup_join(rows, lookup, ["key"], how).collect()) == expected
 
 
-def test_a_hot_key_is_spread_over_tasks(spark, cluster_methods):
-    rows = spark.range(4000).withColumn("key", F.least("id", F.lit(1)))
-    joined = salted_join(rows, spark.range(2).toDF("key"), ["key"])
+@pytest.mark.parametrize("hot_key", [1, None])
+def test_a_hot_key_is_spread_over_tasks(spark, cluster_methods, hot_key):
+    rows = spark.range(4000).withColumn("key", F.when(F.col("id") > 0, F.lit(hot_key)).otherwise(0))
+    joined = salted_join(rows, spark.range(2).toDF("key"), ["key"], "left")
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 4000 / 3
 
 
@@ -62,7 +63,7 @@ def test_running_totals_and_preceding_values(spark, chance, either_method):
 
 
 @pytest.mark.parametrize("bin_width", [0.5, 1e6])
-def test_exact_percentiles_whatever_the_bins(spark, chance, bin_width):
+def test_exact_percentiles_whatever_the_bins(spark, chance, either_method, bin_width):
     groups = {size: [chance.choice([3.0, chance.gauss(0, 9)]) for _ in range(size)] for size in (1, 2, 100, 101, 700)}
     table = local_table(spark, [(key, x) for key, xs in groups.items() for x in xs], "key int, x double")
     percents = {"low": 1, "middle": 50, "top": 100}
@@ -78,20 +79,18 @@ def test_box_counts_include_edges_and_repeats(spark, chance, either_method):
 
     points = [(chance.choice("aaabc"), (side()[0], side()[1])) for _ in range(400)]
     boxes = [(key, (lat[0], lon[0], lat[1], lon[1])) for key in "a" * 70 + "bbd" for lat, lon in [(side(), side())]]
-    found = count_in_boxes(
-        local_table(spark, points, "key string, point struct<lon: double, lat: double>"),
-        local_table(
-            spark, boxes * 2, "key string, box struct<min_lat: double, min_lon: double, max_lat: double, max_lon: double>"
-        ),
-        ["key"],
-    )
+    box_type = "struct<min_lat: double, min_lon: double, max_lat: double, max_lon: double>"
+    counter = BoxCounter(local_table(spark, boxes * 2, f"key string, box {box_type}"), ["key"])
+    numbered = [(*spot, number % 2) for number, spot in enumerate(points)]
+    spots = local_table(spark, numbered, "key string, point struct<lon: double, lat: double>, week int")
+    found = counter.count(spots, by=["week"])
     inside = Counter(
-        (key, box)
+        (key, box, week)
         for key, box in set(boxes)
-        for own, (lon, lat) in points
+        for own, (lon, lat), week in numbered
         if own == key and box[0] <= lat <= box[2] and box[1] <= lon <= box[3]
     )
-    assert values(found, "key", "box", "points") == sorted((*box, count) for box, count in inside.items())
+    assert values(found, "key", "box", "week", "points") == sorted((*box, count) for box, count in inside.items())
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, chance):
@@ -105,21 +104,25 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, chance):
 
 @settings(deadline=None, database=None)
 @given(st.sets(st.tuples(st.integers(0, 14), st.integers(0, 14)), min_size=1))
-def test_matching_in_a_task_is_maximum(edges):
-    matched = matched_edges(pd.DataFrame(list(edges), columns=["left", "right"]))
+def test_matching_in_a_task_is_maximum_and_its_cover_touches_every_edge(edges):
+    matched = matched_edges(pd.DataFrame(list(edges), columns=["left", "right"]).assign(choice=1))
     assert matched["left"].is_unique and matched["right"].is_unique
     assert len(matched) == matching_size(edges)
+    lefts, rights = set(matched["left"][matched.covers_left]), set(matched["right"][~matched.covers_left])
+    assert all(left in lefts or right in rights for left, right in edges)
 
 
-@pytest.mark.parametrize("rows_per_task", [40, 10_000])
-def test_matching_is_maximum_in_small_and_large_graphs(spark, chance, configure, rows_per_task):
-    configure(ROWS_PER_TASK.key, rows_per_task)
+@pytest.mark.parametrize(("per_task", "per_node"), [(10_000, 100), (10_000, 2), (40, 100), (40, 3)])
+def test_matching_is_maximum_in_small_large_and_dense_graphs(spark, chance, configure, per_task, per_node):
+    configure(EDGES_PER_TASK.key, per_task)
+    configure(EDGES_PER_NODE.key, per_node)
     edges = {
         (graph, graph + chance.randrange(nodes), graph + chance.randrange(nodes))
         for graph, nodes in [(0, 3), (100, 10), (200, 30), (300, 30)]
         for _ in range(3 * nodes)
     }
-    matched = maximum_matching(local_table(spark, edges, "graph int, left long, right long"), ["graph"]).collect()
+    table = local_table(spark, edges, "graph long, left long, right long").withColumn("cost", F.col("right"))
+    matched = maximum_matching(table).collect()
     assert set(matched) <= edges
     assert len({row.left for row in matched}) == len({row.right for row in matched}) == len(matched)
     assert len(matched) == matching_size(edge[1:] for edge in edges)

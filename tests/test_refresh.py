@@ -4,17 +4,21 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force import term
 from tests.faults import Crash, crash_on_call
-from tests.rows import bronze, deliver, line, places, trip, values
+from tests.rows import HEADER, bronze, deliver, line, places, trip, values
 from tripflow import Run, Warehouse, refresh
+from tripflow.plans.bindings import BY_NAME
+from tripflow.plans.compaction import APPENDED_TABLES, compact, file_layout
 from tripflow.plans.ingest import import_bronze
+from tripflow.plans.queries import silver_compaction
 from tripflow.plans.refresh import build_layers
 from tripflow.plans.rollback import withdraw_deliveries
 from tripflow.plans.silver import load_silver
 from tripflow.quality.reconciliation import reconcile_layers
 from tripflow.serving.stats import region_week_stats, region_weeks
 from tripflow.serving.status import latest_status
-from tripflow.warehouse.schemas import LOG_EVENTS, REJECTED_TRIPS, SILVER_TRIPS, TRIP_FACT, WEEKLY_STATS
+from tripflow.warehouse.schemas import BRONZE_BY_NAME, LOG_EVENTS, REJECTED_TRIPS, SILVER_TRIPS, TRIP_FACT, WEEKLY_STATS
 from tripflow.warehouse.table import Table
 
 JUNE, JULY, AUGUST = (datetime(2024, month, 1) for month in (6, 7, 8))
@@ -60,6 +64,23 @@ def test_strict_mode_fails_one_feed_and_holds_the_mark(spark, warehouse):
     assert warehouse.mark(SILVER_TRIPS.name) is None
 
 
+def test_strict_mode_fails_the_dimension_for_a_malformed_cell_phone_origin(spark, warehouse, run_refresh):
+    import_bronze(warehouse, bronze(spark, trip(), trip(origin_coord=None), trip(origin_coord="?", feed="app_usage")))
+    assert run_refresh(strict=True)[-1].status == "success"
+    import_bronze(warehouse, bronze(spark, trip(origin_coord="POINT(1 2)", row_id=9)))
+    assert [step.table_name for step in run_refresh(strict=True) if step.status == "fail"] == ["gold.geolocation_dim"]
+
+
+def test_rows_bound_by_name_reach_gold_and_can_be_withdrawn(spark, warehouse, landing, run_refresh):
+    for hour, clock in enumerate([JUNE, JULY]):
+        deliver(landing / f"{hour}/cell_phone_trips.csv", "4," + line(hour), header="party_size," + HEADER)
+        run_refresh(clock=clock, binding=BY_NAME)
+    assert values(region_weeks(warehouse), "total_trips", "country") == [(2, "Northland")]
+    withdraw_deliveries(Run(warehouse), bronze(spark, trip(extracted_at=JULY)))
+    assert values(region_weeks(warehouse), "total_trips") == [1]
+    assert values(warehouse.read(BRONZE_BY_NAME), "extracted_at", "party_size") == [(JUNE, "4")]
+
+
 def test_an_unreadable_bronze_table_fails_only_its_feed(spark, warehouse, tmp_path):
     import_bronze(warehouse, bronze(spark, trip(), trip(feed="app_usage")))
     (load,) = tmp_path.glob("warehouse/bronze/cell_phone_data/load_id=*")
@@ -168,3 +189,23 @@ def test_a_rollback_equals_a_build_without_the_delivery(spark, warehouse, tmp_pa
             withdraw_deliveries(Run(warehouse), delivery)
     withdraw_deliveries(Run(warehouse), delivery)
     assert contents(warehouse) == contents(fresh)
+
+
+def test_compaction_merges_files_and_changes_no_row(warehouse, landing, run_refresh):
+    for hour in (1, 2):
+        deliver(landing / f"{hour}/cell_phone_trips.csv", line(hour), "no time")
+        run_refresh(incremental=True)
+    before, steps = contents(warehouse), set(warehouse.ingestion_logs().collect())
+
+    assert {compact(Run(warehouse), spec).status for spec in APPENDED_TABLES} == {"success"}
+    assert contents(warehouse) == before and steps < set(warehouse.ingestion_logs().collect())
+    # The log's second file is the record of its own compaction.
+    assert [values(file_layout(warehouse.table(spec)), "files") for spec in APPENDED_TABLES] == [[1], [1], [1], [2]]
+    assert compact(Run(warehouse), SILVER_TRIPS).records_inserted == 0
+
+
+def test_compacting_silver_keeps_the_trips_of_every_month(spark, sample_dir):
+    months = silver_compaction(spark, sample_dir).toPandas().set_index("departure_month")
+    expected = term(sample_dir, "silver").groupby("departure_month").size().to_dict()
+    assert months.trips_before.to_dict() == months.trips_after.to_dict() == expected
+    assert months.files_before.max() > months.files_after.max() == 1

@@ -76,6 +76,14 @@ def test_landing_files_are_loaded_once_however_old(spark, warehouse, landing):
     assert set(values(failed, "source_file")) == {"2/app_logs.csv", "4/app_logs.csv"}
 
 
+def test_a_stream_archives_what_it_loaded_and_leaves_what_it_could_not(spark, warehouse, landing, archive):
+    deliver(landing / "1/cell_phone_trips.csv", line())
+    refused = deliver(landing / "2/app_logs.csv", line(), header="a,b")
+    run_with_replay(lambda: layers.follow_landing(str(landing), places(spark), Sink(warehouse), str(archive)))
+    assert list(landing.rglob("*.csv")) == [refused] and (archive / "1/cell_phone_trips.csv").is_file()
+    assert values(region_weeks(warehouse), "total_trips") == [1]
+
+
 def test_the_first_batch_with_a_key_supplies_its_trip(warehouse, send):
     send(layers.merge_into_silver, "bronze_trips", trip(feed="app_usage"), trip(feed="car_navigation"), trip("?"))
     send(layers.merge_into_silver, "bronze_trips", trip(), trip(MONDAY))
@@ -133,6 +141,15 @@ def test_a_late_row_joins_two_sessions(warehouse, send):
     assert sessions() == [(MONDAY, after(days=1), 3), (after(days=2), after(days=2), 1)]
 
 
+def test_a_session_grows_into_the_next_month_and_older_months_are_left_alone(warehouse, send):
+    stored = warehouse.table(demand.PROVIDER_SESSIONS)
+    send(demand.maintain_provider_sessions, "bronze_trips", trip("2024-01-05 10:00:00"), trip("2024-03-31 20:00:00"))
+    files_of_january = stored.read([date(2024, 1, 1)]).inputFiles()
+    send(demand.maintain_provider_sessions, "bronze_trips", trip("2024-04-01 06:00:00"))
+    assert values(stored.read(), "last_month", "trips") == [(date(2024, 1, 1), 1), (date(2024, 4, 1), 2)]
+    assert stored.read([date(2024, 1, 1)]).inputFiles() == files_of_january
+
+
 def test_only_changes_of_status_are_published(warehouse, send):
     send(audit.publish_statuses, "log_events", event("b", "success", MONDAY, after(minutes=1), event_id=9))
     send(audit.publish_statuses, "log_events", event("b", "processing", MONDAY), event("a", "fail", MONDAY))

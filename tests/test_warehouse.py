@@ -38,6 +38,12 @@ def test_tables_are_found_again_by_a_catalog_that_never_saw_them(spark, tmp_path
     assert step.execution_time_seconds == step.execution_end - step.execution_start
 
 
+def test_a_catalog_name_is_not_shared_with_another_warehouse(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "one"), catalog_prefix="taken_").setup()
+    with pytest.raises(ValueError, match="already defined"):
+        Warehouse(spark, str(tmp_path / "other"), catalog_prefix="taken_").setup()
+
+
 def test_upsert_leaves_the_files_of_other_partitions_alone(spark, warehouse):
     stored = warehouse.table(COUNTS)
     stored.upsert(counts(spark, ("a", 1, 1), ("a", 2, 1), ("b", 2, 1)))

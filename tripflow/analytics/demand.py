@@ -145,11 +145,8 @@ def peak_windows(journeys: DataFrame, seconds: int = SECONDS_PER_HOUR, cell_leng
     second = F.col("second")
     own_slot = F.floor(second / seconds)
     slots_in_reach = F.explode(F.array(own_slot - 1, own_slot))
-    departures = checkpoint(
-        journeys.select(
-            "region", epoch_seconds("departure_time").alias("second"), cell_of("origin", cell_length).alias("cell")
-        )
-    )
+    placed = journeys.withColumns({"second": epoch_seconds("departure_time"), "cell": cell_of("origin", cell_length)})
+    departures = checkpoint(placed.select("region", "row_id", "second", "cell"))
     timeline = Window.partitionBy("region", "slot").orderBy("second")
     # Two running totals take linear time, whereas Spark would sum a sliding frame anew for every row.
     before, through_end = (

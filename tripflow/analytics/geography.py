@@ -22,7 +22,7 @@ MAP_CELL_LENGTHS = range(3, 8)
 
 def trimmed_boxes(located: DataFrame, trim_percent: int = 1) -> DataFrame:
     """Each region's box around both trip ends, without the outermost `trim_percent` on every side."""
-    points = checkpoint(located.select("region", F.explode(F.array("origin", "destination")).alias("point")))
+    points = checkpoint(located.select("region", "row_id", F.explode(F.array(*TRIP_ENDS)).alias("point")))
     corners = percentile_points(points, ["region"], "point", {"min": trim_percent, "max": 100 - trim_percent})
     boxes = corners.select("region", *(F.col(name.replace("_", ".")).alias(name) for name in BOUNDS))
     return (

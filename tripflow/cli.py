@@ -5,31 +5,44 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import datetime, timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.feeds import FEEDS
+from tripflow.feeds import FEED_BY_NAME
 from tripflow.functions.times import utc_now
 from tripflow.operators.steps import SUCCESS
 from tripflow.plans.archive import RETENTION, expire_archive, replay_archive
+from tripflow.plans.bindings import BY_NAME, BY_POSITION, Binding
+from tripflow.plans.compaction import APPENDED_TABLES, compact
 from tripflow.plans.file_outcomes import file_outcomes
+from tripflow.plans.ingest import ingest_file
 from tripflow.plans.refresh import refresh
 from tripflow.plans.rollback import withdraw_deliveries
 from tripflow.serving.stats import region_week_stats
 from tripflow.serving.status import latest_status, list_steps
 from tripflow.session import build_session
-from tripflow.sources.datasets import local_table
+from tripflow.sources.datasets import local_table, stream_table
+from tripflow.streaming import demand, layers
 from tripflow.streaming.audit import publish_statuses, watch_steps
-from tripflow.streaming.layers import follow_landing
 from tripflow.streaming.sinks import Sink
 from tripflow.warehouse import Run, Step, Warehouse
 from tripflow.warehouse.schemas import LOG_EVENTS, WEEKLY_STATS
 
 _QUERY_PACKAGES = ("plans", "serving", "quality", "monitoring", "analytics", "network", "models")
 
+# The jobs that follow a stream of bronze rows, and the option that names the table some need beside it.
+_STREAMS = {
+    "silver": (layers.merge_into_silver, None),
+    "weekly-stats": (layers.maintain_weekly_stats, None),
+    "region-dimension": (layers.maintain_region_dimension, "places"),
+    "sliding-demand": (demand.maintain_sliding_demand, None),
+    "area-counts": (demand.maintain_area_counts, "areas"),
+    "provider-sessions": (demand.maintain_provider_sessions, None),
+}
+
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every function of a package's `queries` module that runs over a folder of tables, by name."""
@@ -64,24 +77,47 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
         options.landing,
         options.archive,
         spark.read.parquet(options.places),
+        binding=_binding(options),
         incremental=options.incremental,
         strict=options.strict,
     )
     return _print_steps(steps)
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load one file of any name into a feed's bronze table, and archive it."""
+    run = Run(_warehouse(spark, options).setup())
+    step = ingest_file(run, options.file, FEED_BY_NAME[options.feed], options.archive, _binding(options))
+    if step is None:
+        raise SystemExit(f"no such file: {options.file}")
+    return _print_steps([step])
+
+
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load files as a stream while they arrive."""
     sink = Sink(_warehouse(spark, options), options.interval)
-    follow_landing(options.landing, spark.read.parquet(options.places), sink).awaitTermination()
+    layers.follow_landing(options.landing, spark.read.parquet(options.places), sink, options.archive).awaitTermination()
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep one table current from bronze rows that arrive as Parquet files."""
+    job, needs = _STREAMS[options.job]
+    inputs = [stream_table(spark, options.inbox, "bronze_trips")]
+    if needs:
+        if getattr(options, needs) is None:
+            raise SystemExit(f"{options.job} needs --{needs}")
+        inputs.append(spark.read.parquet(getattr(options, needs)))
+    job(*inputs, Sink(_warehouse(spark, options), options.interval)).awaitTermination()
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow the run log, publishing statuses and alerts to the audit layer."""
     sink = Sink(_warehouse(spark, options), options.interval)
     events = sink.warehouse.table(LOG_EVENTS).read_stream()
-    for query in [publish_statuses(events, sink), watch_steps(events, sink)]:
-        query.awaitTermination()
+    running = [publish_statuses(events, sink), watch_steps(events, sink)]
+    # Waiting in turns lets the failure of either stream end the command.
+    while running:
+        running = [query for query in running if not query.awaitTermination(timeout=1)]
 
 
 def _stats(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -123,6 +159,12 @@ def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
     _print_records(map(asdict, files))
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Merge the small files of silver, the trip fact, the rejects and the log."""
+    run = Run(_warehouse(spark, options))
+    return _print_steps([compact(run, spec) for spec in APPENDED_TABLES])
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query over a folder of Parquet tables, and write its result to a new folder."""
     available_queries()[options.name](spark, options.data).write.parquet(options.output)
@@ -142,11 +184,26 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command(_setup, "warehouse")
-    sub = command(_refresh, "warehouse", "landing", "archive", "places")
-    sub.add_argument("--incremental", action="store_true", help="read only what is new to each step")
-    sub.add_argument("--strict", action="store_true", help="fail a feed that has an unreadable time")
-    for sub in (command(_follow, "warehouse", "landing", "places"), command(_watch, "warehouse")):
+
+    refreshing = command(_refresh, "warehouse", "landing", "archive", "places")
+    refreshing.add_argument("--incremental", action="store_true", help="read only what is new to each step")
+    refreshing.add_argument("--strict", action="store_true", help="fail a step that meets an unreadable value")
+    ingesting = command(_ingest, "warehouse", "archive")
+    ingesting.add_argument("feed", choices=FEED_BY_NAME)
+    ingesting.add_argument("file")
+    for sub in (refreshing, ingesting):
+        sub.add_argument("--by-name", action="store_true", help="bind fields by the header's names, not by position")
+        sub.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted fields")
+
+    following = command(_follow, "warehouse", "landing", "places")
+    following.add_argument("--archive", metavar="PATH", help="without it, loaded files stay where they are")
+    streaming = command(_stream, "warehouse", "inbox")
+    streaming.add_argument("job", choices=_STREAMS)
+    streaming.add_argument("--places", metavar="PATH")
+    streaming.add_argument("--areas", metavar="PATH")
+    for sub in (following, streaming, command(_watch, "warehouse")):
         sub.add_argument("--interval", help="such as '1 minute'; without it, take what has arrived and stop")
+
     sub = command(_stats, "warehouse")
     sub.add_argument("region")
     sub.add_argument("week", type=int)
@@ -155,14 +212,20 @@ def _parser() -> argparse.ArgumentParser:
     command(_log, "warehouse").add_argument("--count", type=int, default=5)
     command(_files, "warehouse", "landing", "archive")
     sub = command(_withdraw, "warehouse")
-    sub.add_argument("feed", choices=[feed.name for feed in FEEDS])
+    sub.add_argument("feed", choices=FEED_BY_NAME)
     sub.add_argument("extracted_at", type=datetime.fromisoformat)
     command(_replay, "warehouse", "archive")
     command(_expire, "archive", "expired").add_argument("--days", type=int, default=RETENTION.days)
-    command(_query, "data", "output").add_argument("name", choices=available_queries(), metavar="name")
+    command(_compact, "warehouse")
+    sub = command(_query, "data", "output")
+    sub.add_argument("name", choices=available_queries(), metavar="name", help="one of: %(choices)s")
     return parser
 
 
+def _binding(options: argparse.Namespace) -> Binding:
+    return replace(BY_NAME if options.by_name else BY_POSITION, multi_line=options.multi_line)
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.catalog_prefix)
 

@@ -24,4 +24,5 @@ APP_USAGE = Feed("app_usage", "app_logs.csv")
 
 # Most trusted first: when several feeds report a trip, the earliest in this list supplies it.
 FEEDS = (CELL_PHONE, CAR_NAVIGATION, APP_USAGE)
+FEED_BY_NAME = {feed.name: feed for feed in FEEDS}
 FEED_BY_FILE_NAME = {feed.file_name: feed for feed in FEEDS}

@@ -1,4 +1,4 @@
-"""Column expressions. All are built from Spark's own functions and ignore the session's time zone."""
+"""Column expressions. None depends on the session's time zone, and all but `folded_name` stay in the JVM."""
 
 from functools import reduce
 from operator import or_
@@ -15,3 +15,8 @@ def as_column(value: ColumnOrName) -> Column:
 
 def any_null(*values: ColumnOrName) -> Column:
     return reduce(or_, map(F.isnull, values))
+
+
+def quoted(name: str) -> str:
+    """A column's name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"

@@ -35,7 +35,8 @@ def null_if_token(field: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """The number of fields, counting empty ones at the end, which Spark's reader cannot tell from absent ones."""
-    return F.regexp_count(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
+    with_quotes = F.regexp_count(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.array_size(F.split(line, ",")))
 
 
 def split_fields(line: Column) -> Column:

@@ -22,13 +22,16 @@ def lon_lat(point: ColumnOrName) -> tuple[Column, Column]:
     return point["lon"], point["lat"]
 
 
+def is_point(text: ColumnOrName) -> Column:
+    """Whether text is exactly `POINT (lon lat)`, whatever the range of the numbers."""
+    return as_column(text).rlike(rf"^POINT \({NUMBER_PATTERN} {NUMBER_PATTERN}\)\z")
+
+
 def parse_point(text: ColumnOrName) -> Column:
-    """Read exactly `POINT (lon lat)`, whatever the range of the numbers; anything else is null."""
-    text = as_column(text)
+    """The point of text that `is_point`; anything else is null."""
     lon = F.substring_index(F.substring_index(text, " ", 2), "(", -1)
     lat = F.substring_index(F.substring_index(text, " ", -1), ")", 1)
-    well_formed = text.rlike(rf"^POINT \({NUMBER_PATTERN} {NUMBER_PATTERN}\)\z")
-    return F.when(well_formed, make_point(lon.try_cast("double"), lat.try_cast("double")))
+    return F.when(is_point(text), make_point(lon.try_cast("double"), lat.try_cast("double")))
 
 
 def in_range(point: ColumnOrName) -> Column:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.geohash import cell_centre
-from tripflow.functions.points import distance_km
+from tripflow.functions.points import TRIP_ENDS, distance_km, within_km
 from tripflow.network.graph import cell_flows
 from tripflow.operators.joins import lookup_join
-from tripflow.operators.trips import computed_once
-from tripflow.sources.scratch import Snapshot, checkpoint, snapshot
+from tripflow.sources.scratch import checkpoint, snapshot
 
 MAX_DECAY = 5.0
 
@@ -16,6 +15,10 @@ _CELL_LENGTH = 5
 # Each pass tries this many values and keeps one step of the range, which ends under 0.001 wide.
 _STEPS, _PASSES = 18, 3
 _ROUNDING = 1 - 1e-12
+# No trip is this much shorter than the distance between the middles of its cells.
+_CELL_DIAGONAL_KM = 7
+# A pull that is weaker than another by a factor of e to this power vanishes beside it in a double.
+_VANISHING_EXPONENT = 50
 
 
 def fit_decay(journeys: DataFrame, max_km: float = 50, min_trips: int = 50, min_cells: int = 3) -> DataFrame:
@@ -26,7 +29,7 @@ def fit_decay(journeys: DataFrame, max_km: float = 50, min_trips: int = 50, min_
     cell first; the cost of the fit depends on a region's area and not on its traffic.
     """
     flows = cell_flows(journeys.where(distance_km("origin", "destination") <= max_km), _CELL_LENGTH)
-    flows = computed_once(flows, {end: cell_centre(f"{end}_cell", _CELL_LENGTH) for end in ("origin", "destination")})
+    flows = checkpoint(flows.withColumns({end: cell_centre(f"{end}_cell", _CELL_LENGTH) for end in TRIP_ENDS}))
     regions = snapshot(
         flows.groupBy("region")
         .agg(
@@ -37,33 +40,38 @@ def fit_decay(journeys: DataFrame, max_km: float = 50, min_trips: int = 50, min_
         .where((F.col("trips") >= min_trips) & (F.col("cells") >= min_cells))
         .select("region", "trips", "mean_cell_km", F.lit(0.0).alias("at_least"))
     )
-    origins = checkpoint(flows.groupBy("region", "origin").agg(F.sum("trips").alias("departures")))
+    # Origins are few bytes but much work, so they are spread over all cores explicitly.
+    origins = flows.groupBy("region", "origin").agg(F.sum("trips").alias("departures"))
+    origins = checkpoint(origins.repartition(flows.sparkSession.sparkContext.defaultParallelism, "region", "origin"))
     destinations = snapshot(flows.groupBy("region", "destination").agg(F.sum("trips").alias("arrivals")))
 
     step = MAX_DECAY
     for _ in range(_PASSES):
         step /= _STEPS
-        regions = snapshot(_narrowed(regions, origins, destinations, step))
+        choices = lookup_join(lookup_join(origins, regions, ["region"]), destinations, ["region"])
+        regions = snapshot(_narrowed(choices, step, max_km + _CELL_DIAGONAL_KM))
     return regions.rows.select("region", "trips", "mean_cell_km", (F.col("at_least") + step / 2).alias("decay"))
 
 
-def _narrowed(regions: Snapshot, origins: DataFrame, destinations: Snapshot, step: float) -> DataFrame:
-    """Raise `at_least` to the greatest trial value at which the model's trips are still long enough."""
-    fit = regions.rows.columns
-    km, decay = F.col("km"), F.col("at_least") + F.col("trial") * step
+def _narrowed(choices: DataFrame, step: float, nearest_km: float) -> DataFrame:
+    """Raise `at_least` to the greatest trial value at which the model's trips are still long enough.
+
+    The `choices` of an origin cell are summed where they arise. Every origin has a destination within
+    `nearest_km`, beside which those much further away have no pull and are passed over.
+    """
+    fit = ["region", "trips", "mean_cell_km", "at_least"]
+    km, at_least = F.col("km"), F.col("at_least")
+    reach = nearest_km + (F.log("trips") + _VANISHING_EXPONENT) / (at_least + step)
+    decay = at_least + F.col("trial") * step
     pull = F.col("arrivals") * F.exp(-decay * km)
-    # Spread by origin cell, so that a wide region is shared among tasks and each cell is summed in one.
-    spread = lookup_join(origins, regions, ["region"]).repartition(
-        origins.sparkSession.sparkContext.defaultParallelism, "region", "origin"
-    )
     return (
-        lookup_join(spread, destinations, ["region"])
+        choices.where(within_km("origin", "destination", reach))
         .withColumn("km", distance_km("origin", "destination"))
-        .withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(_STEPS - 1))))
-        .groupBy(*fit, "trial", "origin", "departures")
+        .withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(_STEPS - 1))))
+        .groupBy(*fit, "trial", "origin.lon", "origin.lat", "departures")
         .agg((F.sum(pull * km) / F.sum(pull)).alias("km"))
         .groupBy(*fit, "trial")
         .agg(F.sum(km * F.col("departures") / F.col("trips")).alias("km"))
         .groupBy("region", "trips", "mean_cell_km")
-        .agg(F.max(F.when(km >= F.col("mean_cell_km") * _ROUNDING, decay).otherwise(F.col("at_least"))).alias("at_least"))
+        .agg(F.max(F.when(km >= F.col("mean_cell_km") * _ROUNDING, decay).otherwise(at_least)).alias("at_least"))
     )

@@ -58,10 +58,10 @@ def outlier_scores(journeys: DataFrame, flag_score: float = FLAG_SCORE) -> DataF
         "odd_hour": F.sqrt(2 * F.log(F.array_max(hourly) / hourly[F.hour("departure_time")])),
     }
     score = F.sqrt(sum(F.pow(deviation, 2) for deviation in deviations.values()))
-    worst = F.greatest(*(F.struct(value.alias("value"), F.lit(name).alias("reason")) for name, value in deviations.items()))
+    reasons = [F.struct(value.alias("value"), F.lit(name).alias("reason")) for name, value in deviations.items()]
     return (
         lookup_join(measured, profiles, ["region"])
-        .select(*measured.columns, score.alias("score"), worst["reason"].alias("reason"))
+        .select(*measured.columns, score.alias("score"), F.greatest(*reasons)["reason"].alias("reason"))
         .withColumn("is_outlier", F.col("score") > flag_score)
     )
 
@@ -71,8 +71,9 @@ def _distance_profiles(measured: DataFrame) -> DataFrame:
     percents = {"median": 50, "p90": 90}
     bins = [F.round(F.log1p(column) / _BIN).alias(reason) for reason, column in _DISTANCES.items()]
     histogram = checkpoint(measured.unpivot("region", bins, "reason", "bin").groupBy("region", "reason", "bin").count())
+    pooled = histogram.groupBy("reason", "bin").agg(F.sum("count").alias("count"))
     # One row per distance, so three.
-    common = binned_percentiles(histogram.groupBy("reason", "bin").agg(F.sum("count").alias("count")), ["reason"], percents)
+    common = binned_percentiles(pooled, ["reason"], percents)
     trust = F.col("trips") / (F.col("trips") + _PRIOR_TRIPS)
     median, p90 = ((trust * F.col(name) + (1 - trust) * F.col(f"common.{name}")) * _BIN for name in percents)
     profile = F.struct(

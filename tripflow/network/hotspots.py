@@ -47,8 +47,9 @@ def _patches(cells: str, cell_length: int) -> Column:
     columns, _ = grid_size(cell_length)
 
     def adjacent(cell: Column, other: Column) -> Column:
+        rows_apart, columns_apart = (F.abs(cell[axis] - other[axis]) for axis in ("row", "column"))
         # The first and the last column meet at the date line.
-        return (F.abs(cell["row"] - other["row"]) <= 1) & F.abs(cell["column"] - other["column"]).isin(0, 1, columns - 1)
+        return (rows_apart <= 1) & columns_apart.isin(0, 1, columns - 1)
 
     def add(patches: Column, cell: Column) -> Column:
         def is_touched(patch: Column) -> Column:

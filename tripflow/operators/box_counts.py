@@ -33,10 +33,10 @@ class BoxCounter:
     def count(self, points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Per key, box and value of `by`, the number of that key's `point` rows in the box, as `points`.
 
-        Boxes without points are left out. `points` may be read several times.
+        Boxes without points are left out. `points` may be read several times, and should have a further
+        column that tells equal points apart, by which a hot key's are spread over tasks.
         """
         keys, groups = self._keys, [*self._keys, *by]
-        points = points.select(*groups, "point")
 
         def count_directly(boxes: DataFrame | Snapshot) -> DataFrame:
             inside = lookup_join(points, boxes, keys).where(box_contains("box", "point"))

@@ -1,5 +1,6 @@
 """Joins in which one key may hold a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -38,33 +39,25 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Snapshot, keys: Sequence[st
     return salted_join(rows, lookup.rows, keys, how)
 
 
-def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", share: int | None = None
-) -> DataFrame:
-    """Shuffle join that spreads each hot key of `rows` over tasks of about `share` rows.
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Shuffle join that spreads each hot key of `rows` over as many tasks as it needs.
 
     Only the matches of hot keys are copied. The salt is a hash of the whole row, so a retried task
     sends each row to the same place; rows should therefore carry an id, and no needless columns.
     """
-    spark, keys = rows.sparkSession, list(keys)
-    hot = _hot_keys(rows, keys, share or ROWS_PER_TASK.of(spark))
-    if not hot.count:
-        return rows.join(other.hint("merge"), keys, how)
+    rows, other, on = _salted(rows, other, keys, share=ROWS_PER_TASK.of(rows.sparkSession))
+    return rows.join(other.hint("merge"), on, how).drop("_salt")
 
-    def with_parts(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot.rows), keys, "left").fillna({"_parts": 1})
 
-    def by_salt(side: DataFrame) -> DataFrame:
-        # An explicit number keeps adaptive execution from merging the parts again where they are few bytes.
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return side.drop("_parts").repartition(partitions, *keys, "_salt")
+def block_join(rows: DataFrame, other: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Like `salted_join` for keys with many rows on both sides, where the work is the product of the two.
 
-    # A null key matches nothing, so its rows may go anywhere.
-    row_hash = F.xxhash64(*rows.columns)
-    salt = F.when(any_null(*keys), row_hash).otherwise(F.pmod(row_hash, "_parts"))
-    spread = with_parts(rows).withColumn("_salt", salt)
-    copied = with_parts(other).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-    return by_salt(spread).join(by_salt(copied).hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    Blocks are split far earlier, and adaptive execution is kept from merging tasks that read few bytes.
+    """
+    spark = rows.sparkSession
+    rows, other, on = _salted(rows, other, block, share=math.isqrt(ROWS_PER_TASK.of(spark)))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *on).join(other.repartition(tasks, *on).hint("merge"), on).drop("_salt")
 
 
 def with_group_total(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
@@ -75,6 +68,24 @@ def with_group_total(rows: DataFrame, keys: Sequence[str], amount: str, name: st
     return lookup_join(rows, rows.groupBy(*keys).agg(F.sum(amount).alias(name)), keys)
 
 
+def _salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], share: int) -> tuple[DataFrame, DataFrame, list]:
+    """Both sides and the columns to join them on, such that about `share` of `rows` meet in one place."""
+    keys = list(keys)
+    hot = _hot_keys(rows, keys, share)
+    if not hot.count:
+        return rows, other, keys
+
+    def with_parts(side: DataFrame) -> DataFrame:
+        return side.join(F.broadcast(hot.rows), keys, "left").fillna({"_parts": 1})
+
+    # A null key matches nothing, so its rows may go anywhere.
+    row_hash = F.xxhash64(*rows.columns)
+    salt = F.when(any_null(*keys), row_hash).otherwise(F.pmod(row_hash, "_parts"))
+    spread = with_parts(rows).withColumn("_salt", salt)
+    copied = with_parts(other).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    return spread.drop("_parts"), copied.drop("_parts"), [*keys, "_salt"]
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], share: int) -> Snapshot:
     """The keys with more than `share` rows, and into how many `_parts` to cut each.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import ColumnOrName
 from tripflow.functions.points import make_point
-from tripflow.operators.joins import lookup_join
+from tripflow.operators.joins import fits_broadcast, lookup_join
 from tripflow.session import ROWS_PER_TASK
 from tripflow.sources.scratch import checkpoint, snapshot
 
@@ -88,12 +88,15 @@ def exact_percentiles(
     """
     binned = rows.select(*keys, value, F.floor(F.col(value) / bin_width).alias("bin"))
     wanted = snapshot(_bins_holding(binned.groupBy(*keys, "bin").count(), keys, percents), fullest=F.max("count"))
-    candidates = lookup_join(binned, wanted, [*keys, "bin"]).groupBy(*keys, "percent", "rank", value).count()
+    if fits_broadcast(wanted):
+        binned = lookup_join(binned, wanted, [*keys, "bin"], "left_semi")
+    values = binned.groupBy(*keys, "bin", value).agg(F.count("*").alias("copies"))
+    candidates = lookup_join(values, wanted, [*keys, "bin"])
     if (wanted.metrics["fullest"] or 0) <= ROWS_PER_TASK.of(rows.sparkSession):
         one_bin = Window.partitionBy(*keys, "percent").orderBy(value)
-        counted = candidates.withColumn("through", F.sum("count").over(one_bin))
+        counted = candidates.withColumn("through", F.sum("copies").over(one_bin))
     else:
-        counted = with_running_total(candidates, [*keys, "percent"], [value], F.col("count"), "through")
+        counted = with_running_total(candidates, [*keys, "percent"], [value], F.col("copies"), "through")
     return _one_column_each(counted.where(F.col("through") >= F.col("rank")), keys, value, percents)
 
 

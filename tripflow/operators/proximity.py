@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tripflow.functions.points import KM_PER_DEGREE, TRIP_ENDS, lon_lat, make_point, within_km
 from tripflow.functions.times import epoch_seconds
 from tripflow.operators.components import both_ways, connected_components
-from tripflow.operators.joins import lookup_join
-from tripflow.operators.tiles import block_join, nearby_join
+from tripflow.operators.joins import block_join, lookup_join
+from tripflow.operators.tiles import nearby_join
 from tripflow.sources.scratch import checkpoint, snapshot
 
 _PATCHES_PER_RADIUS = 2
@@ -117,8 +117,8 @@ class NearTrips:
             .agg(F.min("row_id").alias("row_id"), F.count("*").alias("size"))
             .select(F.col("bundle").alias("other_bundle"), F.struct("row_id", "size", *_POSITION).alias("other"))
         )
-        facing = block_join(members.select("bundle", F.struct("row_id", *_POSITION).alias("own")), straddling, ["bundle"])
-        compared = block_join(facing.drop("bundle"), positions, ["other_bundle"])
+        singles = members.select("bundle", F.struct("row_id", *_POSITION).alias("own"))
+        compared = block_join(block_join(singles, straddling, ["bundle"]).drop("bundle"), positions, ["other_bundle"])
         return compared.where(_both_ends_within("own", "other", self._rule.km)).select("own", "other")
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.points import KM_PER_DEGREE, lon_lat
-from tripflow.operators.joins import lookup_join, salted_join
-from tripflow.session import ROWS_PER_TASK, Limit
+from tripflow.operators.joins import block_join, lookup_join
+from tripflow.session import Limit
 from tripflow.sources.scratch import snapshot
 
 UNTILED_ROWS = Limit("spark.tripflow.untiledRows", 256)
@@ -46,11 +46,6 @@ def with_nearby_tiles(rows: DataFrame, point: str, radius_km: float, tile_km: fl
     )
 
 
-def block_join(rows: DataFrame, other: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Join on blocks whose work grows with the square of their size, splitting those crowded with `rows` early."""
-    return salted_join(rows, other, block, share=math.isqrt(ROWS_PER_TASK.of(rows.sparkSession)))
-
-
 def nearby_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], points: Mapping[str, str], radius_km: float, tile_km: float
 ) -> DataFrame:

@@ -13,10 +13,14 @@ _LOADER_COLUMNS = {column.split()[0] for column in LINEAGE.split(",")} | {"", "f
 
 @dataclass(frozen=True)
 class Binding:
-    """Which table takes a feed's files, and which columns a header stands for; a bad one raises."""
+    """Which table takes a feed's files, and which columns a header stands for; a bad one raises.
+
+    `multi_line` allows line breaks in quoted fields, at the price that one task reads each whole file.
+    """
 
     table_for: Callable[[Feed], TableSpec]
     columns_for: Callable[[tuple[str, ...]], tuple[str, ...]]
+    multi_line: bool = False
 
 
 def _columns_by_position(header: tuple[str, ...]) -> tuple[str, ...]:

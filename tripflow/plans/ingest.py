@@ -9,14 +9,14 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial, reduce
 from itertools import accumulate, batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tripflow.feeds import TRIP_FIELDS
+from tripflow.feeds import TRIP_FIELDS, Feed
 from tripflow.functions.times import month_start, time_literal
 from tripflow.plans.bindings import BY_POSITION, Binding
 from tripflow.sources.datasets import local_table
@@ -54,6 +54,16 @@ def ingest_landing(run: Run, landing: str, archive: str, binding: Binding = BY_P
     return ingest_files(run, list_files(spark, landing), binding, lambda file: move_into(fs, file, archive))
 
 
+def ingest_file(run: Run, path: str, feed: Feed, archive: str, binding: Binding = BY_POSITION) -> Step | None:
+    """Load one file of any name as a delivery of `feed`, and archive it. A missing file is not logged."""
+    fs = FileSystem(run.warehouse.spark, path)
+    if not fs.exists(path):
+        return None
+    delivered = DeliveredFile(*astuple(fs.status(path)), stated_feed=feed)
+    (step,) = ingest_files(run, [delivered], binding, lambda file: move_into(fs, file, archive))
+    return step
+
+
 def ingest_files(
     run: Run,
     files: Iterable[DeliveredFile],
@@ -80,11 +90,10 @@ def ingest_files(
 def import_bronze(warehouse: Warehouse, rows: DataFrame) -> None:
     """Append raw rows that were loaded elsewhere, such as when migrating, to the tables of their feeds.
 
-    They keep their own `row_id` and `extracted_at`. Each month becomes one load, so that withdrawing a
-    delivery later rewrites only its month. Rows of unknown feeds are left out.
+    They keep their `extracted_at` and their `row_id`, which no stored row should have. Each month becomes
+    one load, so that withdrawing a delivery later rewrites only its month. Unknown feeds are left out.
     """
     tables = {feed.name: warehouse.table(spec) for feed, spec in BRONZE.items()}
-    staging = staging_folder(warehouse.root)
     stamped = rows.where(F.col("feed").isin(*tables)).select(
         "feed",
         *TRIP_FIELDS,
@@ -94,7 +103,7 @@ def import_bronze(warehouse: Warehouse, rows: DataFrame) -> None:
         "row_id",
         F.concat(F.lit(f"import-{uuid.uuid4().hex}-"), month_start("extracted_at").cast("string")).alias("load_id"),
     )
-    stamped.write.partitionBy("feed", "load_id").parquet(staging)
+    staging = _write_loads(warehouse, stamped, "feed")
     for name, table in tables.items():
         table.adopt(f"{staging}/feed={name}")
 
@@ -109,11 +118,11 @@ def _store_batch(run: Run, offsets: dict[DeliveredFile, int], binding: Binding)
         for file in files
         if file not in refused
     ]
-    stored = isolating_failures(loads, partial(_store, run, fs))
+    stored = isolating_failures(loads, partial(_store, run, fs, binding))
     return refused | {load.file: outcome for load, outcome in stored.items()}
 
 
-def _store(run: Run, fs: FileSystem, loads: Sequence[_Load]) -> dict[_Load, int]:
+def _store(run: Run, fs: FileSystem, binding: Binding, loads: Sequence[_Load]) -> dict[_Load, int]:
     """Write the files that are not stored yet, and count the stored rows of all."""
     warehouse = run.warehouse
     tables = {spec: warehouse.table(spec) for spec in {load.table for load in loads}}
@@ -122,8 +131,7 @@ def _store(run: Run, fs: FileSystem, loads: Sequence[_Load]) -> dict[_Load, int]
         return [load.file.load_id for load in chosen if load.table == spec]
 
     if missing := [load for load in loads if not tables[load.table].has_partition(load.file.load_id)]:
-        staging = staging_folder(warehouse.root)
-        _stamped_rows(run, fs, missing).write.partitionBy("target", "load_id").parquet(staging)
+        staging = _write_loads(warehouse, _stamped_rows(run, fs, missing, binding.multi_line), "target")
         # The quarantine goes first, because a bronze partition is what marks a file as done.
         warehouse.table(OVERLONG_LINES).adopt(f"{staging}/target={OVERLONG_LINES.name}")
         for spec, table in tables.items():
@@ -134,7 +142,15 @@ def _store(run: Run, fs: FileSystem, loads: Sequence[_Load]) -> dict[_Load, int]
     return {load: counts.get(load.file.load_id, 0) for load in loads}
 
 
-def _stamped_rows(run: Run, fs: FileSystem, loads: Sequence[_Load]) -> DataFrame:
+def _write_loads(warehouse: Warehouse, rows: DataFrame, by: str) -> str:
+    """Write rows to a staging folder, which is returned, split `by` their table and then by their load."""
+    staging, observation = staging_folder(warehouse.root), Observation()
+    rows.observe(observation, F.max("row_id").alias("last")).write.partitionBy(by, "load_id").parquet(staging)
+    warehouse.reserve_row_ids(observation.get["last"])
+    return staging
+
+
+def _stamped_rows(run: Run, fs: FileSystem, loads: Sequence[_Load], multi_line: bool) -> DataFrame:
     """The lines of the files with their lineage, and the `target` table of each."""
     spark = run.warehouse.spark
     paths_by_layout = defaultdict(list)
@@ -142,7 +158,7 @@ def _stamped_rows(run: Run, fs: FileSystem, loads: Sequence[_Load]) -> DataFrame
         paths_by_layout[load.columns].append(load.file.path)
     lines = reduce(
         partial(DataFrame.unionByName, allowMissingColumns=True),
-        (read_deliveries(spark, paths, columns) for columns, paths in paths_by_layout.items()),
+        (read_deliveries(spark, paths, columns, multi_line) for columns, paths in paths_by_layout.items()),
     )
     # One row per file, so at most FILES_PER_WRITE.
     origins = local_table(
@@ -164,7 +180,7 @@ def _stamped_rows(run: Run, fs: FileSystem, loads: Sequence[_Load]) -> DataFrame
         F.lit("bronze").alias("layer"),
         "source_file",
         (F.col("offset") + F.col("block_start")).alias("input_offset"),
-        F.monotonically_increasing_id().alias("row_id"),
+        (F.monotonically_increasing_id() + run.warehouse.last_row_id() + 1).alias("row_id"),
         F.when(F.isnull("overlong_line"), target).otherwise(OVERLONG_LINES.name).alias("target"),
         "load_id",
     )

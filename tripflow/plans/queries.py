@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.times import time_literal
 from tripflow.operators.trips import silver_trips
+from tripflow.plans.compaction import compact, file_layout
 from tripflow.plans.geohash_silver import GEOHASH_TRIPS, rebuild_geohash_silver
 from tripflow.plans.gold import load_trip_fact, refresh_region_dimension, refresh_weekly_stats
 from tripflow.plans.ingest import import_bronze
@@ -54,7 +55,7 @@ def silver_trips_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add later deliveries to a stored silver table, showing which row and run supplied each trip."""
     trip = ["row_id", "feed", "region", "departure_time", "datasource", "inserted_at"]
-    return _silver_in_stages(spark, data_dir).select("similarity_key", *trip)
+    return _silver_in_stages(spark, data_dir).read(SILVER_TRIPS).select("similarity_key", *trip)
 
 
 def silver_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +63,7 @@ def silver_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     added = F.count_if(F.col("inserted_at") == time_literal(FINAL_CLOCK))
     return (
         _silver_in_stages(spark, data_dir)
+        .read(SILVER_TRIPS)
         .groupBy("departure_month")
         .agg(
             (F.count("*") - added).alias("trips_before"),
@@ -152,8 +154,22 @@ def delivery_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return withdraw_deliveries(Run(warehouse), delivery_quality(warehouse.bronze()).where(~F.col("passed")))
 
 
-def _silver_in_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files that late trips add to old months of silver, and compare each month's layout."""
+    warehouse = _silver_in_stages(spark, data_dir)
+    table = warehouse.table(SILVER_TRIPS)
+
+    def layout(moment: str) -> DataFrame:
+        months = file_layout(table).select("partition", "stored_rows", "files")
+        return months.toDF("departure_month", f"trips_{moment}", f"files_{moment}")
+
+    before = checkpoint(layout("before"))
+    require_success(compact(Run(warehouse), SILVER_TRIPS))
+    return before.join(layout("after"), "departure_month", "full_outer")
+
+
+def _silver_in_stages(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.in_scratch(spark)
     for run, rows in backfill_stages(warehouse, read_bronze(spark, data_dir)):
         require_success(*load_silver(run, rows, incremental=True))
-    return warehouse.read(SILVER_TRIPS)
+    return warehouse

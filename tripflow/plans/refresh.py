@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tripflow.plans.bindings import BY_POSITION, Binding
 from tripflow.plans.gold import load_trip_fact, refresh_region_dimension, refresh_weekly_stats
 from tripflow.plans.ingest import ingest_landing
 from tripflow.plans.silver import load_silver
@@ -21,6 +22,7 @@ def refresh(
     places: DataFrame,
     clock: datetime | None = None,
     *,
+    binding: Binding = BY_POSITION,
     incremental: bool = False,
     strict: bool = False,
 ) -> list[Step]:
@@ -32,7 +34,7 @@ def refresh(
     origin the dimension, instead of setting those rows aside.
     """
     run = Run(warehouse.setup(), clock)
-    ingested = ingest_landing(run, landing, archive)
+    ingested = ingest_landing(run, landing, archive, binding)
     return ingested + build_layers(run, places, incremental=incremental, strict=strict)
 
 

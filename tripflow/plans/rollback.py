@@ -21,6 +21,7 @@ from tripflow.warehouse import Run
 from tripflow.warehouse.run_log import require_success
 from tripflow.warehouse.schemas import (
     BRONZE,
+    BRONZE_BY_NAME,
     OVERLONG_LINES,
     REGION_DIMENSION,
     REJECTED_TRIPS,
@@ -76,7 +77,8 @@ class _Rollback:
             }
         )
         self._correct({SILVER_TRIPS: self._correct_trips})
-        self._correct({spec: partial(self._remove_rows, feed=feed.name) for feed, spec in BRONZE.items()})
+        own_tables = {spec: partial(self._remove_rows, feed=feed.name) for feed, spec in BRONZE.items()}
+        self._correct(own_tables | {BRONZE_BY_NAME: self._remove_rows})
 
     def _correct(self, corrections: dict[TableSpec, Callable[[Table], int]]) -> None:
         """Correct tables that do not depend on each other, in one logged step each."""

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tripflow.operators.regions import with_country
 from tripflow.plans.refresh import build_trip_tables
 from tripflow.plans.silver import quarantine_unusable
+from tripflow.quality.cleaning import cleaning_effect
 from tripflow.quality.coverage import feed_combinations, label_shares, silent_stretches
 from tripflow.quality.deliveries import gate_deliveries, lateness, repeated_content
 from tripflow.quality.drift import header_drift
+from tripflow.quality.key_audit import key_errors
 from tripflow.quality.reconciliation import reconcile_layers
 from tripflow.quality.regions import check_matches, infer_regions, spelling_groups
-from tripflow.quality.repair import repaired_rows
+from tripflow.quality.repair import repaired_rows, with_swaps_undone
 from tripflow.quality.rules import raw_row_checks, write_guarded
 from tripflow.sources.datasets import read_bronze, read_log_events, read_places, read_table
 from tripflow.sources.scratch import scratch_path
@@ -44,6 +46,22 @@ def trip_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired_rows(read_bronze(spark, data_dir))
 
 
+def swapped_point_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find and turn round points written latitude first, which blow up their region's bounding box."""
+    righted = with_swaps_undone(read_bronze(spark, data_dir)).where(F.col("swaps") > 0)
+    return righted.select("row_id", "region", "origin_coord", "destination_coord", "swaps")
+
+
+def cleaned_weekly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each region's weekly count changes once formats, spellings, swaps and gaps are mended."""
+    return cleaning_effect(read_bronze(spark, data_dir))
+
+
+def similarity_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per region the real trips that deduplication by similarity key loses or keeps twice."""
+    return key_errors(read_bronze(spark, data_dir))
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files whose columns were added, dropped, renamed or reordered."""
     return header_drift(read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "landing_lines"))

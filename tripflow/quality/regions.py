@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.geohash import cell_of, enclosing_cells
+from tripflow.functions.names import folded_name
 from tripflow.functions.points import distance_km, on_the_map
-from tripflow.kernels.unicode_text import without_accents_and_case
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.keyed import first_per_key, most_common
 from tripflow.operators.regions import match_order, place_position, region_centres
@@ -18,9 +18,8 @@ SUSPECT_KM = 100
 
 def spelling_groups(bronze: DataFrame) -> DataFrame:
     """Map each region text to the commonest one that differs only in case, accents or spacing."""
-    plain = F.pandas_udf(without_accents_and_case, "string")("region")
     counted = bronze.where(F.isnotnull("region")).groupBy("region").agg(F.count("*").alias("bronze_rows"))
-    names = checkpoint(counted.withColumn("folded", F.trim(F.regexp_replace(plain, " +", " "))))
+    names = checkpoint(counted.withColumn("folded", folded_name("region")))
     groups = names.groupBy("folded").agg(
         most_common("region", "bronze_rows").alias("canonical"), F.sum("bronze_rows").alias("group_rows")
     )

@@ -1,10 +1,17 @@
-"""Mend points and times that providers wrote in a known wrong format."""
+"""Mend points and times that providers wrote in a known wrong way."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.points import TRIP_ENDS, distance_km, is_point, lon_lat, make_point, on_the_map
 from tripflow.functions.times import from_epoch_seconds, parse_time
-from tripflow.operators.trips import computed_once, is_located, with_departure, with_points
+from tripflow.operators.joins import lookup_join
+from tripflow.operators.regions import region_centres
+from tripflow.operators.trips import computed_once, is_located, located_rows, with_departure, with_points
+from tripflow.sources.scratch import checkpoint
+
+# A point belongs to its region if it lies this close to the region's centre.
+HOME_KM = 50
 
 _LOOSE_NUMBER = "(-?[0-9]+(?:[.,][0-9]+)?)"
 _LOOSE_POINT = rf"(?i)^ *point *\( *{_LOOSE_NUMBER},? +{_LOOSE_NUMBER} *\) *\z"
@@ -15,7 +22,7 @@ _EPOCH_SECONDS = r"^[0-9]{10}\z"
 def mended_point(text: Column) -> Column:
     """Fix case, spacing and commas, keeping the digits. Other text stays as it is."""
     mended = F.translate(F.regexp_replace(text, _LOOSE_POINT, "POINT ($1 $2)"), ",", ".")
-    return F.when(text.rlike(_LOOSE_POINT), mended).otherwise(text)
+    return F.when(~is_point(text) & text.rlike(_LOOSE_POINT), mended).otherwise(text)
 
 
 def mended_time(text: Column) -> Column:
@@ -27,12 +34,46 @@ def mended_time(text: Column) -> Column:
     return F.coalesce(time.cast("string"), text)
 
 
+def mended_fields() -> dict[str, Column]:
+    """For `withColumns`: both points and the time of a bronze row in their proper format."""
+    points = {f"{end}_coord": mended_point(F.col(f"{end}_coord")) for end in TRIP_ENDS}
+    return points | {"datetime": mended_time(F.col("datetime"))}
+
+
 def repaired_rows(bronze: DataFrame) -> DataFrame:
-    """The rows in which something could be mended, with the number of `repairs` and whether that sufficed."""
-    menders = {"origin_coord": mended_point, "destination_coord": mended_point, "datetime": mended_time}
-    mended = computed_once(bronze, {f"mended_{name}": mend(F.col(name)) for name, mend in menders.items()})
-    repairs = sum((~F.col(name).eqNullSafe(F.col(f"mended_{name}"))).cast("int") for name in menders)
+    """The rows in which a format could be mended, with the number of `repairs` and whether that sufficed."""
+    fields = mended_fields()
+    mended = computed_once(bronze, {f"mended_{name}": value for name, value in fields.items()})
+    repairs = sum((~F.col(name).eqNullSafe(F.col(f"mended_{name}"))).cast("int") for name in fields)
     changed = mended.select(
-        "row_id", "region", *(F.col(f"mended_{name}").alias(name) for name in menders), repairs.alias("repairs")
+        "row_id", "region", *(F.col(f"mended_{name}").alias(name) for name in fields), repairs.alias("repairs")
     ).where(F.col("repairs") > 0)
-    return with_points(with_departure(changed)).select("row_id", *menders, "repairs", is_located().alias("is_located"))
+    return with_points(with_departure(changed)).select("row_id", *fields, "repairs", is_located().alias("is_located"))
+
+
+def with_swaps_undone(bronze: DataFrame) -> DataFrame:
+    """Turn round the points that were written latitude first, and count them per row as `swaps`.
+
+    Such a point is far from its region's centre as written, and at home there when turned round. It is
+    well-formed, so no format check finds it, yet a single one blows up its region's bounding box.
+    """
+    centres = region_centres(checkpoint(located_rows(bronze).select("region", "origin")))
+
+    def at_home(point: Column) -> Column:
+        return on_the_map(point) & F.isnotnull("centre") & (distance_km("centre", point) <= HOME_KM)
+
+    def is_swapped(end: str) -> Column:
+        lon, lat = lon_lat(end)
+        return ~at_home(F.col(end)) & at_home(make_point(lat, lon))
+
+    def righted(end: str) -> Column:
+        text = F.col(f"{end}_coord")
+        return F.when(F.col(f"{end}_swapped"), F.regexp_replace(text, r"\((\S+) (\S+)\)", "($2 $1)")).otherwise(text)
+
+    placed = with_points(lookup_join(bronze, centres, ["region"], "left"))
+    swaps = sum(F.col(f"{end}_swapped").cast("int") for end in TRIP_ENDS)
+    return (
+        placed.withColumns({f"{end}_swapped": is_swapped(end) for end in TRIP_ENDS})
+        .withColumns({f"{end}_coord": righted(end) for end in TRIP_ENDS})
+        .select(*bronze.columns, swaps.alias("swaps"))
+    )

@@ -23,11 +23,9 @@ def area_averages(journeys: DataFrame, requests: DataFrame) -> DataFrame:
     Equal requests are counted once and share the answer. An invalid request gets nulls.
     """
     areas = parse_areas(requests)
-    origins = checkpoint(
-        journeys.select("region", F.col("origin").alias("point"), week_start("departure_time").alias("week"))
-    )
+    origins = checkpoint(journeys.select("region", F.col("origin").alias("point"), "departure_time"))
     counts = BoxCounter(areas.where("valid"), ["region"]).count(origins)
-    span = F.datediff(F.max("week"), F.min("week")) / DAYS_PER_WEEK + 1
+    span = F.datediff(week_start(F.max("departure_time")), week_start(F.min("departure_time"))) / DAYS_PER_WEEK + 1
     spans = origins.groupBy("region").agg(span.cast("long").alias("weeks"))
     answered = lookup_join(lookup_join(areas, counts, ["region", "box"], "left"), spans, ["region"], "left")
     trips, weeks = (F.when(F.col("valid"), F.zeroifnull(name)) for name in ("points", "weeks"))

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators.trips import journeys, silver_trips
-from tripflow.plans.gold import refresh_region_dimension, refresh_weekly_stats
+from tripflow.plans.gold import refresh_region_dimension, refresh_weekly_stats, weekly_counts
 from tripflow.serving.areas import area_averages
+from tripflow.serving.misses import missed_requests
 from tripflow.serving.stats import answer_requests, known_at_request_time, region_week_stats
 from tripflow.serving.status import latest_statuses, list_steps, with_duration
 from tripflow.session import side_by_side
@@ -28,6 +29,12 @@ def stats_requests_answer(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_requests(_gold_tables(spark, data_dir), read_table(spark, data_dir, "stats_requests"))
 
 
+def unanswered_request_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell why each request that found nothing did so, suggesting the usual spelling of its region."""
+    weeks = weekly_counts(silver_trips(read_bronze(spark, data_dir), "region", "departure_time"))
+    return missed_requests(weeks, read_table(spark, data_dir, "stats_requests"))
+
+
 def stats_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how complete each request's week was at the time of asking."""
     return known_at_request_time(read_bronze(spark, data_dir), read_table(spark, data_dir, "stats_requests"))

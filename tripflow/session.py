@@ -23,6 +23,8 @@ BROADCAST_ROWS = Limit("spark.tripflow.broadcastRows", 500_000)
 BROADCAST_BYTES = Limit("spark.tripflow.broadcastBytes", 64 * 1024 * 1024)
 ROWS_PER_TASK = Limit("spark.tripflow.rowsPerTask", 2_000_000)
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(name: str = "tripflow", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. The master and the cluster's sizes come from `spark-submit` or `settings`."""
@@ -31,6 +33,7 @@ def build_session(name: str = "tripflow", settings: dict[str, str] | None = None
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Lets Spark drop this session's checkpoints once nothing refers to them, which streams rely on.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
         "spark.ui.enabled": "false",
     }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()

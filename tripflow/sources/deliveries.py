@@ -14,14 +14,14 @@ def literal_paths(paths: Sequence[str]) -> list[str]:
     return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
 
 
-def read_deliveries(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def read_deliveries(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], multi_line: bool) -> DataFrame:
     """Read files of one layout into the struct `fields`, naming them `columns` by position.
 
     Headers and blank lines are dropped, short lines are padded, and null tokens become null; all other
     text stays as delivered. `overlong_line` holds the raw text of a line with too many fields and is
     null otherwise. `file_uri` and `block_start` give the file and the split that the row came from.
 
-    Fields cannot span lines, which is what lets Spark split one large file over many tasks.
+    Without `multi_line` no field spans lines, which is what lets Spark split a large file over many tasks.
     """
     positions = [f"field_{index}" for index in range(len(columns))]
     rows = spark.read.csv(
@@ -29,11 +29,15 @@ def read_deliveries(spark: SparkSession, paths: Sequence[str], columns: Sequence
         schema=", ".join(f"{name} string" for name in [*positions, "irregular_line"]),
         header=True,
         escape='"',
+        multiLine=multi_line,
         mode="PERMISSIVE",
         columnNameOfCorruptRecord="irregular_line",
     )
     fields = (null_if_token(F.col(position)).alias(name) for position, name in zip(positions, columns))
     irregular = F.col("irregular_line")
+    if multi_line:
+        # In this mode the reader skips empty lines, but not those of only spaces.
+        rows = rows.where(F.isnull(irregular) | irregular.rlike(r"\S"))
     return rows.select(
         F.struct(*fields).alias("fields"),
         F.when(field_count(irregular) > len(columns), irregular).alias("overlong_line"),

@@ -32,13 +32,16 @@ class BadHeader(ValueError):
 class DeliveredFile(FileStatus):
     """A file in the landing folder or the archive. `relative` is the path under which it was delivered."""
 
+    stated_feed: Feed | None = None
+
     @property
     def name(self) -> str:
         return posixpath.basename(self.relative)
 
     @property
     def feed(self) -> Feed | None:
-        return FEED_BY_FILE_NAME.get(self.name)
+        """The feed that the caller stated, or else the one whose name the file has."""
+        return self.stated_feed or FEED_BY_FILE_NAME.get(self.name)
 
     @property
     def load_id(self) -> str:

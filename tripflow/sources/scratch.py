@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from tripflow.functions import quoted
+
 _BYTES_PER_FIELD = 8
 
 
@@ -86,7 +88,7 @@ def combined(snapshots: Sequence[Snapshot]) -> DataFrame:
 def _row_size_sql(schema: StructType, parent: str = "") -> str:
     terms = [str(_BYTES_PER_FIELD * len(schema))]
     for field in schema:
-        name = f"{parent}`{field.name}`"
+        name = parent + quoted(field.name)
         if isinstance(field.dataType, StructType):
             terms.append(_row_size_sql(field.dataType, f"{name}."))
         elif isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType):

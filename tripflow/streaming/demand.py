@@ -76,7 +76,7 @@ def maintain_area_counts(bronze: DataFrame, requests: DataFrame, sink: Sink) ->
 
     def write(batch: DataFrame, batch_id: int) -> None:
         origins = _first_seen(sink.warehouse.table(SEEN_JOURNEYS), journeys(batch), batch_id).select(
-            "region", week_start("departure_time").alias("week_start"), F.col("origin").alias("point")
+            "region", "departure_time", week_start("departure_time").alias("week_start"), F.col("origin").alias("point")
         )
         weeks = lookup_join(areas, boxes.count(origins, by=["week_start"]), ["region", "box"]).select(
             "area_id", "week_start", F.col("points").alias("trips"), month_start("week_start").alias("month")

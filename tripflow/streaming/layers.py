@@ -10,25 +10,27 @@ from tripflow.plans.gold import grow_region_dimension, refresh_weekly_stats
 from tripflow.plans.ingest import FILES_PER_WRITE, ingest_files
 from tripflow.plans.refresh import build_layers
 from tripflow.plans.silver import load_silver
-from tripflow.sources.landing import BadHeader, announced_files, arrivals
+from tripflow.sources.files import FileSystem
+from tripflow.sources.landing import BadHeader, announced_files, arrivals, move_into
 from tripflow.streaming.sinks import Sink
 from tripflow.warehouse import Run
 from tripflow.warehouse.run_log import require_success
 from tripflow.warehouse.schemas import REGION_DIMENSION, SILVER_TRIPS
 
 
-def follow_landing(landing: str, places: DataFrame, sink: Sink) -> StreamingQuery:
-    """Load files as they arrive, and bring all layers up to date after each batch.
+def follow_landing(landing: str, places: DataFrame, sink: Sink, archive: str | None = None) -> StreamingQuery:
+    """Load files as they arrive, move them to any `archive`, and bring all layers up to date after each batch.
 
-    The checkpoint remembers files by their path, so each must arrive in a drop folder of its own, and
-    they are not archived. A file with a bad header is logged as failed and passed over; any other
-    failure stops the stream, so that a restart takes the batch again.
+    The checkpoint remembers files by their path, so each must arrive in a drop folder of its own. A file
+    with a bad header is logged as failed and passed over; any other failure stops the stream, so that a
+    restart takes the batch again.
     """
     warehouse = sink.warehouse.setup()
+    put_away = partial(move_into, FileSystem(warehouse.spark, landing), folder=archive) if archive else None
 
     def write(batch: DataFrame, _: int) -> None:
         run = Run(warehouse)
-        steps = ingest_files(run, announced_files(batch, landing))
+        steps = ingest_files(run, announced_files(batch, landing), after_store=put_away)
         require_success(*(step for step in steps if not step.failed_with(BadHeader)))
         require_success(*build_layers(run, places, incremental=True))
 

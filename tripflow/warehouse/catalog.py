@@ -1,5 +1,7 @@
 """Make the warehouse's folders visible to SQL users as external tables."""
 
+import json
+
 from pyspark.sql import SparkSession
 
 from tripflow.warehouse.schemas import INGESTION_LOGS, LOG_EVENTS, TableSpec
@@ -29,16 +31,11 @@ class Catalog:
 
     def register(self, spec: TableSpec, location: str) -> None:
         """Define a table over a folder unless it is defined, and find the rows already there."""
-        self._spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.name_of(spec.layer)} LOCATION {{folder}}",
-            folder=f"{self._root}/{spec.layer}",
-        )
-        partitioning = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name_of(spec.name)} ({spec.columns}) "
-            f"USING {spec.file_format} {partitioning} LOCATION {{folder}}",
-            folder=location,
-        )
+        name = self.name_of(spec.name)
+        if not self._spark.catalog.tableExists(name):
+            self._create(spec, location)
+        elif (registered := self._location_of(name)) != _normalised(location):
+            raise ValueError(f"{name} is already defined over {registered}; choose another catalog prefix")
         self.sync(spec)
 
     def register_ingestion_logs(self) -> None:
@@ -55,3 +52,24 @@ class Catalog:
             self._spark.catalog.recoverPartitions(name)
         else:
             self._spark.catalog.refreshTable(name)
+
+    def _create(self, spec: TableSpec, location: str) -> None:
+        self._spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {self.name_of(spec.layer)} LOCATION {{folder}}",
+            folder=f"{self._root}/{spec.layer}",
+        )
+        partitioning = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name_of(spec.name)} ({spec.columns}) "
+            f"USING {spec.file_format} {partitioning} LOCATION {{folder}}",
+            folder=location,
+        )
+
+    def _location_of(self, name: str) -> str:
+        (description,) = self._spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()
+        return _normalised(json.loads(description[0])["location"])
+
+
+def _normalised(location: str) -> str:
+    """Spark writes `file:/a` and `file:///a` for the same folder."""
+    return location.replace(":///", ":/", 1)

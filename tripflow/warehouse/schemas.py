@@ -30,7 +30,7 @@ _FIELDS = ", ".join(f"{name} string" for name in TRIP_FIELDS)
 _BOUNDS = ", ".join(f"{name} double" for name in BOUNDS)
 _GOLD_STAMPS = "inserted_at timestamp_ntz, last_updated timestamp_ntz, layer string"
 
-# `input_offset` and `row_id` together give a row's position in the files of its load.
+# `row_id` is unique in the warehouse. `input_offset` and then `row_id` give a row's position in its run's files.
 LINEAGE = (
     "extracted_at timestamp_ntz, inserted_at timestamp_ntz, layer string, source_file string, "
     "input_offset bigint, row_id bigint, load_id string"
@@ -95,6 +95,9 @@ LOG_EVENTS = TableSpec(
 
 HIGH_WATER_MARKS = TableSpec("audit.high_water_marks", "consumer string, mark timestamp_ntz", file_format="json")
 
+# One record: the greatest `row_id` that any bronze row was given.
+USED_ROW_IDS = TableSpec("audit.used_row_ids", "last_row_id bigint", file_format="json")
+
 # The view that folds `LOG_EVENTS` into one current row per step.
 INGESTION_LOGS = "audit.ingestion_logs"
 

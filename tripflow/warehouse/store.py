@@ -59,6 +59,9 @@ class Warehouse:
     def bronze(self) -> DataFrame:
         """The bronze tables stacked, with each row's `feed`. A filter on it skips the other tables."""
         feeds = [self.table(spec).read().withColumn("feed", F.lit(feed.name)) for feed, spec in schemas.BRONZE.items()]
+        by_name = self.table(schemas.BRONZE_BY_NAME)
+        if not by_name.is_blank():
+            feeds.append(by_name.read().select(feeds[0].columns))
         return reduce(DataFrame.unionByName, feeds)
 
     def ingestion_logs(self) -> DataFrame:
@@ -91,6 +94,15 @@ class Warehouse:
             records = [{"consumer": name, "mark": time} for name, time in (marks | {consumer: mark}).items()]
             self.table(schemas.HIGH_WATER_MARKS).replace_records(records)
 
+    def last_row_id(self) -> int:
+        """No bronze row has a greater `row_id`."""
+        return max((record["last_row_id"] for record in self.table(schemas.USED_ROW_IDS).records()), default=0)
+
+    def reserve_row_ids(self, through: int | None) -> None:
+        """Record ids as used. Call this before their rows are stored, so that no crash gets one used twice."""
+        if through is not None and through > self.last_row_id():
+            self.table(schemas.USED_ROW_IDS).replace_records([{"last_row_id": through}])
+
     def checkpoint_folder(self, job: str) -> str:
         """Streams keep their checkpoints beside their tables, since neither is valid without the other."""
         return f"{self.root}/_checkpoints/{job}"

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tripflow.functions import quoted
 from tripflow.operators.keyed import absent_from, upserted
 from tripflow.sources.datasets import local_table
 from tripflow.sources.files import FileSystem
@@ -176,7 +177,8 @@ class Table:
     def _write(self, rows: DataFrame, folder: str, mode: str, counts: dict[str, Column]) -> dict[str, int]:
         """Write rows in this table's columns, regrouped so that files are neither tiny nor huge."""
         partition = [self.spec.partition_by] if self.spec.partition_by else []
-        arranged = rows.selectExpr(*map(self._conformed, self.schema)).hint("rebalance", *partition)
+        further = [quoted(name) for name in rows.columns if self.spec.evolving and name not in self.schema.names]
+        arranged = rows.selectExpr(*map(self._conformed, self.schema), *further).hint("rebalance", *partition)
         observation = Observation()
         aggregates = [count.alias(name) for name, count in {"count": F.count("*"), **counts}.items()]
         options = _WRITE_OPTIONS.get(self.spec.file_format, {})
@@ -186,10 +188,10 @@ class Table:
         return observation.get
 
     def _conformed(self, field: StructField) -> str:
-        value = f"CAST(`{field.name}` AS {field.dataType.simpleString()})"
+        value = f"CAST({quoted(field.name)} AS {field.dataType.simpleString()})"
         if field.name in self.spec.key:
             value = f"coalesce({value}, raise_error('{self.spec.name}.{field.name} must not be null'))"
-        return f"{value} AS `{field.name}`"
+        return f"{value} AS {quoted(field.name)}"
 
     def _partition_in(self, folder: str, value: object) -> str:
         return f"{folder}/{self.spec.partition_by}={value}"
