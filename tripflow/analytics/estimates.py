@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tripflow.functions.geohash import cell_texts, grid_size
 from tripflow.functions.points import distance_km
 from tripflow.functions.times import month_start
-from tripflow.operators.ordered import first_rows, with_position
+from tripflow.operators.joins import lookup_join
+from tripflow.operators.ordered import exact_percentiles, first_rows, with_position
 from tripflow.operators.trips import CELL_PAIR, with_cells
-from tripflow.sources.scratch import snapshot
+from tripflow.sources.scratch import checkpoint, snapshot
 
 # 2^14 HyperLogLog registers: at most 16 KB per summary, with a standard error of 0.8 percent.
 _REGISTER_BITS = 14
@@ -18,6 +19,8 @@ _REGISTER_BITS = 14
 _RANK_ACCURACY = 2_000
 # A frequent-items sketch of this capacity miscounts by less than one row in ten thousand.
 _TRACKED_ROUTES = 40_000
+# Lots are 64-bit hashes, so this makes 64 evenly filled bins.
+_LOT_BIN_WIDTH = 2.0**58
 
 
 def route_summaries(located: DataFrame, cell_length: int = 7) -> DataFrame:
@@ -74,22 +77,19 @@ def heavy_routes(located: DataFrame, count: int = 50) -> DataFrame:
     return first_rows(named, [-F.col("trips"), *CELL_PAIR], count).withColumns(cell_texts(cell_length, *CELL_PAIR))
 
 
-def stratified_sample(journeys: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
-    """Draw one journey in `one_in`, rounding up, from each region and hour; weights restore the totals.
+def stratified_sample(journeys: DataFrame, percent: int = 10, seed: int = 0) -> DataFrame:
+    """Draw `percent` of the journeys, rounding up, from each region and hour; weights restore the totals.
 
-    Journeys are drawn in the order of a hash of their id, so the sample does not depend on row order.
+    Each journey's lot is a hash of its id, which differs for different ids, and the lowest lots are
+    drawn. So the sample does not depend on row order, and only the drawn journeys are shuffled.
     """
     stratum = ["region", "hour_of_day"]
     trip = ["row_id", "feed", "departure_time"]
-    lots = journeys.select(
-        "region", F.hour("departure_time").alias("hour_of_day"), *trip, F.xxhash64(F.lit(seed), "row_id").alias("lot")
-    )
-    wanted = F.ceil(F.col("group_total") / one_in)
-    drawn = (
-        with_position(lots, stratum, ["lot", "row_id"])
-        .where(F.col("position") <= wanted)
-        .select(*stratum, *trip, (F.col("group_total") / wanted).alias("weight"))
-    )
+    added = {"hour_of_day": F.hour("departure_time"), "lot": F.xxhash64(F.lit(seed), "row_id")}
+    lots = checkpoint(journeys.withColumns(added).select(*stratum, *trip, "lot"))
+    last_drawn = exact_percentiles(lots, stratum, "lot", {"last_lot": percent}, _LOT_BIN_WIDTH)
+    strata = lots.groupBy(*stratum).count().join(last_drawn, stratum)
+    drawn = lookup_join(lots, strata, stratum).where(F.col("lot") <= F.col("last_lot"))
     return with_position(drawn, stratum, ["row_id"]).select(
-        *stratum, F.col("position").alias("draw_no"), *trip, "weight"
+        *stratum, F.col("position").alias("draw_no"), *trip, (F.col("count") / F.col("group_total")).alias("weight")
     )

@@ -5,7 +5,7 @@ Those with an `output` parameter also store their result in that new folder, or
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.analytics import demand, estimates, flows, geography, linkage
+from tripflow.analytics import demand, estimates, flows, geography, intercity, linkage
 from tripflow.operators.trips import journeys, located_rows, silver_trips
 from tripflow.sources.datasets import read_bronze, read_places
 from tripflow.sources.scratch import save
@@ -79,7 +79,7 @@ def heatmap_levels(spark: SparkSession, data_dir: str, output: str | None = None
 
 def intercity_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the trips between different known places."""
-    return geography.flows_between_places(journeys(read_bronze(spark, data_dir)), read_places(spark, data_dir))
+    return intercity.flows_between_places(journeys(read_bronze(spark, data_dir)), read_places(spark, data_dir))
 
 
 def cross_feed_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+# The columns of a delivered file, in their usual order. Only the last may be missing from a trip.
 TRIP_FIELDS = ("region", "origin_coord", "destination_coord", "datetime", "datasource")
 REQUIRED_FIELDS = TRIP_FIELDS[:4]
 
@@ -18,6 +19,7 @@ class Feed:
         return f"bronze.{self.name}_data"
 
 
+# The three providers, and the names under which they deliver their files.
 CELL_PHONE = Feed("cell_phone", "cell_phone_trips.csv")
 CAR_NAVIGATION = Feed("car_navigation", "navigation_trips.csv")
 APP_USAGE = Feed("app_usage", "app_logs.csv")

@@ -16,7 +16,10 @@ def prefix_cell(point_text: ColumnOrName) -> Column:
 
 
 def similarity_key(
-    region: ColumnOrName, origin_text: ColumnOrName, destination_text: ColumnOrName, departure: ColumnOrName
+    region: ColumnOrName = "region",
+    origin_text: ColumnOrName = "origin_coord",
+    destination_text: ColumnOrName = "destination_coord",
+    departure: ColumnOrName = "departure_time",
 ) -> Column:
     """Equal for trips of one region between the same coarse cells in the same clock hour."""
     return F.md5(F.concat(region, prefix_cell(origin_text), prefix_cell(destination_text), hour_text(departure)))

@@ -45,14 +45,21 @@ def on_the_map(point: ColumnOrName) -> Column:
     return F.coalesce(in_range(point) & ((lon != 0) | (lat != 0)), F.lit(False))
 
 
-def distance_km(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Great-circle distance by the haversine formula; null if either point is."""
+def haversine(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The haversine of the angle between two points. It orders pairs as their distance does, at less cost."""
     (lon_a, lat_a), (lon_b, lat_b) = lon_lat(start), lon_lat(end)
-    north = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2)
-    east = F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
-    half_chord = F.sqrt(north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east)
+    north, east = (F.pow(F.sin(degrees * (math.pi / 360)), 2) for degrees in (lat_b - lat_a, lon_b - lon_a))
+    return north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east
+
+
+def arc_km(haversine_of_angle: ColumnOrName) -> Column:
     # Rounding can push the chord of opposite points just past the diameter, where asin has no value.
-    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(half_chord), F.lit(math.pi / 2))
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(haversine_of_angle)), F.lit(math.pi / 2))
+
+
+def distance_km(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Great-circle distance; null if either point is."""
+    return arc_km(haversine(start, end))
 
 
 def within_km(start: ColumnOrName, end: ColumnOrName, km: Column | float) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.geohash import cell_centre
 from tripflow.functions.points import TRIP_ENDS, distance_km, within_km
 from tripflow.network.graph import cell_flows
-from tripflow.operators.joins import lookup_join
+from tripflow.operators.joins import lookup_join, spread_over_cores
 from tripflow.sources.scratch import checkpoint, snapshot
 
 MAX_DECAY = 5.0
@@ -40,9 +40,8 @@ def fit_decay(journeys: DataFrame, max_km: float = 50, min_trips: int = 50, min_
         .where((F.col("trips") >= min_trips) & (F.col("cells") >= min_cells))
         .select("region", "trips", "mean_cell_km", F.lit(0.0).alias("at_least"))
     )
-    # Origins are few bytes but much work, so they are spread over all cores explicitly.
     origins = flows.groupBy("region", "origin").agg(F.sum("trips").alias("departures"))
-    origins = checkpoint(origins.repartition(flows.sparkSession.sparkContext.defaultParallelism, "region", "origin"))
+    origins = checkpoint(spread_over_cores(origins, "region", "origin"))
     destinations = snapshot(flows.groupBy("region", "destination").agg(F.sum("trips").alias("arrivals")))
 
     step = MAX_DECAY

@@ -6,10 +6,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.points import bearing, distance_km, point_towards
+from tripflow.functions.points import arc_km, bearing, distance_km, haversine, point_towards
 from tripflow.kernels.kmeans import fit_centres
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.regions import region_centres
+from tripflow.operators.trips import computed_once
 from tripflow.sources.scratch import checkpoint, snapshot
 
 # Demand is summed on a polar grid whose cells widen with the distance from the centre. Out to 50 km it has
@@ -79,12 +80,8 @@ def _on_polar_grid(demand: DataFrame) -> DataFrame:
 
 def _usage(demand: DataFrame) -> DataFrame:
     """Assign every origin, not its grid cell, to the nearest of its region's `stops`."""
-
-    def measured(stop: Column, index: Column) -> Column:
-        return F.struct(distance_km("origin", stop).alias("km"), index.alias("index"))
-
-    return (
-        demand.select("region", F.array_min(F.transform("stops", measured)).alias("nearest"))
-        .groupBy("region", "nearest.index")
-        .agg(F.count("*").alias("origins"), F.sqrt(F.avg(F.pow("nearest.km", 2))).alias("rms_km"))
+    gaps = computed_once(demand, {"gaps": F.transform("stops", lambda stop: haversine("origin", stop))})
+    least = F.array_min("gaps")
+    return gaps.groupBy("region", (F.array_position("gaps", least) - 1).cast("int").alias("index")).agg(
+        F.count("*").alias("origins"), F.sqrt(F.avg(F.pow(arc_km(least), 2))).alias("rms_km")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.geohash import cell_at, cell_texts, grid_position, grid_size
-from tripflow.operators.joins import with_group_total
+from tripflow.operators.joins import spread_over_cores, with_group_total
 from tripflow.operators.keyed import most_common
 from tripflow.sources.scratch import checkpoint
 
@@ -24,6 +24,7 @@ def hotspots(journeys: DataFrame, min_trips: int = 3, cell_length: int = 7) -> D
     return (
         with_group_total(counts, ["region"], "count", "total")
         .where(is_busy)
+        .transform(spread_over_cores, "region")
         .groupBy("region")
         .agg(F.max("total").alias("total"), F.collect_list(F.struct("column", "row", "count")).alias("busy"))
         .select("region", "total", F.posexplode(_patches("busy", cell_length)).alias("patch", "members"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.boxes import box_contains
+from tripflow.functions.boxes import BOUNDS, box_contains
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.ordered import with_running_total
 from tripflow.session import Limit
@@ -18,40 +18,48 @@ _LOWER_EDGE, _POINT, _UPPER_EDGE = -1, 0, 1
 
 
 class BoxCounter:
-    """The distinct `box` values of each key, prepared once for counting any number of sets of points.
+    """Requests for a `box` within some `keys`, prepared once for counting any number of sets of points.
 
-    A key with few boxes tests each point against them, which needs no shuffle of the points. A key
-    with many is swept instead, at a cost per point that grows with the logarithm of their number.
+    Equal requests are counted once. A key with few boxes tests each point against them, which needs no
+    shuffle of the points. A key with many is swept instead, at a cost per point that grows with the
+    logarithm of their number.
     """
 
-    def __init__(self, boxes: DataFrame, keys: Sequence[str]):
+    def __init__(self, requests: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
-        self._boxes = snapshot(boxes.select(*keys, "box").distinct())
-        many = self._boxes.rows.groupBy(*keys).count().where(F.col("count") > DIRECT_BOXES.of(boxes.sparkSession))
-        self._swept_keys = snapshot(many, most=F.max("count"))
+        requests = requests.select("*", "box.*").drop("box")
+        # The checkpoint makes the ids stable.
+        distinct = requests.select(*keys, *BOUNDS).distinct()
+        self._boxes = snapshot(distinct.withColumn("box_id", F.monotonically_increasing_id()))
+        self._requests = lookup_join(requests, self._boxes, [*keys, *BOUNDS]).drop(*BOUNDS)
+        has_many = F.col("count") > DIRECT_BOXES.of(requests.sparkSession)
+        self._swept_keys = snapshot(self._boxes.rows.groupBy(*keys).count().where(has_many), most=F.max("count"))
 
     def count(self, points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Per key, box and value of `by`, the number of that key's `point` rows in the box, as `points`.
+        """Each request once per value of `by`, with the number of its keys' `point` rows in its box as `points`.
 
-        Boxes without points are left out. `points` may be read several times, and should have a further
-        column that tells equal points apart, by which a hot key's are spread over tasks.
+        Counts of 0 are left out. `points` may be read several times, and should have a further column
+        that tells equal points apart, by which those of a hot key are spread over tasks.
         """
-        keys, groups = self._keys, [*self._keys, *by]
-
-        def count_directly(boxes: DataFrame | Snapshot) -> DataFrame:
-            inside = lookup_join(points, boxes, keys).where(box_contains("box", "point"))
-            return inside.groupBy(*groups, "box").agg(F.count("*").alias("points"))
-
-        if not self._swept_keys.count:
-            return count_directly(self._boxes)
-        direct = count_directly(lookup_join(self._boxes.rows, self._swept_keys, keys, "left_anti"))
-        swept_points = lookup_join(points, self._swept_keys, keys, "left_semi")
-        swept_boxes = lookup_join(self._boxes.rows, swept_points.select(*groups).distinct(), keys)
-        return direct.unionByName(_count_by_sweeps(swept_points, swept_boxes, groups, self._swept_keys.metrics["most"]))
-
-
-def _count_by_sweeps(points: DataFrame, boxes: DataFrame, keys: Sequence[str], most_boxes: int) -> DataFrame:
-    """A box's count is the signed sum, over its four corners, of the points south-west of the corner.
+        if self._swept_keys.count:
+            keys, groups = self._keys, [*self._keys, *by]
+            swept_points = lookup_join(points, self._swept_keys, keys, "left_semi")
+            swept_boxes = lookup_join(self._boxes.rows, swept_points.select(*groups).distinct(), keys)
+            swept = _swept(swept_points, swept_boxes, groups, self._swept_keys.metrics["most"])
+            tested = self._tested(points, lookup_join(self._boxes.rows, self._swept_keys, keys, "left_anti"))
+            terms = tested.select("box_id", *by, "term").unionByName(swept.select("box_id", *by, "term"))
+        else:
+            terms = self._tested(points, self._boxes)
+        counts = terms.groupBy("box_id", *by).agg(F.sum("term").alias("points")).where(F.col("points") > 0)
+        return lookup_join(self._requests, counts, ["box_id"]).drop("box_id")
+
+    def _tested(self, points: DataFrame, boxes: DataFrame | Snapshot) -> DataFrame:
+        inside = lookup_join(points, boxes, self._keys).where(box_contains(F.struct(*BOUNDS), "point"))
+        return inside.withColumn("term", F.lit(1))
+
+
+def _swept(points: DataFrame, boxes: DataFrame, keys: Sequence[str], most_boxes: int) -> DataFrame:
+    """The `term` values that sum to a box's count: for each corner, plus or minus the points south-west of it.
 
     A sweep from west to east numbers the boxes' sides, and gives each point the number of sides it has
     passed. A point is west of side `s` if its number is less than `s`: that is, if at the highest bit
@@ -60,33 +68,25 @@ def _count_by_sweeps(points: DataFrame, boxes: DataFrame, keys: Sequence[str], m
     A sweep from south to north within each strip then counts the points below each corner.
     """
     spots = points.groupBy(*keys, "point.lon", "point.lat").agg(F.count("*").alias("weight"))
-    sides = boxes.select(*keys, "box", F.lit(0).alias("weight"), F.inline(_edges("lon", "side")))
-    eastward = spots.withColumn("side", F.lit(_POINT)).unionByName(sides, allowMissingColumns=True)
+    sides = boxes.select(*keys, "box_id", "min_lat", "max_lat", F.inline(_edges("lon", "side")))
+    eastward = spots.unionByName(sides, allowMissingColumns=True).fillna({"weight": 0, "side": _POINT})
     is_side = F.abs("side")
-    numbered = with_running_total(eastward, keys, ["lon", "side", "lat", "box"], is_side, "number")
+    numbered = with_running_total(eastward, keys, ["lon", "side", "lat", "box_id"], is_side, "number")
 
     bits = F.lit(list(range((2 * most_boxes).bit_length())))
     in_strips = (
-        numbered.select(*keys, "box", "lat", "side", "weight", "number", F.explode(bits).alias("bit"))
+        numbered.withColumn("bit", F.explode(bits))
         .where(F.bit_get("number", "bit") == is_side)
         .withColumn("strip", F.expr("shiftright(number, bit + 1)"))
     )
     point_itself = F.array(F.struct("lat", F.lit(_POINT).alias("corner")))
-    stops = F.when(F.isnull("box"), point_itself).otherwise(_edges("lat", "corner"))
-    northward = in_strips.select(*keys, "bit", "strip", "number", "box", "side", "weight", F.inline(stops))
-    swept = with_running_total(
-        northward, [*keys, "bit", "strip"], ["lat", "corner", "number"], F.col("weight"), "below"
-    )
-    return (
-        swept.where(F.isnotnull("box"))
-        .groupBy(*keys, "box")
-        .agg(F.sum(F.col("side") * F.col("corner") * F.col("below")).alias("points"))
-        .where(F.col("points") > 0)
-    )
+    stops = F.when(F.isnull("box_id"), point_itself).otherwise(_edges("lat", "corner"))
+    northward = in_strips.select(*keys, "bit", "strip", "number", "box_id", "side", "weight", F.inline(stops))
+    strip = [*keys, "bit", "strip"]
+    swept = with_running_total(northward, strip, ["lat", "corner", "number"], F.col("weight"), "below")
+    return swept.where(F.isnotnull("box_id")).withColumn("term", F.col("side") * F.col("corner") * F.col("below"))
 
 
 def _edges(axis: str, kind: str) -> Column:
     ends = (("min", _LOWER_EDGE), ("max", _UPPER_EDGE))
-    return F.array(
-        *(F.struct(F.col(f"box.{end}_{axis}").alias(axis), F.lit(sign).alias(kind)) for end, sign in ends)
-    )
+    return F.array(*(F.struct(F.col(f"{end}_{axis}").alias(axis), F.lit(sign).alias(kind)) for end, sign in ends))

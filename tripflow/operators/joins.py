@@ -52,12 +52,15 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
 def block_join(rows: DataFrame, other: DataFrame, block: Sequence[str]) -> DataFrame:
     """Like `salted_join` for keys with many rows on both sides, where the work is the product of the two.
 
-    Blocks are split far earlier, and adaptive execution is kept from merging tasks that read few bytes.
+    Such blocks are split far earlier.
     """
-    spark = rows.sparkSession
-    rows, other, on = _salted(rows, other, block, share=math.isqrt(ROWS_PER_TASK.of(spark)))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *on).join(other.repartition(tasks, *on).hint("merge"), on).drop("_salt")
+    rows, other, on = _salted(rows, other, block, share=math.isqrt(ROWS_PER_TASK.of(rows.sparkSession)))
+    return spread_over_cores(rows, *on).join(spread_over_cores(other, *on).hint("merge"), on).drop("_salt")
+
+
+def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are few bytes but much work, which adaptive execution would merge into few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def with_group_total(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.times import micros_between
 
+# The statuses that a step can have in the log.
 PROCESSING, SUCCESS, FAIL = "processing", "success", "fail"
 
 

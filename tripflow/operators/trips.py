@@ -18,7 +18,8 @@ from tripflow.operators.keyed import first_per_key
 
 CELL_PAIR = ("origin_cell", "destination_cell")
 DELIVERY_KEY = ("feed", "extracted_at")
-JOURNEY_KEY = ("region", "origin_coord", "destination_coord", "departure_time")
+# The time comes first because Spark sorts fastest by a number that tells most rows apart.
+JOURNEY_KEY = ("departure_time", "region", "origin_coord", "destination_coord")
 
 
 def computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -94,7 +95,7 @@ def keyed_rows(bronze: DataFrame) -> DataFrame:
         {
             "origin_geohash": prefix_cell("origin_coord"),
             "destination_geohash": prefix_cell("destination_coord"),
-            "similarity_key": similarity_key(*JOURNEY_KEY),
+            "similarity_key": similarity_key(),
         }
     )
 

@@ -1,5 +1,7 @@
 """A finer silver table, which tells trips apart by real geohash cells instead of text prefixes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tripflow.operators.trips import (
     with_departure,
     with_points,
 )
+from tripflow.session import side_by_side
 from tripflow.warehouse import Warehouse
 from tripflow.warehouse.schemas import TableSpec
 
@@ -22,7 +25,7 @@ GEOHASH_TRIPS = TableSpec(
     "silver.geohash_trips",
     "region string, origin_cell string, destination_cell string, departure_hour timestamp_ntz, "
     "row_id bigint, departure_time timestamp_ntz, datasource string, merged_rows bigint",
-    key=("region", "origin_cell", "destination_cell", "departure_hour"),
+    key=("origin_cell", "departure_hour", "destination_cell", "region"),
 )
 
 UNLOCATED_ROWS = TableSpec(
@@ -43,5 +46,8 @@ def geohash_trips(bronze: DataFrame, cell_length: int = 6) -> DataFrame:
 def rebuild_geohash_silver(warehouse: Warehouse, bronze: DataFrame, cell_length: int = 6) -> None:
     """Store `geohash_trips`, and quarantine every row that is not located with its reason."""
     checked = with_points(with_departure(bronze)).withColumn("reason", unlocated_reason())
-    warehouse.table(UNLOCATED_ROWS).replace(checked.where(F.isnotnull("reason")))
-    warehouse.table(GEOHASH_TRIPS).replace(geohash_trips(bronze, cell_length))
+    side_by_side(
+        warehouse.spark,
+        partial(warehouse.table(GEOHASH_TRIPS).replace, geohash_trips(bronze, cell_length)),
+        partial(warehouse.table(UNLOCATED_ROWS).replace, checked.where(F.isnotnull("reason"))),
+    )

@@ -12,7 +12,7 @@ from tripflow.functions.times import time_literal
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.keyed import absent_from, upserted
 from tripflow.operators.regions import region_boxes
-from tripflow.operators.trips import DELIVERY_KEY, JOURNEY_KEY, usable_rows
+from tripflow.operators.trips import DELIVERY_KEY, usable_rows
 from tripflow.plans.gold import recount_weeks
 from tripflow.plans.silver import silver_rows
 from tripflow.session import side_by_side
@@ -62,7 +62,7 @@ class _Rollback:
         self._remaining = self._kept(self._warehouse.bronze())
         silver = self._warehouse.table(SILVER_TRIPS)
         self.lost = silver.stage(self._taken(silver.read()))
-        keyed = usable_rows(self._remaining).withColumn("similarity_key", similarity_key(*JOURNEY_KEY))
+        keyed = usable_rows(self._remaining).withColumn("similarity_key", similarity_key())
         reports = lookup_join(keyed, self.lost.rows.select("similarity_key"), ["similarity_key"], "left_semi")
         self.successors = checkpoint(silver_rows(run, reports.select(self._remaining.columns)))
 

@@ -13,7 +13,7 @@ from tripflow.operators.trips import has_bad_time, silver_trips, unusable_rows,
 from tripflow.plans.increments import Increment
 from tripflow.session import side_by_side
 from tripflow.warehouse import Run, Step, Warehouse
-from tripflow.warehouse.run_log import Outcome, isolating_failures
+from tripflow.warehouse.run_log import Outcome, attempt, isolating_failures
 from tripflow.warehouse.schemas import REJECTED_TRIPS, SILVER_TRIPS
 
 # The load of rows that were handed over directly instead of being read from the bronze tables.
@@ -30,19 +30,9 @@ def load_silver(run: Run, bronze: DataFrame, *, incremental: bool = False, stric
     `strict` fails a whole feed that has an unreadable time, instead of quarantining that row.
     """
     opened = run.open((SILVER_TRIPS.name, step_source(feed)) for feed in FEEDS)
-    increment = Increment(run.warehouse, SILVER_TRIPS.name, bronze, "extracted_at") if incremental else None
-    rows = increment.rows if increment else bronze
-
-    def merge(feeds: Sequence[Feed]) -> dict[Feed, int]:
-        chosen = rows if len(feeds) == len(FEEDS) and not strict else _of_feeds(rows, feeds)
-        jobs = partial(_insert_trips, run, chosen), partial(quarantine_unusable, run.warehouse, chosen)
-        inserted, _ = side_by_side(run.warehouse.spark, *jobs)
-        return {feed: inserted[feed.name] for feed in feeds}
-
-    outcomes = _time_failures(rows) if strict else {}
-    outcomes |= isolating_failures([feed for feed in FEEDS if feed not in outcomes], merge)
-    if increment and not any(isinstance(outcome, Exception) for outcome in outcomes.values()):
-        increment.commit()
+    outcomes = attempt(_merge_new_rows if incremental else _merge_feeds, run, bronze, strict)
+    if isinstance(outcomes, Exception):
+        outcomes = dict.fromkeys(FEEDS, outcomes)
     return run.close(opened, (outcomes[feed] for feed in FEEDS))
 
 
@@ -71,6 +61,26 @@ def count_bad_times(bronze: DataFrame, feeds: Sequence[Feed] = FEEDS) -> dict[Fe
     return dict(zip(feeds, bad.agg(*map(_rows_of, feeds)).first()))
 
 
+def _merge_new_rows(run: Run, bronze: DataFrame, strict: bool) -> dict[Feed, Outcome]:
+    increment = Increment(run.warehouse, SILVER_TRIPS.name, bronze, "extracted_at")
+    outcomes = _merge_feeds(run, increment.rows, strict)
+    if not any(isinstance(outcome, Exception) for outcome in outcomes.values()):
+        increment.commit()
+    return outcomes
+
+
+def _merge_feeds(run: Run, bronze: DataFrame, strict: bool) -> dict[Feed, Outcome]:
+    def merge(feeds: Sequence[Feed]) -> dict[Feed, int]:
+        # Rows of unknown feeds have no step of their own, so they only come along with all the others.
+        rows = bronze if len(feeds) == len(FEEDS) and not strict else _of_feeds(bronze, feeds)
+        jobs = partial(_insert_trips, run, rows), partial(quarantine_unusable, run.warehouse, rows)
+        inserted, _ = side_by_side(run.warehouse.spark, *jobs)
+        return {feed: inserted[feed.name] for feed in feeds}
+
+    refused = _time_failures(bronze) if strict else {}
+    return refused | isolating_failures([feed for feed in FEEDS if feed not in refused], merge)
+
+
 def _insert_trips(run: Run, bronze: DataFrame) -> dict[str, int]:
     # A key includes its hour, so it can only be stored in the month of its departure.
     months = bronze.select(month_start(parse_time("datetime")))

@@ -64,7 +64,7 @@ def with_swaps_undone(bronze: DataFrame) -> DataFrame:
 
     def is_swapped(end: str) -> Column:
         lon, lat = lon_lat(end)
-        return ~at_home(F.col(end)) & at_home(make_point(lat, lon))
+        return at_home(make_point(lat, lon)) & ~at_home(F.col(end))
 
     def righted(end: str) -> Column:
         text = F.col(f"{end}_coord")
@@ -73,7 +73,7 @@ def with_swaps_undone(bronze: DataFrame) -> DataFrame:
     placed = with_points(lookup_join(bronze, centres, ["region"], "left"))
     swaps = sum(F.col(f"{end}_swapped").cast("int") for end in TRIP_ENDS)
     return (
-        placed.withColumns({f"{end}_swapped": is_swapped(end) for end in TRIP_ENDS})
+        computed_once(placed, {f"{end}_swapped": is_swapped(end) for end in TRIP_ENDS})
         .withColumns({f"{end}_coord": righted(end) for end in TRIP_ENDS})
         .select(*bronze.columns, swaps.alias("swaps"))
     )

@@ -11,7 +11,7 @@ from tripflow.feeds import CELL_PHONE
 from tripflow.functions.keys import similarity_key
 from tripflow.operators.constraints import Rule, check, evaluate, not_null, require_passed, unique
 from tripflow.operators.steps import FAIL, PROCESSING, SUCCESS
-from tripflow.operators.trips import JOURNEY_KEY, has_bad_time, with_departure
+from tripflow.operators.trips import has_bad_time, with_departure
 from tripflow.sources.scratch import checkpoint
 from tripflow.warehouse import Run
 from tripflow.warehouse.schemas import TableSpec
@@ -38,7 +38,7 @@ def raw_row_checks(bronze: DataFrame, log_events: DataFrame) -> list[GuardedWrit
         not_null("weekly_key_not_null", "region", "datetime"),
         unique("silver_key_unique", F.col("similarity_key")),
     ]
-    trips = with_departure(bronze).withColumn("similarity_key", similarity_key(*JOURNEY_KEY))
+    trips = with_departure(bronze).withColumn("similarity_key", similarity_key())
     origins = bronze.where(F.col("feed") == CELL_PHONE.name).select("region", "origin_coord")
     return [
         GuardedWrite("checked.log_events", log_events, log_rules),

@@ -24,10 +24,10 @@ def area_averages(journeys: DataFrame, requests: DataFrame) -> DataFrame:
     """
     areas = parse_areas(requests)
     origins = checkpoint(journeys.select("region", F.col("origin").alias("point"), "departure_time"))
-    counts = BoxCounter(areas.where("valid"), ["region"]).count(origins)
+    counts = BoxCounter(areas.where("valid"), ["region"]).count(origins).select("area_id", "points")
     span = F.datediff(week_start(F.max("departure_time")), week_start(F.min("departure_time"))) / DAYS_PER_WEEK + 1
     spans = origins.groupBy("region").agg(span.cast("long").alias("weeks"))
-    answered = lookup_join(lookup_join(areas, counts, ["region", "box"], "left"), spans, ["region"], "left")
+    answered = lookup_join(areas, spans, ["region"], "left").join(counts, "area_id", "left")
     trips, weeks = (F.when(F.col("valid"), F.zeroifnull(name)) for name in ("points", "weeks"))
     return answered.select(
         "area_id", "valid", trips.alias("trips"), weeks.alias("weeks"), F.try_divide(trips, weeks).alias("weekly_avg")

@@ -1,6 +1,6 @@
 """Input tables kept as `<folder>/<name>.parquet`, and small tables built in memory."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -48,8 +48,12 @@ def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(inbox, recursiveFileLookup=True)
 
 
+def arrow_table(records: Sequence[dict], schema: StructType) -> pa.Table:
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A table of bookkeeping values such as file names. Arrow hands it over without a Spark job."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(arrow_table(records, struct), struct)

@@ -86,21 +86,21 @@ class FileSystem:
         finally:
             reader.close()
 
-    def read_text(self, path: str) -> str:
+    def read_bytes(self, path: str) -> bytes:
         """The content of a small file."""
         stream = self._fs.open(self._path(path))
         try:
-            return stream.readAllBytes().decode()
+            return stream.readAllBytes()
         finally:
             stream.close()
 
-    def add_file(self, folder: str, suffix: str, text: str) -> None:
+    def add_file(self, folder: str, suffix: str, content: bytes) -> None:
         """Add a small file under a new name. Readers see all of it or nothing."""
         name = uuid.uuid4().hex + suffix
         hidden = self._path(f"{folder}/_{name}")
         stream = self._fs.create(hidden, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._fs.rename(hidden, self._path(f"{folder}/{name}")):

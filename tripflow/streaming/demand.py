@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tripflow.functions.points import distance_km
 from tripflow.functions.times import day_of, month_start, week_start
 from tripflow.operators.box_counts import BoxCounter
-from tripflow.operators.joins import lookup_join
 from tripflow.operators.keyed import absent_from
 from tripflow.operators.trips import JOURNEY_KEY, journeys, located_rows, usable_rows
 from tripflow.serving.areas import parse_areas
@@ -71,14 +70,13 @@ def maintain_sliding_demand(
 
 def maintain_area_counts(bronze: DataFrame, requests: DataFrame, sink: Sink) -> StreamingQuery:
     """Count the journeys that start in each requested area per week; repeats count once across batches."""
-    areas = parse_areas(requests).where("valid")
-    boxes = BoxCounter(areas, ["region"])
+    areas = BoxCounter(parse_areas(requests).where("valid"), ["region"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         origins = _first_seen(sink.warehouse.table(SEEN_JOURNEYS), journeys(batch), batch_id).select(
             "region", "departure_time", week_start("departure_time").alias("week_start"), F.col("origin").alias("point")
         )
-        weeks = lookup_join(areas, boxes.count(origins, by=["week_start"]), ["region", "box"]).select(
+        weeks = areas.count(origins, by=["week_start"]).select(
             "area_id", "week_start", F.col("points").alias("trips"), month_start("week_start").alias("month")
         )
         add_once(sink.warehouse.table(AREA_WEEKS), weeks, batch_id)

@@ -61,7 +61,7 @@ class Catalog:
         partitioning = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name_of(spec.name)} ({spec.columns}) "
-            f"USING {spec.file_format} {partitioning} LOCATION {{folder}}",
+            f"USING parquet {partitioning} LOCATION {{folder}}",
             folder=location,
         )
 

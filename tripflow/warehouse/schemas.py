@@ -19,7 +19,6 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     evolving: bool = False
-    file_format: str = "parquet"
 
     @property
     def layer(self) -> str:
@@ -90,13 +89,12 @@ LOG_EVENTS = TableSpec(
     "event_id bigint, log_id string, run_id bigint, table_name string, source_file string, "
     "execution_start timestamp_ntz, execution_end timestamp_ntz, status string, records_inserted bigint, "
     "error_message string",
-    file_format="json",
 )
 
-HIGH_WATER_MARKS = TableSpec("audit.high_water_marks", "consumer string, mark timestamp_ntz", file_format="json")
+HIGH_WATER_MARKS = TableSpec("audit.high_water_marks", "consumer string, mark timestamp_ntz")
 
 # One record: the greatest `row_id` that any bronze row was given.
-USED_ROW_IDS = TableSpec("audit.used_row_ids", "last_row_id bigint", file_format="json")
+USED_ROW_IDS = TableSpec("audit.used_row_ids", "last_row_id bigint")
 
 # The view that folds `LOG_EVENTS` into one current row per step.
 INGESTION_LOGS = "audit.ingestion_logs"

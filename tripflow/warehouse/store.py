@@ -108,5 +108,4 @@ class Warehouse:
         return f"{self.root}/_checkpoints/{job}"
 
     def _marks(self) -> dict[str, datetime]:
-        records = self.table(schemas.HIGH_WATER_MARKS).records()
-        return {record["consumer"]: datetime.fromisoformat(record["mark"]) for record in records}
+        return {record["consumer"]: record["mark"] for record in self.table(schemas.HIGH_WATER_MARKS).records()}

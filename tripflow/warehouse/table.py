@@ -5,28 +5,25 @@ in by renaming, so a failed job leaves the table as it was. What they replace is
 A table has one writer at a time.
 """
 
-import json
+import io
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
-from datetime import datetime
 from functools import cached_property, partial
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tripflow.functions import quoted
 from tripflow.operators.keyed import absent_from, upserted
-from tripflow.sources.datasets import local_table
+from tripflow.sources.datasets import arrow_table, local_table
 from tripflow.sources.files import FileSystem
 from tripflow.sources.scratch import snapshot
 from tripflow.warehouse.catalog import Catalog
 from tripflow.warehouse.schemas import TableSpec
 
-# Spark's JSON writer would cut times to milliseconds.
-_WRITE_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
-
 
 def staging_folder(root: str) -> str:
     """An unused path on the warehouse's own file system, from which tables can adopt by renaming."""
@@ -80,14 +77,14 @@ class Table:
             paths = [self._partition_in(self.location, value) for value in partitions if self.has_partition(value)]
         if not paths:
             return self._no_rows()
-        reader = self.spark.read.format(self.spec.file_format).option("basePath", self.location)
+        reader = self.spark.read.option("basePath", self.location)
         if self.spec.evolving and any(map(self._fs.total_bytes, paths)):
-            return self._no_rows().unionByName(reader.load(paths, mergeSchema=True), allowMissingColumns=True)
-        return reader.load(paths, schema=self.spec.columns)
+            return self._no_rows().unionByName(reader.parquet(*paths, mergeSchema=True), allowMissingColumns=True)
+        return reader.schema(self.spec.columns).parquet(*paths)
 
     def read_stream(self) -> DataFrame:
         """The rows of a table that is only ever appended to, as they arrive."""
-        return self.spark.readStream.load(self.location, self.spec.file_format, self.schema)
+        return self.spark.readStream.schema(self.spec.columns).parquet(self.location)
 
     def append(self, rows: DataFrame, **counts: Column) -> dict[str, int]:
         """Add rows. Returns their `count` and any other `counts` asked for, taken during the write."""
@@ -147,21 +144,26 @@ class Table:
         self._announce()
 
     def records(self) -> list[dict]:
-        """The content of a JSON table of a few bookkeeping records, read without a Spark job."""
-        texts = (self._fs.read_text(f"{self.location}/{name}") for name in self._fs.names(self.location))
-        return [json.loads(line) for text in texts for line in text.splitlines()]
+        """The content of a table of a few bookkeeping records, read without a Spark job."""
+        files = (self._fs.read_bytes(f"{self.location}/{name}") for name in self._fs.names(self.location))
+        return [record for content in files for record in pq.ParquetFile(io.BytesIO(content)).read().to_pylist()]
 
     def append_records(self, records: Sequence[dict]) -> None:
-        """Add bookkeeping records to a JSON table. This needs no executor, so it works while jobs fail."""
+        """Add a few bookkeeping records. This needs no executor, so it works while jobs fail."""
         if records:
-            self._fs.add_file(self.location, ".json", _json_lines(records))
+            self._write_records(records, self.location)
             self._announce()
 
     def replace_records(self, records: Sequence[dict]) -> None:
         staging = staging_folder(self._root)
-        self._fs.add_file(staging, ".json", _json_lines(records))
+        self._write_records(records, staging)
         self.adopt(staging)
 
+    def _write_records(self, records: Sequence[dict], folder: str) -> None:
+        content = io.BytesIO()
+        pq.write_table(arrow_table(records, self.schema), content)
+        self._fs.add_file(folder, ".parquet", content.getvalue())
+
     def _finish_swap(self) -> None:
         if not self._fs.exists(self._pending):
             return
@@ -181,10 +183,7 @@ class Table:
         arranged = rows.selectExpr(*map(self._conformed, self.schema), *further).hint("rebalance", *partition)
         observation = Observation()
         aggregates = [count.alias(name) for name, count in {"count": F.count("*"), **counts}.items()]
-        options = _WRITE_OPTIONS.get(self.spec.file_format, {})
-        arranged.observe(observation, *aggregates).write.save(
-            folder, self.spec.file_format, mode, self.spec.partition_by, **options
-        )
+        arranged.observe(observation, *aggregates).write.parquet(folder, mode, self.spec.partition_by)
         return observation.get
 
     def _conformed(self, field: StructField) -> str:
@@ -202,7 +201,3 @@ class Table:
     def _announce(self) -> None:
         if self._catalog:
             self._catalog.sync(self.spec)
-
-
-def _json_lines(records: Sequence[dict]) -> str:
-    return "".join(json.dumps(record, default=datetime.isoformat) + "\n" for record in records)
