@@ -9,6 +9,8 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.sources.datasets import INPUT_SCHEMAS
+
 TIME, TEXT, LONG = pa.timestamp("us"), pa.string(), pa.int64()
 FIELDS = ["region", "origin_coord", "destination_coord", "datetime", "datasource"]
 HEADER = ",".join(FIELDS)
@@ -56,7 +58,7 @@ def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows), INPUT_SCHEMAS[name])
 
 
 def bronze(spark: SparkSession, *trips: dict) -> DataFrame:

@@ -79,6 +79,12 @@ def test_row_ids_are_unique_over_all_loads(spark, load, warehouse, landing):
     assert len(set(values(warehouse.bronze(), "row_id"))) == 6
 
 
+def test_imported_load_times_with_a_zone_keep_their_wall_clock(spark, warehouse):
+    rows = bronze(spark, trip(extracted_at=NOON))
+    ingest.import_bronze(warehouse, rows.withColumn("extracted_at", rows.extracted_at.cast("timestamp_ltz")))
+    assert values(warehouse.bronze(), "extracted_at") == [NOON]
+
+
 def test_one_file_of_any_name_can_be_given_a_feed(warehouse, landing, archive):
     path = str(deliver(landing / "export.txt", line()))
     step = ingest.ingest_file(Run(warehouse), path, APP_USAGE, str(archive))

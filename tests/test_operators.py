@@ -90,7 +90,8 @@ def test_box_counts_include_edges_and_repeats(spark, chance, either_method):
         for own, (lon, lat), week in numbered
         if own == key and box[0] <= lat <= box[2] and box[1] <= lon <= box[3]
     )
-    assert values(found, "key", "box", "week", "points") == sorted((*box, count) for box, count in inside.items())
+    answers = [(key, box, week, inside[key, box, week]) for key, box in boxes * 2 for week in (0, 1)]
+    assert values(found, "key", "box", "week", "points") == sorted(answer for answer in answers if answer[-1])
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, chance):

@@ -18,6 +18,7 @@ from tripflow.plans.silver import load_silver
 from tripflow.quality.reconciliation import reconcile_layers
 from tripflow.serving.stats import region_week_stats, region_weeks
 from tripflow.serving.status import latest_status
+from tripflow.warehouse.run_log import require_success
 from tripflow.warehouse.schemas import BRONZE_BY_NAME, LOG_EVENTS, REJECTED_TRIPS, SILVER_TRIPS, TRIP_FACT, WEEKLY_STATS
 from tripflow.warehouse.table import Table
 
@@ -94,7 +95,7 @@ def test_dates_at_the_ends_of_the_calendar_are_stored_like_any_other(spark, ware
     moments = [datetime.min, datetime(1582, 10, 10), datetime(9999, 12, 31, 23, 59, 59)]
     for clock in (JUNE, JULY):
         import_bronze(warehouse, bronze(spark, *(trip(time, extracted_at=clock) for time in moments)))
-        assert {step.status for step in run_refresh(clock=clock, incremental=incremental)} == {"success"}
+        require_success(*run_refresh(clock=clock, incremental=incremental))
     assert values(warehouse.read(SILVER_TRIPS), "departure_time") == moments
     assert values(warehouse.read(WEEKLY_STATS), "year", "total_trips") == [(1, 1), (1582, 1), (9999, 1)]
 

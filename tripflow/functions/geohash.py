@@ -7,7 +7,7 @@ and turn it into text only for their result. A cell's `length` is its number of
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripflow.functions import ColumnOrName, as_column, quoted
+from tripflow.functions import ColumnOrName, as_column
 from tripflow.functions.points import lon_lat, make_point
 
 # The geohash alphabet: one character for each value of five bits.
@@ -77,13 +77,11 @@ def enclosing_cells(cell: ColumnOrName, lengths: range) -> Column:
     )
 
 
-def cell_text(cell: str, length: int) -> Column:
-    """The text of the cell number in the named column."""
+def cell_text(cell: ColumnOrName, length: int) -> Column:
     # Indexing bytes takes constant time, whereas a string is walked character by character.
-    shifts = range((length - 1) * _BITS_PER_CHARACTER, -1, -_BITS_PER_CHARACTER)
-    digits = (f"int(shiftright({quoted(cell)}, {shift}) % {len(ALPHABET)})" for shift in shifts)
-    characters = ", ".join(f"substr(binary('{ALPHABET}'), {digit} + 1, 1)" for digit in digits)
-    return F.expr(f"string(concat({characters}))")
+    alphabet, base, one = F.lit(ALPHABET.encode()), F.lit(len(ALPHABET)), F.lit(1)
+    digits = (F.pmod(parent_cell(cell, levels), base) for levels in reversed(range(length)))
+    return F.concat(*(F.substr(alphabet, digit + one, one) for digit in digits)).cast("string")
 
 
 def cell_texts(length: int, *names: str) -> dict[str, Column]:

@@ -5,7 +5,7 @@ them through the session's zone and shift those that fall into a clock change, s
 """
 
 import calendar
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +30,11 @@ def time_literal(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def date_literal(value: date) -> Column:
+    """Unlike `lit`, this also takes the years before 1000."""
+    return F.lit(value.isoformat()).cast("date")
+
+
 def parse_time(text: ColumnOrName) -> Column:
     """Read exactly `yyyy-MM-dd HH:mm:ss`, where `T` may replace the space; anything else is null."""
     text = as_column(text)

@@ -27,7 +27,7 @@ class BoxCounter:
 
     def __init__(self, requests: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
-        requests = requests.select("*", "box.*").drop("box")
+        requests = requests.select("*", "box.*")
         # The checkpoint makes the ids stable.
         distinct = requests.select(*keys, *BOUNDS).distinct()
         self._boxes = snapshot(distinct.withColumn("box_id", F.monotonically_increasing_id()))

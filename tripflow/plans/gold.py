@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripflow.feeds import CELL_PHONE
 from tripflow.functions.boxes import BOUNDS, box_text, outer_bound
 from tripflow.functions.points import parse_point
-from tripflow.functions.times import DAYS_PER_WEEK, reporting_week
+from tripflow.functions.times import DAYS_PER_WEEK, date_literal, reporting_week
 from tripflow.operators.constraints import check, evaluate, require_passed
 from tripflow.operators.regions import region_boxes, with_country
 from tripflow.plans.increments import Increment
@@ -31,10 +31,12 @@ def recount_weeks(trips: DataFrame, changes: DataFrame) -> DataFrame:
     changes = _by_week(changes).select(*WEEKLY_STATS.key, "adjustment")
     weeks = changes.select("week_number", "year").distinct().collect()
     months = sorted({month for week, year in weeks for month in _months_of_reporting_week(week, year)})
-    stored = _by_week(trips.where(F.col("departure_month").isin(months))).select(*WEEKLY_STATS.key)
+    nearby = trips.where(F.col("departure_month").isin([date_literal(month) for month in months]))
     total = F.sum(F.coalesce("adjustment", F.lit(1)))
     return (
-        stored.unionByName(changes, allowMissingColumns=True)
+        _by_week(nearby)
+        .select(*WEEKLY_STATS.key)
+        .unionByName(changes, allowMissingColumns=True)
         .groupBy(*WEEKLY_STATS.key)
         .agg(*_weekly_figures(total), F.count("adjustment").alias("changes"))
         .where(F.col("changes") > 0)

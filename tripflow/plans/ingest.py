@@ -15,11 +15,12 @@ from itertools import accumulate, batched
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripflow.feeds import TRIP_FIELDS, Feed
 from tripflow.functions.times import month_start, time_literal
 from tripflow.plans.bindings import BY_POSITION, Binding
-from tripflow.sources.datasets import local_table
+from tripflow.sources.datasets import INPUT_SCHEMAS, local_table
 from tripflow.sources.deliveries import read_deliveries
 from tripflow.sources.files import FileSystem
 from tripflow.sources.landing import DeliveredFile, header_names, in_arrival_order, list_files, move_into
@@ -94,7 +95,9 @@ def import_bronze(warehouse: Warehouse, rows: DataFrame) -> None:
     one load, so that withdrawing a delivery later rewrites only its month. Unknown feeds are left out.
     """
     tables = {feed.name: warehouse.table(spec) for feed, spec in BRONZE.items()}
-    stamped = rows.where(F.col("feed").isin(*tables)).select(
+    schema = StructType.fromDDL(INPUT_SCHEMAS["bronze_trips"])
+    typed = rows.select(schema.names).to(schema)
+    stamped = typed.where(F.col("feed").isin(*tables)).select(
         "feed",
         *TRIP_FIELDS,
         "extracted_at",

@@ -11,7 +11,7 @@ from tripflow.plans.ingest import FILES_PER_WRITE, ingest_files
 from tripflow.plans.refresh import build_layers
 from tripflow.plans.silver import load_silver
 from tripflow.sources.files import FileSystem
-from tripflow.sources.landing import BadHeader, announced_files, arrivals, move_into
+from tripflow.sources.landing import BadHeader, announced_files, arrivals, list_files, move_into
 from tripflow.streaming.sinks import Sink
 from tripflow.warehouse import Run
 from tripflow.warehouse.run_log import require_success
@@ -22,15 +22,19 @@ def follow_landing(landing: str, places: DataFrame, sink: Sink, archive: str | N
     """Load files as they arrive, move them to any `archive`, and bring all layers up to date after each batch.
 
     The checkpoint remembers files by their path, so each must arrive in a drop folder of its own. A file
-    with a bad header is logged as failed and passed over; any other failure stops the stream, so that a
-    restart takes the batch again.
+    that is empty or has a bad header is logged as failed and passed over; any other failure stops the
+    stream, so that a restart takes the batch again.
     """
     warehouse = sink.warehouse.setup()
     put_away = partial(move_into, FileSystem(warehouse.spark, landing), folder=archive) if archive else None
+    reported_empty = set()
 
     def write(batch: DataFrame, _: int) -> None:
+        # An empty file starts a batch but has no row in it, so it has to be looked for.
+        empty = {file for file in list_files(warehouse.spark, landing) if not file.size} - reported_empty
+        reported_empty.update(empty)
         run = Run(warehouse)
-        steps = ingest_files(run, announced_files(batch, landing), after_store=put_away)
+        steps = ingest_files(run, [*announced_files(batch, landing), *empty], after_store=put_away)
         require_success(*(step for step in steps if not step.failed_with(BadHeader)))
         require_success(*build_layers(run, places, incremental=True))
 
