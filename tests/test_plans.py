@@ -1,7 +1,6 @@
 """Properties of the physical plans on which the jobs' behaviour at scale rests."""
 
 import re
-from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from tripflow.operators.joins import lookup_join
 from tripflow.operators.regions import region_boxes
 from tripflow.operators.trips import journeys, silver_trips
 from tripflow.plans.gold import recount_weeks
-from tripflow.plans.increments import Increment
 from tripflow.plans.silver import load_silver
 from tripflow.serving.queries import region_week_lookup
 from tripflow.session import BROADCAST_BYTES, BROADCAST_ROWS
@@ -53,12 +51,6 @@ def test_a_lookup_reads_one_year_and_pushes_its_region_into_both_tables(spark, s
     assert plan.count("EqualTo(region,Alder)") == 2
 
 
-def test_an_increment_pushes_its_mark_into_the_scan(spark, sample_dir, warehouse, plan_of):
-    warehouse.advance_mark("reader", datetime(2024, 10, 1))
-    increment = Increment(warehouse, "reader", read_bronze(spark, sample_dir), "extracted_at")
-    assert "GreaterThan(extracted_at,2024-10-01" in plan_of(increment.rows)
-
-
 def test_a_recount_reads_only_the_months_of_the_changed_weeks(spark, warehouse, plan_of):
     load_silver(Run(warehouse), bronze(spark, trip("2024-05-31 08:00:00"), trip("2024-09-10 08:00:00")))
     silver = warehouse.read(SILVER_TRIPS)

@@ -1,4 +1,5 @@
 import json
+import os
 from datetime import date, datetime
 
 import pytest
@@ -158,6 +159,19 @@ def test_an_incremental_refresh_touches_only_what_changed(spark, warehouse, run_
     assert warehouse.table(SILVER_TRIPS).read([date(2024, 5, 1)]).inputFiles() == files_of_may
 
 
+def test_an_incremental_refresh_opens_no_old_file(warehouse, landing, run_refresh, tmp_path):
+    deliver(landing / "1/cell_phone_trips.csv", line())
+    run_refresh(incremental=True)
+    for layer in ("bronze", "silver"):
+        for old in (tmp_path / "warehouse" / layer).rglob("*.parquet"):
+            old.write_text("deliberately not Parquet")
+            os.utime(old, (0, 0))
+
+    deliver(landing / "2/cell_phone_trips.csv", line().replace("2024-05", "2024-09"))
+    assert outcomes(run_refresh(incremental=True)) == [("success", count) for count in (1, 1, 0, 0, 1, 1, 1)]
+    assert "fail" in {step.status for step in run_refresh()}
+
+
 def contents(warehouse):
     weeks = region_weeks(warehouse)
     return [

@@ -33,7 +33,7 @@ def flows_between_places(journeys: DataFrame, places: DataFrame, max_km: float =
             .select(*trips.columns, F.col("nearest.place_id").alias(f"{end}_place_id"))
         )
 
-    flows = (
+    flows = checkpoint(
         trips.where(F.col("origin_place_id") != F.col("destination_place_id"))
         .groupBy("origin_place_id", "destination_place_id")
         .agg(F.count("*").alias("trips"), F.avg(distance_km(*TRIP_ENDS)).alias("mean_km"))

@@ -43,7 +43,8 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     """Shuffle join that spreads each hot key of `rows` over as many tasks as it needs.
 
     Only the matches of hot keys are copied. The salt is a hash of the whole row, so a retried task
-    sends each row to the same place; rows should therefore carry an id, and no needless columns.
+    sends each row to the same place. Rows should therefore carry an id, and sums of doubles, whose last
+    digits may differ on a retry, must come from a checkpoint.
     """
     rows, other, on = _salted(rows, other, keys, share=ROWS_PER_TASK.of(rows.sparkSession))
     return rows.join(other.hint("merge"), on, how).drop("_salt")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.feeds import CELL_PHONE
 from tripflow.functions.boxes import BOUNDS, box_text, outer_bound
-from tripflow.functions.points import parse_point
+from tripflow.functions.points import is_point
 from tripflow.functions.times import DAYS_PER_WEEK, date_literal, reporting_week
 from tripflow.operators.constraints import check, evaluate, require_passed
 from tripflow.operators.regions import region_boxes, with_country
@@ -44,27 +44,30 @@ def recount_weeks(trips: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def refresh_weekly_stats(run: Run, trips: DataFrame, *, incremental: bool = False) -> Step:
-    """Upsert the weekly counts of silver `trips`.
+def refresh_weekly_stats(run: Run, *, incremental: bool = False) -> Step:
+    """Upsert the weekly counts of the stored silver trips.
 
-    With `incremental`, `trips` is the stored silver table, and only weeks that gained a trip since the
-    last such run are touched.
+    With `incremental`, only weeks that gained a trip since the last such run are touched.
     """
 
-    def upsert(weeks: DataFrame) -> int:
-        return run.warehouse.table(WEEKLY_STATS).upsert(weeks.withColumns(run.stamps("gold")))
+    def work() -> int:
+        trips = run.warehouse.table(SILVER_TRIPS).read(with_file_time=incremental)
+        if not incremental:
+            return _upsert_weeks(run, weekly_counts(trips))
 
-    def upsert_weeks_of(new_trips: DataFrame) -> int:
-        return upsert(recount_weeks(trips, new_trips.withColumn("adjustment", F.lit(0))))
+        def recount(new_trips: DataFrame) -> int:
+            return _upsert_weeks(run, recount_weeks(trips, new_trips.withColumn("adjustment", F.lit(0))))
 
-    def work() -> int:
-        if incremental:
-            return Increment(run.warehouse, WEEKLY_STATS.name, trips, "inserted_at").process(upsert_weeks_of)
-        return upsert(weekly_counts(trips))
+        return Increment(run.warehouse, WEEKLY_STATS.name, trips, "inserted_at").process(recount)
 
     return run.step(WEEKLY_STATS.name, SILVER_TRIPS.name, work)
 
 
+def upsert_weekly_stats(run: Run, trips: DataFrame) -> Step:
+    """Like `refresh_weekly_stats` for silver `trips` that need not be stored."""
+    return run.step(WEEKLY_STATS.name, SILVER_TRIPS.name, lambda: _upsert_weeks(run, weekly_counts(trips)))
+
+
 def load_trip_fact(run: Run, *, incremental: bool = False) -> Step:
     """Insert the stored silver trips whose ids the fact lacks."""
 
@@ -73,7 +76,7 @@ def load_trip_fact(run: Run, *, incremental: bool = False) -> Step:
         return run.warehouse.table(TRIP_FACT).insert_absent(facts, trips.select("departure_month"))["count"]
 
     def work() -> int:
-        trips = run.warehouse.table(SILVER_TRIPS).read()
+        trips = run.warehouse.table(SILVER_TRIPS).read(with_file_time=incremental)
         if incremental:
             return Increment(run.warehouse, TRIP_FACT.name, trips, "inserted_at").process(insert)
         return insert(trips)
@@ -96,7 +99,7 @@ def refresh_region_dimension(
 
     def vetted(rows: DataFrame) -> DataFrame:
         if strict:
-            readable = check("origin_point_type", F.isnull("origin_coord") | parse_point("origin_coord").isNotNull())
+            readable = check("origin_point_type", is_point("origin_coord"))
             require_passed(evaluate(rows.where(F.col("feed") == CELL_PHONE.name), [readable]))
         return rows
 
@@ -121,6 +124,10 @@ def grow_region_dimension(run: Run, new_rows: DataFrame, places: DataFrame) -> i
     return _upsert_regions(run, boxes.where("is_new"), places)
 
 
+def _upsert_weeks(run: Run, weeks: DataFrame) -> int:
+    return run.warehouse.table(WEEKLY_STATS).upsert(weeks.withColumns(run.stamps("gold")))
+
+
 def _upsert_regions(run: Run, boxes: DataFrame, places: DataFrame) -> int:
     rows = dimension_rows(boxes, places).withColumns(run.stamps("gold"))
     return run.warehouse.table(REGION_DIMENSION).upsert(rows)

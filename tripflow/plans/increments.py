@@ -7,24 +7,36 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.times import time_literal
 from tripflow.warehouse import Warehouse
+from tripflow.warehouse.table import FILE_TIME
 
 
 class Increment:
-    """The `rows` whose `stamp` is later than a consumer's mark; Parquet statistics skip the older files.
+    """The `rows` whose `stamp` is later than a consumer's mark.
 
     Rows that are stored with a stamp at or before the mark, as in a backfill, need a full run.
+
+    Spark cannot skip Parquet data by a time without a zone, although its plans list such a filter as
+    pushed. So for rows that were read with their `FILE_TIME`, that gets a mark too, and older files are
+    not even opened.
     """
 
     def __init__(self, warehouse: Warehouse, consumer: str, rows: DataFrame, stamp: str):
         self._warehouse = warehouse
-        self._consumer = consumer
-        self._stamp = stamp
-        mark = warehouse.mark(consumer)
-        self.rows = rows if mark is None else rows.where(F.col(stamp) > time_literal(mark))
+        self._marked_columns = {consumer: stamp}
+        if mark := warehouse.mark(consumer):
+            rows = rows.where(F.col(stamp) > time_literal(mark))
+        if FILE_TIME in rows.columns:
+            file_reader = f"{consumer}: files"
+            self._marked_columns[file_reader] = FILE_TIME
+            if mark := warehouse.mark(file_reader):
+                rows = rows.where(F.col(FILE_TIME) >= time_literal(mark))
+        self.rows = rows
 
     def commit(self) -> None:
-        """Advance the mark. Call this after the write, so that a failed run sees the same rows again."""
-        self._warehouse.advance_mark(self._consumer, self.rows.agg(F.max(self._stamp)).first()[0])
+        """Advance the marks. Call this after the write, so that a failed run sees the same rows again."""
+        newest = self.rows.agg(*map(F.max, self._marked_columns.values())).first()
+        for consumer, mark in zip(self._marked_columns, newest):
+            self._warehouse.advance_mark(consumer, mark)
 
     def process(self, write: Callable[[DataFrame], int]) -> int:
         """Hand the rows to `write`, and `commit` if it succeeds."""

@@ -1,10 +1,11 @@
 """Run the warehouse jobs over a folder of Parquet tables, each in a new scratch warehouse.
 
-Jobs that merge into stored tables are run as a backfill in two stages: first over the rows extracted
-before `CUTOFF`, then at `FINAL_CLOCK` over all of them.
+Jobs that merge into stored tables are run as a `Backfill`, so their results show what a later run does
+to the rows of an earlier one.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tripflow.functions.times import time_literal
 from tripflow.operators.trips import silver_trips
 from tripflow.plans.compaction import compact, file_layout
 from tripflow.plans.geohash_silver import GEOHASH_TRIPS, rebuild_geohash_silver
-from tripflow.plans.gold import load_trip_fact, refresh_region_dimension, refresh_weekly_stats
+from tripflow.plans.gold import load_trip_fact, refresh_region_dimension, refresh_weekly_stats, upsert_weekly_stats
 from tripflow.plans.ingest import import_bronze
 from tripflow.plans.refresh import build_trip_tables
 from tripflow.plans.region_history import REGION_HISTORY, region_versions
@@ -27,14 +28,21 @@ from tripflow.warehouse import Run, Warehouse
 from tripflow.warehouse.run_log import require_success
 from tripflow.warehouse.schemas import REGION_DIMENSION, SILVER_TRIPS, TRIP_FACT, WEEKLY_STATS
 
-CUTOFF = datetime(2024, 10, 1)
-FINAL_CLOCK = datetime(2025, 3, 1)
 
+@dataclass(frozen=True)
+class Backfill:
+    """Loads history in two runs: one at `cutoff` over the rows extracted before it, and one at `clock` over all."""
 
-def backfill_stages(warehouse: Warehouse, bronze: DataFrame) -> Iterator[tuple[Run, DataFrame]]:
-    """The run of each stage, with the bronze rows that it sees."""
-    yield Run(warehouse, CUTOFF), bronze.where(F.col("extracted_at") < time_literal(CUTOFF))
-    yield Run(warehouse, FINAL_CLOCK), bronze
+    cutoff: datetime
+    clock: datetime
+
+    def stages(self, warehouse: Warehouse, bronze: DataFrame) -> Iterator[tuple[Run, DataFrame]]:
+        """Each run, with the bronze rows that it sees."""
+        yield Run(warehouse, self.cutoff), bronze.where(F.col("extracted_at") < time_literal(self.cutoff))
+        yield Run(warehouse, self.clock), bronze
+
+
+BACKFILL = Backfill(cutoff=datetime(2024, 10, 1), clock=datetime(2025, 3, 1))
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,17 +60,17 @@ def silver_trips_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(SILVER_TRIPS).select("similarity_key", "trip_id", *trip, "layer")
 
 
-def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_incremental_merge(spark: SparkSession, data_dir: str, backfill: Backfill = BACKFILL) -> DataFrame:
     """Add later deliveries to a stored silver table, showing which row and run supplied each trip."""
     trip = ["row_id", "feed", "region", "departure_time", "datasource", "inserted_at"]
-    return _silver_in_stages(spark, data_dir).read(SILVER_TRIPS).select("similarity_key", *trip)
+    return _silver_in_stages(spark, data_dir, backfill).read(SILVER_TRIPS).select("similarity_key", *trip)
 
 
-def silver_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_month_partitions(spark: SparkSession, data_dir: str, backfill: Backfill = BACKFILL) -> DataFrame:
     """Load silver past a high-water mark, and show which month partitions the second stage added to."""
-    added = F.count_if(F.col("inserted_at") == time_literal(FINAL_CLOCK))
+    added = F.count_if(F.col("inserted_at") == time_literal(backfill.clock))
     return (
-        _silver_in_stages(spark, data_dir)
+        _silver_in_stages(spark, data_dir, backfill)
         .read(SILVER_TRIPS)
         .groupBy("departure_month")
         .agg(
@@ -93,25 +101,25 @@ def geohash_silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(GEOHASH_TRIPS)
 
 
-def weekly_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_stats_upsert(spark: SparkSession, data_dir: str, backfill: Backfill = BACKFILL) -> DataFrame:
     """Count trips per region and week in each stage, and upsert the counts into the weekly fact."""
     warehouse = Warehouse.in_scratch(spark)
-    for run, rows in backfill_stages(warehouse, read_bronze(spark, data_dir)):
-        require_success(refresh_weekly_stats(run, silver_trips(rows, "region", "departure_time")))
+    for run, rows in backfill.stages(warehouse, read_bronze(spark, data_dir)):
+        require_success(upsert_weekly_stats(run, silver_trips(rows, "region", "departure_time")))
     figures = ["avg_trips_daily", "total_trips"]
     return warehouse.read(WEEKLY_STATS).select(*WEEKLY_STATS.key, *figures, "inserted_at", "last_updated", "layer")
 
 
-def weekly_stats_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_stats_incremental(spark: SparkSession, data_dir: str, backfill: Backfill = BACKFILL) -> DataFrame:
     """Refresh only the weeks that gain trips, and show what the second stage did to each."""
     warehouse = Warehouse.in_scratch(spark)
-    for run, rows in backfill_stages(warehouse, read_bronze(spark, data_dir)):
+    for run, rows in backfill.stages(warehouse, read_bronze(spark, data_dir)):
         previous = checkpoint(warehouse.table(WEEKLY_STATS).read().select(*WEEKLY_STATS.key, "total_trips"))
         require_success(*load_silver(run, rows, incremental=True))
-        require_success(refresh_weekly_stats(run, warehouse.read(SILVER_TRIPS), incremental=True))
+        require_success(refresh_weekly_stats(run, incremental=True))
     action = (
         F.when(F.isnull("previous_trips"), "inserted")
-        .when(F.col("last_updated") == time_literal(FINAL_CLOCK), "updated")
+        .when(F.col("last_updated") == time_literal(backfill.clock), "updated")
         .otherwise("untouched")
     )
     counts = ["previous_trips", "total_trips", "avg_trips_daily"]
@@ -122,19 +130,19 @@ def weekly_stats_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trip_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_fact_load(spark: SparkSession, data_dir: str, backfill: Backfill = BACKFILL) -> DataFrame:
     """Copy each stage's new silver trips into the trip fact."""
     warehouse = Warehouse.in_scratch(spark)
-    for run, rows in backfill_stages(warehouse, read_bronze(spark, data_dir)):
+    for run, rows in backfill.stages(warehouse, read_bronze(spark, data_dir)):
         require_success(*load_silver(run, rows, incremental=True), load_trip_fact(run, incremental=True))
     return warehouse.read(TRIP_FACT).drop("departure_month")
 
 
-def region_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_dimension_upsert(spark: SparkSession, data_dir: str, backfill: Backfill = BACKFILL) -> DataFrame:
     """Upsert each region's country and bounding box into the dimension in each stage."""
     warehouse = Warehouse.in_scratch(spark)
     places = read_places(spark, data_dir)
-    for run, rows in backfill_stages(warehouse, read_bronze(spark, data_dir)):
+    for run, rows in backfill.stages(warehouse, read_bronze(spark, data_dir)):
         require_success(refresh_region_dimension(run, rows, places))
     return warehouse.read(REGION_DIMENSION)
 
@@ -154,9 +162,9 @@ def delivery_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return withdraw_deliveries(Run(warehouse), delivery_quality(warehouse.bronze()).where(~F.col("passed")))
 
 
-def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_compaction(spark: SparkSession, data_dir: str, backfill: Backfill = BACKFILL) -> DataFrame:
     """Merge the small files that late trips add to old months of silver, and compare each month's layout."""
-    warehouse = _silver_in_stages(spark, data_dir)
+    warehouse = _silver_in_stages(spark, data_dir, backfill)
     table = warehouse.table(SILVER_TRIPS)
 
     def layout(moment: str) -> DataFrame:
@@ -168,8 +176,8 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(layout("after"), "departure_month", "full_outer")
 
 
-def _silver_in_stages(spark: SparkSession, data_dir: str) -> Warehouse:
+def _silver_in_stages(spark: SparkSession, data_dir: str, backfill: Backfill) -> Warehouse:
     warehouse = Warehouse.in_scratch(spark)
-    for run, rows in backfill_stages(warehouse, read_bronze(spark, data_dir)):
+    for run, rows in backfill.stages(warehouse, read_bronze(spark, data_dir)):
         require_success(*load_silver(run, rows, incremental=True))
     return warehouse

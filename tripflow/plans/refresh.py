@@ -12,7 +12,6 @@ from tripflow.plans.silver import load_silver
 from tripflow.session import side_by_side
 from tripflow.warehouse import Run, Step, Warehouse
 from tripflow.warehouse.run_log import require_success
-from tripflow.warehouse.schemas import SILVER_TRIPS
 
 
 def refresh(
@@ -40,10 +39,10 @@ def refresh(
 
 def build_layers(run: Run, places: DataFrame, *, incremental: bool = False, strict: bool = False) -> list[Step]:
     """Derive silver and gold from the stored bronze tables."""
-    bronze = run.warehouse.bronze()
+    bronze = run.warehouse.bronze(with_file_time=incremental)
     return [
         *load_silver(run, bronze, incremental=incremental, strict=strict),
-        refresh_weekly_stats(run, run.warehouse.table(SILVER_TRIPS).read(), incremental=incremental),
+        refresh_weekly_stats(run, incremental=incremental),
         load_trip_fact(run, incremental=incremental),
         refresh_region_dimension(run, bronze, places, incremental=incremental, strict=strict),
     ]
@@ -52,5 +51,5 @@ def build_layers(run: Run, places: DataFrame, *, incremental: bool = False, stri
 def build_trip_tables(run: Run, bronze: DataFrame) -> None:
     """Build the rejects, silver and both fact tables, which need no geocoder; any failure raises."""
     require_success(*load_silver(run, bronze))
-    weekly_stats = partial(refresh_weekly_stats, run, run.warehouse.read(SILVER_TRIPS))
-    require_success(*side_by_side(run.warehouse.spark, weekly_stats, partial(load_trip_fact, run)))
+    facts = partial(refresh_weekly_stats, run), partial(load_trip_fact, run)
+    require_success(*side_by_side(run.warehouse.spark, *facts))

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators.trips import journeys, silver_trips
-from tripflow.plans.gold import refresh_region_dimension, refresh_weekly_stats, weekly_counts
+from tripflow.plans.gold import refresh_region_dimension, upsert_weekly_stats, weekly_counts
 from tripflow.serving.areas import area_averages
 from tripflow.serving.misses import missed_requests
 from tripflow.serving.stats import answer_requests, known_at_request_time, region_week_stats
@@ -69,7 +69,7 @@ def _gold_tables(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse holding just the two tables that answer requests."""
     run = Run(Warehouse.in_scratch(spark))
     bronze = read_bronze(spark, data_dir)
-    weekly_stats = partial(refresh_weekly_stats, run, silver_trips(bronze, "region", "departure_time"))
+    weekly_stats = partial(upsert_weekly_stats, run, silver_trips(bronze, "region", "departure_time"))
     dimension = partial(refresh_region_dimension, run, bronze, read_places(spark, data_dir))
     require_success(*side_by_side(spark, weekly_stats, dimension))
     return run.warehouse

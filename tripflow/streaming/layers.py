@@ -15,7 +15,7 @@ from tripflow.sources.landing import BadHeader, announced_files, arrivals, list_
 from tripflow.streaming.sinks import Sink
 from tripflow.warehouse import Run
 from tripflow.warehouse.run_log import require_success
-from tripflow.warehouse.schemas import REGION_DIMENSION, SILVER_TRIPS
+from tripflow.warehouse.schemas import REGION_DIMENSION
 
 
 def follow_landing(landing: str, places: DataFrame, sink: Sink, archive: str | None = None) -> StreamingQuery:
@@ -56,7 +56,7 @@ def maintain_weekly_stats(bronze: DataFrame, sink: Sink) -> StreamingQuery:
     def write(batch: DataFrame, _: int) -> None:
         run = Run(sink.warehouse)
         require_success(*load_silver(run, batch))
-        require_success(refresh_weekly_stats(run, sink.warehouse.read(SILVER_TRIPS), incremental=True))
+        require_success(refresh_weekly_stats(run, incremental=True))
 
     return sink.start("weekly-stats", bronze, write)
 

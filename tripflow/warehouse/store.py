@@ -56,12 +56,15 @@ class Warehouse:
         """The rows of an existing table. This changes nothing on disk, so any number of readers may use it."""
         return Table(self.spark, self._fs, self.root, spec, None).read()
 
-    def bronze(self) -> DataFrame:
-        """The bronze tables stacked, with each row's `feed`. A filter on it skips the other tables."""
-        feeds = [self.table(spec).read().withColumn("feed", F.lit(feed.name)) for feed, spec in schemas.BRONZE.items()]
+    def bronze(self, with_file_time: bool = False) -> DataFrame:
+        """The bronze tables stacked, with each row's `feed`. A filter on it skips the other feeds' tables."""
+        feeds = [
+            self.table(spec).read(with_file_time=with_file_time).withColumn("feed", F.lit(feed.name))
+            for feed, spec in schemas.BRONZE.items()
+        ]
         by_name = self.table(schemas.BRONZE_BY_NAME)
         if not by_name.is_blank():
-            feeds.append(by_name.read().select(feeds[0].columns))
+            feeds.append(by_name.read(with_file_time=with_file_time).select(feeds[0].columns))
         return reduce(DataFrame.unionByName, feeds)
 
     def ingestion_logs(self) -> DataFrame:

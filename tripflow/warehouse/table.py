@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tripflow.functions import quoted
+from tripflow.functions.times import from_epoch_seconds
 from tripflow.operators.keyed import absent_from, upserted
 from tripflow.sources.datasets import arrow_table, local_table
 from tripflow.sources.files import FileSystem
@@ -24,6 +25,9 @@ from tripflow.sources.scratch import snapshot
 from tripflow.warehouse.catalog import Catalog
 from tripflow.warehouse.schemas import TableSpec
 
+# The column that `Table.read` adds on request: when a row's file was written, by the file system's clock.
+FILE_TIME = "file_time"
+
 
 def staging_folder(root: str) -> str:
     """An unused path on the warehouse's own file system, from which tables can adopt by renaming."""
@@ -70,17 +74,20 @@ class Table:
         """The values of the stored partitions, as text."""
         return sorted(name.partition("=")[2] for name in self._fs.names(self.location))
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
+    def read(self, partitions: Iterable | None = None, with_file_time: bool = False) -> DataFrame:
         """All rows, or those of the given partitions, in which case no other folder is even listed."""
         paths = [self.location]
         if partitions is not None:
             paths = [self._partition_in(self.location, value) for value in partitions if self.has_partition(value)]
-        if not paths:
-            return self._no_rows()
         reader = self.spark.read.option("basePath", self.location)
-        if self.spec.evolving and any(map(self._fs.total_bytes, paths)):
-            return self._no_rows().unionByName(reader.parquet(*paths, mergeSchema=True), allowMissingColumns=True)
-        return reader.schema(self.spec.columns).parquet(*paths)
+        may_have_grown = self.spec.evolving and any(map(self._fs.total_bytes, paths))
+        reader = reader.option("mergeSchema", True) if may_have_grown else reader.schema(self.spec.columns)
+        rows = reader.parquet(*paths)
+        if with_file_time:
+            rows = rows.withColumn(FILE_TIME, from_epoch_seconds(F.unix_seconds("_metadata.file_modification_time")))
+        if may_have_grown:
+            return local_table(self.spark, [], self.spec.columns).unionByName(rows, allowMissingColumns=True)
+        return rows
 
     def read_stream(self) -> DataFrame:
         """The rows of a table that is only ever appended to, as they arrive."""
@@ -195,9 +202,6 @@ class Table:
     def _partition_in(self, folder: str, value: object) -> str:
         return f"{folder}/{self.spec.partition_by}={value}"
 
-    def _no_rows(self) -> DataFrame:
-        return local_table(self.spark, [], self.spec.columns)
-
     def _announce(self) -> None:
         if self._catalog:
             self._catalog.sync(self.spec)
