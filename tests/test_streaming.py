@@ -12,7 +12,7 @@ from tests.rows import arrow_table, deliver, event, line, places, table, trip, v
 from tripflow import Run
 from tripflow.serving.stats import region_weeks
 from tripflow.streaming import audit, demand, layers
-from tripflow.streaming.sinks import Sink
+from tripflow.streaming.sinks import STATE_PARTITIONS, Sink
 from tripflow.warehouse import schemas
 
 MONDAY = datetime(2024, 3, 25, 8)
@@ -159,6 +159,13 @@ def test_only_changes_of_status_are_published(warehouse, send):
     assert values(audit.published_statuses(warehouse), "log_id", "last_execution_on") == [("c", None)]
 
 
+def test_state_is_not_cut_into_as_many_partitions_as_the_trips(spark, send, configure, tmp_path):
+    configure(STATE_PARTITIONS.key, 2)
+    send(audit.publish_statuses, "log_events", event("a", "success", MONDAY))
+    assert len(list(tmp_path.glob("warehouse/_checkpoints/status-feed/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_running_feed_follows_the_warehouses_own_log(warehouse):
     query = audit.publish_statuses(warehouse.table(schemas.LOG_EVENTS).read_stream(), Sink(warehouse, "1 second"))
     try:

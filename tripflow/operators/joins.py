@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions import any_null
-from tripflow.session import BROADCAST_BYTES, BROADCAST_ROWS, ROWS_PER_TASK
+from tripflow.session import BROADCAST_BYTES, BROADCAST_ROWS, ROWS_PER_TASK, SHUFFLE_PARTITIONS
 from tripflow.sources.scratch import Snapshot, snapshot
 
 # Keys beyond the hottest ten thousand each hold under a ten-thousandth of the rows, and join unsplit.
@@ -61,7 +61,7 @@ def block_join(rows: DataFrame, other: DataFrame, block: Sequence[str]) -> DataF
 
 def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are few bytes but much work, which adaptive execution would merge into few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
 
 
 def with_group_total(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:

@@ -23,6 +23,7 @@ BROADCAST_ROWS = Limit("spark.tripflow.broadcastRows", 500_000)
 BROADCAST_BYTES = Limit("spark.tripflow.broadcastBytes", 64 * 1024 * 1024)
 ROWS_PER_TASK = Limit("spark.tripflow.rowsPerTask", 2_000_000)
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 

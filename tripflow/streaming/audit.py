@@ -44,7 +44,7 @@ def publish_statuses(events: DataFrame, sink: Sink) -> StreamingQuery:
         changed = batch.subtract(published_statuses(sink.warehouse))
         sink.warehouse.table(STATUS_FEED).append(changed.withColumn("batch_id", F.lit(batch_id)))
 
-    return sink.start("status-feed", statuses, write, mode="update")
+    return sink.start_aggregate("status-feed", statuses, write)
 
 
 def published_statuses(warehouse: Warehouse) -> DataFrame:
@@ -77,7 +77,7 @@ def watch_steps(events: DataFrame, sink: Sink, timeout: timedelta = STEP_TIMEOUT
         alerts.replace(standing.unionByName(raised.select(standing.columns)))
         watched.replace(due.rows.where(F.isnull("closed_at") | (F.col("last_start") == time_literal(now))))
 
-    return sink.start("step-alerts", steps, write, mode="update")
+    return sink.start_aggregate("step-alerts", steps, write)
 
 
 def _alert(now: datetime, timeout: timedelta) -> Column:

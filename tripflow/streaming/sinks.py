@@ -5,12 +5,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripflow.operators.keyed import absent_from
+from tripflow.session import SHUFFLE_PARTITIONS, Limit
 from tripflow.warehouse import Warehouse
 from tripflow.warehouse.table import Table
 
+STATE_PARTITIONS = Limit("spark.tripflow.statePartitions", 8)
+
+WriteBatch = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -23,17 +28,28 @@ class Sink:
     warehouse: Warehouse
     interval: str | None = None
 
-    def start(
-        self, job: str, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, job: str, stream: DataFrame, write: WriteBatch) -> StreamingQuery:
+        """Hand each batch of new rows to `write`."""
+        return self._writer(job, stream, write).start()
+
+    def start_aggregate(self, job: str, groups: DataFrame, write: WriteBatch) -> StreamingQuery:
+        """Hand the groups that each batch changed to `write`; Spark's state store holds them all.
+
+        Every batch commits every partition of the state, however few rows it has. So the stream is started
+        with a number of its own, which it keeps for good, in place of the one that suits the trips.
+        """
+        spark = groups.sparkSession
+        for_trips = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, STATE_PARTITIONS.of(spark))
+        try:
+            return self._writer(job, groups, write).outputMode("update").start()
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, for_trips)
+
+    def _writer(self, job: str, stream: DataFrame, write: WriteBatch) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.foreachBatch(write)
-            .outputMode(mode)
-            .option("checkpointLocation", self.warehouse.checkpoint_folder(job))
-            .trigger(**trigger)
-            .start()
-        )
+        writer = stream.writeStream.foreachBatch(write).trigger(**trigger)
+        return writer.option("checkpointLocation", self.warehouse.checkpoint_folder(job))
 
 
 def add_once(table: Table, amounts: DataFrame, batch_id: int) -> None:
