@@ -1,12 +1,14 @@
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
-from tests.rows import deliver, line, places, values
+from tests.rows import bronze, deliver, line, places, trip, values
 from tripflow import Warehouse
-from tripflow.cli import main
+from tripflow.cli import available_queries, main
 from tripflow.streaming.audit import published_statuses
+from tripflow.warehouse.schemas import REGION_DIMENSION
 
 
 @pytest.fixture
@@ -56,6 +58,31 @@ def test_streams_take_what_has_arrived_and_stop(spark, tripflow, landing, tmp_pa
     assert values(published_statuses(Warehouse(spark, str(tmp_path / "warehouse"))), "last_event") == ["success"] * 5
 
 
+def test_one_file_is_loaded_by_name_and_the_log_is_compacted(tripflow, landing):
+    header = "datetime,region,destination_coord,origin_coord"
+    export = deliver(landing / "export.txt", 't,"two\nlines",d,o', header=header)
+    code, (step,) = tripflow("ingest", "warehouse archive", "app_usage", str(export), "--by-name", "--multi-line")
+    assert (code, step["table_name"], step["records_inserted"]) == (0, "bronze.trips_by_name", 1)
+    with pytest.raises(SystemExit, match="no such file"):
+        tripflow("ingest", "warehouse archive", "app_usage", str(export))
+
+    code, steps = tripflow("compact", "warehouse")
+    assert (code, [step["table_name"] for step in steps if step["records_inserted"]]) == (0, ["audit.log_events"])
+
+
+def test_a_stream_of_bronze_rows_is_given_the_table_it_needs(spark, tripflow, tmp_path):
+    bronze(spark, trip()).write.parquet(str(tmp_path / "inbox/1"))
+    with pytest.raises(SystemExit, match="needs --places"):
+        tripflow("stream", "warehouse inbox", "region-dimension")
+    tripflow("stream", "warehouse inbox places", "region-dimension")
+    assert values(Warehouse(spark, str(tmp_path / "warehouse")).read(REGION_DIMENSION), "country") == ["Northland"]
+
+
+def test_every_named_query_is_documented():
+    listing = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in available_queries() if f"| `{name}` |" not in listing] == []
+
+
 def test_a_named_query_writes_its_result(spark, tripflow, sample_dir, tmp_path):
     tripflow("query", "output", f"--data={sample_dir}", "run_log_listing")
     assert spark.read.parquet(str(tmp_path / "output")).count() == 5

@@ -72,7 +72,7 @@ def test_quoted_line_breaks_are_read_when_asked_for(load, warehouse, landing):
 
 
 def test_row_ids_are_unique_over_all_loads(spark, load, warehouse, landing):
-    ingest.import_bronze(warehouse, bronze(spark, trip(), trip()))
+    ingest.import_bronze(warehouse, bronze(spark, trip(), trip(row_id=2**63 - 1)))
     for drop in "12":
         deliver(landing / drop / "app_logs.csv", line(), line())
         load()

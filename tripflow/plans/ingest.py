@@ -31,6 +31,8 @@ from tripflow.warehouse.table import staging_folder
 
 FILES_PER_WRITE = 1_000
 _PARALLEL_FILE_CALLS = 8
+# Numbering never gets this far by itself, and continuing from an imported id above it could overflow.
+_UNREACHABLE_ROW_ID = 2**62
 
 
 @dataclass(frozen=True)
@@ -148,7 +150,8 @@ def _store(run: Run, fs: FileSystem, binding: Binding, loads: Sequence[_Load]) -
 def _write_loads(warehouse: Warehouse, rows: DataFrame, by: str) -> str:
     """Write rows to a staging folder, which is returned, split `by` their table and then by their load."""
     staging, observation = staging_folder(warehouse.root), Observation()
-    rows.observe(observation, F.max("row_id").alias("last")).write.partitionBy(by, "load_id").parquet(staging)
+    last_id = F.max(F.when(F.col("row_id") < _UNREACHABLE_ROW_ID, F.col("row_id")))
+    rows.observe(observation, last_id.alias("last")).write.partitionBy(by, "load_id").parquet(staging)
     warehouse.reserve_row_ids(observation.get["last"])
     return staging
 
