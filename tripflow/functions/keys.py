@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripflow.feeds import FEEDS
 from tripflow.functions import ColumnOrName, as_column
+from tripflow.functions.documents import json_document
 from tripflow.functions.times import hour_text
 
 PREFIX_CELL_LENGTH = 10
@@ -31,6 +32,11 @@ def trip_id(key: ColumnOrName) -> Column:
     return F.concat_ws("-", *(F.substring(key, start, length) for start, length in groups))
 
 
+def content_digest(*values: ColumnOrName) -> Column:
+    """32 bytes that stand for values of any length in shuffles and stored state. Null equals null."""
+    return F.unhex(F.sha2(json_document(*values), 256))
+
+
 def feed_rank(feed: ColumnOrName) -> Column:
     """0 for the most trusted feed; unknown feeds come last."""
     feed = as_column(feed)

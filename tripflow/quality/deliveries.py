@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripflow.feeds import REQUIRED_FIELDS, TRIP_FIELDS
 from tripflow.functions import any_null
-from tripflow.functions.documents import json_document
+from tripflow.functions.keys import content_digest
 from tripflow.functions.points import on_the_map
 from tripflow.functions.times import DAYS_PER_WEEK, SECONDS_PER_DAY, epoch_seconds, month_start
 from tripflow.operators.joins import lookup_join
@@ -51,10 +51,8 @@ def gate_deliveries(bronze: DataFrame, output: str, min_located_percent: int = M
 
 def repeated_content(bronze: DataFrame) -> DataFrame:
     """How much of each delivery had been loaded before; if its own feed sent all of it, it is a resend."""
-    # Only a digest of each row is shuffled. However often a content is repeated, its window then holds
-    # at most one row per delivery.
-    content = F.unhex(F.sha2(json_document(*TRIP_FIELDS), 256)).alias("content")
-    contents = bronze.groupBy(content, *DELIVERY_KEY).count()
+    contents = bronze.groupBy(content_digest(*TRIP_FIELDS).alias("content"), *DELIVERY_KEY).count()
+    # However often a content is repeated, its window holds at most one row per delivery.
     first_anywhere = F.min("extracted_at").over(Window.partitionBy("content"))
     first_in_feed = F.min("extracted_at").over(Window.partitionBy("content", "feed"))
     return (

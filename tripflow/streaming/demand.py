@@ -1,21 +1,23 @@
 """Keep demand figures current from a stream of bronze rows."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripflow.functions.keys import content_digest
 from tripflow.functions.points import distance_km
 from tripflow.functions.times import day_of, month_start, week_start
 from tripflow.operators.box_counts import BoxCounter
 from tripflow.operators.keyed import absent_from
 from tripflow.operators.trips import JOURNEY_KEY, journeys, located_rows, usable_rows
 from tripflow.serving.areas import parse_areas
+from tripflow.session import side_by_side
 from tripflow.sources.scratch import snapshot
 from tripflow.streaming.sinks import Sink, add_once
 from tripflow.warehouse.schemas import TableSpec
-from tripflow.warehouse.table import Table
 
 # A pause of this length ends a provider's session.
 SESSION_PAUSE = timedelta(days=1)
@@ -27,13 +29,8 @@ SLIDING_DEMAND = TableSpec(
     partition_by="month",
 )
 
-SEEN_JOURNEYS = TableSpec(
-    "silver.seen_journeys",
-    "region string, origin_coord string, destination_coord string, departure_time timestamp_ntz, "
-    "origin struct<lon: double, lat: double>, batch_id bigint, month date",
-    key=JOURNEY_KEY,
-    partition_by="month",
-)
+# The digest of each journey of each batch. A replay adds its rows again, which does no harm.
+SEEN_JOURNEYS = TableSpec("silver.seen_journeys", "journey binary, batch_id bigint, month date", partition_by="month")
 
 AREA_WEEKS = TableSpec(
     "gold.area_weeks",
@@ -72,15 +69,20 @@ def maintain_area_counts(bronze: DataFrame, requests: DataFrame, sink: Sink) ->
     """Count the journeys that start in each requested area per week; repeats count once across batches."""
     areas = BoxCounter(parse_areas(requests).where("valid"), ["region"])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        origins = _first_seen(sink.warehouse.table(SEEN_JOURNEYS), journeys(batch), batch_id).select(
-            "region", "departure_time", week_start("departure_time").alias("week_start"), F.col("origin").alias("point")
-        )
-        weeks = areas.count(origins, by=["week_start"]).select(
+    def count(new: DataFrame, batch_id: int) -> None:
+        weeks = areas.count(new, by=["week_start"]).select(
             "area_id", "week_start", F.col("points").alias("trips"), month_start("week_start").alias("month")
         )
         add_once(sink.warehouse.table(AREA_WEEKS), weeks, batch_id)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seen = sink.warehouse.table(SEEN_JOURNEYS)
+        arrived = seen.stage(_journey_origins(batch).withColumn("batch_id", F.lit(batch_id)))
+        # Only earlier batches make a journey a repeat, so a replay finds the same new ones.
+        earlier = seen.read(arrived.partitions).where(F.col("batch_id") < batch_id)
+        new = absent_from(arrived.rows, earlier, ["journey"])
+        side_by_side(batch.sparkSession, partial(count, new, batch_id), partial(seen.append, arrived.rows))
+
     return sink.start("area-counts", bronze, write)
 
 
@@ -115,15 +117,14 @@ def maintain_provider_sessions(bronze: DataFrame, sink: Sink) -> StreamingQuery:
     return sink.start("provider-sessions", departures, write)
 
 
-def _first_seen(seen: Table, trips: DataFrame, batch_id: int) -> DataFrame:
-    """Remember a batch's journeys, and return those that no earlier batch had.
-
-    They are read back by batch id, so that a replay finds the same ones although they are stored by then.
-    """
-    stamps = {"batch_id": F.lit(batch_id), "month": month_start("departure_time")}
-    arrived = seen.stage(trips.withColumns(stamps).select(seen.schema.names))
-    seen.append(absent_from(arrived.rows, seen.read(arrived.partitions), seen.spec.key))
-    return seen.read(arrived.partitions).where(F.col("batch_id") == batch_id)
+def _journey_origins(bronze: DataFrame) -> DataFrame:
+    return journeys(bronze).select(
+        content_digest(*JOURNEY_KEY).alias("journey"),
+        "region",
+        F.col("origin").alias("point"),
+        week_start("departure_time").alias("week_start"),
+        month_start("departure_time").alias("month"),
+    )
 
 
 def _merged_spans(spans: DataFrame, provider: list[str]) -> DataFrame:
