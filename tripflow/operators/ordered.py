@@ -82,13 +82,14 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per group, one column for each of `percents`: the value at position ceil(n * percent / 100).
 
-    A histogram tells which bin holds each position, and only the values of those bins are shuffled and
-    ordered. `bin_width` affects the cost alone. Keys and values must not be null. `rows` are read
-    twice, so costly ones should be checkpointed first.
+    A histogram tells which bin holds each position, and only the values of those bins are ordered.
+    `bin_width` affects the cost alone. Keys and values must not be null. `rows` are read twice, so
+    costly ones should be checkpointed first.
     """
     binned = rows.select(*keys, value, F.floor(F.col(value) / bin_width).alias("bin"))
     wanted = snapshot(_bins_holding(binned.groupBy(*keys, "bin").count(), keys, percents), fullest=F.max("count"))
     if fits_broadcast(wanted):
+        # Then the values of all other bins need not even be shuffled.
         binned = lookup_join(binned, wanted, [*keys, "bin"], "left_semi")
     values = binned.groupBy(*keys, "bin", value).agg(F.count("*").alias("copies"))
     candidates = lookup_join(values, wanted, [*keys, "bin"])
