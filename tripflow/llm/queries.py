@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.datasets import default_vocabulary, read_corpus_table
 from tripflow.llm.decontamination import mark_contamination
+from tripflow.llm.forest import nearest_neighbours
 from tripflow.llm.jaccard import near_duplicate_groups
 from tripflow.llm.language import identify_languages, train_language_model
+from tripflow.llm.licenses import scan_licenses
+from tripflow.llm.maxent import score_texts, train_maxent
 from tripflow.llm.pieces import round_trip
 from tripflow.llm.staging import text_or_empty
 from tripflow.llm.substrings import find_repeats
@@ -44,6 +47,19 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licences that each document names or quotes, with the best match and its Dice coefficient."""
+    scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    best = F.array_min(F.transform("license_matches", lambda match: F.struct(-match["dice"], match.alias("match"))))
+    return scanned.select(
+        "doc_id",
+        _count("license_matches").alias("n_matches"),
+        F.array_join("licenses", ",").alias("licenses"),
+        best["match"]["license"].alias("best_license"),
+        best["match"]["dice"].alias("dice"),
+    )
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document as SentencePiece ids and decode it again."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -55,6 +71,20 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def maxent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a language model on four fifths of the documents, and score all of them beside a unigram model."""
+    documents = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(1, folds=5))
+    model = train_maxent(documents.where(~F.col("held_out")))
+    scored = score_texts(documents, model).withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def forest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all vectors for the ten nearest to each one whose id is divisible by 100."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), count=10)
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every string of 100 bytes that also occurs earlier, and describe what is left of each document."""
     n_bytes = F.octet_length(text_or_empty()).cast("long")
