@@ -89,7 +89,7 @@ def test_one_file_of_any_name_can_be_given_a_feed(warehouse, landing, archive):
     path = str(deliver(landing / "export.txt", line()))
     step = ingest.ingest_file(Run(warehouse), path, APP_USAGE, str(archive))
     assert (step.table_name, step.status, step.records_inserted) == (APP_USAGE.table_name, "success", 1)
-    assert (archive / "export.txt").is_file()
+    assert (archive / path.lstrip("/")).is_file()
     assert ingest.ingest_file(Run(warehouse), path, APP_USAGE, str(archive)) is None
     assert warehouse.ingestion_logs().count() == 1
 
@@ -115,12 +115,37 @@ def test_each_file_has_its_own_outcome(load, warehouse, landing, archive, monkey
     ]
 
 
-def test_a_file_that_breaks_the_write_fails_alone(load, warehouse, landing):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_no_line_or_header_is_too_long_and_a_tab_is_not_blank(load, warehouse, landing, multi_line):
+    deliver(landing / "app_logs.csv", line(), "," * 50_000, "\t", line(), header="x" * 200_000 + HEADER)
+    assert load(replace(BY_POSITION, multi_line=multi_line)) == {"app_logs.csv": ("success", 3)}
+    assert values(warehouse.bronze(), "region") == ["\t", "Alder", "Alder"]
+    assert values(warehouse.read(OVERLONG_LINES), "overlong_line") == ["," * 50_000]
+
+
+def test_a_file_that_breaks_the_write_fails_alone(load, warehouse, landing, monkeypatch):
+    read = ingest.read_deliveries
+
+    def failing_on_the_second(spark, paths, *layout):
+        return read(spark, [path.replace("/2/", "/gone/") for path in paths], *layout)
+
+    monkeypatch.setattr(ingest, "read_deliveries", failing_on_the_second)
     for drop in "123":
-        deliver(landing / drop / "app_logs.csv", line(), "," * 50_000 if drop == "2" else line())
-    outcomes = load()
-    assert (outcomes["1/app_logs.csv"], outcomes["3/app_logs.csv"]) == (("success", 2), ("success", 2))
-    assert warehouse.bronze().count() == sum(count for _, count in outcomes.values())
+        deliver(landing / drop / "app_logs.csv", line(), line())
+    assert [outcome for _, outcome in sorted(load().items())] == [("success", 2), ("fail", 0), ("success", 2)]
+    assert warehouse.bronze().count() == 4
+
+
+def test_files_of_one_name_size_and_time_are_each_stored(load, warehouse, landing, archive, tmp_path):
+    for folder, hour in [("x", 1), ("y", 2), ("y", 3)]:
+        path = deliver(tmp_path / folder / "app_logs.csv", line(hour), modified=NOON)
+        ingest.ingest_file(Run(warehouse), str(path), APP_USAGE, str(archive))
+    for hour in (4, 5, 5):
+        deliver(landing / "app_logs.csv", line(hour), modified=NOON)
+        load()
+    replay_archive(Run(warehouse), str(archive))
+    assert [int(time[11:13]) for time in values(warehouse.bronze(), "datetime")] == [1, 2, 3, 4, 5, 5]
+    assert values(file_outcomes(warehouse, str(landing), str(archive)), "records_inserted") == [1] * 6
 
 
 def test_a_name_that_is_delivered_again_loads_and_is_archived_again(load, warehouse, landing, archive):

@@ -1,5 +1,7 @@
 """Lines of CSV text: commas separate fields, and a quoted field doubles the quotes inside it."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,17 +35,27 @@ def null_if_token(field: Column) -> Column:
     return F.when(~field.isin(*NULL_TOKENS), field)
 
 
+def raw_fields(line: Column) -> Column:
+    """The fields of a line as they are written, including empty ones at the end."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
+
+
 def field_count(line: Column) -> Column:
-    """The number of fields, counting empty ones at the end, which Spark's reader cannot tell from absent ones."""
-    with_quotes = F.regexp_count(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.array_size(F.split(line, ",")))
+    return F.array_size(raw_fields(line))
 
 
 def split_fields(line: Column) -> Column:
     """The unquoted fields of a line of unknown width."""
+    return F.transform(raw_fields(line), unquoted)
 
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), inner).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA)), unquoted)
+def header_fields(line: str) -> list[str]:
+    """`split_fields` for a single line that the application has read itself."""
+    fields = re.findall(_FIELD_AFTER_COMMA, "," + line)
+    return [field[1:-1].replace('""', '"') if re.fullmatch('".*"', field) else field for field in fields]

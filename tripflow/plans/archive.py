@@ -38,7 +38,8 @@ def replay_archive(run: Run, archive: str) -> list[Step]:
 
 def replay_report(warehouse: Warehouse, archive: str, expired: str) -> DataFrame:
     """Per `source_file`: its `action`, its `bronze_rows` and the `silver_trips` that it supplied."""
-    files = file_table(warehouse.spark, {"replayed": archive, "expired": expired})
+    spark = warehouse.spark
+    files = file_table(spark, {"replayed": list_files(spark, archive), "expired": list_files(spark, expired)})
     for name, rows in {"bronze_rows": warehouse.bronze(), "silver_trips": warehouse.read(SILVER_TRIPS)}.items():
         files = files.join(rows.groupBy("load_id").agg(F.count("*").alias(name)), "load_id", "left")
     return files.select("source_file", F.col("location").alias("action"), "bronze_rows", "silver_trips").fillna(0)

@@ -1,10 +1,13 @@
 """Tell what became of each delivered file, from the folders, the tables and the log as they are now."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.steps import SUCCESS
-from tripflow.sources.landing import file_table
+from tripflow.sources.files import FileSystem
+from tripflow.sources.landing import bound_for, file_table, list_files
 from tripflow.warehouse import Warehouse
 from tripflow.warehouse.schemas import OVERLONG_LINES
 
@@ -15,6 +18,8 @@ def file_outcomes(warehouse: Warehouse, landing: str, archive: str) -> DataFrame
     `outcome` is `success` for an archived file and `skipped` for one that belongs to no feed; otherwise
     it is the status of the latest attempt, or `waiting` before the first.
     """
+    spark = warehouse.spark
+    waiting = map(partial(bound_for, FileSystem(spark, archive), archive), list_files(spark, landing))
     attempts = warehouse.ingestion_logs().groupBy("source_file")
     stored = warehouse.bronze().groupBy("load_id").agg(F.count("*").alias("records_inserted"))
     overlong = warehouse.read(OVERLONG_LINES).groupBy("load_id").agg(F.count("*").alias("quarantined_lines"))
@@ -24,7 +29,7 @@ def file_outcomes(warehouse: Warehouse, landing: str, archive: str) -> DataFrame
         .otherwise(F.coalesce("status", F.lit("waiting")))
     )
     return (
-        file_table(warehouse.spark, {"landing": landing, "archive": archive})
+        file_table(spark, {"landing": waiting, "archive": list_files(spark, archive)})
         .join(attempts.agg(F.max_by("status", "execution_start").alias("status")), "source_file", "left")
         .join(stored, "load_id", "left")
         .join(overlong, "load_id", "left")

@@ -21,16 +21,15 @@ from tripflow.feeds import TRIP_FIELDS, Feed
 from tripflow.functions.times import month_start, time_literal
 from tripflow.plans.bindings import BY_POSITION, Binding
 from tripflow.sources.datasets import INPUT_SCHEMAS, local_table
-from tripflow.sources.deliveries import read_deliveries
-from tripflow.sources.files import FileSystem
-from tripflow.sources.landing import DeliveredFile, header_names, in_arrival_order, list_files, move_into
+from tripflow.sources.deliveries import one_split_per_task, read_deliveries
+from tripflow.sources.files import PARALLEL_FILE_CALLS, FileSystem
+from tripflow.sources.landing import DeliveredFile, bound_for, header_names, in_arrival_order, list_files, move_into
 from tripflow.warehouse import Run, Step, Warehouse
 from tripflow.warehouse.run_log import Outcome, attempt, isolating_failures
 from tripflow.warehouse.schemas import BRONZE, OVERLONG_LINES, TableSpec
 from tripflow.warehouse.table import staging_folder
 
 FILES_PER_WRITE = 1_000
-_PARALLEL_FILE_CALLS = 8
 # Numbering never gets this far by itself, and continuing from an imported id above it could overflow.
 _UNREACHABLE_ROW_ID = 2**62
 
@@ -54,38 +53,43 @@ def ingest_landing(run: Run, landing: str, archive: str, binding: Binding = BY_P
     fs = FileSystem(spark, landing)
     fs.make_folder(landing)
     fs.make_folder(archive)
-    return ingest_files(run, list_files(spark, landing), binding, lambda file: move_into(fs, file, archive))
+    return ingest_files(run, list_files(spark, landing), binding, archive)
 
 
 def ingest_file(run: Run, path: str, feed: Feed, archive: str, binding: Binding = BY_POSITION) -> Step | None:
-    """Load one file of any name as a delivery of `feed`, and archive it. A missing file is not logged."""
+    """Load one file of any name as a delivery of `feed`. A missing file is not logged.
+
+    The file is logged and archived under its full path, so that files of one name in two folders stay apart.
+    """
     fs = FileSystem(run.warehouse.spark, path)
     if not fs.exists(path):
         return None
     delivered = DeliveredFile(*astuple(fs.status(path)), stated_feed=feed)
-    (step,) = ingest_files(run, [delivered], binding, lambda file: move_into(fs, file, archive))
+    (step,) = ingest_files(run, [delivered], binding, archive)
     return step
 
 
 def ingest_files(
-    run: Run,
-    files: Iterable[DeliveredFile],
-    binding: Binding = BY_POSITION,
-    after_store: Callable[[DeliveredFile], None] | None = None,
+    run: Run, files: Iterable[DeliveredFile], binding: Binding = BY_POSITION, archive: str | None = None
 ) -> list[Step]:
     """Load the files that belong to a feed, one logged step each; no file's failure affects another.
 
-    `after_store` is called for a file once its rows are safe, and before its step is closed.
+    A file is moved to any `archive` once its rows are safe, and before its step is closed.
     """
     routed = in_arrival_order(file for file in files if file.feed)
+    if archive:
+        fs = FileSystem(run.warehouse.spark, archive)
+        with ThreadPoolExecutor(PARALLEL_FILE_CALLS) as pool:
+            routed = list(pool.map(partial(bound_for, fs, archive), routed))
     offsets = dict(zip(routed, accumulate((file.size for file in routed), initial=0)))
     steps = []
     for batch in batched(routed, FILES_PER_WRITE):
         opened = run.open((binding.table_for(file.feed).name, file.relative) for file in batch)
         outcomes = _store_batch(run, {file: offsets[file] for file in batch}, binding)
-        if after_store:
+        if archive:
             stored = [file for file in batch if not isinstance(outcomes[file], Exception)]
-            outcomes |= {file: error for file, error in _for_each(stored, after_store).items() if error}
+            moves = _for_each(stored, lambda file: move_into(fs, file, archive))
+            outcomes |= {file: error for file, error in moves.items() if error}
         steps += run.close(opened, (outcomes[file] for file in batch))
     return steps
 
@@ -136,7 +140,8 @@ def _store(run: Run, fs: FileSystem, binding: Binding, loads: Sequence[_Load]) -
         return [load.file.load_id for load in chosen if load.table == spec]
 
     if missing := [load for load in loads if not tables[load.table].has_partition(load.file.load_id)]:
-        staging = _write_loads(warehouse, _stamped_rows(run, fs, missing, binding.multi_line), "target")
+        with one_split_per_task(warehouse.spark):
+            staging = _write_loads(warehouse, _stamped_rows(run, fs, missing, binding.multi_line), "target")
         # The quarantine goes first, because a bronze partition is what marks a file as done.
         warehouse.table(OVERLONG_LINES).adopt(f"{staging}/target={OVERLONG_LINES.name}")
         for spec, table in tables.items():
@@ -196,5 +201,5 @@ def _for_each[T](
     files: Sequence[DeliveredFile], call: Callable[[DeliveredFile], T]
 ) -> dict[DeliveredFile, T | Exception]:
     """Make one small file system call per file, several at a time since each mostly waits."""
-    with ThreadPoolExecutor(_PARALLEL_FILE_CALLS) as pool:
+    with ThreadPoolExecutor(PARALLEL_FILE_CALLS) as pool:
         return dict(zip(files, pool.map(partial(attempt, call), files)))

@@ -1,7 +1,8 @@
 """The Spark session and the settings that the library reads from it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -40,6 +41,17 @@ def build_session(name: str = "tripflow", settings: dict[str, str] | None = None
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a setting of the session for the jobs started within the context."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def side_by_side[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run independent jobs at the same time, so that each uses the cores which the others leave idle.
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 INPUT_SCHEMAS = {
@@ -26,6 +27,8 @@ INPUT_SCHEMAS = {
     "landing_lines": "line_id bigint, file_id bigint, line_text string",
 }
 
+_ANY_AGE = f"{2**62}ms"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -43,9 +46,14 @@ def read_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_events")
 
 
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """The reader of every stream of files. By default Spark ignores a file a week older than the newest seen."""
+    return spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+
+
 def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """The rows of an input table as a stream, from the Parquet files that arrive anywhere below `inbox`."""
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(inbox, recursiveFileLookup=True)
+    return file_stream(spark, INPUT_SCHEMAS[name]).parquet(inbox, recursiveFileLookup=True)
 
 
 def arrow_table(records: Sequence[dict], schema: StructType) -> pa.Table:

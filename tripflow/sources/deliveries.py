@@ -1,12 +1,21 @@
-"""Read delivered CSV files as text fields, keeping where each row came from."""
+"""Read delivered CSV files as text fields, keeping where each row came from.
+
+The files are read as plain lines and split here. Spark's CSV reader would fail a whole file for one line with too
+many fields, and would take a line that holds only a tab for a blank one.
+"""
 
 import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.csv_text import field_count, null_if_token
+from tripflow.functions.csv_text import null_if_token, raw_fields, unquoted
+from tripflow.session import temporary_setting
+
+# `monotonically_increasing_id` numbers the rows of a partition in this many bits.
+_ROW_NUMBER_BITS = 33
 
 
 def literal_paths(paths: Sequence[str]) -> list[str]:
@@ -14,33 +23,50 @@ def literal_paths(paths: Sequence[str]) -> list[str]:
     return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
 
 
+def one_split_per_task(spark: SparkSession) -> AbstractContextManager:
+    """Keep Spark from packing files together, so that a file's header is the first line of some task."""
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return temporary_setting(spark, "spark.sql.files.openCostInBytes", split_bytes)
+
+
 def read_deliveries(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], multi_line: bool) -> DataFrame:
     """Read files of one layout into the struct `fields`, naming them `columns` by position.
 
     Headers and blank lines are dropped, short lines are padded, and null tokens become null; all other
-    text stays as delivered. `overlong_line` holds the raw text of a line with too many fields and is
-    null otherwise. `file_uri` and `block_start` give the file and the split that the row came from.
+    text stays as delivered. `overlong_line` holds the raw text of a line with too many fields, however
+    many, and is null otherwise. `file_uri` and `block_start` give the file and the split that the row
+    came from. The rows must be computed within `one_split_per_task`.
 
     Without `multi_line` no field spans lines, which is what lets Spark split a large file over many tasks.
     """
-    positions = [f"field_{index}" for index in range(len(columns))]
-    rows = spark.read.csv(
-        literal_paths(paths),
-        schema=", ".join(f"{name} string" for name in [*positions, "irregular_line"]),
-        header=True,
-        escape='"',
-        multiLine=multi_line,
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord="irregular_line",
+    lines = spark.read.text(literal_paths(paths)).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file_uri"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        (F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS).alias("number"),
     )
-    fields = (null_if_token(F.col(position)).alias(name) for position, name in zip(positions, columns))
-    irregular = F.col("irregular_line")
+    lines = lines.where((F.col("block_start") > 0) | (F.col("number") > 0))
     if multi_line:
-        # In this mode the reader skips empty lines, but not those of only spaces.
-        rows = rows.where(F.isnull(irregular) | irregular.rlike(r"\S"))
-    return rows.select(
+        lines = _joined_within_quotes(lines)
+    split = lines.where(F.ltrim("line") != "").withColumn("raw", raw_fields(F.col("line")))
+    fields = (null_if_token(unquoted(F.get("raw", index))).alias(name) for index, name in enumerate(columns))
+    return split.select(
         F.struct(*fields).alias("fields"),
-        F.when(field_count(irregular) > len(columns), irregular).alias("overlong_line"),
-        F.col("_metadata.file_path").alias("file_uri"),
-        F.col("_metadata.file_block_start").alias("block_start"),
+        F.when(F.size("raw") > len(columns), F.col("line")).alias("overlong_line"),
+        "file_uri",
+        "block_start",
+    )
+
+
+def _joined_within_quotes(lines: DataFrame) -> DataFrame:
+    """Append each line that follows an odd number of quotes in its file to the one before."""
+    in_file = Window.partitionBy("file_uri").orderBy("block_start", "number")
+    quotes = F.regexp_count("line", F.lit('"'))
+    parts = F.sort_array(F.collect_list(F.struct("block_start", "number", "line")))
+    return (
+        lines.withColumn("opens_record", (F.sum(quotes).over(in_file) - quotes) % 2 == 0)
+        .withColumn("record", F.count_if("opens_record").over(in_file))
+        .groupBy("file_uri", "record")
+        .agg(F.min("block_start").alias("block_start"), F.array_join(parts["line"], "\n").alias("line"))
+        .sortWithinPartitions("file_uri", "record")
     )

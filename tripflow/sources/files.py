@@ -2,15 +2,21 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
+from itertools import chain
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from tripflow.functions.times import EPOCH
 
+# A call to the file system mostly waits, so this many are made at a time.
+PARALLEL_FILE_CALLS = 8
+
 
 @dataclass(frozen=True)
 class FileStatus:
@@ -23,11 +29,13 @@ class FileStatus:
 
 
 class FileSystem:
-    """The file system that holds `location`. It creates and moves files, and never deletes any."""
+    """The file system that holds `location`. It creates and moves files; see `discard` for the one exception."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._hadoop = spark._jvm.org.apache.hadoop
         self._path = self._hadoop.fs.Path
+        self._paths_of = self._hadoop.fs.FileUtil.stat2Paths
+        self._as_sequence = spark._jvm.scala.Predef.genericWrapArray
         self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self, path: str) -> str:
@@ -39,8 +47,9 @@ class FileSystem:
         return self._path(self.qualified(path)).toUri().toString()
 
     def status(self, path: str) -> FileStatus:
-        """One file, as found in its own folder."""
-        return self._described(self._fs.getFileStatus(self._path(path)), posixpath.basename(path))
+        """One file, as found from the root of the file system."""
+        status = self._fs.getFileStatus(self._path(path))
+        return self._described(status, status.getPath().toUri().getPath().lstrip("/"))
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -52,20 +61,20 @@ class FileSystem:
     def total_bytes(self, folder: str) -> int:
         return self._fs.getContentSummary(self._path(folder)).getLength()
 
+    def entries(self, folder: str) -> list[str]:
+        """The names in a folder, fetched in one piece however many there are."""
+        paths = self._as_sequence(self._paths_of(self._statuses(folder))).mkString("\0")
+        return [posixpath.basename(path) for path in paths.split("\0") if path]
+
     def names(self, folder: str) -> Iterator[str]:
         """The entries of a folder that Spark would read, so without markers and checksums."""
-        names = (status.getPath().getName() for status in self._statuses(folder))
-        return (name for name in names if not name.startswith(("_", ".")))
-
-    def walk(self, folder: str, prefix: str = "") -> Iterator[FileStatus]:
-        """Every file below a folder, including the empty ones that Spark's own listing omits."""
-        for status in self._statuses(folder):
-            path = status.getPath().toString()
-            relative = prefix + posixpath.basename(path)
-            if status.isDirectory():
-                yield from self.walk(path, relative + "/")
-            else:
-                yield self._described(status, relative)
+        return (name for name in self.entries(folder) if not name.startswith(("_", ".")))
+
+    def walk(self, folder: str, entries: Iterable[str] | None = None) -> Iterator[FileStatus]:
+        """Every file below a folder or some of its `entries`, including the empty ones that Spark's listing omits."""
+        with ThreadPoolExecutor(PARALLEL_FILE_CALLS) as pool:
+            found = pool.map(partial(self._files_in, folder), self.entries(folder) if entries is None else entries)
+            return chain.from_iterable(found)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, refusing to replace anything."""
@@ -75,13 +84,26 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
-    def first_line(self, path: str, max_bytes: int) -> str | None:
-        """The first line of a text file, or None if it does not end within `max_bytes`."""
+    def move_all(self, moves: Sequence[tuple[str, str]]) -> None:
+        """Rename several things in order. If one fails, those before it are moved back."""
+        for done, (source, target) in enumerate(moves):
+            try:
+                self.move(source, target)
+            except Exception:
+                for origin, moved in reversed(moves[:done]):
+                    self.move(moved, origin)
+                raise
+
+    def discard(self, folder: str) -> None:
+        """Delete a folder. Only ever pass one that this same run wrote, down to its last file."""
+        self._fs.delete(self._path(folder), True)
+
+    def first_line(self, path: str) -> str:
+        """The first line of a text file, however long."""
         reader = self._hadoop.util.LineReader(self._fs.open(self._path(path)))
         try:
             line = self._hadoop.io.Text()
-            if reader.readLine(line, max_bytes, max_bytes) >= max_bytes:
-                return None
+            reader.readLine(line)
             return line.toString().removeprefix("\N{BYTE ORDER MARK}")
         finally:
             reader.close()
@@ -106,6 +128,13 @@ class FileSystem:
         if not self._fs.rename(hidden, self._path(f"{folder}/{name}")):
             raise OSError(f"cannot publish {name} in {folder}")
 
+    def _files_in(self, folder: str, relative: str) -> list[FileStatus]:
+        path = f"{folder}/{relative}"
+        status = self._fs.getFileStatus(self._path(path))
+        if not status.isDirectory():
+            return [self._described(status, relative)]
+        return [file for name in self.entries(path) for file in self._files_in(folder, f"{relative}/{name}")]
+
     def _statuses(self, folder: str) -> Iterable[JavaObject]:
         return self._fs.listStatus(self._path(folder))
 

@@ -1,27 +1,24 @@
 """The landing folder in which providers drop their files, and the archive that receives them."""
 
-import csv
 import hashlib
+import itertools
 import posixpath
 import re
-import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.feeds import FEED_BY_FILE_NAME, Feed
+from tripflow.functions.csv_text import header_fields
 from tripflow.functions.times import EPOCH
-from tripflow.sources.datasets import local_table
+from tripflow.sources.datasets import file_stream, local_table
 from tripflow.sources.files import FileStatus, FileSystem
 
-MAX_HEADER_BYTES = 128 * 1024
-
-# Providers reuse their file names. In the archive, a file whose place is taken gets such a subfolder.
-_REDELIVERY_FOLDER = re.compile("redelivery-[0-9a-f]{32}/")
-_ANY_AGE = "36500d"
+# Providers reuse their file names. In the archive, a file whose place is taken gets a subfolder named by its load.
+_REDELIVERY_FOLDER = re.compile("redelivery-([0-9a-f]{32})/")
 
 
 class BadHeader(ValueError):
@@ -33,6 +30,7 @@ class DeliveredFile(FileStatus):
     """A file in the landing folder or the archive. `relative` is the path under which it was delivered."""
 
     stated_feed: Feed | None = None
+    planned_load_id: str | None = None
 
     @property
     def name(self) -> str:
@@ -45,11 +43,28 @@ class DeliveredFile(FileStatus):
 
     @property
     def load_id(self) -> str:
-        """The same for every attempt to load this file, and different for a later file of its name."""
-        identity = f"{self.relative}\n{self.size}\n{self.modified_at.isoformat()}"
+        """Names the load of a file that lies where it stays, or of one that was made `bound_for` an archive."""
+        in_subfolder = _REDELIVERY_FOLDER.search(self.path)
+        return self.planned_load_id or (in_subfolder[1] if in_subfolder else self.load_id_at(self.path))
+
+    def load_id_at(self, path: str, earlier_twins: int = 0) -> str:
+        identity = f"{path}\n{self.size}\n{self.modified_at.isoformat()}\n{earlier_twins}"
         return hashlib.sha256(identity.encode()).hexdigest()[:32]
 
 
+def bound_for(fs: FileSystem, archive: str, file: DeliveredFile) -> DeliveredFile:
+    """Give a waiting file the first load id that no archived file has.
+
+    Every attempt finds the same id until the file is archived. After that, a further file is a new delivery
+    even if it has the same name, size and time.
+    """
+    place = fs.qualified(f"{archive}/{file.relative}")
+    occupant = fs.exists(place) and replace(file, **vars(fs.status(place))).load_id
+    candidates = (file.load_id_at(place, twins) for twins in itertools.count())
+    free = (load for load in candidates if load != occupant and not fs.exists(_in_subfolder(place, load)))
+    return replace(file, planned_load_id=next(free))
+
+
 def in_arrival_order(files: Iterable[DeliveredFile]) -> list[DeliveredFile]:
     """Sort by time, then by path with its numbers read as numbers, so drop 9 precedes drop 10."""
 
@@ -60,27 +75,27 @@ def in_arrival_order(files: Iterable[DeliveredFile]) -> list[DeliveredFile]:
     return sorted(files, key=arrival)
 
 
-def list_files(spark: SparkSession, folder: str) -> list[DeliveredFile]:
-    """The files in a folder and its drop folders, in order of arrival; none if the folder is missing."""
+def list_files(spark: SparkSession, folder: str, entries: Iterable[str] | None = None) -> list[DeliveredFile]:
+    """The files in a folder and its drop folders, or only in those `entries`, in order of arrival.
+
+    A missing folder has none.
+    """
     fs = FileSystem(spark, folder)
     return in_arrival_order(
         DeliveredFile(file.path, _REDELIVERY_FOLDER.sub("", file.relative), file.size, file.modified_at)
-        for file in (fs.walk(folder) if fs.exists(folder) else [])
+        for file in (fs.walk(folder, entries) if fs.exists(folder) else [])
     )
 
 
 def arrivals(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
     """A stream that announces each new file with a feed's name. It reads no content."""
     FileSystem(spark, landing).make_folder(landing)
-    files = spark.readStream.load(
+    files = file_stream(spark, "path string, modificationTime timestamp, length bigint, content binary").load(
         landing,
         format="binaryFile",
-        schema="path string, modificationTime timestamp, length bigint, content binary",
         recursiveFileLookup=True,
         pathGlobFilter="{" + ",".join(FEED_BY_FILE_NAME) + "}",
         maxFilesPerTrigger=files_per_batch,
-        # By default Spark ignores a file that is a week older than the newest it has seen.
-        maxFileAge=_ANY_AGE,
     )
     return files.select("path", "length", F.unix_millis("modificationTime").alias("millis"))
 
@@ -94,12 +109,30 @@ def announced_files(batch: DataFrame, landing: str) -> list[DeliveredFile]:
     ]
 
 
-def file_table(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The files of several folders as a table, with each folder's label as `location`."""
+class EmptyFileFinder:
+    """An empty file starts a batch of `arrivals` but has no row in it, so it has to be looked for."""
+
+    def __init__(self, spark: SparkSession, landing: str):
+        self._spark = spark
+        self._landing = landing
+        self._complete_drops: set[str] = set()
+        self._found: set[DeliveredFile] = set()
+
+    def find_new(self) -> set[DeliveredFile]:
+        """The empty files not found before. A drop folder that holds its delivery is never listed again."""
+        drops = set(FileSystem(self._spark, self._landing).entries(self._landing))
+        files = [file for file in list_files(self._spark, self._landing, drops - self._complete_drops) if file.feed]
+        self._complete_drops = drops & (self._complete_drops | {posixpath.dirname(file.relative) for file in files})
+        earlier, self._found = self._found, {file for file in files if not file.size}
+        return self._found - earlier
+
+
+def file_table(spark: SparkSession, files: Mapping[str, Iterable[DeliveredFile]]) -> DataFrame:
+    """Lists of files as a table, with each list's label as `location`."""
     rows = (
         (file.relative, file.name, file.feed and file.feed.table_name, file.load_id, label)
-        for label, folder in folders.items()
-        for file in list_files(spark, folder)
+        for label, listed in files.items()
+        for file in listed
     )
     columns = "source_file string, file_name string, table_name string, load_id string, location string"
     return local_table(spark, rows, columns)
@@ -109,15 +142,14 @@ def header_names(fs: FileSystem, file: DeliveredFile) -> tuple[str, ...]:
     """The column names of a file, trimmed and in lower case."""
     if file.size == 0:
         raise BadHeader("the file is empty")
-    line = fs.first_line(file.path, MAX_HEADER_BYTES)
-    if line is None:
-        raise BadHeader(f"the header is longer than {MAX_HEADER_BYTES} bytes")
-    return tuple(name.strip(" ").lower() for name in next(csv.reader([line])))
+    return tuple(name.strip(" ").lower() for name in header_fields(fs.first_line(file.path)))
 
 
 def move_into(fs: FileSystem, file: DeliveredFile, folder: str) -> None:
     """Move a file to the same place below another folder, keeping any earlier file of that name."""
-    target = f"{folder}/{file.relative}"
-    if fs.exists(target):
-        target = f"{posixpath.dirname(target)}/redelivery-{uuid.uuid4().hex}/{file.name}"
-    fs.move(file.path, target)
+    place = f"{folder}/{file.relative}"
+    fs.move(file.path, _in_subfolder(place, file.load_id) if fs.exists(place) else place)
+
+
+def _in_subfolder(place: str, load_id: str) -> str:
+    return f"{posixpath.dirname(place)}/redelivery-{load_id}/{posixpath.basename(place)}"

@@ -10,8 +10,7 @@ from tripflow.plans.gold import grow_region_dimension, refresh_weekly_stats
 from tripflow.plans.ingest import FILES_PER_WRITE, ingest_files
 from tripflow.plans.refresh import build_layers
 from tripflow.plans.silver import load_silver
-from tripflow.sources.files import FileSystem
-from tripflow.sources.landing import BadHeader, announced_files, arrivals, list_files, move_into
+from tripflow.sources.landing import BadHeader, EmptyFileFinder, announced_files, arrivals
 from tripflow.streaming.sinks import Sink
 from tripflow.warehouse import Run
 from tripflow.warehouse.run_log import require_success
@@ -26,15 +25,11 @@ def follow_landing(landing: str, places: DataFrame, sink: Sink, archive: str | N
     stream, so that a restart takes the batch again.
     """
     warehouse = sink.warehouse.setup()
-    put_away = partial(move_into, FileSystem(warehouse.spark, landing), folder=archive) if archive else None
-    reported_empty = set()
+    empty_files = EmptyFileFinder(warehouse.spark, landing)
 
     def write(batch: DataFrame, _: int) -> None:
-        # An empty file starts a batch but has no row in it, so it has to be looked for.
-        empty = {file for file in list_files(warehouse.spark, landing) if not file.size} - reported_empty
-        reported_empty.update(empty)
         run = Run(warehouse)
-        steps = ingest_files(run, [*announced_files(batch, landing), *empty], after_store=put_away)
+        steps = ingest_files(run, [*announced_files(batch, landing), *empty_files.find_new()], archive=archive)
         require_success(*(step for step in steps if not step.failed_with(BadHeader)))
         require_success(*build_layers(run, places, incremental=True))
 

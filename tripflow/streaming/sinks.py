@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripflow.operators.keyed import absent_from
-from tripflow.session import SHUFFLE_PARTITIONS, Limit
+from tripflow.session import SHUFFLE_PARTITIONS, Limit, temporary_setting
 from tripflow.warehouse import Warehouse
 from tripflow.warehouse.table import Table
 
@@ -39,12 +39,8 @@ class Sink:
         with a number of its own, which it keeps for good, in place of the one that suits the trips.
         """
         spark = groups.sparkSession
-        for_trips = spark.conf.get(SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, STATE_PARTITIONS.of(spark))
-        try:
+        with temporary_setting(spark, SHUFFLE_PARTITIONS, STATE_PARTITIONS.of(spark)):
             return self._writer(job, groups, write).outputMode("update").start()
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, for_trips)
 
     def _writer(self, job: str, stream: DataFrame, write: WriteBatch) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
