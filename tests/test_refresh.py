@@ -1,5 +1,4 @@
 import json
-import os
 from datetime import date, datetime
 
 import pytest
@@ -9,14 +8,18 @@ from tests.brute_force import term
 from tests.faults import Crash, crash_on_call
 from tests.rows import HEADER, bronze, deliver, line, places, trip, values
 from tripflow import Run, Warehouse, refresh
+from tripflow.functions.times import TIME_FORMS
 from tripflow.plans.bindings import BY_NAME
 from tripflow.plans.compaction import APPENDED_TABLES, compact, file_layout
 from tripflow.plans.ingest import import_bronze
+from tripflow.plans.origins import load_journey_origins
 from tripflow.plans.queries import silver_compaction
-from tripflow.plans.refresh import build_layers
+from tripflow.plans.refresh import build_layers, build_trip_tables
+from tripflow.plans.release import release_rejects, release_report
 from tripflow.plans.rollback import withdraw_deliveries
 from tripflow.plans.silver import load_silver
 from tripflow.quality.reconciliation import reconcile_layers
+from tripflow.serving.areas import area_average
 from tripflow.serving.stats import region_week_stats, region_weeks
 from tripflow.serving.status import latest_status
 from tripflow.warehouse.run_log import require_success
@@ -60,7 +63,7 @@ def test_a_stored_trip_stays_and_a_reject_is_stored_once(spark, warehouse):
 
 def test_strict_mode_fails_one_feed_and_holds_the_mark(spark, warehouse):
     rows = bronze(spark, trip(), trip("soon"), trip(feed="car_navigation"), trip(None, feed="app_usage"))
-    steps = load_silver(Run(warehouse), rows, strict=True, incremental=True)
+    steps = load_silver(Run(warehouse), rows, strict=True, past_mark=True)
     assert outcomes(steps) == [("fail", 0), ("success", 1), ("success", 0)]
     assert values(warehouse.read(SILVER_TRIPS), "feed") == ["car_navigation"]
     assert warehouse.mark(SILVER_TRIPS.name) is None
@@ -165,13 +168,77 @@ def test_an_incremental_refresh_opens_no_old_file(warehouse, landing, run_refres
     for layer in ("bronze", "silver"):
         for old in (tmp_path / "warehouse" / layer).rglob("*.parquet"):
             old.write_text("deliberately not Parquet")
-            os.utime(old, (0, 0))
 
     deliver(landing / "2/cell_phone_trips.csv", line().replace("2024-05", "2024-09"))
     assert outcomes(run_refresh(incremental=True)) == [("success", count) for count in (1, 1, 0, 0, 1, 1, 1)]
     assert "fail" in {step.status for step in run_refresh()}
 
 
+def test_an_incremental_refresh_takes_loads_with_equal_or_older_stamps(spark, warehouse, landing, run_refresh):
+    for hour in (1, 2):
+        deliver(landing / f"{hour}/cell_phone_trips.csv", line(hour))
+        run_refresh(clock=JULY, incremental=True)
+    import_bronze(warehouse, bronze(spark, trip(extracted_at=JUNE, origin_coord="POINT (7.9 44.0)", row_id=-1)))
+    run_refresh(clock=JUNE, incremental=True)
+    assert warehouse.read(SILVER_TRIPS).count() == warehouse.read(TRIP_FACT).count() == 3
+    assert values(region_weeks(warehouse), "total_trips", "bounding_box") == [(3, "44.0,7.61,45.01,7.9")]
+
+
+def test_a_load_reads_its_input_once(spark, warehouse):
+    load_silver(Run(warehouse), bronze(spark, trip(), trip("never")))
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    rows = bronze(spark, trip("2024-05-21 08:00:00"), trip(), trip("soon")).withColumn("datetime", counted("datetime"))
+    assert outcomes(load_silver(Run(warehouse), rows))[0] == ("success", 1)
+    assert reads.value == 3
+
+
+@pytest.mark.parametrize("failing_write", [1, 2])
+def test_logged_counts_are_true_after_a_write_failed_once(spark, warehouse, failing_write):
+    with crash_on_call(Table, "insert_absent", failing_write, error=OSError):
+        steps = load_silver(Run(warehouse), bronze(spark, trip(), trip("2024-05-21 08:00:00"), trip("never")))
+    assert outcomes(steps) == [("success", 2), ("success", 0), ("success", 0)]
+    assert (warehouse.read(SILVER_TRIPS).count(), warehouse.read(REJECTED_TRIPS).count()) == (2, 1)
+
+
+def test_further_forms_of_time_load_only_when_asked_for(spark, warehouse, tmp_path):
+    texts = ["2024-05-20 08:15:00.250", "2024-05-20T09:15", "2024-05-21", "2024-05-21 00:30:00"]
+    rows = bronze(spark, *map(trip, [*texts, "2024-05-22 08:15:00.1234567", "2024-05-22 08", "2024-02-30"]))
+    plain = Warehouse(spark, str(tmp_path / "plain"))
+    load_silver(Run(plain), rows)
+    assert values(plain.read(SILVER_TRIPS), "row_id") == [4]
+    load_silver(Run(warehouse), rows, time_forms=TIME_FORMS)
+    departures = [datetime(2024, 5, 20, 8, 15, 0, 250_000), datetime(2024, 5, 20, 9, 15), datetime(2024, 5, 21)]
+    assert values(warehouse.read(SILVER_TRIPS), "departure_time") == departures
+    assert values(warehouse.read(REJECTED_TRIPS), "row_id") == [5, 6, 7]
+
+
+def test_one_area_is_answered_from_what_the_loads_stored(spark, warehouse):
+    outside = trip("2024-06-03 08:00:00", origin_coord="POINT (7.6 45.01)", extracted_at=JULY)
+    for rows in ([trip()], [trip(extracted_at=JULY), outside]):
+        import_bronze(warehouse, bronze(spark, *rows))
+        require_success(load_journey_origins(Run(warehouse)))
+    restarted, box = Warehouse(spark, warehouse.root), "45.01, 7.61, 46, 8"
+    assert area_average(restarted, "Alder", box).collect() == [(1, 3, 1 / 3)]
+    assert area_average(restarted, "Nowhere", box).collect() == [(0, 0, None)]
+    for bad in ("1,2,3", "46,7,45,8", "a,b,c,d"):
+        with pytest.raises(ValueError, match="box"):
+            area_average(restarted, "Alder", bad)
+    withdraw_deliveries(Run(warehouse), bronze(spark, outside))
+    assert area_average(warehouse, "Alder", box).collect() == [(1, 1, 1.0)]
+
+
+def test_mended_rejects_are_released_once_and_stay_released(spark, warehouse):
+    rows = bronze(spark, trip(), trip(region=None), trip("20.05.2024 09:15:00"), trip("?", origin_coord="point(7 45)"))
+    build_trip_tables(Run(warehouse), rows)
+    assert outcomes(release_rejects(Run(warehouse), rows)) == [("success", 1)] * 3
+    load_silver(Run(warehouse), rows)
+    assert outcomes(release_rejects(Run(warehouse), rows)) == [("success", 0)] * 3
+    assert values(warehouse.read(REJECTED_TRIPS), "row_id", "origin_coord") == [(4, "point(7 45)")]
+    report = values(release_report(warehouse, rows), "row_id", "region", "outcome", "week_trips")
+    assert report == [(2, "Alder", "duplicate", 2), (3, "Alder", "inserted", 2), (4, "Alder", "held", None)]
+
+
 def contents(warehouse):
     weeks = region_weeks(warehouse)
     return [

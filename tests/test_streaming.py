@@ -1,5 +1,6 @@
 """Streams must reach the batch result whatever the order of the rows, and although batches are replayed."""
 
+import os
 from datetime import date, datetime, timedelta
 from unittest import mock
 
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tests.rows import arrow_table, deliver, event, line, places, table, trip, values
 from tripflow import Run
 from tripflow.serving.stats import region_weeks
+from tripflow.sources.datasets import stream_table
 from tripflow.streaming import audit, demand, layers
 from tripflow.streaming.sinks import STATE_PARTITIONS, Sink
 from tripflow.warehouse import schemas
@@ -41,7 +43,7 @@ def run_with_replay(start):
 
 @pytest.fixture
 def send(spark, warehouse, tmp_path):
-    """Send rows of a table through a job as one more batch."""
+    """Send rows of a table through a job as one more batch. Each file seems years older than the one before."""
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     sent = []
@@ -50,8 +52,8 @@ def send(spark, warehouse, tmp_path):
         first = len(sent)
         sent.extend(rows)
         pq.write_table(arrow_table(name, sent).slice(first), inbox / f"{first}.parquet")
-        stream = spark.readStream.schema(table(spark, name, []).schema).parquet(str(inbox))
-        run_with_replay(lambda: job(stream, sink=Sink(warehouse)))
+        os.utime(inbox / f"{first}.parquet", (0, after(days=-400 * first).timestamp()))
+        run_with_replay(lambda: job(stream_table(spark, str(inbox), name), sink=Sink(warehouse)))
 
     return send_batch
 

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,14 +10,18 @@ from pyspark.sql import functions as F
 from tests.faults import Crash, crash_on_call
 from tests.rows import bronze, event, table, trip, values
 from tripflow import Run, Warehouse
+from tripflow.operators.constraints import ConstraintViolation
 from tripflow.plans.ingest import import_bronze
+from tripflow.plans.silver import silver_rows
 from tripflow.quality.rules import raw_row_checks, write_guarded
 from tripflow.sources.datasets import local_table
 from tripflow.sources.files import FileSystem
 from tripflow.sources.scratch import scratch_path, shared_folder
-from tripflow.warehouse.schemas import CORE_TABLES, TableSpec
+from tripflow.warehouse.schemas import CORE_TABLES, LOG_EVENTS, SILVER_TRIPS, TableSpec
+from tripflow.warehouse.table import UnfinishedSwap
 
 COUNTS = TableSpec("gold.counts", "name string, part int, amount int", key=("name", "part"), partition_by="part")
+REFUSALS = (ConstraintViolation, SparkRuntimeException)
 
 
 def counts(spark, *rows):
@@ -57,17 +62,60 @@ def test_upsert_leaves_the_files_of_other_partitions_alone(spark, warehouse):
 def test_a_null_key_is_refused_and_changes_nothing(spark, warehouse, write):
     stored = warehouse.table(COUNTS)
     stored.append(counts(spark, ("a", 1, 1)))
-    with pytest.raises(SparkRuntimeException, match="must not be null"):
+    with pytest.raises(REFUSALS, match="must not be null"):
         getattr(stored, write)(counts(spark, ("b", 1, 2), (None, 1, 2)))
     assert values(stored.read(), "name") == ["a"]
 
 
-@pytest.mark.parametrize("move", range(1, 7))
-def test_a_swap_cut_short_anywhere_ends_wholly_old_or_wholly_new(spark, warehouse, move):
+@pytest.mark.parametrize("move", range(2, 7))
+def test_a_swap_cut_short_is_never_read_in_part_and_is_completed_by_the_next_writer(spark, warehouse, move):
     warehouse.table(COUNTS).append(counts(spark, ("a", 1, 1), ("a", 2, 1)))
     with crash_on_call(FileSystem, "move", move), pytest.raises(Crash):
         warehouse.table(COUNTS).replace(counts(spark, ("a", 1, 9)), partitions=[1, 2])
-    assert values(warehouse.table(COUNTS).read(), "amount") == ([1, 1] if move == 1 else [9])
+    with pytest.raises(UnfinishedSwap):
+        warehouse.read(COUNTS)
+    assert values(warehouse.table(COUNTS).read(), "amount") == [9]
+
+
+@pytest.mark.parametrize(("spec", "moves"), [(COUNTS, 6), (replace(COUNTS, partition_by=None), 3)])
+def test_an_error_at_any_rename_leaves_readers_the_old_rows(spark, warehouse, spec, moves):
+    warehouse.table(spec).replace(counts(spark, ("a", 1, 1), ("a", 2, 1)))
+    for move in range(1, moves + 1):
+        with crash_on_call(FileSystem, "move", move, error=OSError), pytest.raises(OSError):
+            warehouse.table(spec).replace(counts(spark, ("a", 1, 9), ("a", 2, 9)))
+        assert values(warehouse.read(spec), "amount") == [1, 1]
+
+
+def test_a_run_keeps_what_it_replaced_unless_it_wrote_that_itself(spark, warehouse, tmp_path):
+    warehouse.table(COUNTS).replace(counts(spark, ("a", 1, 0)))
+    later_run = Warehouse(spark, warehouse.root)
+    for amount in (1, 2, 3):
+        later_run.table(COUNTS).replace(counts(spark, ("a", 1, amount)))
+    kept = (tmp_path / "warehouse/_replaced").rglob("*.parquet")
+    assert values(spark.read.parquet(*map(str, kept)), "amount") == [0]
+
+
+@pytest.mark.parametrize("write", ["append", "upsert", "insert_absent"])
+def test_a_key_offered_twice_is_refused_and_changes_nothing(spark, warehouse, write):
+    stored = warehouse.table(COUNTS)
+    stored.append(counts(spark, ("a", 1, 1)))
+    with pytest.raises(REFUSALS, match="name, part must be unique"):
+        getattr(stored, write)(counts(spark, ("b", 1, 2), ("b", 1, 3)), *([[1]] if write == "insert_absent" else []))
+    assert values(stored.read(), "name") == ["a"]
+
+
+def test_silver_refuses_either_stored_key_and_the_log_an_unknown_status(spark, warehouse):
+    trips, silver = silver_rows(Run(warehouse), bronze(spark, trip())), warehouse.table(SILVER_TRIPS)
+    silver.append(trips)
+    for changed, kept in [("trip_id", "similarity_key"), ("similarity_key", "trip_id")]:
+        with pytest.raises(ConstraintViolation) as refusal:
+            silver.append(trips.withColumn(changed, F.lit("another")))
+        assert refusal.value.broken == {f"{kept} must be unique": 1}
+
+    events = table(spark, "log_events", [event("a", status, datetime(2024, 1, 1)) for status in (None, "Success")])
+    with pytest.raises(ConstraintViolation, match=r"status IN .* \(1 rows\)"):
+        warehouse.table(LOG_EVENTS).append(events)
+    assert warehouse.table(LOG_EVENTS).append(events.where(F.isnull("status"))) == 1
 
 
 def test_a_step_is_visible_while_it_runs_and_its_failure_is_recorded(warehouse):

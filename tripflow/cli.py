@@ -12,15 +12,18 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.feeds import FEED_BY_NAME
-from tripflow.functions.times import utc_now
+from tripflow.functions.times import TIME_FORMS, utc_now
 from tripflow.operators.steps import SUCCESS
 from tripflow.plans.archive import RETENTION, expire_archive, replay_archive
 from tripflow.plans.bindings import BY_NAME, BY_POSITION, Binding
 from tripflow.plans.compaction import APPENDED_TABLES, compact
 from tripflow.plans.file_outcomes import file_outcomes
 from tripflow.plans.ingest import ingest_file
+from tripflow.plans.origins import load_journey_origins
 from tripflow.plans.refresh import refresh
+from tripflow.plans.release import release_rejects
 from tripflow.plans.rollback import withdraw_deliveries
+from tripflow.serving.areas import area_average
 from tripflow.serving.stats import region_week_stats
 from tripflow.serving.status import latest_status, list_steps
 from tripflow.session import build_session
@@ -80,7 +83,10 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
         binding=_binding(options),
         incremental=options.incremental,
         strict=options.strict,
+        time_forms=options.time_forms,
     )
+    if options.areas:
+        steps.append(load_journey_origins(Run(_warehouse(spark, options)), time_forms=options.time_forms))
     return _print_steps(steps)
 
 
@@ -125,6 +131,15 @@ def _stats(spark: SparkSession, options: argparse.Namespace) -> None:
     _print_rows(region_week_stats(_warehouse(spark, options), options.region, options.week, options.year))
 
 
+def _area(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the weekly average of the trips that start in one box of a region. It needs a refresh with --areas."""
+    try:
+        answer = area_average(_warehouse(spark, options), options.region, options.box)
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
+    _print_rows(answer)
+
+
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the status of a table's latest load."""
     status = latest_status(_warehouse(spark, options).read(LOG_EVENTS), options.table)
@@ -145,7 +160,14 @@ def _files(spark: SparkSession, options: argparse.Namespace) -> None:
 def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take one delivery out of all layers."""
     delivery = local_table(spark, [(options.feed, options.extracted_at)], "feed string, extracted_at timestamp_ntz")
-    _print_rows(withdraw_deliveries(Run(_warehouse(spark, options)), delivery).groupBy("action").count())
+    changes = withdraw_deliveries(Run(_warehouse(spark, options)), delivery, options.time_forms)
+    _print_rows(changes.groupBy("action").count())
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Mend the quarantined rows, and add those that become usable to silver and gold."""
+    warehouse = _warehouse(spark, options)
+    return _print_steps(release_rejects(Run(warehouse), warehouse.bronze()))
 
 
 def _replay(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -188,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     refreshing = command(_refresh, "warehouse", "landing", "archive", "places")
     refreshing.add_argument("--incremental", action="store_true", help="read only what is new to each step")
     refreshing.add_argument("--strict", action="store_true", help="fail a step that meets an unreadable value")
+    refreshing.add_argument("--areas", action="store_true", help="also store what the area command needs")
     ingesting = command(_ingest, "warehouse", "archive")
     ingesting.add_argument("feed", choices=FEED_BY_NAME)
     ingesting.add_argument("file")
@@ -208,12 +231,18 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("region")
     sub.add_argument("week", type=int)
     sub.add_argument("year", type=int)
+    sub = command(_area, "warehouse")
+    sub.add_argument("region")
+    sub.add_argument("--box", required=True, help="min_lat,min_lon,max_lat,max_lon")
     command(_status, "warehouse").add_argument("--table", default=WEEKLY_STATS.name)
     command(_log, "warehouse").add_argument("--count", type=int, default=5)
     command(_files, "warehouse", "landing", "archive")
     sub = command(_withdraw, "warehouse")
     sub.add_argument("feed", choices=FEED_BY_NAME)
     sub.add_argument("extracted_at", type=datetime.fromisoformat)
+    for timed in (refreshing, sub):
+        timed.add_argument("--time-forms", nargs="+", choices=TIME_FORMS, default=[], help="further forms of time")
+    command(_release, "warehouse")
     command(_replay, "warehouse", "archive")
     command(_expire, "archive", "expired").add_argument("--days", type=int, default=RETENTION.days)
     command(_compact, "warehouse")

@@ -1,6 +1,7 @@
 """Bounding boxes. Their text is `min_lat,min_lon,max_lat,max_lon`: latitude first, unlike a point."""
 
 import math
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from tripflow.functions.points import NUMBER_PATTERN, lon_lat
 BOUNDS = ("min_lat", "min_lon", "max_lat", "max_lon")
 MISSING_BOUND = "None"
 
+_FOUR_NUMBERS = ",".join([f" *{NUMBER_PATTERN} *"] * len(BOUNDS))
+
 
 def bounds_of(point: ColumnOrName) -> list[Column]:
     """Aggregates giving the four bounds of a group of points."""
@@ -28,11 +31,21 @@ def parse_box(text: ColumnOrName) -> Column:
     text = as_column(text)
     numbers = [F.get(F.split(text, ","), index).try_cast("double") for index in range(len(BOUNDS))]
     min_lat, min_lon, max_lat, max_lon = numbers
-    well_formed = text.rlike("^" + ",".join([f" *{NUMBER_PATTERN} *"] * len(BOUNDS)) + r"\z")
+    well_formed = text.rlike(rf"^{_FOUR_NUMBERS}\z")
     box = F.struct(*(number.alias(name) for number, name in zip(numbers, BOUNDS)))
     return F.when(well_formed & (min_lat <= max_lat) & (min_lon <= max_lon), box)
 
 
+def box_literal(text: str) -> Column:
+    """Like `parse_box` for one box that a caller gave, except that a bad one raises `ValueError`."""
+    if not re.fullmatch(_FOUR_NUMBERS, text or ""):
+        raise ValueError(f"a box is four numbers, {','.join(BOUNDS)}, and not {text!r}")
+    bounds = dict(zip(BOUNDS, map(float, text.split(","))))
+    if bounds["min_lat"] > bounds["max_lat"] or bounds["min_lon"] > bounds["max_lon"]:
+        raise ValueError(f"a minimum of the box {text!r} lies above its maximum")
+    return F.struct(*(F.lit(number).alias(name) for name, number in bounds.items()))
+
+
 def box_contains(box: ColumnOrName, point: ColumnOrName) -> Column:
     """Edges are inside."""
     box, (lon, lat) = as_column(box), lon_lat(point)

@@ -5,6 +5,7 @@ them through the session's zone and shift those that fall into a clock change, s
 """
 
 import calendar
+from collections.abc import Collection
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
@@ -19,7 +20,11 @@ SECONDS_PER_DAY = 86_400
 HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
 
-_TIME_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_MINUTE = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]"
+_SECOND = rf"{_MINUTE}:[0-5][0-9]"
+# Further forms that a load may accept, by what follows the date in them.
+TIME_FORMS = {"fraction": rf"{_SECOND}\.[0-9]{{1,6}}", "minute": _MINUTE, "date": ""}
 
 
 def utc_now() -> datetime:
@@ -35,10 +40,14 @@ def date_literal(value: date) -> Column:
     return F.lit(value.isoformat()).cast("date")
 
 
-def parse_time(text: ColumnOrName) -> Column:
-    """Read exactly `yyyy-MM-dd HH:mm:ss`, where `T` may replace the space; anything else is null."""
+def parse_time(text: ColumnOrName, forms: Collection[str] = ()) -> Column:
+    """Read exactly `yyyy-MM-dd HH:mm:ss`, where `T` may replace the space; anything else is null.
+
+    `forms` may also allow a `fraction` of up to six digits, a time that ends with the `minute`, or a bare `date`.
+    """
     text = as_column(text)
-    return F.when(text.rlike(_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+    endings = "|".join([_SECOND, *(TIME_FORMS[form] for form in forms)])
+    return F.when(text.rlike(rf"^{_DATE}(?:{endings})\z"), text.try_cast("timestamp_ntz"))
 
 
 def epoch_seconds(time: ColumnOrName) -> Column:

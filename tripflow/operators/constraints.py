@@ -1,16 +1,20 @@
 """Key, not-null and domain rules, which Parquet tables cannot enforce by themselves."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import any_null
 
 
 class ConstraintViolation(ValueError):
-    """Rows were refused because they break a rule of their target."""
+    """Rows were refused because they break a rule of their target. `broken` counts them by rule."""
+
+    def __init__(self, broken: Mapping[str, int]):
+        super().__init__("violated: " + ", ".join(f"{rule} ({rows} rows)" for rule, rows in broken.items()))
+        self.broken = dict(broken)
 
 
 @dataclass(frozen=True)
@@ -52,6 +56,36 @@ def evaluate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def require_passed(report: DataFrame) -> None:
     """Raise unless every rule of a report from `evaluate` passed."""
-    broken = [f"{row.rule} ({row.violations} rows)" for row in report.where(~F.col("passed")).collect()]
-    if broken:
-        raise ConstraintViolation("violated: " + ", ".join(broken))
+    if broken := dict(report.where(~F.col("passed")).select("rule", "violations").collect()):
+        raise ConstraintViolation(broken)
+
+
+def violations(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[Sequence[str]], checks: Mapping[str, Column]
+) -> DataFrame:
+    """How many `rows` could not join `stored` ones, by the first `rule` that each breaks.
+
+    A row must pass all `checks`, and each of its `keys` must be filled, not stored and not that of another
+    row that could be added. Rows are counted by key before anything is joined, so repeats cannot crowd a task.
+    """
+    columns = list(dict.fromkeys(name for key in keys for name in key))
+    conditions = {**checks, **{f"{name} must not be null": F.isnotnull(name) for name in columns}}
+    first_broken = F.coalesce(*(F.when(~holds, rule) for rule, holds in conditions.items()))
+    judged = rows.select(*columns, first_broken.alias("rule"))
+    found = judged.where(F.isnotnull("rule")).select("rule", F.lit(1).alias("rows"))
+    candidates = judged.where(F.isnull("rule"))
+    for key in keys:
+        others = [F.min(name).alias(name) for name in columns if name not in key]
+        taken = stored.select(*key, F.lit(True).alias("is_stored"))
+        groups = candidates.groupBy(*key).agg(F.count("*").alias("rows"), *others).join(taken, list(key), "left")
+        surplus = F.col("rows") - F.isnull("is_stored").cast("int")
+        found = found.union(groups.select(F.lit(f"{', '.join(key)} must be unique"), surplus))
+        candidates = groups.where(F.isnull("is_stored")).select(columns)
+    return found.where(F.col("rows") > 0).groupBy("rule").agg(F.sum("rows").alias("rows"))
+
+
+def refusing_repeats(rows: DataFrame, key: Sequence[str], message: str) -> DataFrame:
+    """The same rows, except that computing them fails if a key occurs twice. Rows grouped by it are not shuffled."""
+    occurrence = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    checked = rows.withColumn("_refusal", F.when(occurrence > 1, F.raise_error(message).cast("boolean")))
+    return checked.where(F.isnull("_refusal")).drop("_refusal")

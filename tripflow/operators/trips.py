@@ -6,6 +6,8 @@
 * A **journey** is a located row, with exact repeats counted once.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +30,14 @@ def computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return rows.select("*", F.inline_outer(F.array(values)))
 
 
-def with_departure(bronze: DataFrame) -> DataFrame:
-    """Add `departure_time`, null where the time is unreadable."""
-    return computed_once(bronze, {"departure_time": parse_time("datetime")})
+def with_departure(bronze: DataFrame, time_forms: Collection[str] = ()) -> DataFrame:
+    """Add `departure_time`, null where the time is unreadable.
+
+    Rows that have the column keep it, so any job can be given rows that were read with further `time_forms`.
+    """
+    if "departure_time" in bronze.columns:
+        return bronze
+    return computed_once(bronze, {"departure_time": parse_time("datetime", time_forms)})
 
 
 def with_points(bronze: DataFrame) -> DataFrame:
@@ -78,11 +85,6 @@ def preference(rows: DataFrame) -> Column:
     return F.struct(feed_rank("feed").alias("feed_rank"), "extracted_at", *position)
 
 
-def unusable_rows(bronze: DataFrame) -> DataFrame:
-    """The rows that cannot become trips, each with its `reason`."""
-    return with_departure(bronze).withColumn("reason", unusable_reason()).where(F.isnotnull("reason"))
-
-
 def usable_rows(bronze: DataFrame) -> DataFrame:
     """Adds `departure_time`."""
     filled = F.isnotnull("region") & F.isnotnull("origin_coord") & F.isnotnull("destination_coord")

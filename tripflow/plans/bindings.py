@@ -6,11 +6,10 @@ from dataclasses import dataclass
 from tripflow.feeds import REQUIRED_FIELDS, TRIP_FIELDS, Feed
 from tripflow.sources.landing import BadHeader
 from tripflow.warehouse.schemas import BRONZE, BRONZE_BY_NAME, LINEAGE, TableSpec
-from tripflow.warehouse.table import FILE_TIME
 
 # Columns that the loader adds. A provider's column of such a name is stored as `provider_<name>`.
 _LINEAGE_COLUMNS = [column.split()[0] for column in LINEAGE.split(",")]
-_LOADER_COLUMNS = {*_LINEAGE_COLUMNS, FILE_TIME, "", "feed", "overlong_line", "target"}
+_LOADER_COLUMNS = {*_LINEAGE_COLUMNS, "", "feed", "overlong_line", "target"}
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """The gold tables: weekly counts per region, the trip fact and the region dimension."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,12 @@ from tripflow.functions.boxes import BOUNDS, box_text, outer_bound
 from tripflow.functions.points import is_point
 from tripflow.functions.times import DAYS_PER_WEEK, date_literal, reporting_week
 from tripflow.operators.constraints import check, evaluate, require_passed
+from tripflow.operators.joins import lookup_join
 from tripflow.operators.regions import region_boxes, with_country
-from tripflow.plans.increments import Increment
+from tripflow.plans.increments import bronze_increment, silver_increment
+from tripflow.sources.scratch import snapshot
 from tripflow.warehouse import Run, Step
-from tripflow.warehouse.schemas import REGION_DIMENSION, SILVER_TRIPS, TRIP_FACT, WEEKLY_STATS
+from tripflow.warehouse.schemas import REGION_DIMENSION, SILVER_TRIPS, TRIP_FACT, WEEKLY_STATS, TableSpec
 
 
 def weekly_counts(trips: DataFrame) -> DataFrame:
@@ -28,39 +31,28 @@ def recount_weeks(trips: DataFrame, changes: DataFrame) -> DataFrame:
     for one yet to be removed. Counting again, rather than adding to the stored figure, is what makes a
     repeated run harmless.
     """
-    changes = _by_week(changes).select(*WEEKLY_STATS.key, "adjustment")
-    weeks = changes.select("week_number", "year").distinct().collect()
-    months = sorted({month for week, year in weeks for month in _months_of_reporting_week(week, year)})
+    key = list(WEEKLY_STATS.key)
+    adjustments = _by_week(changes).groupBy(*key).agg(F.sum("adjustment").alias("trips"))
+    changed = snapshot(adjustments, weeks=F.collect_set(F.array("week_number", "year")))
+    months = sorted({month for week in changed.metrics["weeks"] for month in _months_of_reporting_week(*week)})
     nearby = trips.where(F.col("departure_month").isin([date_literal(month) for month in months]))
-    total = F.sum(F.coalesce("adjustment", F.lit(1)))
-    return (
-        _by_week(nearby)
-        .select(*WEEKLY_STATS.key)
-        .unionByName(changes, allowMissingColumns=True)
-        .groupBy(*WEEKLY_STATS.key)
-        .agg(*_weekly_figures(total), F.count("adjustment").alias("changes"))
-        .where(F.col("changes") > 0)
-        .drop("changes")
-    )
+    stored = lookup_join(_by_week(nearby), changed, key, "left_semi").select(*key, F.lit(1).alias("trips"))
+    return stored.unionByName(changed.rows).groupBy(*key).agg(*_weekly_figures(F.sum("trips")))
 
 
 def refresh_weekly_stats(run: Run, *, incremental: bool = False) -> Step:
     """Upsert the weekly counts of the stored silver trips.
 
-    With `incremental`, only weeks that gained a trip since the last such run are touched.
+    With `incremental`, only the regions and weeks that gained a trip since the last run are touched.
     """
 
-    def work() -> int:
-        trips = run.warehouse.table(SILVER_TRIPS).read(with_file_time=incremental)
-        if not incremental:
+    def count(trips: DataFrame) -> int:
+        if not incremental or run.warehouse.table(WEEKLY_STATS).is_blank():
             return _upsert_weeks(run, weekly_counts(trips))
+        changes = trips.withColumn("adjustment", F.lit(0))
+        return _upsert_weeks(run, recount_weeks(run.warehouse.read(SILVER_TRIPS), changes))
 
-        def recount(new_trips: DataFrame) -> int:
-            return _upsert_weeks(run, recount_weeks(trips, new_trips.withColumn("adjustment", F.lit(0))))
-
-        return Increment(run.warehouse, WEEKLY_STATS.name, trips, "inserted_at").process(recount)
-
-    return run.step(WEEKLY_STATS.name, SILVER_TRIPS.name, work)
+    return _from_silver(run, WEEKLY_STATS, incremental, count)
 
 
 def upsert_weekly_stats(run: Run, trips: DataFrame) -> Step:
@@ -72,16 +64,10 @@ def load_trip_fact(run: Run, *, incremental: bool = False) -> Step:
     """Insert the stored silver trips whose ids the fact lacks."""
 
     def insert(trips: DataFrame) -> int:
-        facts = trips.withColumns(run.stamps("gold"))
-        return run.warehouse.table(TRIP_FACT).insert_absent(facts, trips.select("departure_month"))["count"]
-
-    def work() -> int:
-        trips = run.warehouse.table(SILVER_TRIPS).read(with_file_time=incremental)
-        if incremental:
-            return Increment(run.warehouse, TRIP_FACT.name, trips, "inserted_at").process(insert)
-        return insert(trips)
+        months = [month for (month,) in trips.select("departure_month").distinct().collect()]
+        return run.warehouse.table(TRIP_FACT).insert_absent(trips.withColumns(run.stamps("gold")), months)["count"]
 
-    return run.step(TRIP_FACT.name, SILVER_TRIPS.name, work)
+    return _from_silver(run, TRIP_FACT, incremental, insert)
 
 
 def dimension_rows(boxes: DataFrame, places: DataFrame) -> DataFrame:
@@ -90,11 +76,12 @@ def dimension_rows(boxes: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def refresh_region_dimension(
-    run: Run, bronze: DataFrame, places: DataFrame, *, incremental: bool = False, strict: bool = False
+    run: Run, bronze: DataFrame | None, places: DataFrame, *, incremental: bool = False, strict: bool = False
 ) -> Step:
     """Upsert each region of the cell-phone feed with its country and the box around its origins.
 
-    A malformed origin is left out of the box, or with `strict` fails the step.
+    A malformed origin is left out of the box, or with `strict` fails the step. Without `bronze` the
+    warehouse's own rows are read. With `incremental`, new rows widen the stored boxes.
     """
 
     def vetted(rows: DataFrame) -> DataFrame:
@@ -103,11 +90,13 @@ def refresh_region_dimension(
             require_passed(evaluate(rows.where(F.col("feed") == CELL_PHONE.name), [readable]))
         return rows
 
-    def work() -> int:
+    def write(rows: DataFrame) -> int:
         if incremental:
-            increment = Increment(run.warehouse, REGION_DIMENSION.name, bronze, "extracted_at")
-            return increment.process(lambda rows: grow_region_dimension(run, vetted(rows), places))
-        return _upsert_regions(run, region_boxes(vetted(bronze)), places)
+            return grow_region_dimension(run, vetted(rows), places)
+        return _upsert_regions(run, region_boxes(vetted(rows)), places)
+
+    def work() -> int:
+        return bronze_increment(run.warehouse, REGION_DIMENSION.name, bronze, incremental).process(write)
 
     return run.step(REGION_DIMENSION.name, CELL_PHONE.table_name, work)
 
@@ -124,6 +113,13 @@ def grow_region_dimension(run: Run, new_rows: DataFrame, places: DataFrame) -> i
     return _upsert_regions(run, boxes.where("is_new"), places)
 
 
+def _from_silver(run: Run, target: TableSpec, incremental: bool, write: Callable[[DataFrame], int]) -> Step:
+    def work() -> int:
+        return silver_increment(run.warehouse, target.name, incremental).process(write)
+
+    return run.step(target.name, SILVER_TRIPS.name, work)
+
+
 def _upsert_weeks(run: Run, weeks: DataFrame) -> int:
     return run.warehouse.table(WEEKLY_STATS).upsert(weeks.withColumns(run.stamps("gold")))
 

@@ -1,45 +1,67 @@
-"""Process only what is new, by keeping a high-water mark for each target table."""
+"""Process only what is new to a target table. Progress is noted after the write, so a failed run loses nothing."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import time_literal
 from tripflow.warehouse import Warehouse
-from tripflow.warehouse.table import FILE_TIME
+from tripflow.warehouse.schemas import SILVER_TRIPS
 
+# The job whose progress holds, for each month of silver, the number of the last write to it.
+_SILVER_WRITES = "silver_writes"
 
-class Increment:
-    """The `rows` whose `stamp` is later than a consumer's mark.
-
-    Rows that are stored with a stamp at or before the mark, as in a backfill, need a full run.
 
-    Spark cannot skip Parquet data by a time without a zone, although its plans list such a filter as
-    pushed. So for rows that were read with their `FILE_TIME`, that gets a mark too, and older files are
-    not even opened.
-    """
+@dataclass(frozen=True)
+class Increment:
+    """Rows to work on, and the call that notes them as done."""
 
-    def __init__(self, warehouse: Warehouse, consumer: str, rows: DataFrame, stamp: str):
-        self._warehouse = warehouse
-        self._marked_columns = {consumer: stamp}
-        if mark := warehouse.mark(consumer):
-            rows = rows.where(F.col(stamp) > time_literal(mark))
-        if FILE_TIME in rows.columns:
-            file_reader = f"{consumer}: files"
-            self._marked_columns[file_reader] = FILE_TIME
-            if mark := warehouse.mark(file_reader):
-                rows = rows.where(F.col(FILE_TIME) >= time_literal(mark))
-        self.rows = rows
-
-    def commit(self) -> None:
-        """Advance the marks. Call this after the write, so that a failed run sees the same rows again."""
-        newest = self.rows.agg(*map(F.max, self._marked_columns.values())).first()
-        for consumer, mark in zip(self._marked_columns, newest):
-            self._warehouse.advance_mark(consumer, mark)
+    rows: DataFrame
+    commit: Callable[[], None] = lambda: None
 
     def process(self, write: Callable[[DataFrame], int]) -> int:
         """Hand the rows to `write`, and `commit` if it succeeds."""
         written = write(self.rows)
         self.commit()
         return written
+
+
+def bronze_increment(warehouse: Warehouse, consumer: str, given: DataFrame | None, incremental: bool) -> Increment:
+    """The `given` rows, or else the warehouse's bronze: with `incremental`, the loads that the consumer has not had.
+
+    Loads are told apart by their ids, so their times play no part, and the files of old ones are not even listed.
+    """
+    if given is not None:
+        return Increment(given)
+    loads = warehouse.load_ids() - (warehouse.progress(consumer).keys() if incremental else set())
+    rows = warehouse.bronze(loads if incremental else None)
+    return Increment(rows, partial(warehouse.note_progress, consumer, dict.fromkeys(loads, 1)))
+
+
+def rows_past_mark(warehouse: Warehouse, consumer: str, rows: DataFrame) -> Increment:
+    """The rows extracted after a high-water mark. This suits only an outside table that is filled in that order."""
+    if mark := warehouse.mark(consumer):
+        rows = rows.where(F.col("extracted_at") > time_literal(mark))
+    return Increment(rows, lambda: warehouse.advance_mark(consumer, rows.agg(F.max("extracted_at")).first()[0]))
+
+
+def announce_silver_write(warehouse: Warehouse, months: Iterable[date]) -> int:
+    """The `write_no` for trips that are about to be added to some months."""
+    number = max(warehouse.progress(_SILVER_WRITES).values(), default=0) + 1
+    warehouse.note_progress(_SILVER_WRITES, dict.fromkeys(map(str, months), number))
+    return number
+
+
+def silver_increment(warehouse: Warehouse, consumer: str, incremental: bool) -> Increment:
+    """All silver trips, or with `incremental` those of the writes that the consumer has not had."""
+    silver = warehouse.table(SILVER_TRIPS)
+    writes, done = warehouse.progress(_SILVER_WRITES), warehouse.progress(consumer).get(_SILVER_WRITES)
+    commit = partial(warehouse.note_progress, consumer, {_SILVER_WRITES: max(writes.values(), default=0)})
+    if not incremental or done is None:
+        return Increment(silver.read(), commit)
+    months = [month for month, number in writes.items() if number > done]
+    return Increment(silver.read(months).where(F.col("write_no") > done), commit)

@@ -19,6 +19,7 @@ from tripflow.plans.gold import load_trip_fact, refresh_region_dimension, refres
 from tripflow.plans.ingest import import_bronze
 from tripflow.plans.refresh import build_trip_tables
 from tripflow.plans.region_history import REGION_HISTORY, region_versions
+from tripflow.plans.release import release_rejects, release_report
 from tripflow.plans.rollback import withdraw_deliveries
 from tripflow.plans.silver import count_bad_times, load_silver, step_source
 from tripflow.quality.deliveries import delivery_quality
@@ -41,6 +42,12 @@ class Backfill:
         yield Run(warehouse, self.cutoff), bronze.where(F.col("extracted_at") < time_literal(self.cutoff))
         yield Run(warehouse, self.clock), bronze
 
+    def increments(self, warehouse: Warehouse, bronze: DataFrame) -> Iterator[tuple[Run, DataFrame]]:
+        """Each run, with just the bronze rows that are new to it."""
+        is_early = F.col("extracted_at") < time_literal(self.cutoff)
+        yield Run(warehouse, self.cutoff), bronze.where(is_early)
+        yield Run(warehouse, self.clock), bronze.where(~is_early)
+
 
 BACKFILL = Backfill(cutoff=datetime(2024, 10, 1), clock=datetime(2025, 3, 1))
 
@@ -115,7 +122,7 @@ def weekly_stats_incremental(spark: SparkSession, data_dir: str, backfill: Backf
     warehouse = Warehouse.in_scratch(spark)
     for run, rows in backfill.stages(warehouse, read_bronze(spark, data_dir)):
         previous = checkpoint(warehouse.table(WEEKLY_STATS).read().select(*WEEKLY_STATS.key, "total_trips"))
-        require_success(*load_silver(run, rows, incremental=True))
+        require_success(*load_silver(run, rows, past_mark=True))
         require_success(refresh_weekly_stats(run, incremental=True))
     action = (
         F.when(F.isnull("previous_trips"), "inserted")
@@ -134,7 +141,7 @@ def trip_fact_load(spark: SparkSession, data_dir: str, backfill: Backfill = BACK
     """Copy each stage's new silver trips into the trip fact."""
     warehouse = Warehouse.in_scratch(spark)
     for run, rows in backfill.stages(warehouse, read_bronze(spark, data_dir)):
-        require_success(*load_silver(run, rows, incremental=True), load_trip_fact(run, incremental=True))
+        require_success(*load_silver(run, rows, past_mark=True), load_trip_fact(run, incremental=True))
     return warehouse.read(TRIP_FACT).drop("departure_month")
 
 
@@ -162,6 +169,15 @@ def delivery_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return withdraw_deliveries(Run(warehouse), delivery_quality(warehouse.bronze()).where(~F.col("passed")))
 
 
+def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, mend and release its rejects, and tell what became of each."""
+    warehouse = Warehouse.in_scratch(spark)
+    bronze = read_bronze(spark, data_dir)
+    build_trip_tables(Run(warehouse), bronze)
+    require_success(*release_rejects(Run(warehouse), bronze))
+    return release_report(warehouse, bronze)
+
+
 def silver_compaction(spark: SparkSession, data_dir: str, backfill: Backfill = BACKFILL) -> DataFrame:
     """Merge the small files that late trips add to old months of silver, and compare each month's layout."""
     warehouse = _silver_in_stages(spark, data_dir, backfill)
@@ -179,5 +195,5 @@ def silver_compaction(spark: SparkSession, data_dir: str, backfill: Backfill = B
 def _silver_in_stages(spark: SparkSession, data_dir: str, backfill: Backfill) -> Warehouse:
     warehouse = Warehouse.in_scratch(spark)
     for run, rows in backfill.stages(warehouse, read_bronze(spark, data_dir)):
-        require_success(*load_silver(run, rows, incremental=True))
+        require_success(*load_silver(run, rows, past_mark=True))
     return warehouse

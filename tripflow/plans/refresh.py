@@ -1,5 +1,6 @@
 """The whole refresh: landing files to bronze, then silver, then the three gold tables."""
 
+from collections.abc import Collection
 from datetime import datetime
 from functools import partial
 
@@ -24,27 +25,29 @@ def refresh(
     binding: Binding = BY_POSITION,
     incremental: bool = False,
     strict: bool = False,
+    time_forms: Collection[str] = (),
 ) -> list[Step]:
     """Bring the warehouse up to date and return the logged steps in the order they ran.
 
     A failed step does not stop the later ones, and the next refresh catches up on it. `incremental`
-    makes every step read only what was stored since its last success, which needs a `clock` that
-    advances from run to run. `strict` lets one unreadable time fail its feed, and one malformed cell-phone
-    origin the dimension, instead of setting those rows aside.
+    makes every step read only what was stored since its last success. `strict` lets one unreadable time
+    fail its feed, and one malformed cell-phone origin the dimension, instead of setting those rows aside.
+    `time_forms` are further forms of time to accept.
     """
     run = Run(warehouse.setup(), clock)
     ingested = ingest_landing(run, landing, archive, binding)
-    return ingested + build_layers(run, places, incremental=incremental, strict=strict)
+    return ingested + build_layers(run, places, incremental=incremental, strict=strict, time_forms=time_forms)
 
 
-def build_layers(run: Run, places: DataFrame, *, incremental: bool = False, strict: bool = False) -> list[Step]:
+def build_layers(
+    run: Run, places: DataFrame, *, incremental: bool = False, strict: bool = False, time_forms: Collection[str] = ()
+) -> list[Step]:
     """Derive silver and gold from the stored bronze tables."""
-    bronze = run.warehouse.bronze(with_file_time=incremental)
     return [
-        *load_silver(run, bronze, incremental=incremental, strict=strict),
+        *load_silver(run, incremental=incremental, strict=strict, time_forms=time_forms),
         refresh_weekly_stats(run, incremental=incremental),
         load_trip_fact(run, incremental=incremental),
-        refresh_region_dimension(run, bronze, places, incremental=incremental, strict=strict),
+        refresh_region_dimension(run, None, places, incremental=incremental, strict=strict),
     ]
 
 

@@ -1,6 +1,6 @@
 """Withdraw deliveries after they were loaded, and correct every layer as if they had never come."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,8 +12,9 @@ from tripflow.functions.times import time_literal
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.keyed import absent_from, upserted
 from tripflow.operators.regions import region_boxes
-from tripflow.operators.trips import DELIVERY_KEY, usable_rows
+from tripflow.operators.trips import DELIVERY_KEY, usable_rows, with_departure
 from tripflow.plans.gold import recount_weeks
+from tripflow.plans.origins import journey_origins
 from tripflow.plans.silver import silver_rows
 from tripflow.session import side_by_side
 from tripflow.sources.scratch import Snapshot, checkpoint, snapshot
@@ -22,9 +23,11 @@ from tripflow.warehouse.run_log import require_success
 from tripflow.warehouse.schemas import (
     BRONZE,
     BRONZE_BY_NAME,
+    JOURNEY_ORIGINS,
     OVERLONG_LINES,
     REGION_DIMENSION,
     REJECTED_TRIPS,
+    RELEASED_ROWS,
     SILVER_TRIPS,
     TRIP_FACT,
     WEEKLY_STATS,
@@ -35,16 +38,16 @@ from tripflow.warehouse.table import Table
 ROLLBACK_SOURCE = "Rollback"
 
 
-def withdraw_deliveries(run: Run, deliveries: DataFrame) -> DataFrame:
+def withdraw_deliveries(run: Run, deliveries: DataFrame, time_forms: Collection[str] = ()) -> DataFrame:
     """Take the deliveries given by `feed` and `extracted_at` out of the warehouse.
 
     Returns one row per silver trip that came from them: it is `replaced` by the best remaining report
     of its similarity key, or `deleted` if there is none. Only affected partitions are rewritten.
 
     Gold is corrected first and bronze last. Each table is thus worked out from layers that still hold
-    the deliveries, and after a failure the same call finishes the job.
+    the deliveries, and after a failure the same call finishes the job. `time_forms` are those of the loads.
     """
-    rollback = _Rollback(run, snapshot(deliveries.select(*DELIVERY_KEY).distinct()))
+    rollback = _Rollback(run, snapshot(deliveries.select(*DELIVERY_KEY).distinct()), time_forms)
     rollback.apply()
     old = rollback.lost.rows.select("similarity_key", "region", F.col("row_id").alias("old_row_id"))
     new = rollback.successors.select("similarity_key", F.col("row_id").alias("new_row_id"))
@@ -55,14 +58,16 @@ def withdraw_deliveries(run: Run, deliveries: DataFrame) -> DataFrame:
 class _Rollback:
     """The `lost` trips and their `successors`, and one correction per table that returns its row count."""
 
-    def __init__(self, run: Run, withdrawn: Snapshot):
+    def __init__(self, run: Run, withdrawn: Snapshot, time_forms: Collection[str]):
         self._run = run
         self._warehouse = run.warehouse
         self._withdrawn = withdrawn
-        self._remaining = self._kept(self._warehouse.bronze())
+        self._remaining = with_departure(self._kept(self._warehouse.bronze()), time_forms)
         silver = self._warehouse.table(SILVER_TRIPS)
         self.lost = silver.stage(self._taken(silver.read()))
-        keyed = usable_rows(self._remaining).withColumn("similarity_key", similarity_key())
+        mended = with_departure(self._kept(self._warehouse.table(RELEASED_ROWS).read()))
+        candidates = self._remaining.unionByName(mended, allowMissingColumns=True)
+        keyed = usable_rows(candidates).withColumn("similarity_key", similarity_key())
         reports = lookup_join(keyed, self.lost.rows.select("similarity_key"), ["similarity_key"], "left_semi")
         self.successors = checkpoint(silver_rows(run, reports.select(self._remaining.columns)))
 
@@ -73,7 +78,9 @@ class _Rollback:
                 TRIP_FACT: self._correct_trips,
                 REGION_DIMENSION: self._correct_regions,
                 REJECTED_TRIPS: self._remove_rows,
+                RELEASED_ROWS: self._remove_rows,
                 OVERLONG_LINES: self._remove_rows,
+                JOURNEY_ORIGINS: lambda table: table.replace(journey_origins(self._remaining), table.partitions()),
             }
         )
         self._correct({SILVER_TRIPS: self._correct_trips})

@@ -1,36 +1,56 @@
 """Merge the feeds into silver: one trip per similarity key, over all history."""
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.feeds import FEEDS, Feed
-from tripflow.functions.keys import trip_id
-from tripflow.functions.times import month_start, parse_time
-from tripflow.operators.trips import has_bad_time, silver_trips, unusable_rows, with_departure
-from tripflow.plans.increments import Increment
-from tripflow.session import side_by_side
+from tripflow.functions.keys import prefix_cell, trip_id
+from tripflow.functions.times import day_of, month_start
+from tripflow.operators.trips import has_bad_time, silver_trips, unusable_reason, with_departure
+from tripflow.plans.increments import announce_silver_write, bronze_increment, rows_past_mark
+from tripflow.sources.scratch import Snapshot, snapshot
 from tripflow.warehouse import Run, Step, Warehouse
 from tripflow.warehouse.run_log import Outcome, attempt, isolating_failures
-from tripflow.warehouse.schemas import REJECTED_TRIPS, SILVER_TRIPS
+from tripflow.warehouse.schemas import REJECTED_TRIPS, RELEASED_ROWS, SILVER_TRIPS
 
 # The load of rows that were handed over directly instead of being read from the bronze tables.
 DIRECT_LOAD = "direct"
 
 
-def load_silver(run: Run, bronze: DataFrame, *, incremental: bool = False, strict: bool = False) -> list[Step]:
+def load_silver(
+    run: Run,
+    bronze: DataFrame | None = None,
+    *,
+    incremental: bool = False,
+    past_mark: bool = False,
+    strict: bool = False,
+    time_forms: Collection[str] = (),
+) -> list[Step]:
     """Insert the trips that silver lacks and quarantine the unusable rows, logging one step per feed.
 
-    A stored trip is never replaced. The feeds are merged in one pass; if that fails they are tried
-    separately, so that one broken feed does not hold up the others.
+    A stored trip is never replaced. The rows are read and parsed once, for all feeds together; if that
+    fails the feeds are tried separately, so that a broken one does not hold up the others.
 
-    `incremental` looks only at rows extracted after the last run that succeeded for all feeds.
-    `strict` fails a whole feed that has an unreadable time, instead of quarantining that row.
+    Without `bronze` the warehouse's own tables are read, and with `incremental` only the loads that no run
+    has yet merged for all feeds. Rows that are given are all taken, or with `past_mark` those extracted
+    after the last such run's. `strict` fails a whole feed that has an unreadable time, instead of
+    quarantining that row. `time_forms` names further forms of time to accept, from `TIME_FORMS`.
     """
+
+    def work() -> dict[Feed, Outcome]:
+        increment = bronze_increment(run.warehouse, SILVER_TRIPS.name, bronze, incremental)
+        if past_mark:
+            increment = rows_past_mark(run.warehouse, SILVER_TRIPS.name, increment.rows)
+        outcomes = _merge_feeds(run, with_departure(increment.rows, time_forms), strict)
+        if not any(isinstance(outcome, Exception) for outcome in outcomes.values()):
+            # The trips are stored. If noting that fails, the next run merely finds them again.
+            attempt(increment.commit)
+        return outcomes
+
     opened = run.open((SILVER_TRIPS.name, step_source(feed)) for feed in FEEDS)
-    outcomes = attempt(_merge_new_rows if incremental else _merge_feeds, run, bronze, strict)
+    outcomes = attempt(work)
     if isinstance(outcomes, Exception):
         outcomes = dict.fromkeys(FEEDS, outcomes)
     return run.close(opened, (outcomes[feed] for feed in FEEDS))
@@ -41,18 +61,26 @@ def step_source(feed: Feed) -> str:
     return f"Step: {feed.table_name}"
 
 
-def silver_rows(run: Run, bronze: DataFrame) -> DataFrame:
+def silver_rows(run: Run, bronze: DataFrame, write_no: int | None = None) -> DataFrame:
     """The preferred row of each similarity key, in the columns of the silver table."""
     trip = ["region", "origin_geohash", "destination_geohash", "departure_time", "datasource"]
     trips = silver_trips(_with_load_id(bronze), *trip, "feed", "extracted_at", "load_id", "row_id")
-    derived = {"trip_id": trip_id("similarity_key"), "departure_month": month_start("departure_time")}
+    derived = {
+        "trip_id": trip_id("similarity_key"),
+        "write_no": F.lit(write_no).cast("long"),
+        "departure_month": month_start("departure_time"),
+    }
     return trips.withColumns(derived | run.stamps("silver"))
 
 
 def quarantine_unusable(warehouse: Warehouse, bronze: DataFrame) -> int:
     """Store the rows that cannot become trips with their reasons, each once. Returns how many were new."""
-    dated = _with_load_id(bronze).withColumn("load_month", month_start("extracted_at"))
-    return warehouse.table(REJECTED_TRIPS).insert_absent(unusable_rows(dated), dated.select("load_month"))["count"]
+    return _quarantine(warehouse, _judged(with_departure(bronze).where(F.isnotnull(unusable_reason()))))
+
+
+def insert_trips(run: Run, usable: DataFrame) -> int:
+    """Insert the trips of some usable rows, without logging. Returns how many silver lacked."""
+    return _insert_trips(run, _judged(with_departure(usable)))["count"]
 
 
 def count_bad_times(bronze: DataFrame, feeds: Sequence[Feed] = FEEDS) -> dict[Feed, int]:
@@ -61,31 +89,51 @@ def count_bad_times(bronze: DataFrame, feeds: Sequence[Feed] = FEEDS) -> dict[Fe
     return dict(zip(feeds, bad.agg(*map(_rows_of, feeds)).first()))
 
 
-def _merge_new_rows(run: Run, bronze: DataFrame, strict: bool) -> dict[Feed, Outcome]:
-    increment = Increment(run.warehouse, SILVER_TRIPS.name, bronze, "extracted_at")
-    outcomes = _merge_feeds(run, increment.rows, strict)
-    if not any(isinstance(outcome, Exception) for outcome in outcomes.values()):
-        increment.commit()
-    return outcomes
-
-
 def _merge_feeds(run: Run, bronze: DataFrame, strict: bool) -> dict[Feed, Outcome]:
     def merge(feeds: Sequence[Feed]) -> dict[Feed, int]:
         # Rows of unknown feeds have no step of their own, so they only come along with all the others.
-        rows = bronze if len(feeds) == len(FEEDS) and not strict else _of_feeds(bronze, feeds)
-        jobs = partial(_insert_trips, run, rows), partial(quarantine_unusable, run.warehouse, rows)
-        inserted, _ = side_by_side(run.warehouse.spark, *jobs)
+        rows = _judged(bronze if len(feeds) == len(FEEDS) and not strict else _of_feeds(bronze, feeds))
+        # The trips go last, so that an attempt which fails has stored none and the next one counts them.
+        _quarantine(run.warehouse, rows)
+        inserted = _insert_trips(run, rows)
         return {feed: inserted[feed.name] for feed in feeds}
 
     refused = _time_failures(bronze) if strict else {}
     return refused | isolating_failures([feed for feed in FEEDS if feed not in refused], merge)
 
 
-def _insert_trips(run: Run, bronze: DataFrame) -> dict[str, int]:
-    # A key includes its hour, so it can only be stored in the month of its departure.
-    months = bronze.select(month_start(parse_time("datetime")))
+def _judged(bronze: DataFrame) -> Snapshot:
+    """The one pass over rows `with_departure`: each with its `reason` if unusable, and the dates that they touch.
+
+    Of a usable row's texts only as much is kept as goes into its trip.
+    """
+    rows = _with_load_id(bronze).withColumns({"reason": unusable_reason(), "load_month": month_start("extracted_at")})
+    is_usable = F.isnull("reason")
+    needed = {name: prefix_cell(name) for name in ("origin_coord", "destination_coord")} | {"datetime": None}
+    slim = rows.withColumns({name: F.when(is_usable, part).otherwise(F.col(name)) for name, part in needed.items()})
+    return snapshot(
+        slim.drop("inserted_at", "layer", "source_file"),
+        days=F.collect_set(F.when(is_usable, F.unix_date(day_of("departure_time")))),
+        months=F.collect_set(F.when(is_usable, month_start("departure_time"))),
+        load_months=F.collect_set(F.when(~is_usable, F.col("load_month"))),
+    )
+
+
+def _quarantine(warehouse: Warehouse, judged: Snapshot) -> int:
+    rejects, months = judged.rows.where(F.isnotnull("reason")), judged.metrics["load_months"]
+    released = warehouse.table(RELEASED_ROWS)
+    if not released.is_blank():
+        rejects = rejects.join(released.read(months), list(REJECTED_TRIPS.key), "left_anti")
+    return warehouse.table(REJECTED_TRIPS).insert_absent(rejects, months)["count"]
+
+
+def _insert_trips(run: Run, judged: Snapshot) -> dict[str, int]:
+    # A key includes its hour, so only the trips stored for the same day can have it.
+    same_day = F.expr(f"unix_date(date(departure_time)) IN ({', '.join(map(str, judged.metrics['days'] or [0]))})")
+    months = judged.metrics["months"]
+    trips = silver_rows(run, judged.rows, announce_silver_write(run.warehouse, months))
     per_feed = {feed.name: _rows_of(feed) for feed in FEEDS}
-    return run.warehouse.table(SILVER_TRIPS).insert_absent(silver_rows(run, bronze), months, **per_feed)
+    return run.warehouse.table(SILVER_TRIPS).insert_absent(trips, months, same_day, **per_feed)
 
 
 def _time_failures(bronze: DataFrame) -> dict[Feed, Outcome]:

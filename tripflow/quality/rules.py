@@ -62,7 +62,7 @@ def write_guarded(run: Run, writes: Sequence[GuardedWrite]) -> DataFrame:
     def append(number: int, write: GuardedWrite) -> int:
         require_passed(report.where(F.col("write") == number))
         table = run.warehouse.table(TableSpec(write.table_name, write.rows.schema.toNullable().toDDL()))
-        return table.append(write.rows)["count"]
+        return table.append(write.rows)
 
     for number, write in enumerate(writes):
         run.step(write.table_name, None, partial(append, number, write))

@@ -1,14 +1,17 @@
 """Requests for the weekly average of an area, given by a region and a bounding box."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.boxes import parse_box
+from tripflow.functions.boxes import box_contains, box_literal, parse_box
+from tripflow.functions.points import make_point
 from tripflow.functions.times import DAYS_PER_WEEK, week_start
 from tripflow.operators.box_counts import BoxCounter
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.trips import computed_once
 from tripflow.sources.scratch import checkpoint
+from tripflow.warehouse import Warehouse
+from tripflow.warehouse.schemas import JOURNEY_ORIGINS
 
 
 def parse_areas(requests: DataFrame) -> DataFrame:
@@ -25,10 +28,27 @@ def area_averages(journeys: DataFrame, requests: DataFrame) -> DataFrame:
     areas = parse_areas(requests)
     origins = checkpoint(journeys.select("region", F.col("origin").alias("point"), "departure_time"))
     counts = BoxCounter(areas.where("valid"), ["region"]).count(origins).select("area_id", "points")
-    span = F.datediff(week_start(F.max("departure_time")), week_start(F.min("departure_time"))) / DAYS_PER_WEEK + 1
-    spans = origins.groupBy("region").agg(span.cast("long").alias("weeks"))
+    spans = origins.groupBy("region").agg(_weeks_spanned("departure_time").alias("weeks"))
     answered = lookup_join(areas, spans, ["region"], "left").join(counts, "area_id", "left")
     trips, weeks = (F.when(F.col("valid"), F.zeroifnull(name)) for name in ("points", "weeks"))
     return answered.select(
         "area_id", "valid", trips.alias("trips"), weeks.alias("weeks"), F.try_divide(trips, weeks).alias("weekly_avg")
     )
+
+
+def area_average(warehouse: Warehouse, region: str, box: str) -> DataFrame:
+    """One row of `trips`, `weeks` and `weekly_avg` for one area, from what `load_journey_origins` has stored.
+
+    A malformed or inverted box raises `ValueError`. An unknown region has no trips, no weeks and no average.
+    """
+    is_inside = box_contains(box_literal(box), make_point("lon", "lat"))
+    return (
+        warehouse.read(JOURNEY_ORIGINS)
+        .where(F.col("region") == region)
+        .agg(F.count_if(is_inside).alias("trips"), F.coalesce(_weeks_spanned("week_start"), F.lit(0)).alias("weeks"))
+        .withColumn("weekly_avg", F.try_divide("trips", "weeks"))
+    )
+
+
+def _weeks_spanned(time: str) -> Column:
+    return (F.datediff(week_start(F.max(time)), week_start(F.min(time))) / DAYS_PER_WEEK + 1).cast("long")

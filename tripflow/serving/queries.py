@@ -3,15 +3,19 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.operators.trips import journeys, silver_trips
 from tripflow.plans.gold import refresh_region_dimension, upsert_weekly_stats, weekly_counts
-from tripflow.serving.areas import area_averages
+from tripflow.plans.origins import load_journey_origins
+from tripflow.plans.queries import BACKFILL
+from tripflow.serving.areas import area_average, area_averages
 from tripflow.serving.misses import missed_requests
 from tripflow.serving.stats import answer_requests, known_at_request_time, region_week_stats
 from tripflow.serving.status import latest_statuses, list_steps, with_duration
 from tripflow.session import side_by_side
 from tripflow.sources.datasets import read_bronze, read_log_events, read_places, read_table
+from tripflow.sources.scratch import combined, snapshot
 from tripflow.warehouse import Run, Warehouse
 from tripflow.warehouse.run_log import require_success
 from tripflow.warehouse.schemas import INGESTION_LOGS, LOG_EVENTS
@@ -45,6 +49,18 @@ def area_weekly_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_averages(journeys(read_bronze(spark, data_dir)), read_table(spark, data_dir, "area_requests"))
 
 
+def stored_area_lookup(
+    spark: SparkSession, data_dir: str, region: str = "Velmorrath", box: str = "41.25,4.35,41.35,4.49"
+) -> DataFrame:
+    """Load the journeys' origins in two stages, and after each ask the stored table about one area."""
+    warehouse, answers = Warehouse.in_scratch(spark), []
+    for run_no, (run, rows) in enumerate(BACKFILL.increments(warehouse, read_bronze(spark, data_dir)), 1):
+        require_success(load_journey_origins(run, rows))
+        answer = area_average(Warehouse(spark, warehouse.root), region, box)
+        answers.append(snapshot(answer.select(F.lit(run_no).alias("run_no"), "*")))
+    return combined(answers)
+
+
 def latest_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the status of each table's latest load."""
     return latest_statuses(read_log_events(spark, data_dir))
@@ -54,7 +70,7 @@ def run_log_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import a run log into the audit layer, and read one current row per step from its catalog view."""
     warehouse = Warehouse.in_scratch(spark, with_catalog=True)
     log = warehouse.table(LOG_EVENTS)
-    log.append(read_log_events(spark, data_dir))
+    log.append_unchecked(read_log_events(spark, data_dir))
     warehouse.catalog.register(LOG_EVENTS, log.location)
     warehouse.catalog.register_ingestion_logs()
     return with_duration(spark.table(warehouse.catalog.name_of(INGESTION_LOGS)))

@@ -7,6 +7,7 @@ from tripflow.functions.documents import json_document
 from tripflow.functions.times import time_text
 from tripflow.operators.ordered import first_rows
 from tripflow.operators.steps import current_steps, duration_micros
+from tripflow.session import BROADCAST_ROWS
 from tripflow.warehouse.schemas import WEEKLY_STATS
 
 STEP_COLUMNS = (
@@ -40,8 +41,13 @@ def latest_statuses(events: DataFrame) -> DataFrame:
 
 
 def latest_status(events: DataFrame, table_name: str = WEEKLY_STATS.name) -> DataFrame:
-    """`latest_statuses` for one table; no row if it was never loaded."""
-    return latest_statuses(events).where(F.col("table_name") == table_name)
+    """`latest_statuses` for one table; no row if it was never loaded. Only steps that name it are folded."""
+    is_own = F.col("table_name") == table_name
+    # A later write may name another table, so the steps are chosen by their ids and then folded whole.
+    own_steps = events.where(is_own).select("log_id").distinct()
+    is_small = own_steps.count() <= BROADCAST_ROWS.of(events.sparkSession)
+    writes = events.join(F.broadcast(own_steps) if is_small else own_steps, "log_id", "left_semi")
+    return latest_statuses(writes).where(is_own)
 
 
 def with_duration(steps: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripflow.functions.times import time_literal
-from tripflow.operators.keyed import absent_from, first_per_key, upserted
+from tripflow.functions.times import month_start, time_literal
+from tripflow.operators.keyed import absent_from, upserted
 from tripflow.operators.steps import FAIL, PROCESSING, SUCCESS, has_status
 from tripflow.sources.scratch import snapshot
 from tripflow.streaming.sinks import Sink
@@ -16,19 +16,17 @@ from tripflow.warehouse.schemas import TableSpec
 
 STEP_TIMEOUT = timedelta(minutes=30)
 
-STATUS_FEED = TableSpec(
-    "audit.status_feed",
-    "table_name string, log_id string, last_event string, last_execution_on timestamp_ntz, batch_id bigint",
-)
+_STATUS = "table_name string, log_id string, last_event string, last_execution_on timestamp_ntz"
+STATUS_FEED = TableSpec("audit.status_feed", f"{_STATUS}, batch_id bigint")
+# The last row of the feed for each table.
+CURRENT_STATUSES = TableSpec("audit.current_statuses", _STATUS)
 
 _STEP = "log_id string, table_name string, started_at timestamp_ntz, closed_at timestamp_ntz"
-# The steps that time alone can make late, and the one that started last, which tells what time it is.
+# The steps that time alone can yet make late, and the one that started last, which tells what time it is.
 WATCHED_STEPS = TableSpec(
     "audit.watched_steps", f"{_STEP}, was_opened boolean, last_start timestamp_ntz", key=("log_id",)
 )
-STEP_ALERTS = TableSpec("audit.step_alerts", f"{_STEP}, alert string", key=("log_id",))
-
-_STATUS = ["log_id", "last_event", "last_execution_on"]
+STEP_ALERTS = TableSpec("audit.step_alerts", f"{_STEP}, alert string, month date", ("log_id",), partition_by="month")
 
 
 def publish_statuses(events: DataFrame, sink: Sink) -> StreamingQuery:
@@ -40,23 +38,33 @@ def publish_statuses(events: DataFrame, sink: Sink) -> StreamingQuery:
     newest = F.max_by(status, F.struct("execution_start", "log_id", "event_id"))
     statuses = events.groupBy("table_name").agg(newest.alias("status")).select("table_name", "status.*")
 
+    is_first_batch = True
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.subtract(published_statuses(sink.warehouse))
-        sink.warehouse.table(STATUS_FEED).append(changed.withColumn("batch_id", F.lit(batch_id)))
+        nonlocal is_first_batch
+        feed, current = sink.warehouse.table(STATUS_FEED), sink.warehouse.table(CURRENT_STATUSES)
+        changed = snapshot(batch.subtract(current.read()))
+        if changed.count:
+            # Only the first batch after a start can be one that was published before a crash.
+            if not is_first_batch or feed.read().where(F.col("batch_id") == batch_id).isEmpty():
+                feed.append(changed.rows.withColumn("batch_id", F.lit(batch_id)))
+            current.replace(upserted(current.read(), changed.rows, ["table_name"]))
+        is_first_batch = False
 
     return sink.start_aggregate("status-feed", statuses, write)
 
 
 def published_statuses(warehouse: Warehouse) -> DataFrame:
     """The last status published for each table."""
-    return first_per_key(warehouse.table(STATUS_FEED).read(), ["table_name"], _STATUS, -F.col("batch_id"))
+    return warehouse.table(CURRENT_STATUSES).read()
 
 
 def watch_steps(events: DataFrame, sink: Sink, timeout: timedelta = STEP_TIMEOUT) -> StreamingQuery:
     """Keep a table of the steps that are `hung`, `overran` or were `never_opened`.
 
     Spark's state pairs the writes of each step. A batch judges anew the steps that it changed and those
-    still open, so a late write alters or withdraws an alert. The present is the latest start in the log.
+    still open, so a late write alters or withdraws an alert. Only their months of the table are rewritten.
+    The present is the latest start in the log.
     """
     steps = events.groupBy("log_id").agg(
         F.max_by("table_name", "event_id").alias("table_name"),
@@ -68,14 +76,18 @@ def watch_steps(events: DataFrame, sink: Sink, timeout: timedelta = STEP_TIMEOUT
 
     def write(changed: DataFrame, _: int) -> None:
         watched, alerts = sink.warehouse.table(WATCHED_STEPS), sink.warehouse.table(STEP_ALERTS)
-        due = snapshot(upserted(watched.read(), changed, ["log_id"]), now=F.max("last_start"))
+        # A late write can move a step's start back, so an earlier alert lies somewhere in this span of months.
+        span = F.sequence(month_start("started_at"), month_start("last_start"), F.expr("INTERVAL 1 MONTH"))
+        months = F.array_distinct(F.flatten(F.collect_set(span))).cast("array<string>")
+        due = snapshot(upserted(watched.read(), changed, ["log_id"]), now=F.max("last_start"), months=months)
         if not due.count:
             return
-        now = due.metrics["now"]
-        standing = absent_from(alerts.read(), due.rows, ["log_id"])
-        raised = due.rows.withColumn("alert", _alert(now, timeout)).where(F.isnotnull("alert"))
-        alerts.replace(standing.unionByName(raised.select(standing.columns)))
-        watched.replace(due.rows.where(F.isnull("closed_at") | (F.col("last_start") == time_literal(now))))
+        now, touched = due.metrics["now"], due.metrics["months"]
+        judged = due.rows.withColumns({"alert": _alert(now, timeout), "month": month_start("started_at")})
+        standing = absent_from(alerts.read(touched), judged, ["log_id"])
+        alerts.replace(standing.unionByName(judged.where(F.isnotnull("alert")).select(standing.columns)), touched)
+        may_yet_hang = F.isnull("closed_at") & ~F.col("alert").eqNullSafe("hung")
+        watched.replace(judged.where(may_yet_hang | (F.col("last_start") == time_literal(now))))
 
     return sink.start_aggregate("step-alerts", steps, write)
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripflow.functions.keys import content_digest
-from tripflow.functions.points import distance_km
-from tripflow.functions.times import day_of, month_start, week_start
+from tripflow.functions.points import distance_km, make_point
+from tripflow.functions.times import day_of, month_start
 from tripflow.operators.box_counts import BoxCounter
 from tripflow.operators.keyed import absent_from
-from tripflow.operators.trips import JOURNEY_KEY, journeys, located_rows, usable_rows
+from tripflow.operators.trips import located_rows, usable_rows
+from tripflow.plans.origins import journey_origins
 from tripflow.serving.areas import parse_areas
 from tripflow.session import side_by_side
 from tripflow.sources.scratch import snapshot
@@ -118,13 +118,8 @@ def maintain_provider_sessions(bronze: DataFrame, sink: Sink) -> StreamingQuery:
 
 
 def _journey_origins(bronze: DataFrame) -> DataFrame:
-    return journeys(bronze).select(
-        content_digest(*JOURNEY_KEY).alias("journey"),
-        "region",
-        F.col("origin").alias("point"),
-        week_start("departure_time").alias("week_start"),
-        month_start("departure_time").alias("month"),
-    )
+    origins = journey_origins(bronze).withColumnRenamed("departure_month", "month")
+    return origins.withColumn("point", make_point("lon", "lat")).drop("lon", "lat")
 
 
 def _merged_spans(spans: DataFrame, provider: list[str]) -> DataFrame:

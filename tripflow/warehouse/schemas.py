@@ -1,9 +1,10 @@
 """Names, columns and partitioning of the warehouse's tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from tripflow.feeds import FEEDS, TRIP_FIELDS
 from tripflow.functions.boxes import BOUNDS
+from tripflow.operators.steps import FAIL, PROCESSING, SUCCESS
 
 
 @dataclass(frozen=True)
@@ -11,7 +12,8 @@ class TableSpec:
     """A table called `<layer>.<name>`. `key` columns must be filled and identify a row.
 
     The column that it is partitioned by comes last, as Spark reads it. An `evolving` table also shows any
-    further columns found in its files.
+    further columns found in its files. `other_keys` identify a row as well, no row may make one of the SQL
+    `checks` false, and files are `sorted_by` the columns that readers filter on.
     """
 
     name: str
@@ -19,6 +21,13 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     evolving: bool = False
+    other_keys: tuple[tuple[str, ...], ...] = ()
+    checks: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
+
+    @property
+    def keys(self) -> list[tuple[str, ...]]:
+        return [key for key in (self.key, *self.other_keys) if key]
 
     @property
     def layer(self) -> str:
@@ -45,13 +54,15 @@ OVERLONG_LINES = TableSpec(
     "bronze.overlong_lines", f"feed string, overlong_line string, {LINEAGE}", partition_by="load_id"
 )
 
+# `write_no` counts the loads of this table, and tells the gold tables which trips are new to them.
 SILVER_TRIPS = TableSpec(
     "silver.trips_events",
     "trip_id string, region string, origin_geohash string, destination_geohash string, "
     "departure_time timestamp_ntz, datasource string, similarity_key string, inserted_at timestamp_ntz, "
     "layer string, feed string, extracted_at timestamp_ntz, load_id string, row_id bigint, "
-    "departure_month date",
+    "write_no bigint, departure_month date",
     key=("similarity_key",),
+    other_keys=(("trip_id",),),
     partition_by="departure_month",
 )
 
@@ -63,6 +74,18 @@ REJECTED_TRIPS = TableSpec(
     partition_by="load_month",
 )
 
+# Rejects that could be mended, with their fields as mended. They no longer count as quarantined.
+RELEASED_ROWS = replace(REJECTED_TRIPS, name="silver.released_rows")
+
+# Where each journey starts, which silver's coarse cells cannot tell. `journey` is a digest of what defines it.
+JOURNEY_ORIGINS = TableSpec(
+    "silver.journey_origins",
+    "journey binary, region string, lat double, lon double, week_start date, departure_month date",
+    key=("journey",),
+    partition_by="departure_month",
+    sorted_by=("region", "lat"),
+)
+
 TRIP_FACT = TableSpec(
     "gold.events_fact",
     f"trip_id string, origin_geohash string, destination_geohash string, region string, {_GOLD_STAMPS}, "
@@ -89,6 +112,7 @@ LOG_EVENTS = TableSpec(
     "event_id bigint, log_id string, run_id bigint, table_name string, source_file string, "
     "execution_start timestamp_ntz, execution_end timestamp_ntz, status string, records_inserted bigint, "
     "error_message string",
+    checks=(f"status IN ('{PROCESSING}', '{SUCCESS}', '{FAIL}')",),
 )
 
 HIGH_WATER_MARKS = TableSpec("audit.high_water_marks", "consumer string, mark timestamp_ntz")

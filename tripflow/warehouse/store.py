@@ -1,6 +1,7 @@
 """All tables of one warehouse, under one root folder."""
 
 import uuid
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import reduce
 from typing import Self
@@ -29,6 +30,7 @@ class Warehouse:
         self._fs = FileSystem(spark, root)
         self.root = self._fs.qualified(root)
         self.catalog = None if catalog_prefix is None else Catalog(spark, self.root, catalog_prefix)
+        self._own_files: dict[str, set[str]] = {}
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, with_catalog: bool = False) -> Self:
@@ -48,23 +50,31 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """A table that is ready to be written."""
-        table = Table(self.spark, self._fs, self.root, spec, self.catalog)
+        table = Table(self.spark, self._fs, self.root, spec, self.catalog, self._own_files)
         table.prepare()
         return table
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The rows of an existing table. This changes nothing on disk, so any number of readers may use it."""
-        return Table(self.spark, self._fs, self.root, spec, None).read()
+        """The rows of an existing table. This changes nothing on disk, so any number of readers may use it.
 
-    def bronze(self, with_file_time: bool = False) -> DataFrame:
-        """The bronze tables stacked, with each row's `feed`. A filter on it skips the other feeds' tables."""
+        In the midst of a swap it raises `UnfinishedSwap`, and never shows a part of the table as all of it.
+        """
+        return Table(self.spark, self._fs, self.root, spec, None, {}).read()
+
+    def load_ids(self) -> set[str]:
+        """The loads that bronze holds."""
+        specs = [*schemas.BRONZE.values(), schemas.BRONZE_BY_NAME]
+        return {load_id for spec in specs for load_id in self.table(spec).partitions()}
+
+    def bronze(self, load_ids: Collection[str] | None = None) -> DataFrame:
+        """The bronze tables stacked, or just some loads, with each row's `feed`. A filter on it skips whole tables."""
         feeds = [
-            self.table(spec).read(with_file_time=with_file_time).withColumn("feed", F.lit(feed.name))
+            self.table(spec).read(load_ids).withColumn("feed", F.lit(feed.name))
             for feed, spec in schemas.BRONZE.items()
         ]
         by_name = self.table(schemas.BRONZE_BY_NAME)
         if not by_name.is_blank():
-            feeds.append(by_name.read(with_file_time=with_file_time).select(feeds[0].columns))
+            feeds.append(by_name.read(load_ids).select(feeds[0].columns))
         return reduce(DataFrame.unionByName, feeds)
 
     def ingestion_logs(self) -> DataFrame:
@@ -97,6 +107,17 @@ class Warehouse:
             records = [{"consumer": name, "mark": time} for name, time in (marks | {consumer: mark}).items()]
             self.table(schemas.HIGH_WATER_MARKS).replace_records(records)
 
+    def progress(self, job: str) -> dict[str, int]:
+        """What a job has noted of its work: a number for each input, such as a load or a month."""
+        return {record["input"]: record["number"] for record in self._progress_table(job).records()}
+
+    def note_progress(self, job: str, numbers: Mapping[str, int]) -> None:
+        """Add to a job's `progress`."""
+        noted = self.progress(job)
+        if not numbers.items() <= noted.items():
+            records = [{"input": name, "number": number} for name, number in (noted | numbers).items()]
+            self._progress_table(job).replace_records(records)
+
     def last_row_id(self) -> int:
         """No bronze row has a greater `row_id`."""
         return max((record["last_row_id"] for record in self.table(schemas.USED_ROW_IDS).records()), default=0)
@@ -110,5 +131,8 @@ class Warehouse:
         """Streams keep their checkpoints beside their tables, since neither is valid without the other."""
         return f"{self.root}/_checkpoints/{job}"
 
+    def _progress_table(self, job: str) -> Table:
+        return self.table(TableSpec(f"_progress.{job}", "input string, number bigint"))
+
     def _marks(self) -> dict[str, datetime]:
         return {record["consumer"]: record["mark"] for record in self.table(schemas.HIGH_WATER_MARKS).records()}

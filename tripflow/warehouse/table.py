@@ -1,8 +1,8 @@
 """A table as an ordinary partitioned folder, with writes that are safe to repeat.
 
 Rows are never overwritten in place. Replacements are written to a staging folder first and then swapped
-in by renaming, so a failed job leaves the table as it was. What they replace is kept under `_replaced`.
-A table has one writer at a time.
+in by renaming, so a failed job leaves the table as it was. What they replace is kept under `_replaced`,
+unless this same run wrote it. A table has one writer at a time.
 """
 
 import io
@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tripflow.functions import quoted
-from tripflow.functions.times import from_epoch_seconds
+from tripflow.operators.constraints import ConstraintViolation, refusing_repeats, violations
 from tripflow.operators.keyed import absent_from, upserted
-from tripflow.sources.datasets import arrow_table, local_table
+from tripflow.sources.datasets import arrow_table, file_stream, local_table
 from tripflow.sources.files import FileSystem
 from tripflow.sources.scratch import snapshot
 from tripflow.warehouse.catalog import Catalog
 from tripflow.warehouse.schemas import TableSpec
 
-# The column that `Table.read` adds on request: when a row's file was written, by the file system's clock.
-FILE_TIME = "file_time"
+
+class UnfinishedSwap(RuntimeError):
+    """A table was read while its writer was swapping folders, or after the writer died doing so."""
 
 
 def staging_folder(root: str) -> str:
@@ -45,7 +46,17 @@ class Staged(NamedTuple):
 class Table:
     """One table of a warehouse; get it from `Warehouse.table`."""
 
-    def __init__(self, spark: SparkSession, fs: FileSystem, root: str, spec: TableSpec, catalog: Catalog | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        fs: FileSystem,
+        root: str,
+        spec: TableSpec,
+        catalog: Catalog | None,
+        own_files: dict[str, set[str]],
+    ):
+        """`own_files` remembers, by folder, what this run's replacements put there."""
+        self._own_files = own_files
         self.spark = spark
         self.spec = spec
         self.location = f"{root}/{spec.name.replace('.', '/')}"
@@ -60,7 +71,8 @@ class Table:
 
     def prepare(self) -> None:
         """Create the folder if it is missing, and complete a swap that an earlier writer left unfinished."""
-        self._finish_swap()
+        if self._fs.exists(self._pending):
+            self._swap([], self._parts_of(self._pending))
         self._fs.make_folder(self.location)
 
     def is_blank(self) -> bool:
@@ -74,47 +86,59 @@ class Table:
         """The values of the stored partitions, as text."""
         return sorted(name.partition("=")[2] for name in self._fs.names(self.location))
 
-    def read(self, partitions: Iterable | None = None, with_file_time: bool = False) -> DataFrame:
-        """All rows, or those of the given partitions, in which case no other folder is even listed."""
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """All rows, or those of the given partitions, in which case no other partition's files are even listed."""
+        if self._fs.exists(self._pending):
+            raise UnfinishedSwap(f"{self.spec.name} is being replaced; try again, or run setup if its writer died")
         paths = [self.location]
         if partitions is not None:
-            paths = [self._partition_in(self.location, value) for value in partitions if self.has_partition(value)]
+            wanted = set(map(str, partitions))
+            paths = [self._partition_in(self.location, value) for value in self.partitions() if value in wanted]
         reader = self.spark.read.option("basePath", self.location)
-        may_have_grown = self.spec.evolving and any(map(self._fs.total_bytes, paths))
-        reader = reader.option("mergeSchema", True) if may_have_grown else reader.schema(self.spec.columns)
-        rows = reader.parquet(*paths)
-        if with_file_time:
-            rows = rows.withColumn(FILE_TIME, from_epoch_seconds(F.unix_seconds("_metadata.file_modification_time")))
-        if may_have_grown:
+        if self.spec.evolving and any(map(self._fs.total_bytes, paths)):
+            rows = reader.parquet(*paths, mergeSchema=True)
             return local_table(self.spark, [], self.spec.columns).unionByName(rows, allowMissingColumns=True)
-        return rows
+        return reader.schema(self.spec.columns).parquet(*paths)
 
     def read_stream(self) -> DataFrame:
         """The rows of a table that is only ever appended to, as they arrive."""
-        return self.spark.readStream.schema(self.spec.columns).parquet(self.location)
+        return file_stream(self.spark, self.spec.columns).parquet(self.location)
+
+    def append(self, rows: DataFrame) -> int:
+        """Add rows and return their number. If any breaks a key or a check, raise `ConstraintViolation` instead."""
+        if self.spec.keys or self.spec.checks:
+            checks = {condition: F.expr(condition) for condition in self.spec.checks}
+            if broken := dict(violations(rows, self.read(), self.spec.keys, checks).collect()):
+                raise ConstraintViolation(broken)
+        return self.append_unchecked(rows)["count"]
+
+    def append_unchecked(self, rows: DataFrame, **counts: Column) -> dict[str, int]:
+        """Add rows whose keys are known to be new, or history that has to be kept as it is.
 
-    def append(self, rows: DataFrame, **counts: Column) -> dict[str, int]:
-        """Add rows. Returns their `count` and any other `counts` asked for, taken during the write."""
+        Returns their `count` and any other `counts` asked for, taken during the write.
+        """
         written = self._write(rows, self.location, "append", counts)
         self._announce()
         return written
 
-    def insert_absent(self, rows: DataFrame, scope: DataFrame, **counts: Column) -> dict[str, int]:
-        """Like `append` for the rows whose key is not stored yet. Stored rows never change.
+    def insert_absent(
+        self, rows: DataFrame, partitions: Collection, among: Column | None = None, **counts: Column
+    ) -> dict[str, int]:
+        """Like `append_unchecked` for the rows whose key is not stored yet. A new key offered twice fails the write.
 
-        A key must determine its partition. `scope` lists the partition values of the rows in its one
-        column, and only those partitions are searched, so the cost does not grow with the table.
+        A key must determine its partition. Only the rows' own `partitions` are searched, and in those only
+        the rows that meet any condition `among`, so the cost does not grow with the table.
         """
-        if self.is_blank():
-            return self.append(rows, **counts)
-        partitions = [value for (value,) in scope.distinct().collect() if value is not None]
         if not partitions:
             return dict.fromkeys(["count", *counts], 0)
-        return self.append(absent_from(rows, self.read(partitions), self.spec.key), **counts)
+        if not self.is_blank():
+            stored = self.read(partitions)
+            rows = absent_from(rows, stored if among is None else stored.where(among), self.spec.key)
+        return self.append_unchecked(self._without_repeats(rows), **counts)
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert or overwrite by key, keeping `inserted_at`. Returns the number of rows supplied."""
-        return self.merge(rows, partial(upserted, keys=self.spec.key, keep=["inserted_at"]))
+        return self.merge(self._without_repeats(rows), partial(upserted, keys=self.spec.key, keep=["inserted_at"]))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
         """Rewrite the partitions that `rows` fall into as `combine(stored, rows)`. Returns the number of `rows`."""
@@ -137,17 +161,18 @@ class Table:
         """
         staging = staging_folder(self._root)
         written = self._write(rows, staging, "error", {})
-        self.adopt(staging, partitions or ())
+        self._adopt_own(staging, partitions or ())
         return written["count"]
 
     def adopt(self, folder: str, partitions: Collection = ()) -> None:
-        """Swap in a folder written in this table's layout. Those of `partitions` that it lacks become empty."""
+        """Swap in a folder written in this table's layout. Those of `partitions` that it lacks become empty.
+
+        After an error every rename is undone. After a crash, `prepare` completes the swap.
+        """
         self._fs.make_folder(folder)
         for value in partitions:
             self._fs.make_folder(self._partition_in(folder, value))
-        # This one rename commits the write: from here on, `prepare` completes it after any crash.
-        self._fs.move(folder, self._pending)
-        self._finish_swap()
+        self._swap([(folder, self._pending)], self._parts_of(folder))
         self._announce()
 
     def records(self) -> list[dict]:
@@ -164,30 +189,48 @@ class Table:
     def replace_records(self, records: Sequence[dict]) -> None:
         staging = staging_folder(self._root)
         self._write_records(records, staging)
-        self.adopt(staging)
+        self._adopt_own(staging)
+
+    def _adopt_own(self, staging: str, partitions: Collection = ()) -> None:
+        files = {self.location + part: set(self._fs.entries(staging + part)) for part in self._parts_of(staging)}
+        self.adopt(staging, partitions)
+        self._own_files.update(files)
 
     def _write_records(self, records: Sequence[dict], folder: str) -> None:
         content = io.BytesIO()
         pq.write_table(arrow_table(records, self.schema), content)
         self._fs.add_file(folder, ".parquet", content.getvalue())
 
-    def _finish_swap(self) -> None:
-        if not self._fs.exists(self._pending):
-            return
-        replaced = f"{self._root}/_replaced/{self.spec.name}/{uuid.uuid4().hex}"
-        parts = [f"/{name}" for name in self._fs.names(self._pending)] if self.spec.partition_by else [""]
+    def _parts_of(self, folder: str) -> list[str]:
+        """What a swap renames, as endings of the table's path: each partition, or else the whole folder."""
+        return [f"/{name}" for name in self._fs.names(folder)] if self.spec.partition_by else [""]
+
+    def _swap(self, moves: list[tuple[str, str]], parts: Sequence[str]) -> None:
+        """Make `moves`, and then put the pending `parts` in place: all of that, or none."""
+        replaced, outdated = f"{self._root}/_replaced/{self.spec.name}/{uuid.uuid4().hex}", []
         for part in parts:
-            if self._fs.exists(self.location + part):
-                self._fs.move(self.location + part, replaced + part)
-            self._fs.move(self._pending + part, self.location + part)
+            current = self.location + part
+            if self._fs.exists(current):
+                moves.append((current, replaced + part))
+                if self._own_files.get(current) == set(self._fs.entries(current)):
+                    outdated.append(replaced + part)
+            moves.append((self._pending + part, current))
         if self.spec.partition_by:
-            self._fs.move(self._pending, f"{replaced}/_swap")
+            moves.append((self._pending, f"{replaced}/_swap"))
+        self._fs.move_all(moves)
+        for folder in outdated:
+            self._fs.discard(folder)
+
+    def _without_repeats(self, rows: DataFrame) -> DataFrame:
+        return refusing_repeats(rows, self.spec.key, f"{self.spec.name}: {', '.join(self.spec.key)} must be unique")
 
     def _write(self, rows: DataFrame, folder: str, mode: str, counts: dict[str, Column]) -> dict[str, int]:
         """Write rows in this table's columns, regrouped so that files are neither tiny nor huge."""
         partition = [self.spec.partition_by] if self.spec.partition_by else []
         further = [quoted(name) for name in rows.columns if self.spec.evolving and name not in self.schema.names]
         arranged = rows.selectExpr(*map(self._conformed, self.schema), *further).hint("rebalance", *partition)
+        if self.spec.sorted_by:
+            arranged = arranged.sortWithinPartitions(*partition, *self.spec.sorted_by)
         observation = Observation()
         aggregates = [count.alias(name) for name, count in {"count": F.count("*"), **counts}.items()]
         arranged.observe(observation, *aggregates).write.parquet(folder, mode, self.spec.partition_by)
@@ -195,7 +238,7 @@ class Table:
 
     def _conformed(self, field: StructField) -> str:
         value = f"CAST({quoted(field.name)} AS {field.dataType.simpleString()})"
-        if field.name in self.spec.key:
+        if any(field.name in key for key in self.spec.keys):
             value = f"coalesce({value}, raise_error('{self.spec.name}.{field.name} must not be null'))"
         return f"{value} AS {quoted(field.name)}"
 
