@@ -44,6 +44,16 @@ def test_from_a_delivery_to_an_answer_and_back(spark, tripflow, landing, tmp_pat
     assert tripflow("expire", "archive expired")[1][0]["relative"] == "cell_phone_trips.csv"
 
 
+def test_an_area_further_times_and_a_release(tripflow, landing):
+    day_first = line(2).replace("2024-05-20", "20.05.2024")
+    deliver(landing / "app_logs.csv", line(1).replace(":00,", ":00.250,"), day_first)
+    tripflow("refresh", "warehouse landing archive places", "--areas", "--time-forms", "fraction")
+    assert tripflow("area", "warehouse", "Alder", "--box=-5,7,46,8")[1] == [{"trips": 1, "weeks": 1, "weekly_avg": 1.0}]
+    with pytest.raises(SystemExit, match="four numbers"):
+        tripflow("area", "warehouse", "Alder", "--box=everywhere")
+    assert [step["records_inserted"] for step in tripflow("release", "warehouse")[1]] == [1, 1, 1]
+
+
 def test_rebuilding_from_the_archive(tripflow, archive):
     deliver(archive / "app_logs.csv", line(1), line(1))
     assert tripflow("replay", "warehouse archive")[0] == 0

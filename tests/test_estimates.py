@@ -42,7 +42,7 @@ def assert_heavy_routes(found, exact):
     assert len(set(routes)) == len(found) == min(50, len(exact))
     in_order = sorted(found, key=lambda row: (-row.trips, row.origin_cell, row.destination_cell))
     assert [row.position for row in in_order] == list(range(1, len(found) + 1))
-    assert all(abs(row.trips - exact[route]) <= total / 5000 for row, route in zip(found, routes))
+    assert all(row.trips == exact[route] for row, route in zip(found, routes))
     left_out = max((exact[route] for route in exact.keys() - routes), default=0)
     assert left_out <= min(exact[route] for route in routes) + total / 2500
 

@@ -89,6 +89,14 @@ def test_a_forecast_learns_growth_weekends_and_holidays_without_seeing_its_test_
     assert [row.forecast_trips for row in rows] == pytest.approx(forecasts)
 
 
+def test_even_the_oldest_days_count_in_a_forecast(spark):
+    def forecast(oldest_trips):
+        counts = [("Alder", date(2023, 1, 1) + timedelta(n), oldest_trips if n < 100 else 10) for n in range(560)]
+        return backtest(local_table(spark, counts, DAILY)).orderBy("trip_date").first().forecast_trips
+
+    assert forecast(10) == pytest.approx(10) and forecast(1000) != pytest.approx(10)
+
+
 def test_destinations_are_predicted_for_later_journeys_of_known_regions(spark, any_dir):
     trips = term(any_dir, "journeys")
     is_training = trips.departure_time < queries.TRAINING_END

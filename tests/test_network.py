@@ -1,15 +1,19 @@
 import random
 from datetime import datetime, timedelta
-from itertools import combinations, permutations
+from itertools import permutations
+
+import pytest
 
 from tests.brute_force import matching_size, term
+from tests.jobs import counting_jobs
 from tests.rows import bronze, km, point, trip, values
 from tripflow.network import queries
 from tripflow.network.fleet import fewest_shifts
-from tripflow.network.zones import OUTSIDE, service_zones
-from tripflow.operators.matching import EDGES_PER_NODE
+from tripflow.network.zones import OUTSIDE, service_zones, zone_tiles
+from tripflow.operators.matching import EDGES_PER_NODE, EDGES_PER_TASK
 from tripflow.operators.tiles import UNTILED_ROWS
 from tripflow.operators.trips import journeys
+from tripflow.sources.datasets import read_bronze
 
 MORNING = datetime(2024, 5, 20, 8)
 
@@ -40,6 +44,21 @@ def test_fleet_size_is_the_same_by_the_methods_for_crowded_days(spark, awkward_d
     assert sorted(queries.minimum_fleet_size(spark, awkward_dir).collect()) == shifts_by_brute_force(awkward_dir)
 
 
+def test_a_day_too_large_for_one_task_is_solved_in_tens_of_jobs(spark, configure):
+    chance = random.Random(2)
+
+    def anywhere():
+        return point(7 + chance.random() / 4, 45 + chance.random() / 5)
+
+    times = [MORNING + timedelta(seconds=chance.randrange(50_000)) for _ in range(2000)]
+    day = journeys(bronze(spark, *(trip(time, origin_coord=anywhere(), destination_coord=anywhere()) for time in times)))
+    expected = fewest_shifts(day).collect()
+    configure(EDGES_PER_TASK.key, 1500)
+    with counting_jobs(spark) as jobs:
+        assert fewest_shifts(day).collect() == expected
+    assert len(jobs) < 100
+
+
 def test_a_vehicle_waits_fifteen_minutes_and_not_past_midnight(spark):
     starts = {"Patient": (MORNING, 900), "Gone": (MORNING, 901), "Night": (datetime(2024, 5, 20, 23, 59), 120)}
     rows = [
@@ -67,23 +86,55 @@ def test_zones_recover_four_districts_across_the_date_line(spark):
     assert values(zones, "zone", "trips", "internal_trips") == [(OUTSIDE, 1, 0)] + [(n, 45, 40) for n in (1, 2, 3, 4)]
 
 
+@pytest.mark.parametrize("count", [3, 5])
+def test_zones_recover_any_number_of_districts_of_any_shape(spark, count):
+    chance = random.Random(count)
+    # The first district bends round the second.
+    districts = [[(0, 0), (0, 1), (0, 2), (1, 2), (2, 2)], *([(2 * number, 0)] for number in range(1, count))]
+
+    def inside(district):
+        column, row = chance.choice(district)
+        return point(7 + (column + chance.random()) / 25, 45 + (row + chance.random()) / 25)
+
+    rows = [
+        trip(origin_coord=inside(home), destination_coord=inside(home if number % 10 else districts[index - 1]))
+        for index, home in enumerate(districts)
+        for number in range(300)
+    ]
+    zones = service_zones(journeys(bronze(spark, *rows)))
+    # A tile in which nothing starts and one stray trip ends may go with either district.
+    expected = [(zone + 1, 300, pytest.approx(270, abs=1)) for zone in range(count)]
+    assert values(zones, "zone", "trips", "internal_trips") == expected
+
+
+def test_a_wide_region_is_served_whole_in_as_many_zones_as_it_has_towns(spark):
+    chance = random.Random(1)
+
+    def inside(town):
+        return point(town % 5 + chance.random() / 20, 40 + town // 5 + chance.random() / 20)
+
+    rows = [trip(origin_coord=inside(town), destination_coord=inside(town)) for town in range(20) for _ in range(60)]
+    assert values(service_zones(journeys(bronze(spark, *rows))), "internal_trips") == [60] * 20
+
+
 def test_zones_are_disjoint_balanced_and_self_contained(spark, sample_dir):
     trips = term(sample_dir, "journeys")
     found = queries.mobility_zones(spark, sample_dir).toPandas()
+    tiles = zone_tiles(journeys(read_bronze(spark, sample_dir))).toPandas()
     assert found.groupby("region").trips.sum().equals(trips.groupby("region").size())
     assert found.zone.max() > 1
 
-    for region, zones in found[found.zone != OUTSIDE].groupby("region"):
-        own = trips[trips.region == region]
-        for zone in zones.itertuples():
-            starts, ends = (
-                own[f"{end}_lat"].between(zone.min_lat, zone.max_lat, "left")
-                & own[f"{end}_lon"].between(zone.min_lon, zone.max_lon, "left")
-                for end in "od"
-            )
-            assert (starts.sum(), (starts & ends).sum()) == (zone.trips, zone.internal_trips)
-        for a, b in combinations(zones.itertuples(), 2):
-            apart_north = min(a.max_lat, b.max_lat) <= max(a.min_lat, b.min_lat)
-            assert apart_north or min(a.max_lon, b.max_lon) <= max(a.min_lon, b.min_lon)
-            assert min(a.internal_share, b.internal_share) > 0.5
-            assert 0.4 < a.trips / b.trips < 2.5
+    pairs = trips.merge(tiles, on="region")
+    starts, ends = (
+        pairs[
+            pairs[f"{end}_lat"].between(pairs.min_lat, pairs.max_lat, "left")
+            & pairs[f"{end}_lon"].between(pairs.min_lon, pairs.max_lon, "left")
+        ][["row_id", "region", "zone"]]
+        for end in "od"
+    )
+    zones = found[found.zone != OUTSIDE].set_index(["region", "zone"])
+    assert starts.row_id.is_unique and starts.groupby(["region", "zone"]).size().to_dict() == zones.trips.to_dict()
+    staying = starts.merge(ends).groupby(["region", "zone"]).size()
+    assert staying.to_dict() == zones.internal_trips[zones.internal_trips > 0].to_dict()
+    for _, own in zones.groupby("region"):
+        assert len(own) == 1 or (own.internal_share.min() > 0.5 and own.trips.min() >= 0.5 * own.trips.max())

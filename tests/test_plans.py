@@ -13,8 +13,9 @@ from tripflow.operators.trips import journeys, silver_trips
 from tripflow.plans.gold import recount_weeks
 from tripflow.plans.silver import load_silver
 from tripflow.serving.queries import region_week_lookup
+from tripflow.serving.status import latest_status
 from tripflow.session import BROADCAST_BYTES, BROADCAST_ROWS
-from tripflow.sources.datasets import read_bronze
+from tripflow.sources.datasets import read_bronze, read_log_events
 from tripflow.warehouse.schemas import SILVER_TRIPS
 
 
@@ -31,6 +32,10 @@ def scanned_columns(plan):
     return set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1]))
 
 
+def first_trip(silver):
+    return silver.where(F.col("row_id") == 1).withColumn("adjustment", F.lit(0))
+
+
 def test_deduplication_shuffles_once_and_reduces_copies_before_that(spark, sample_dir, plan_of):
     rows = read_bronze(spark, sample_dir)
     for distinct in (silver_trips(rows, "region"), journeys(rows)):
@@ -54,10 +59,23 @@ def test_a_lookup_reads_one_year_and_pushes_its_region_into_both_tables(spark, s
 def test_a_recount_reads_only_the_months_of_the_changed_weeks(spark, warehouse, plan_of):
     load_silver(Run(warehouse), bronze(spark, trip("2024-05-31 08:00:00"), trip("2024-09-10 08:00:00")))
     silver = warehouse.read(SILVER_TRIPS)
-    plan = plan_of(recount_weeks(silver, silver.where(F.col("row_id") == 1).withColumn("adjustment", F.lit(0))))
+    plan = plan_of(recount_weeks(Run(warehouse), silver, first_trip(silver)).rows)
     assert re.search(r"PartitionFilters: \[departure_month#\d+ IN \(2024-05-01,2024-06-01\)\]", plan)
 
 
+def test_a_recount_drops_the_trips_of_other_regions_and_weeks_before_it_shuffles(spark, warehouse, plan_of):
+    load_silver(Run(warehouse), bronze(spark, trip(), trip(region="Birch"), trip("2024-05-06 08:00:00")))
+    silver = warehouse.read(SILVER_TRIPS)
+    weeks = recount_weeks(Run(warehouse), silver, first_trip(silver)).rows
+    assert "BroadcastHashJoin LeftSemi" in plan_of(weeks)
+    assert weeks.select("region", "week_number").collect() == [("Alder", 21)]
+
+
+def test_the_status_of_one_table_folds_only_the_steps_that_name_it(spark, sample_dir, plan_of):
+    plan = plan_of(latest_status(read_log_events(spark, sample_dir), "gold.events_fact"))
+    assert "EqualTo(table_name,gold.events_fact)" in plan and "BroadcastHashJoin LeftSemi" in plan
+
+
 @pytest.mark.parametrize(
     ("limit", "value", "is_broadcast"),
     [(BROADCAST_ROWS, 10, True), (BROADCAST_ROWS, 9, False), (BROADCAST_BYTES, 10_000, False)],

@@ -5,6 +5,7 @@ from tests.rows import FIELDS, bronze, trip, values
 from tripflow.quality import queries
 from tripflow.quality.cleaning import cleaned_rows, cleaning_effect
 from tripflow.quality.key_audit import key_errors
+from tripflow.quality.repair import with_swaps_undone
 
 
 def at(hour, **faults):
@@ -47,3 +48,16 @@ def test_the_key_loses_trips_in_one_strip_and_doubles_one_across_the_hour(spark)
     far_apart = [at(8), at(8, origin_coord="POINT (7.61 45.2)")]
     one_trip = [trip("2024-05-20 10:59:59"), trip("2024-05-20 11:00:01", feed="app_usage")]
     assert key_errors(bronze(spark, *far_apart, *one_trip, trip("?"))).collect() == [("Alder", 3, 3, 1, 1)]
+
+
+def test_exact_repeats_within_a_feed_are_one_real_trip(spark):
+    assert key_errors(bronze(spark, at(8), at(8), at(8))).collect() == [("Alder", 1, 1, 0, 0)]
+
+
+def test_a_rare_spelling_or_a_lone_row_never_turns_a_good_point_round(spark):
+    swapped = [at(9, region=name, origin_coord="POINT (45.01 7.61)") for name in ("ALDER", "Lonely")]
+    righted = with_swaps_undone(bronze(spark, *swapped, *(at(hour) for hour in range(5))))
+    assert values(righted.where("row_id <= 2"), "region", "origin_coord", "destination_coord") == [
+        ("ALDER", "POINT (7.61 45.01)", "POINT (7.72 45.05)"),
+        ("Lonely", "POINT (45.01 7.61)", "POINT (7.72 45.05)"),
+    ]

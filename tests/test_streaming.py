@@ -13,6 +13,8 @@ from tests.rows import arrow_table, deliver, event, line, places, table, trip, v
 from tripflow import Run
 from tripflow.serving.stats import region_weeks
 from tripflow.sources.datasets import stream_table
+from tripflow.sources.files import FileSystem
+from tripflow.sources.landing import EmptyFileFinder
 from tripflow.streaming import audit, demand, layers
 from tripflow.streaming.sinks import STATE_PARTITIONS, Sink
 from tripflow.warehouse import schemas
@@ -88,9 +90,9 @@ def test_a_stream_archives_what_it_loaded_and_leaves_what_it_could_not(spark, wa
 
 def test_the_first_batch_with_a_key_supplies_its_trip(warehouse, send):
     send(layers.merge_into_silver, "bronze_trips", trip(feed="app_usage"), trip(feed="car_navigation"), trip("?"))
-    send(layers.merge_into_silver, "bronze_trips", trip(), trip(MONDAY))
+    send(layers.merge_into_silver, "bronze_trips", trip(), trip(MONDAY), *[trip("?", row_id=9)] * 2)
     assert values(warehouse.read(schemas.SILVER_TRIPS), "row_id") == [2, 5]
-    assert values(warehouse.read(schemas.REJECTED_TRIPS), "row_id") == [3]
+    assert values(warehouse.read(schemas.REJECTED_TRIPS), "row_id") == [3, 9]
 
 
 def test_late_trips_correct_old_weeks(warehouse, send):
@@ -179,6 +181,26 @@ def test_a_running_feed_follows_the_warehouses_own_log(warehouse):
     assert published == [("success", step.execution_end)]
 
 
+def test_a_batch_leaves_the_alerts_of_other_months_alone_and_can_move_one_back(warehouse, send):
+    alerts = warehouse.table(audit.STEP_ALERTS)
+    send(audit.watch_steps, "log_events", event("old", "processing", MONDAY), event("new", "fail", after(days=90)))
+    files_of_march = alerts.read([date(2024, 3, 1)]).inputFiles()
+    send(audit.watch_steps, "log_events", event("new", "processing", after(days=60)))
+    assert values(alerts.read(), "month", "alert") == [(date(2024, 3, 1), "hung"), (date(2024, 5, 1), "hung")]
+    assert alerts.read([date(2024, 3, 1)]).inputFiles() == files_of_march
+
+
+def test_a_drop_folder_is_searched_for_empty_files_only_until_its_delivery_is_there(spark, landing):
+    finder = EmptyFileFinder(spark, str(landing))
+    deliver(landing / "1/app_logs.csv", header=None)
+    (landing / "2").mkdir()
+    assert [file.relative for file in finder.find_new()] == ["1/app_logs.csv"]
+    deliver(landing / "2/app_logs.csv", header=None)
+    with mock.patch.object(FileSystem, "walk", autospec=True, side_effect=FileSystem.walk) as walk:
+        assert [file.relative for file in finder.find_new()] == ["2/app_logs.csv"]
+    assert walk.call_args.args[-1] == {"2"}
+
+
 def test_late_writes_change_and_withdraw_alerts(warehouse, send):
     def alerts_after(*events):
         send(audit.watch_steps, "log_events", *events)

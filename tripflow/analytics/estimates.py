@@ -1,6 +1,7 @@
 """Estimates from summaries of bounded size, and a weighted sample, for when exact counting costs too much."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,17 +9,18 @@ from pyspark.sql import functions as F
 from tripflow.functions.geohash import cell_texts, grid_size
 from tripflow.functions.points import distance_km
 from tripflow.functions.times import month_start
+from tripflow.kernels.frequent_items import summary
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.ordered import exact_percentiles, first_rows, with_position
 from tripflow.operators.trips import CELL_PAIR, with_cells
-from tripflow.sources.scratch import checkpoint, snapshot
+from tripflow.sources.scratch import checkpoint
 
 # 2^14 HyperLogLog registers: at most 16 KB per summary, with a standard error of 0.8 percent.
 _REGISTER_BITS = 14
 # Percentiles are off by at most one rank in this many.
 _RANK_ACCURACY = 2_000
-# A frequent-items sketch of this capacity miscounts by less than one row in ten thousand.
-_TRACKED_ROUTES = 40_000
+# With this many counters, a route that is overlooked has under one row in ten thousand more than a candidate.
+_COUNTERS = 10_000
 # Lots are 64-bit hashes, so this makes 64 evenly filled bins.
 _LOT_BIN_WIDTH = 2.0**58
 
@@ -55,20 +57,20 @@ def length_percentiles(located: DataFrame, percentiles: Sequence[int] = (10, 50,
 
 
 def heavy_routes(located: DataFrame, count: int = 50) -> DataFrame:
-    """The `count` busiest pairs of 5-character cells, from one pass that keeps no count per route."""
+    """The `count` busiest pairs of 5-character cells, found without keeping a count for every route.
+
+    Each task sums up its rows in a fixed number of counters. A second pass counts the best candidates exactly.
+    """
     cell_length = 5
     columns, rows = grid_size(cell_length)
     cells = columns * rows
     routes = with_cells(located, cell_length).select(
         (F.col("origin_cell") * cells + F.col("destination_cell")).alias("item")
     )
-    sketched = routes.agg(F.expr(f"approx_top_k(item, {count}, {_TRACKED_ROUTES})").alias("top"))
-    frequent = snapshot(sketched.select(F.inline("top")))
-    top = frequent.rows
-    if frequent.count < count:
-        # The sketch names only routes that stand out from its error. All others are as good as tied.
-        others = routes.distinct().limit(count).withColumn("count", F.lit(1))
-        top = top.unionByName(others).groupBy("item").agg(F.max("count").alias("count"))
+    counters = max(_COUNTERS, count)
+    summaries = routes.mapInPandas(partial(summary, counters=counters), "item long, count long")
+    candidates = summaries.groupBy("item").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "item")
+    top = routes.join(F.broadcast(checkpoint(candidates.limit(counters))), "item", "left_semi").groupBy("item").count()
     named = top.select(
         F.expr(f"item div {cells}").alias("origin_cell"),
         (F.col("item") % cells).alias("destination_cell"),

@@ -5,10 +5,10 @@ Those with an `output` parameter also store their result in that new folder, or
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.analytics import demand, estimates, flows, geography, intercity, linkage
+from tripflow.analytics import demand, disclosure, estimates, flows, geography, intercity, linkage
 from tripflow.operators.trips import journeys, located_rows, silver_trips
 from tripflow.sources.datasets import read_bronze, read_places
-from tripflow.sources.scratch import save
+from tripflow.sources.scratch import save, scratch_path
 
 
 def iso_week_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +116,9 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a weighted tenth of the trips that keeps every region and hour."""
     return estimates.stratified_sample(journeys(read_bronze(spark, data_dir)))
+
+
+def flow_disclosure_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish trip flows in groups of at least five, coarsening rare ones and withholding the rest."""
+    folders = scratch_path(spark, "release"), scratch_path(spark, "withheld")
+    return disclosure.publish_flows(journeys(read_bronze(spark, data_dir)), *folders)

@@ -1,9 +1,13 @@
-"""Maximum matching of a bipartite graph that fits in a task's memory."""
+"""Maximum matching of a graph that fits in a task's memory, and the search through one block of a larger."""
+
+from collections import deque
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 _NONE = -1
+_ARRIVAL = pa.struct({"block": pa.int64(), "left": pa.int64(), "path": pa.list_(pa.int64())})
 
 
 def matched_edges(edges: pd.DataFrame) -> pd.DataFrame:
@@ -28,6 +32,36 @@ def matched_edges(edges: pd.DataFrame) -> pd.DataFrame:
             ends = released[released != _NONE]
 
 
+def explore_block(steps: pa.Table, arrivals: pa.Table) -> pa.Table:
+    """Extend alternating paths through one block of left nodes, visiting each of those once.
+
+    A step is an edge with the `mate` of its right node: that one's `left` node and `block`, if it is matched. An
+    arrival has a `block`, a `left` node and the `path` of nodes to it, which is null once the node was visited.
+    Returns all visited nodes, the arrivals at other blocks, and without a block the paths to free right nodes.
+    """
+    steps = steps.sort_by("left").combine_chunks()
+    lefts, onward = steps["left"].to_numpy(), steps.select(["right", "mate"])
+    queue = deque(sorted(arrivals.to_pylist(), key=lambda arrival: arrival["path"] or []))
+    visited, taken, finished, results = set(), set(), set(), []
+    while queue:
+        block, left, path = queue.popleft().values()
+        if left in visited or (path and path[0] in finished):
+            continue
+        visited.add(left)
+        results.append({"block": block, "left": left})
+        start, stop = lefts.searchsorted(left), lefts.searchsorted(left, "right")
+        for right, mate in map(dict.values, onward[start:stop].to_pylist() if path else []):
+            if right not in taken and path[0] not in finished:
+                taken.add(right)
+                if mate is None:
+                    results.append({"path": [*path, right]})
+                    finished.add(path[0])
+                else:
+                    arrival = {"block": mate["block"], "left": mate["left"], "path": [*path, right, mate["left"]]}
+                    (queue if mate["block"] == block else results).append(arrival)
+    return pa.Table.from_struct_array(pa.array(results, _ARRIVAL))
+
+
 def _greedy(starts: np.ndarray, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Let all free left nodes ask their neighbours in turn. Returns the partner of each left and right node."""
     right_of = np.full(starts.size - 1, _NONE)

@@ -2,6 +2,7 @@
 
 Most regions have too few trips to show a trend or a holiday, but all of them together do. So the total
 is forecast first, and each region gets its recent share of it, tilted by its own weekday habits.
+Every earlier day counts, with a weight that halves as it ages.
 """
 
 from datetime import date, timedelta
@@ -10,12 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import DAYS_PER_WEEK
+from tripflow.operators.joins import lookup_join
 from tripflow.sources.scratch import checkpoint, snapshot
 
 _HALF_LIFE_DAYS = 21
-_TREND_DAYS = 112
-# Long enough to see each date once before, with four weeks on either side; older days weigh next to nothing.
-_MEMORY_DAYS = 400
+_TREND_HALF_LIFE_DAYS = 42
 _NEIGHBOURING_DAYS = 28
 # A day is special if its total misses the usual one by this share, and by this many standard deviations.
 _SPECIAL_SHARE, _SPECIAL_DEVIATIONS = 0.2, 3
@@ -26,7 +26,7 @@ _HABIT_PRIOR_TRIPS = 50
 def forecast_demand(daily: DataFrame, start: date, days: int) -> DataFrame:
     """`forecast_trips` per region and `trip_date` for `days` from `start`, from `daily` counts before it."""
     history = daily.where(F.col("trip_date") < start).withColumn("weighted", F.col("trips") * _weight(start))
-    # At most _MEMORY_DAYS rows, as is everything derived from it below.
+    # One row per day of the history, however many trips and regions there are.
     totals = checkpoint(_daily_totals(history, start))
     since = Window.partitionBy(F.lit(0)).orderBy(F.desc("trip_date"))
     exposure = totals.select(F.col("trip_date").alias("since"), F.sum("weighted").over(since).alias("exposure"))
@@ -35,14 +35,14 @@ def forecast_demand(daily: DataFrame, start: date, days: int) -> DataFrame:
     regions = history.groupBy("region").agg(
         F.sum("weighted").alias("own"),
         F.array(*by_weekday).alias("own_by_weekday"),
-        F.greatest(F.min("trip_date"), F.date_sub(F.lit(start), _MEMORY_DAYS)).alias("since"),
+        F.min("trip_date").alias("since"),
     )
     share = F.zeroifnull(F.try_divide("own", "exposure"))
     tilt = (F.col("own_by_weekday")[_weekday()] + _HABIT_PRIOR_TRIPS) / (
         F.col("own") * F.zeroifnull("weekday_share") + _HABIT_PRIOR_TRIPS
     )
     return (
-        regions.join(F.broadcast(exposure), "since")
+        lookup_join(regions, exposure, ["since"])
         .withColumn("trip_date", _each_date(start, days))
         .join(F.broadcast(_total_outlook(totals, start, days)), "trip_date", "left")
         .select("region", "trip_date", (share * tilt * F.zeroifnull("expected")).alias("forecast_trips"))
@@ -72,12 +72,11 @@ def backtest(daily: DataFrame, days: int = 14) -> DataFrame:
 
 
 def _daily_totals(history: DataFrame, start: date) -> DataFrame:
-    """All regions' trips on each remembered day, with the `factor` by which a special day was off."""
-    first = F.date_sub(F.lit(start), F.least(F.col("oldest"), F.lit(_MEMORY_DAYS)))
+    """All regions' trips on each day since the first, with the `factor` by which a special day was off."""
     calendar = (
-        history.agg(F.max(_age(start)).alias("oldest"))
+        history.agg(F.min("trip_date").alias("first"))
         .dropna()
-        .select(F.explode(F.sequence(first, F.date_sub(F.lit(start), 1))).alias("trip_date"))
+        .select(F.explode(F.sequence("first", F.date_sub(F.lit(start), 1))).alias("trip_date"))
     )
     sums = history.groupBy("trip_date").agg(F.sum("trips").alias("trips"), F.sum("weighted").alias("weighted"))
     similar_days = (
@@ -103,15 +102,19 @@ def _daily_totals(history: DataFrame, start: date) -> DataFrame:
 
 
 def _total_outlook(totals: DataFrame, start: date, days: int) -> DataFrame:
-    """The `expected` total of each coming day: its weekday's level, the trend, and last year's special days."""
+    """One row per coming day, its `expected` total: its weekday's level, the trend, and last year's special days."""
     age, weight = _age(start), _weight(start)
-    recent = F.when(age <= _TREND_DAYS, F.col("ordinary"))
+
+    def comoment(a: Column, b: Column) -> Column:
+        fading = _weight(start, _TREND_HALF_LIFE_DAYS)
+        return F.sum(fading * a * b) - F.sum(fading * a) * F.sum(fading * b) / F.sum(fading)
+
     weekdays = totals.groupBy(_weekday().alias("weekday")).agg(
         (F.sum(weight * F.col("ordinary")) / F.sum(weight)).alias("level"),
         (F.sum(weight * age) / F.sum(weight)).alias("level_age"),
         F.sum("weighted").alias("weighted"),
-        F.regr_sxy(recent, -age).alias("covariation"),
-        F.regr_sxx(recent, -age).alias("variation"),
+        comoment(F.col("ordinary"), -age).alias("covariation"),
+        F.when(F.count("*") > 1, comoment(age, age)).alias("variation"),
     )
 
     def pooled(name: str) -> Column:
@@ -145,5 +148,5 @@ def _age(start: date) -> Column:
     return F.datediff(F.lit(start), "trip_date")
 
 
-def _weight(start: date) -> Column:
-    return F.pow(0.5, _age(start) / _HALF_LIFE_DAYS)
+def _weight(start: date, half_life_days: int = _HALF_LIFE_DAYS) -> Column:
+    return F.pow(0.5, _age(start) / half_life_days)

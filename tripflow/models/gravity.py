@@ -1,6 +1,8 @@
 """A gravity model: trips choose destinations by their popularity, discounted by exp(-decay * distance)."""
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.geohash import cell_centre
@@ -12,9 +14,14 @@ from tripflow.sources.scratch import checkpoint, snapshot
 MAX_DECAY = 5.0
 
 _CELL_LENGTH = 5
-# Each pass tries this many values and keeps one step of the range, which ends under 0.001 wide.
-_STEPS, _PASSES = 18, 3
+# A fit is done when the peak is enclosed this tightly.
+_TOLERANCE = 0.0015
+# Newton's method seldom needs this many steps. After them, the enclosing range is halved instead.
+_NEWTON_STEPS = 6
+_MARGIN = 0.4 * _TOLERANCE
 _ROUNDING = 1 - 1e-12
+_TINY = 1e-100
+_FIT = ("region", "trips", "mean_cell_km", "at_least", "at_most", "trial")
 # No trip is this much shorter than the distance between the middles of its cells.
 _CELL_DIAGONAL_KM = 7
 # A pull that is weaker than another by a factor of e to this power vanishes beside it in a double.
@@ -25,7 +32,7 @@ def fit_decay(journeys: DataFrame, max_km: float = 50, min_trips: int = 50, min_
     """The most likely `decay` per km of each region that has enough trips, origin and destination cells.
 
     The likelihood peaks where the model's mean distance equals the observed one, and that mean falls as
-    decay rises, so the crossing is bracketed on ever finer grids. The trips are reduced to totals per
+    decay rises, so the crossing is found by safeguarded Newton steps. The trips are reduced to totals per
     cell first; the cost of the fit depends on a region's area and not on its traffic.
     """
     flows = cell_flows(journeys.where(distance_km("origin", "destination") <= max_km), _CELL_LENGTH)
@@ -38,39 +45,55 @@ def fit_decay(journeys: DataFrame, max_km: float = 50, min_trips: int = 50, min_
             F.least(F.count_distinct("origin_cell"), F.count_distinct("destination_cell")).alias("cells"),
         )
         .where((F.col("trips") >= min_trips) & (F.col("cells") >= min_cells))
-        .select("region", "trips", "mean_cell_km", F.lit(0.0).alias("at_least"))
+        .withColumns({"at_least": F.lit(0.0), "at_most": F.lit(MAX_DECAY)})
+        .withColumn("trial", _inside(1 / (F.col("mean_cell_km") + _TINY), F.col("at_least"), F.col("at_most")))
+        .select(*_FIT)
     )
     origins = flows.groupBy("region", "origin").agg(F.sum("trips").alias("departures"))
     origins = checkpoint(spread_over_cores(origins, "region", "origin"))
     destinations = snapshot(flows.groupBy("region", "destination").agg(F.sum("trips").alias("arrivals")))
 
-    step = MAX_DECAY
-    for _ in range(_PASSES):
-        step /= _STEPS
-        choices = lookup_join(lookup_join(origins, regions, ["region"]), destinations, ["region"])
-        regions = snapshot(_narrowed(choices, step, max_km + _CELL_DIAGONAL_KM))
-    return regions.rows.select("region", "trips", "mean_cell_km", (F.col("at_least") + step / 2).alias("decay"))
+    is_open = F.col("at_most") - F.col("at_least") > _TOLERANCE
+    for step in count():
+        choices = lookup_join(lookup_join(origins, regions, ["region"]).where(is_open), destinations, ["region"])
+        narrowed = _narrowed(_modelled_lengths(choices, max_km + _CELL_DIAGONAL_KM), by_halving=step >= _NEWTON_STEPS)
+        regions = snapshot(narrowed.unionByName(regions.rows.where(~is_open)), open=F.count_if(is_open))
+        if not regions.metrics["open"]:
+            break
+    decay = (F.col("at_least") + F.col("at_most")) / 2
+    return regions.rows.select("region", "trips", "mean_cell_km", decay.alias("decay"))
 
 
-def _narrowed(choices: DataFrame, step: float, nearest_km: float) -> DataFrame:
-    """Raise `at_least` to the greatest trial value at which the model's trips are still long enough.
+def _modelled_lengths(choices: DataFrame, nearest_km: float) -> DataFrame:
+    """The mean `km` of the model's trips at each region's `trial` decay, and its `fall` as that decay rises.
 
     The `choices` of an origin cell are summed where they arise. Every origin has a destination within
     `nearest_km`, beside which those much further away have no pull and are passed over.
     """
-    fit = ["region", "trips", "mean_cell_km", "at_least"]
-    km, at_least = F.col("km"), F.col("at_least")
-    reach = nearest_km + (F.log("trips") + _VANISHING_EXPONENT) / (at_least + step)
-    decay = at_least + F.col("trial") * step
-    pull = F.col("arrivals") * F.exp(-decay * km)
+    km, trial, share = F.col("km"), F.col("trial"), F.col("departures") / F.col("trips")
+    reach = nearest_km + (F.log("trips") + _VANISHING_EXPONENT) / trial
+    pull = F.col("arrivals") * F.exp(-trial * km)
     return (
         choices.where(within_km("origin", "destination", reach))
         .withColumn("km", distance_km("origin", "destination"))
-        .withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(_STEPS - 1))))
-        .groupBy(*fit, "trial", "origin.lon", "origin.lat", "departures")
-        .agg((F.sum(pull * km) / F.sum(pull)).alias("km"))
-        .groupBy(*fit, "trial")
-        .agg(F.sum(km * F.col("departures") / F.col("trips")).alias("km"))
-        .groupBy("region", "trips", "mean_cell_km")
-        .agg(F.max(F.when(km >= F.col("mean_cell_km") * _ROUNDING, decay).otherwise(at_least)).alias("at_least"))
+        .groupBy(*_FIT, "origin.lon", "origin.lat", "departures")
+        .agg((F.sum(pull * km) / F.sum(pull)).alias("km"), (F.sum(pull * km * km) / F.sum(pull)).alias("square"))
+        .groupBy(*_FIT)
+        .agg(F.sum(share * km).alias("km"), F.sum(share * (F.col("square") - km * km)).alias("fall"))
     )
+
+
+def _narrowed(lengths: DataFrame, by_halving: bool) -> DataFrame:
+    """Move one end of each range to its trial, and choose the next trial inside what is left."""
+    km, trial, at_least, at_most = map(F.col, ("km", "trial", "at_least", "at_most"))
+    too_weak = km >= F.col("mean_cell_km") * _ROUNDING
+    # The step is for the logarithm of the length, and goes a little further so as to close the range from both sides.
+    shortfall = F.log(F.greatest(km, F.lit(_TINY)) / F.greatest("mean_cell_km", F.lit(_TINY)))
+    newton = trial + shortfall * km / F.greatest("fall", F.lit(_TINY)) + F.when(too_weak, 1).otherwise(-1) * _MARGIN
+    following = (at_least + at_most) / 2 if by_halving else _inside(newton, at_least, at_most)
+    lower, upper = F.when(too_weak, trial).otherwise(at_least), F.when(too_weak, at_most).otherwise(trial)
+    return lengths.withColumns({"at_least": lower, "at_most": upper}).withColumn("trial", following).select(*_FIT)
+
+
+def _inside(decay: Column, at_least: Column, at_most: Column) -> Column:
+    return F.least(F.greatest(decay, at_least + _MARGIN), at_most - _MARGIN)

@@ -1,156 +1,146 @@
-"""Split each region into service zones of similar demand, within which most trips both start and end.
+"""Split each region into connected service zones of similar demand, within which most trips both start and end.
 
-A region's service area is halved again and again along the line of cell borders that the fewest trips
-cross, among those that divide demand evenly. Zones are therefore rectangles: connected, not overlapping,
-and usable as the bounding box of an area request. All zones of a region are halved together or not at
-all, which keeps their demand similar.
+Spark finds each region's service area, lays tiles over it that are as fine as its demand supports, and counts the
+trips between them. Tiles are then merged by those trips. Zones may have any shape, and their number follows from
+the rules alone.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.functions.boxes import BOUNDS, outer_bound
 from tripflow.functions.geohash import cell_centre, cell_position, grid_point, grid_size
 from tripflow.functions.points import distance_km
+from tripflow.kernels.districts import districts
 from tripflow.network.graph import cell_flows, cells_of
-from tripflow.operators.joins import lookup_join
-from tripflow.operators.keyed import first_per_key, most_common
-from tripflow.sources.scratch import checkpoint, snapshot
+from tripflow.operators.joins import lookup_join, spread_over_cores
+from tripflow.operators.keyed import most_common
+from tripflow.operators.ordered import binned_percentiles
+from tripflow.sources.scratch import checkpoint
 
 # The zone of trips that start outside the service area, most of which have faulty coordinates.
 OUTSIDE = 0
 
 _CELL_LENGTH = 6
+# The service area reaches this many times as far from the busiest cell as nine tenths of the origins do.
+_SERVICE_REACH = 3
+# Each level of tiles doubles the area of the one before. At the last, one tile covers the globe.
+_LEVELS = list(range(5 * _CELL_LENGTH + 1))
+_TRIPS_PER_TILE = 3
+_TILE = "region string, seam long, level int, x long, y long, zone int, trips long, internal_trips long"
 
 
 @dataclass(frozen=True)
 class ZoneRules:
-    """What a halving must satisfy in both of its halves, and where zones are drawn at all."""
+    """What every zone must satisfy. `min_balance` is the least demand of a zone as a share of the busiest one's.
+
+    `max_tiles` is the resolution at which borders are drawn, and bounds the work on a region.
+    """
 
-    service_radius_km: float = 50
-    max_halvings: int = 4
     min_trips: int = 25
-    min_demand_share: float = 0.4
+    min_balance: float = 0.5
     min_internal_share: float = 0.5
+    max_tiles: int = 512
 
 
 def service_zones(journeys: DataFrame, rules: ZoneRules | None = None) -> DataFrame:
-    """One row per region and `zone`, with its bounds, its demand, and how much of that stays inside.
+    """One row per region and `zone`, with the box around its `tiles`, its demand, and how much of that stays inside.
 
-    Zones are numbered from 1. Every journey counts in the zone of its origin, or else in zone `OUTSIDE`.
+    Zones are numbered from 1 by demand. Every journey counts in the zone of its origin, or else in `OUTSIDE`.
     """
+    sums = [F.sum(name).alias(name) for name in ("trips", "internal_trips")]
+    return (
+        zone_tiles(journeys, rules)
+        .groupBy("region", "zone")
+        .agg(*(outer_bound(name).alias(name) for name in BOUNDS), F.count("min_lat").alias("tiles"), *sums)
+        .withColumn("internal_share", F.col("internal_trips") / F.col("trips"))
+        .withColumn("demand_share", F.col("trips") / F.sum("trips").over(Window.partitionBy("region")))
+    )
+
+
+def zone_tiles(journeys: DataFrame, rules: ZoneRules | None = None) -> DataFrame:
+    """The map behind `service_zones`: each tile with its bounds. Land between tiles goes with the nearest."""
     rules = rules or ZoneRules()
-    flows = checkpoint(_in_service_area(cell_flows(journeys, _CELL_LENGTH), rules.service_radius_km))
-    for level in range(rules.max_halvings):
-        cuts = snapshot(_best_cuts(flows, 2**level, rules))
-        if not cuts.count:
-            break
-        flows = checkpoint(_halved(lookup_join(flows, cuts, ["region", "zone"], "left")).select(flows.columns))
-    return _summary(flows)
-
-
-def _in_service_area(flows: DataFrame, radius_km: float) -> DataFrame:
-    """Start with one zone around each region's busiest cell. `start` and `end` are [column, row] of a flow."""
-    columns, _ = grid_size(_CELL_LENGTH)
-    hubs = cells_of(flows).groupBy("region").agg(most_common("cell", "departures").alias("hub"))
-    hubs = hubs.select(
-        "region",
-        cell_centre("hub", _CELL_LENGTH).alias("centre"),
-        (cell_position("hub", _CELL_LENGTH)[0] - columns // 2).alias("seam"),
+    flows = cell_flows(journeys, _CELL_LENGTH)
+    tiled = lookup_join(flows, _tilings(cells_of(flows), rules.max_tiles), ["region"])
+    ends = dict(zip(("x", "y", "to_x", "to_y"), (*_tile_of("origin_cell"), *_tile_of("destination_cell"))))
+    tiling = ["region", "seam", "level"]
+    between = checkpoint(tiled.withColumns(ends).groupBy(*tiling, *ends).agg(F.sum("trips").alias("trips")))
+
+    divide = partial(
+        districts, min_trips=rules.min_trips, min_balance=rules.min_balance, min_internal_share=rules.min_internal_share
     )
 
-    def position(cell: str) -> Column:
-        # Columns are counted on past the date line, so that a region across it stays in one piece.
-        column, row = cell_position(cell, _CELL_LENGTH)
-        return F.array(F.col("seam") + F.pmod(column - F.col("seam"), F.lit(columns)), row)
-
-    def is_served(cell: str) -> Column:
-        return distance_km("centre", cell_centre(cell, _CELL_LENGTH)) <= radius_km
-
-    return lookup_join(flows, hubs, ["region"]).select(
-        "region",
-        "trips",
-        position("origin_cell").alias("start"),
-        position("destination_cell").alias("end"),
-        F.when(is_served("origin_cell"), 1).otherwise(OUTSIDE).alias("zone"),
-        (is_served("origin_cell") & is_served("destination_cell")).alias("internal"),
+    def zones_of_region(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
+        return divide(own).assign(**dict(zip(tiling, key)))
+
+    served = spread_over_cores(between.where(F.col("x") >= 0), "region").groupBy(*tiling)
+    zoned = served.applyInPandas(zones_of_region, _TILE).withColumns(_tile_bounds())
+    unserved = between.where(F.col("x") < 0).withColumns({"zone": F.lit(OUTSIDE), "internal_trips": F.lit(0)})
+    counts = ["region", "zone", "trips", "internal_trips"]
+    return zoned.select(*counts, *BOUNDS).unionByName(unserved.select(counts), allowMissingColumns=True)
+
+
+def _tilings(cells: DataFrame, max_tiles: int) -> DataFrame:
+    """Per region, the `tiles` of its service area, their `level`, and the `seam` that they are counted from."""
+    cells = checkpoint(cells)
+    hubs = cells.groupBy("region").agg(most_common("cell", "departures").alias("hub"))
+    # Columns are counted from the far side of the globe, so that a region across the date line stays in one piece.
+    seam = cell_position("hub", _CELL_LENGTH)[0] - grid_size(_CELL_LENGTH)[0] // 2
+    hubs = hubs.select("region", cell_centre("hub", _CELL_LENGTH).alias("centre"), seam.alias("seam"))
+    placed = lookup_join(cells, hubs, ["region"])
+
+    ring = (F.floor(_km_out("cell")) + 1).alias("bin")
+    rings = placed.groupBy("region", ring).agg(F.sum("departures").alias("count"))
+    served = checkpoint(
+        lookup_join(placed, binned_percentiles(rings, ["region"], {"radius": 90}), ["region"])
+        .where(_km_out("cell") <= _SERVICE_REACH * F.col("radius"))
+        .select("region", "seam", "departures", _position("cell").alias("at"))
+    )
+    levels = (
+        served.withColumn("level", F.explode(F.lit(_LEVELS)))
+        .groupBy("region", "level")
+        .agg(F.count_distinct(_tile_at(F.col("at"))).alias("tiles"), F.sum("departures").alias("trips"))
+        .where(F.col("tiles") <= F.least(F.lit(max_tiles), F.ceil(F.col("trips") / _TRIPS_PER_TILE)))
+        .groupBy("region")
+        .agg(F.min("level").alias("level"))
     )
+    tiles = F.collect_set(_tile_at(F.col("at"))).alias("tiles")
+    return lookup_join(served, levels, ["region"]).groupBy("region", "seam", "level").agg(tiles)
 
 
-def _best_cuts(flows: DataFrame, zones: int, rules: ZoneRules) -> DataFrame:
-    """The `axis` and `line` at which to halve each zone, for regions whose `zones` zones can all be halved.
+def _km_out(cell: str) -> Column:
+    return distance_km("centre", cell_centre(cell, _CELL_LENGTH))
 
-    Sweeping a line across a zone, a trip enters the lower half's demand at its origin. If it is
-    internal, it leaves the upper half at its first end and is inside the lower half from its second.
-    Running totals of these three events rate all lines at once; a window holds one row per grid line.
-    """
-    start, end = F.col("start")[F.col("axis")], F.col("end")[F.col("axis")]
-    internal = F.when(F.col("internal"), F.col("trips")).otherwise(0)
-    events = {
-        "demand": (start, F.col("trips")),
-        "opened": (F.least(start, end), internal),
-        "closed": (F.greatest(start, end), internal),
-    }
-    stacked = [part for name, (line, amount) in events.items() for part in (F.lit(name), line, amount)]
-    sweep = Window.partitionBy("region", "zone", "axis")
-    lines = (
-        flows.where(F.col("zone") != OUTSIDE)
-        .withColumn("axis", F.explode(F.lit([0, 1])))
-        .select("region", "zone", "axis", F.stack(F.lit(len(events)), *stacked).alias("event", "line", "amount"))
-        .groupBy("region", "zone", "axis", "line")
-        .agg(*(F.sum(F.when(F.col("event") == name, F.col("amount")).otherwise(0)).alias(name) for name in events))
-        .withColumns(
-            {name: F.sum(name).over(sweep.orderBy("line")) for name in events}
-            | {f"all_{name}": F.sum(name).over(sweep) for name in ("demand", "opened")}
-        )
-    )
-    lower_inside, upper_inside = F.col("closed"), F.col("all_opened") - F.col("opened")
 
-    def is_viable(demand: Column, inside: Column) -> Column:
-        enough = (demand >= rules.min_trips) & (demand >= rules.min_demand_share * F.col("all_demand"))
-        return enough & (inside > rules.min_internal_share * demand)
+def _position(cell: str) -> Column:
+    column, row = cell_position(cell, _CELL_LENGTH)
+    return F.array(F.pmod(column - F.col("seam"), F.lit(grid_size(_CELL_LENGTH)[0])), row)
 
-    viable = lines.where(
-        is_viable(F.col("demand"), lower_inside) & is_viable(F.col("all_demand") - F.col("demand"), upper_inside)
-    )
-    most_inside = F.struct(-(lower_inside + upper_inside), "axis", "line")
-    return (
-        first_per_key(viable, ["region", "zone"], ["axis", "line"], most_inside)
-        .withColumn("halvable", F.count("*").over(Window.partitionBy("region")))
-        .where(F.col("halvable") == zones)
-    )
 
+def _cells_per_tile() -> list[Column]:
+    """The width and the height of a tile, which double in turn."""
+    return [F.expr(f"shiftleft(1L, int((level + {axis}) / 2))") for axis in (0, 1)]
 
-def _halved(flows: DataFrame) -> DataFrame:
-    """Apply the cuts joined to the flows: zone n becomes zones 2n - 1 and 2n."""
-    starts_low, ends_low = (F.col(end)[F.col("axis")] <= F.col("line") for end in ("start", "end"))
-    return flows.withColumns(
-        {
-            "zone": F.coalesce(2 * F.col("zone") - starts_low.cast("int"), "zone"),
-            "internal": F.col("internal") & starts_low.eqNullSafe(ends_low),
-        }
-    )
 
+def _tile_at(position: Column) -> Column:
+    return F.array(*(F.floor(position[axis] / size) for axis, size in enumerate(_cells_per_tile())))
 
-def _summary(flows: DataFrame) -> DataFrame:
-    """A zone's bounds enclose the cells in which its trips start and its internal trips end."""
-    own_end = F.when(F.col("internal"), F.col("end")).otherwise(F.col("start"))
-    first = [F.min(F.least(F.col("start")[axis], own_end[axis])) for axis in (0, 1)]
-    last = [F.max(F.greatest(F.col("start")[axis], own_end[axis])) + 1 for axis in (0, 1)]
-    corners = {"min": grid_point(*first, _CELL_LENGTH), "max": grid_point(*last, _CELL_LENGTH)}
-    bounds = [
-        F.when(F.col("zone") != OUTSIDE, corner[axis]).alias(f"{name}_{axis}")
-        for name, corner in corners.items()
-        for axis in ("lat", "lon")
-    ]
-    return (
-        flows.groupBy("region", "zone")
-        .agg(
-            *bounds,
-            F.sum("trips").alias("trips"),
-            F.sum(F.when(F.col("internal"), F.col("trips")).otherwise(0)).alias("internal_trips"),
-        )
-        .withColumn("internal_share", F.col("internal_trips") / F.col("trips"))
-        .withColumn("demand_share", F.col("trips") / F.sum("trips").over(Window.partitionBy("region")))
-    )
+
+def _tile_of(cell: str) -> list[Column]:
+    """The column and row of a cell's tile, or -1 outside the service area."""
+    tile = _tile_at(_position(cell))
+    return [F.when(F.array_contains("tiles", tile), tile[axis]).otherwise(-1) for axis in (0, 1)]
+
+
+def _tile_bounds() -> dict[str, Column]:
+    width, height = _cells_per_tile()
+    corners = {
+        side: grid_point(F.col("seam") + (F.col("x") + step) * width, (F.col("y") + step) * height, _CELL_LENGTH)
+        for step, side in enumerate(("min", "max"))
+    }
+    return {f"{side}_{axis}": corner[axis] for side, corner in corners.items() for axis in ("lat", "lon")}

@@ -11,7 +11,7 @@ from tripflow.operators.ordered import with_running_total
 from tripflow.session import Limit
 from tripflow.sources.scratch import Snapshot, snapshot
 
-DIRECT_BOXES = Limit("spark.tripflow.directBoxes", 2_048)
+DIRECT_BOXES = Limit("spark.tripflow.directBoxes", 32)
 
 # At equal coordinates a lower edge sorts before the points and an upper edge after: edges are inside.
 _LOWER_EDGE, _POINT, _UPPER_EDGE = -1, 0, 1
@@ -44,8 +44,10 @@ class BoxCounter:
         if self._swept_keys.count:
             keys, groups = self._keys, [*self._keys, *by]
             swept_points = lookup_join(points, self._swept_keys, keys, "left_semi")
-            swept_boxes = lookup_join(self._boxes.rows, swept_points.select(*groups).distinct(), keys)
-            swept = _swept(swept_points, swept_boxes, groups, self._swept_keys.metrics["most"])
+            sizes = snapshot(swept_points.groupBy(*groups).count(), most=F.max("count"))
+            most_boxes = self._swept_keys.metrics["most"]
+            most_rows = (sizes.metrics["most"] or 0) + 4 * most_boxes
+            swept = _swept(swept_points, lookup_join(self._boxes.rows, sizes, keys), groups, most_boxes, most_rows)
             tested = self._tested(points, lookup_join(self._boxes.rows, self._swept_keys, keys, "left_anti"))
             terms = tested.select("box_id", *by, "term").unionByName(swept.select("box_id", *by, "term"))
         else:
@@ -58,7 +60,7 @@ class BoxCounter:
         return inside.withColumn("term", F.lit(1))
 
 
-def _swept(points: DataFrame, boxes: DataFrame, keys: Sequence[str], most_boxes: int) -> DataFrame:
+def _swept(points: DataFrame, boxes: DataFrame, keys: Sequence[str], most_boxes: int, most_rows: int) -> DataFrame:
     """The `term` values that sum to a box's count: for each corner, plus or minus the points south-west of it.
 
     A sweep from west to east numbers the boxes' sides, and gives each point the number of sides it has
@@ -71,7 +73,7 @@ def _swept(points: DataFrame, boxes: DataFrame, keys: Sequence[str], most_boxes:
     sides = boxes.select(*keys, "box_id", "min_lat", "max_lat", F.inline(_edges("lon", "side")))
     eastward = spots.unionByName(sides, allowMissingColumns=True).fillna({"weight": 0, "side": _POINT})
     is_side = F.abs("side")
-    numbered = with_running_total(eastward, keys, ["lon", "side", "lat", "box_id"], is_side, "number")
+    numbered = with_running_total(eastward, keys, ["lon", "side", "lat", "box_id"], is_side, "number", most_rows)
 
     bits = F.lit(list(range((2 * most_boxes).bit_length())))
     in_strips = (
@@ -83,7 +85,7 @@ def _swept(points: DataFrame, boxes: DataFrame, keys: Sequence[str], most_boxes:
     stops = F.when(F.isnull("box_id"), point_itself).otherwise(_edges("lat", "corner"))
     northward = in_strips.select(*keys, "bit", "strip", "number", "box_id", "side", "weight", F.inline(stops))
     strip = [*keys, "bit", "strip"]
-    swept = with_running_total(northward, strip, ["lat", "corner", "number"], F.col("weight"), "below")
+    swept = with_running_total(northward, strip, ["lat", "corner", "number"], F.col("weight"), "below", most_rows)
     return swept.where(F.isnotnull("box_id")).withColumn("term", F.col("side") * F.col("corner") * F.col("below"))
 
 

@@ -8,15 +8,16 @@ matched again.
 
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tripflow.kernels.augmenting_paths import matched_edges
-from tripflow.operators.joins import lookup_join
-from tripflow.operators.keyed import absent_from, first_per_key
+from tripflow.kernels.augmenting_paths import explore_block, matched_edges
+from tripflow.operators.joins import lookup_join, spread_over_cores
+from tripflow.operators.keyed import absent_from
+from tripflow.operators.ordered import with_running_total
 from tripflow.session import ROWS_PER_TASK, Limit
-from tripflow.sources.scratch import Snapshot, combined, save, snapshot
+from tripflow.sources.scratch import Snapshot, save, snapshot
 
 EDGES_PER_NODE = Limit("spark.tripflow.edgesPerNode", 32)
 EDGES_PER_TASK = Limit("spark.tripflow.edgesPerTask", 10_000_000)
@@ -24,6 +25,7 @@ EDGES_PER_TASK = Limit("spark.tripflow.edgesPerTask", 10_000_000)
 _EDGE = ["graph", "left", "right"]
 # `covers_left` tells which end of a matched edge belongs to the set that touches all edges.
 _MATCHED = "graph long, left long, right long, covers_left boolean"
+_ARRIVAL = "block long, left long, path array<long>"
 
 
 def maximum_matching(edges: DataFrame) -> DataFrame:
@@ -49,71 +51,92 @@ def maximum_matching(edges: DataFrame) -> DataFrame:
 def _few_per_node(edges: DataFrame, order: Column) -> DataFrame:
     """Each left node's first edges, numbered by `choice`. Spark applies the limit before the shuffle too."""
     ranking = Window.partitionBy("left").orderBy(order, F.xxhash64("left", "right"))
-    numbered = edges.select(*_EDGE, F.row_number().over(ranking).alias("choice"))
+    numbered = edges.select(*_EDGE, "cost", F.row_number().over(ranking).alias("choice"))
     return numbered.where(F.col("choice") <= EDGES_PER_NODE.of(edges.sparkSession))
 
 
 def _uncovered(edges: DataFrame, matching: DataFrame) -> DataFrame:
     """The edges of the matching's graphs that touch none of its covering nodes."""
-    edges = lookup_join(edges.select(_EDGE), matching.select("graph").distinct(), ["graph"], "left_semi")
+    edges = lookup_join(edges.select(*_EDGE, "cost"), matching.select("graph").distinct(), ["graph"], "left_semi")
     edges = absent_from(edges, matching.where(F.col("covers_left")), ["left"])
     return absent_from(edges, matching.where(~F.col("covers_left")), ["right"])
 
 
 def _match(edges: Snapshot) -> DataFrame:
-    """Graphs that are counted to fit in a task are solved there, many at a time; the others by joins."""
+    """Graphs that fit in a task are packed into tasks by their measured size. The others are cut into blocks."""
     spark = edges.rows.sparkSession
-    batches = max(edges.count // ROWS_PER_TASK.of(spark) + 1, spark.sparkContext.defaultParallelism)
+    limit, share = EDGES_PER_TASK.of(spark), ROWS_PER_TASK.of(spark)
+    if edges.count <= min(limit, share):
+        return _in_tasks(edges.rows, F.pmod(F.xxhash64("graph"), F.lit(spark.sparkContext.defaultParallelism)))
+
+    sizes = snapshot(edges.rows.groupBy("graph").count(), largest=F.max("count"))
+    small = sizes.rows.where(F.col("count") <= limit).withColumn("fits", F.lit(True))
+    packed = with_running_total(small, ["fits"], ["graph"], F.col("count"), "through").select("graph", "through")
+    matched = _in_tasks(lookup_join(edges.rows, packed, ["graph"]), F.floor(F.col("through") / share))
+    if sizes.metrics["largest"] <= limit:
+        return matched
+    large = lookup_join(edges.rows, sizes, ["graph"]).where(F.col("count") > limit)
+    return matched.unionByName(_match_in_blocks(large.drop("count"), limit))
 
-    def in_tasks(graphs: DataFrame) -> DataFrame:
-        return graphs.groupBy(F.pmod(F.xxhash64("graph"), F.lit(batches))).applyInPandas(matched_edges, _MATCHED)
 
-    limit = EDGES_PER_TASK.of(spark)
-    if edges.count <= limit:
-        return in_tasks(edges.rows)
-    large = snapshot(edges.rows.groupBy("graph").count().where(F.col("count") > limit))
-    matched = in_tasks(lookup_join(edges.rows, large, ["graph"], "left_anti"))
-    if not large.count:
-        return matched
-    rest = save(lookup_join(edges.rows, large, ["graph"], "left_semi").select(_EDGE))
-    return matched.unionByName(rest.join(_match_by_joins(rest.drop("graph")), ["left", "right"]))
+def _in_tasks(edges: DataFrame, task: Column) -> DataFrame:
+    def solve(own: pd.DataFrame) -> pd.DataFrame:
+        return matched_edges(own.drop(columns="task"))
+
+    tasks = spread_over_cores(edges.select(*_EDGE, "choice", task.alias("task")), "task")
+    return tasks.groupBy("task").applyInPandas(solve, _MATCHED)
 
 
-def _match_by_joins(edges: DataFrame) -> DataFrame:
-    """Flip augmenting paths until none is left, which by Berge's lemma makes the matching maximum."""
-    lefts = save(edges.select("left").distinct())
-    matching = edges.limit(0)
+def _match_in_blocks(edges: DataFrame, limit: int) -> DataFrame:
+    """Match blocks of left nodes on their own, and then flip the augmenting paths that cross their borders.
+
+    Left nodes whose edges cost alike compete for the same right nodes, so they share a block. A second pass, with
+    the borders shifted by half a block, leaves few such paths. By Berge's lemma none is left at the maximum.
+    """
+    lefts = edges.groupBy("graph", "left").agg(F.min("cost").alias("cost"), F.count("*").alias("edges"))
+    placed = with_running_total(lefts, ["graph"], ["cost", "left"], F.col("edges"), "through")
+    cuts = [F.xxhash64("graph", F.floor(F.col("through") / limit + shift)) for shift in (0, 0.5)]
+    edges = save(edges.join(placed.select("left", *cuts).toDF("left", "block", "shifted"), "left"))
+
+    def rematched(edges: DataFrame, block: str, owner: Column) -> DataFrame:
+        owners = edges.groupBy("right").agg(F.coalesce(F.max(owner), F.min(block)).alias(block))
+        return save(_in_tasks(edges.join(owners, ["right", block]), F.col(block)).select("left", "right"))
+
+    first = rematched(edges, "shifted", F.lit(None)).withColumn("is_matched", F.lit(True))
+    marked = edges.join(first, ["left", "right"], "left")
+    matching = rematched(marked, "block", F.when(F.col("is_matched"), F.col("block")))
     while True:
-        paths, reached = _augmenting_paths(edges, absent_from(lefts, matching, ["left"]), matching)
+        paths, reached = _augmenting_paths(edges, matching)
         if not paths:
-            covered = reached.withColumn("covers_left", F.lit(False))
-            return matching.join(covered, "right", "left").fillna({"covers_left": True})
-        flipped = combined(paths).select(F.inline("path"))
+            matched = edges.join(matching, ["left", "right"]).select(_EDGE)
+            return matched.join(reached.withColumn("covers_left", F.lit(False)), "left", "left").fillna(True)
+        flipped = save(_edges_of_disjoint(reduce(DataFrame.union, paths)))
         matching = save(absent_from(matching, flipped, ["left"]).unionByName(flipped))
 
 
-def _augmenting_paths(edges: DataFrame, free: DataFrame, matching: DataFrame) -> tuple[list[Snapshot], DataFrame]:
-    """Grow disjoint alternating trees from all free left nodes, each until it meets a free right node.
+def _augmenting_paths(edges: DataFrame, matching: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Grow disjoint alternating trees from all free left nodes. In each round they cross a whole block.
 
-    Returns each such `path`, as its unmatched edges, and every `right` node that the search reached.
+    Returns each `path` to a free right node, and every `left` node that the search reached.
     """
-    no_edges = F.array().cast(ArrayType(edges.schema))
-    frontier = free.select("left", F.col("left").alias("root"), no_edges.alias("path"))
-    levels, paths = [], []
+    mates = edges.join(matching, ["left", "right"]).select("right", F.struct("left", "block").alias("mate"))
+    steps = save(edges.join(mates, "right", "left").select("block", "left", "right", "mate"))
+    arrivals = absent_from(edges, matching, ["left"]).select("block", "left", F.array("left").alias("path"))
+    has_ended, travels = F.isnull("block"), F.isnotnull("block") & F.isnotnull("path")
+    paths = []
     while True:
-        offers = frontier.join(edges, "left")
-        reached = first_per_key(offers, ["right"], ["root", "left", "path"], F.xxhash64("root", "left", "right"))
-        level = snapshot(
-            (absent_from(reached, combined(levels), ["right"]) if levels else reached)
-            .select("right", "root", F.array_append("path", F.struct("left", "right")).alias("path"))
-            .join(matching, "right", "left"),
-            matched=F.count("left"),
-        )
-        levels.append(level)
-        frontier = level.rows.where(F.isnotnull("left")).drop("right")
-        if level.metrics["matched"] < level.count:
-            ends = level.rows.where(F.isnull("left"))
-            paths.append(snapshot(first_per_key(ends, ["root"], ["path"], F.col("right"))))
-            frontier = absent_from(frontier, paths[-1].rows, ["root"])
-        if not level.metrics["matched"]:
-            return paths, combined(levels).select("right")
+        explored = steps.groupBy("block").cogroup(arrivals.groupBy("block")).applyInArrow(explore_block, _ARRIVAL)
+        found = snapshot(explored, ended=F.count_if(has_ended), travelling=F.count_if(travels))
+        arrivals = found.rows.where(~has_ended)
+        if found.metrics["ended"]:
+            paths.append(found.rows.where(has_ended).select("path"))
+        if not found.metrics["travelling"]:
+            return paths, arrivals.select("left")
+
+
+def _edges_of_disjoint(paths: DataFrame) -> DataFrame:
+    """The unmatched edges of paths that share neither their first nor their last node, and so no node at all."""
+    for end in (-1, 1):
+        paths = paths.groupBy(F.element_at("path", end)).agg(F.min_by("path", F.xxhash64("path")).alias("path"))
+    nodes = paths.select("path", F.posexplode("path")).where(F.col("pos") % 2 == 0)
+    return nodes.select(F.col("col").alias("left"), F.col("path")[F.col("pos") + 1].alias("right"))

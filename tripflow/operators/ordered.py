@@ -21,12 +21,18 @@ _COORDINATE_BIN_DEGREES = 0.002
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, name: str, most_rows: int | None = None
 ) -> DataFrame:
     """Add `name`, the sum of `amount` up to and including each row, and `group_total`, its final value.
 
     Null is a key like any other. Rows that tie in `order` are summed in no particular sequence.
+    A caller that has measured the `most_rows` of any group spares the slicing if they fit a task.
     """
+    if most_rows is not None and most_rows <= ROWS_PER_TASK.of(rows.sparkSession):
+        group = Window.partitionBy(*keys)
+        so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns({name: F.sum(amount).over(so_far), "group_total": F.sum(amount).over(group)})
+
     # Slice borders come from a sample. The checkpoint fixes them, so both reads below see the same slices.
     sliced = checkpoint(
         rows.repartitionByRange(*keys, *order).withColumns({"_slice": F.spark_partition_id(), "_amount": amount})

@@ -17,6 +17,7 @@ from tripflow.plans.increments import bronze_increment, silver_increment
 from tripflow.sources.scratch import snapshot
 from tripflow.warehouse import Run, Step
 from tripflow.warehouse.schemas import REGION_DIMENSION, SILVER_TRIPS, TRIP_FACT, WEEKLY_STATS, TableSpec
+from tripflow.warehouse.table import Staged
 
 
 def weekly_counts(trips: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def weekly_counts(trips: DataFrame) -> DataFrame:
     return _by_week(trips).groupBy(*WEEKLY_STATS.key).agg(*_weekly_figures(F.count("*")))
 
 
-def recount_weeks(trips: DataFrame, changes: DataFrame) -> DataFrame:
+def recount_weeks(run: Run, trips: DataFrame, changes: DataFrame) -> Staged:
     """`weekly_counts` of stored silver `trips` for just the regions and weeks in which `changes` depart.
 
     The `adjustment` of a change is 0 if `trips` reflect it already, 1 for a trip yet to be added and -1
@@ -37,7 +38,9 @@ def recount_weeks(trips: DataFrame, changes: DataFrame) -> DataFrame:
     months = sorted({month for week in changed.metrics["weeks"] for month in _months_of_reporting_week(*week)})
     nearby = trips.where(F.col("departure_month").isin([date_literal(month) for month in months]))
     stored = lookup_join(_by_week(nearby), changed, key, "left_semi").select(*key, F.lit(1).alias("trips"))
-    return stored.unionByName(changed.rows).groupBy(*key).agg(*_weekly_figures(F.sum("trips")))
+    weeks = stored.unionByName(changed.rows).groupBy(*key).agg(*_weekly_figures(F.sum("trips")))
+    years = sorted({year for _, year in changed.metrics["weeks"]})
+    return Staged(weeks.withColumns(run.stamps("gold")), changed.count, years)
 
 
 def refresh_weekly_stats(run: Run, *, incremental: bool = False) -> Step:
@@ -47,10 +50,11 @@ def refresh_weekly_stats(run: Run, *, incremental: bool = False) -> Step:
     """
 
     def count(trips: DataFrame) -> int:
-        if not incremental or run.warehouse.table(WEEKLY_STATS).is_blank():
+        weeks = run.warehouse.table(WEEKLY_STATS)
+        if not incremental or weeks.is_blank():
             return _upsert_weeks(run, weekly_counts(trips))
         changes = trips.withColumn("adjustment", F.lit(0))
-        return _upsert_weeks(run, recount_weeks(run.warehouse.read(SILVER_TRIPS), changes))
+        return weeks.upsert(recount_weeks(run, run.warehouse.read(SILVER_TRIPS), changes))
 
     return _from_silver(run, WEEKLY_STATS, incremental, count)
 

@@ -110,8 +110,7 @@ class _Rollback:
         changes = self.lost.rows.withColumn("adjustment", F.lit(-1)).unionByName(
             self.successors.withColumn("adjustment", F.lit(1)), allowMissingColumns=True
         )
-        recounted = recount_weeks(self._warehouse.read(SILVER_TRIPS), changes)
-        return table.merge(recounted.withColumns(self._run.stamps(table.spec.layer)), without_empty_weeks)
+        return table.merge(recount_weeks(self._run, self._warehouse.read(SILVER_TRIPS), changes), without_empty_weeks)
 
     def _correct_regions(self, table: Table) -> int:
         """A box cannot be shrunk from its bounds alone, so it is measured again; countries stay."""

@@ -120,10 +120,11 @@ def _judged(bronze: DataFrame) -> Snapshot:
 
 
 def _quarantine(warehouse: Warehouse, judged: Snapshot) -> int:
-    rejects, months = judged.rows.where(F.isnotnull("reason")), judged.metrics["load_months"]
+    key, months = list(REJECTED_TRIPS.key), judged.metrics["load_months"]
+    rejects = judged.rows.where(F.isnotnull("reason")).dropDuplicates(key)
     released = warehouse.table(RELEASED_ROWS)
     if not released.is_blank():
-        rejects = rejects.join(released.read(months), list(REJECTED_TRIPS.key), "left_anti")
+        rejects = rejects.join(released.read(months), key, "left_anti")
     return warehouse.table(REJECTED_TRIPS).insert_absent(rejects, months)["count"]
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.analytics.linkage import SAME_TRIP
+from tripflow.functions.keys import content_digest
 from tripflow.operators.proximity import Nearness, NearTrips
-from tripflow.operators.trips import located_rows, silver_trips
+from tripflow.operators.trips import JOURNEY_KEY, located_rows, silver_trips
 
 
 def key_errors(bronze: DataFrame, rule: Nearness = SAME_TRIP) -> DataFrame:
@@ -17,14 +18,15 @@ def key_errors(bronze: DataFrame, rule: Nearness = SAME_TRIP) -> DataFrame:
 
     `lost_trips` are real trips of which silver keeps no report, and `doubled_trips` are the reports it
     keeps beyond a real trip's first. So `silver_trips` is `real_trips - lost_trips + doubled_trips`.
+    Exact repeats are one trip: they have the same matches, and without any they make a cluster of their own.
     """
     survivors = silver_trips(bronze, "row_id")
     kept = F.col("kept")
     return (
-        NearTrips(located_rows(bronze), rule, "region")
+        NearTrips(located_rows(bronze).withColumn("journey", content_digest(*JOURNEY_KEY)), rule, "region", "journey")
         .components()
         .join(survivors, "row_id", "left")
-        .groupBy("region", F.coalesce("component", "row_id"))
+        .groupBy("region", "component", F.when(F.isnull("component"), F.col("journey")))
         .agg(F.count("similarity_key").alias("kept"))
         .groupBy("region")
         .agg(

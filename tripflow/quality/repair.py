@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.names import folded_name
 from tripflow.functions.points import TRIP_ENDS, distance_km, is_point, lon_lat, make_point, on_the_map
 from tripflow.functions.times import from_epoch_seconds, parse_time
 from tripflow.operators.joins import lookup_join
-from tripflow.operators.regions import region_centres
+from tripflow.operators.ordered import percentile_points
 from tripflow.operators.trips import computed_once, is_located, located_rows, with_departure, with_points
-from tripflow.sources.scratch import checkpoint
+from tripflow.sources.scratch import checkpoint, snapshot
 
 # A point belongs to its region if it lies this close to the region's centre.
 HOME_KM = 50
+MIN_WITNESSES = 3
 
 _LOOSE_NUMBER = "(-?[0-9]+(?:[.,][0-9]+)?)"
 _LOOSE_POINT = rf"(?i)^ *point *\( *{_LOOSE_NUMBER},? +{_LOOSE_NUMBER} *\) *\z"
@@ -56,24 +58,40 @@ def with_swaps_undone(bronze: DataFrame) -> DataFrame:
 
     Such a point is far from its region's centre as written, and at home there when turned round. It is
     well-formed, so no format check finds it, yet a single one blows up its region's bounding box.
+    All spellings of a region share its centre, which counts only if most of its rows, and at least
+    `MIN_WITNESSES`, have both ends at home.
     """
-    centres = region_centres(checkpoint(located_rows(bronze).select("region", "origin")))
-
-    def at_home(point: Column) -> Column:
-        return on_the_map(point) & F.isnotnull("centre") & (distance_km("centre", point) <= HOME_KM)
 
     def is_swapped(end: str) -> Column:
         lon, lat = lon_lat(end)
-        return at_home(make_point(lat, lon)) & ~at_home(F.col(end))
+        return _at_home(make_point(lat, lon)) & ~_at_home(F.col(end))
 
     def righted(end: str) -> Column:
         text = F.col(f"{end}_coord")
         return F.when(F.col(f"{end}_swapped"), F.regexp_replace(text, r"\((\S+) (\S+)\)", "($2 $1)")).otherwise(text)
 
-    placed = with_points(lookup_join(bronze, centres, ["region"], "left"))
+    placed = with_points(lookup_join(bronze, _attested_centres(bronze), ["region"], "left"))
     swaps = sum(F.col(f"{end}_swapped").cast("int") for end in TRIP_ENDS)
     return (
         computed_once(placed, {f"{end}_swapped": is_swapped(end) for end in TRIP_ENDS})
         .withColumns({f"{end}_coord": righted(end) for end in TRIP_ENDS})
         .select(*bronze.columns, swaps.alias("swaps"))
     )
+
+
+def _at_home(point: Column) -> Column:
+    return on_the_map(point) & F.isnotnull("centre") & (distance_km("centre", point) <= HOME_KM)
+
+
+def _attested_centres(bronze: DataFrame) -> DataFrame:
+    """For each spelling of a `region`, the median of the trip ends under all of them, if enough rows bear it out."""
+    names = snapshot(bronze.select("region").dropna().distinct().withColumn("folded", folded_name("region")))
+    trips = checkpoint(lookup_join(located_rows(bronze), names, ["region"]).select("folded", *TRIP_ENDS))
+    ends = trips.select("folded", F.explode(F.array(*TRIP_ENDS)).alias("point"))
+    witnesses = F.count_if(_at_home(F.col("origin")) & _at_home(F.col("destination")))
+    centres = (
+        lookup_join(trips, percentile_points(ends, ["folded"], "point", {"centre": 50}), ["folded"])
+        .groupBy("folded", "centre")
+        .agg(((witnesses >= MIN_WITNESSES) & (2 * witnesses > F.count("*"))).alias("attested"))
+    )
+    return names.rows.join(centres.where("attested"), "folded").select("region", "centre")

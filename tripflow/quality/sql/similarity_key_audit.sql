@@ -1,4 +1,9 @@
-WITH RECURSIVE links AS MATERIALIZED (SELECT row_id AS member, other_row_id FROM same_trip_pairs),
+WITH RECURSIVE links AS MATERIALIZED (
+    SELECT row_id AS member, other_row_id FROM same_trip_pairs
+    UNION
+    SELECT a.row_id, b.row_id
+    FROM located a JOIN located b USING (region, origin_coord, destination_coord, departure_time)
+),
 reachable (row_id, member) AS (
     SELECT row_id, row_id FROM located
     UNION

@@ -1,9 +1,20 @@
-WITH centres AS (
-    SELECT region, list(o_lon ORDER BY o_lon)[(count(*) + 1) // 2] AS lon,
-           list(o_lat ORDER BY o_lat)[(count(*) + 1) // 2] AS lat
-    FROM located
-    GROUP BY region
+WITH names AS (
+    SELECT DISTINCT region, trim(regexp_replace(lower(strip_accents(region)), ' +', ' ', 'g'), ' ') AS folded
+    FROM raw_trips
 ),
+medians AS (
+    SELECT folded, list(x ORDER BY x)[(count(*) + 1) // 2] AS lon, list(y ORDER BY y)[(count(*) + 1) // 2] AS lat
+    FROM (SELECT region, unnest([o_lon, d_lon]) AS x, unnest([o_lat, d_lat]) AS y FROM located)
+    JOIN names USING (region)
+    GROUP BY folded
+),
+attested AS (
+    SELECT folded, lon, lat,
+           count(*) FILTER (DISTANCE(lon, lat, o_lon, o_lat) <= 50 AND DISTANCE(lon, lat, d_lon, d_lat) <= 50) AS n
+    FROM located JOIN names USING (region) JOIN medians USING (folded)
+    GROUP BY folded, lon, lat HAVING n >= 3 AND 2 * n > count(*)
+),
+centres AS (SELECT region, lon, lat FROM names JOIN attested USING (folded)),
 points AS (
     SELECT row_id, region, 'origin' AS trip_end, origin_coord AS written, o_lon AS x, o_lat AS y FROM judged
     UNION ALL

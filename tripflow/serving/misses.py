@@ -1,41 +1,47 @@
 """Explain the requests that found nothing, so that callers can be told what to ask instead."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions import any_null
 from tripflow.functions.names import folded_name
 from tripflow.operators.joins import lookup_join
-from tripflow.operators.keyed import most_common
+from tripflow.operators.keyed import absent_from, most_common
 from tripflow.sources.scratch import checkpoint, snapshot
 from tripflow.warehouse.schemas import WEEKLY_STATS
 
-_LAST_WEEK = 53
+_WEEKS_OF_ANY_YEAR = 52
 _LAST_YEAR = 9999
+# A shorter name is one edit away from too many others.
+_SHORTEST_NEAR_MISS = 4
 
 
 def missed_requests(weekly_stats: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per distinct request that `weekly_stats` cannot answer, with the first `cause` that applies.
 
     The causes are `incomplete`, `impossible_week`, `unknown_region`, `misspelt_region` and `no_trips`. A
-    region is misspelt if a busier one differs only in case, accents or spacing: that is the `suggestion`.
+    region is misspelt if a busier one differs only in case, accents or spacing: that is the `suggestion`. Failing
+    that, it is misspelt if one character's change, loss or addition makes a known name, and the busiest is suggested.
+    A week is impossible if no day of its year has that number.
     """
     weeks = snapshot(weekly_stats.select(*WEEKLY_STATS.key, "total_trips"))
     asked = requests.select("request_id", "region", F.col("week").alias("week_number"), "year").distinct()
     missed = checkpoint(lookup_join(asked, weeks, WEEKLY_STATS.key, "left_anti"))
 
-    known, typed = weeks.rows.select("region", "total_trips"), missed.select("region").dropna()
+    stored, typed = weeks.rows.select("region", "total_trips"), missed.select("region").dropna()
     names = checkpoint(
-        known.unionByName(typed, allowMissingColumns=True)
+        stored.unionByName(typed, allowMissingColumns=True)
         .groupBy("region")
         .agg(F.sum("total_trips").alias("trips"))
         .withColumn("folded", folded_name("region"))
     )
-    usual = names.where(F.isnotnull("trips")).groupBy("folded").agg(most_common("region", "trips").alias("usual"))
+    spellings = names.where(F.isnotnull("trips")).groupBy("folded")
+    known = spellings.agg(most_common("region", "trips").alias("usual"), F.max("trips").alias("trips"))
+    usual = known.drop("trips").unionByName(_near_misses(absent_from(names, known, ["folded"]), known))
     is_misspelt = F.col("usual") != F.col("region")
     cause = (
         F.when(any_null(*WEEKLY_STATS.key), "incomplete")
-        .when(~(F.col("week_number").between(1, _LAST_WEEK) & F.col("year").between(1, _LAST_YEAR)), "impossible_week")
+        .when(~_is_real_week(), "impossible_week")
         .when(F.isnull("usual"), "unknown_region")
         .when(is_misspelt, "misspelt_region")
         .otherwise("no_trips")
@@ -43,3 +49,26 @@ def missed_requests(weekly_stats: DataFrame, requests: DataFrame) -> DataFrame:
     return lookup_join(missed, names.join(usual, "folded").select("region", "usual"), ["region"], "left").select(
         "request_id", "region", cause.alias("cause"), F.when(is_misspelt, F.col("usual")).alias("suggestion")
     )
+
+
+def _is_real_week() -> Column:
+    """Week 53 can end a year, or be the rest of the year before's at its start."""
+    year = F.when(F.col("year").between(1, _LAST_YEAR), F.col("year"))
+    outer_weeks = (F.weekofyear(F.make_date(year, F.lit(month), F.lit(day))) for month, day in [(1, 1), (12, 31)])
+    return F.isnotnull(year) & F.col("week_number").between(1, F.greatest(F.lit(_WEEKS_OF_ANY_YEAR), *outer_weeks))
+
+
+def _near_misses(unknown: DataFrame, known: DataFrame) -> DataFrame:
+    """The `usual` name one edit away from each unknown `folded` one.
+
+    Two such names are equal once at most one character is dropped from each, so only those are compared.
+    """
+    name = F.col("folded")
+    shortened = F.transform(
+        F.sequence(F.lit(0), F.length(name)), lambda at: F.xxhash64(F.concat(F.left(name, at), F.substr(name, at + 2)))
+    )
+    blocks = F.explode(F.array_distinct(shortened)).alias("block")
+    typed = unknown.select("folded").where(F.length(name) >= _SHORTEST_NEAR_MISS).distinct().select("folded", blocks)
+    candidates = typed.join(known.select(name.alias("known"), "usual", "trips", blocks), "block")
+    near = candidates.where(F.levenshtein("folded", "known", threshold=1) == 1)
+    return near.groupBy("folded").agg(most_common("usual", "trips").alias("usual"))

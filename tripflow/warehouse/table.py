@@ -36,7 +36,7 @@ def staging_folder(root: str) -> str:
 
 
 class Staged(NamedTuple):
-    """Checkpointed rows bound for a table, and the partitions they fall into if it has any."""
+    """Rows bound for a table whose number is known, and the partitions they fall into if it has any."""
 
     rows: DataFrame
     row_count: int
@@ -136,17 +136,20 @@ class Table:
             rows = absent_from(rows, stored if among is None else stored.where(among), self.spec.key)
         return self.append_unchecked(self._without_repeats(rows), **counts)
 
-    def upsert(self, rows: DataFrame) -> int:
+    def upsert(self, rows: DataFrame | Staged) -> int:
         """Insert or overwrite by key, keeping `inserted_at`. Returns the number of rows supplied."""
-        return self.merge(self._without_repeats(rows), partial(upserted, keys=self.spec.key, keep=["inserted_at"]))
+        return self.merge(rows, partial(upserted, keys=self.spec.key, keep=["inserted_at"]))
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
-        """Rewrite the partitions that `rows` fall into as `combine(stored, rows)`. Returns the number of `rows`."""
-        if self.is_blank():
-            return self.replace(rows)
-        staged = self.stage(rows)
+    def merge(self, rows: DataFrame | Staged, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+        """Rewrite the partitions that `rows` fall into as `combine(stored, rows)`. Returns the number of `rows`.
+
+        A key that occurs twice among the rows fails the write.
+        """
+        if isinstance(rows, DataFrame) and self.is_blank():
+            return self.replace(self._without_repeats(rows))
+        staged = self.stage(rows) if isinstance(rows, DataFrame) else rows
         if staged.row_count:
-            self.replace(combine(self.read(staged.partitions), staged.rows), staged.partitions)
+            self.replace(combine(self.read(staged.partitions), self._without_repeats(staged.rows)), staged.partitions)
         return staged.row_count
 
     def stage(self, rows: DataFrame) -> Staged:
