@@ -1,25 +1,17 @@
 """Intermediate tables, and working on each distinct text once however many rows hold it."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.session import temporary_setting
 from tripflow.sources.scratch import Snapshot, scratch_path
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Have Spark release a query's shuffle files when it ends, and not at some later garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+    return temporary_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def stage(rows: DataFrame, **metrics: Column) -> Snapshot:

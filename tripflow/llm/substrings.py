@@ -4,7 +4,8 @@ Sorting a suffix for every byte would shuffle the corpus some hundred times over
 holds the suffixes at *anchors*: places chosen by their content (closed syncmers; Edgar, 2021), such that equal
 strings of the minimum length have their first anchor at the same distance. The result is exact to the byte:
 
-1. Anchors whose surroundings occur only once in the corpus are left out, since no repeat can hold them.
+1. Anchors whose surroundings occur only once in the corpus are left out, since no repeat can hold them. Periodic
+   text has an anchor in every period, so those that merely echo an earlier one of their text are not sorted either.
 2. The phrases from each anchor to the next are named, and the strings of names are suffix-sorted.
 3. Neighbours in that order are compared byte by byte. Two strings are equal if the suffixes at their first
    anchors have a long enough common prefix, and the few bytes before those anchors agree as well.
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -26,7 +28,10 @@ from tripflow.llm.suffix_array import PLACE, ordered_names, suffix_ranks
 
 _LAST_ID = 2**63 - 1
 _SPANS = "array<struct<start: int, stop: int>>"
-_SUFFIX = "text_id long, doc_id long, tie long, offset int, lead binary, prefix binary"
+_SUFFIX = (
+    "text_id long, doc_id long, tie long, lead binary, prefix binary, "
+    "offset int, index int, phrase_length int, depth int, echo_stop int"
+)
 _FINDING = "text_id long, doc_id long, tie long, start int, stop int, undecided binary"
 
 
@@ -91,20 +96,23 @@ def _repeated_spans(texts: DataFrame, text_bytes: int, anchoring: "Anchoring") -
         F.conv(F.hex(F.substring("digest", 1, 7)), 16, 10).cast("long").alias("tie"),
         "text",
     )
-    schema = f"{_SUFFIX}, stretch int, index int, phrase_length int, depth int"
-    found = map_with_repeats(ordered, text_bytes, anchoring.fingerprints, anchoring.suffixes, schema)
-    suffixes = stage(found.withColumn("string", F.struct("text_id", "stretch")), depth=F.max("depth"))
+    found = map_with_repeats(ordered, text_bytes, anchoring.fingerprints, anchoring.suffixes, _SUFFIX)
+    suffixes = stage(found.withColumn("string", F.monotonically_increasing_id() - F.col("index")), depth=F.max("depth"))
 
     phrases = suffixes.rows.withColumn("phrase", F.substring("prefix", 1, F.col("phrase_length")))
-    ranks = stage(suffix_ranks(ordered_names(phrases, ["phrase"]), suffixes.metrics["depth"] or 1)).rows
+    ranks = suffix_ranks(ordered_names(phrases, ["phrase"]), suffixes.metrics["depth"] or 1)
+    is_echo = F.col("echo_stop") > 0
     suffix_array = (
-        suffixes.rows.join(ranks, list(PLACE))
+        suffixes.rows.where(~is_echo)
+        .join(ranks, list(PLACE))
         .repartitionByRange("rank")
         .sortWithinPartitions("rank")
         .select("text_id", "doc_id", "tie", "offset", "lead", "prefix")
     )
     findings = stage(suffix_array.mapInArrow(anchoring.compare_neighbours, _FINDING)).rows
-    return _maximal_runs(findings.where(F.isnull("undecided")).unionByName(_repeated_across_batches(findings)))
+    repeats = findings.where(F.isnull("undecided")).unionByName(_repeated_across_batches(findings))
+    echoes = suffixes.rows.where(is_echo).select("text_id", F.col("offset") - F.length("lead"), "echo_stop")
+    return _maximal_runs(repeats.select("text_id", "start", "stop").union(echoes))
 
 
 def _repeated_across_batches(findings: DataFrame) -> DataFrame:
@@ -175,11 +183,12 @@ class Anchoring:
         return self.anchors(*flat_bytes(chunk["text"]))[2]
 
     def suffixes(self, chunk: pa.RecordBatch, counts_of: CountsOf) -> pa.RecordBatch:
-        """The suffixes that may lie in a repeat, numbered by `index` within each unbroken `stretch` of them.
+        """The suffixes that may lie in a repeat, numbered by `index` within each unbroken stretch of them.
 
         `lead` holds the bytes since the anchor before, and `prefix` the first `min_length` bytes, which take
         `depth` phrases to cover. A phrase runs through the context of the next anchor. No phrase then extends
-        another, except at the end of a text, so strings of phrases compare as their bytes do.
+        another, except at the end of a text, so strings of phrases compare as their bytes do. An anchor with
+        the same lead and prefix as an earlier one of its text is an echo, and repeated up to `echo_stop`.
         """
         data, offsets = flat_bytes(chunk["text"])
         places, rows, fingerprints = self.anchors(data, offsets)
@@ -188,20 +197,28 @@ class Anchoring:
         lead_starts = np.where(is_first, text_starts, np.roll(places, 1) + 1)
         phrase_stops = np.where(np.roll(is_first, -1), text_stops, np.roll(places, -1) + self.context)
         prefix_stops = np.minimum(places + self.min_length, text_stops)
+        depths = np.maximum(1, np.searchsorted(phrase_stops, prefix_stops) - np.arange(places.size) + 1)
 
         recurs = counts_of(fingerprints) > 0
-        firsts = np.flatnonzero(is_first | opens_run(recurs))
-        sizes = np.diff(firsts, append=places.size)
-        long_enough = phrase_stops[firsts + sizes - 1] - lead_starts[firsts] >= self.min_length
-        kept = np.flatnonzero(recurs & np.repeat(long_enough, sizes))
-        first = np.repeat(firsts, sizes)[kept]
-
+        first, last = _run_ends(is_first | opens_run(recurs))
+        recurs &= phrase_stops[last] - lead_starts[first] >= self.min_length
+
+        whole = np.flatnonzero(recurs & (prefix_stops - places == self.min_length))
+        surroundings = byte_slices(data, lead_starts[whole], prefix_stops[whole]).dictionary_encode().indices
+        echoes = np.zeros(places.size, bool)
+        echoes[whole] = pd.Index(rows[whole] << 32 | surroundings.to_numpy()).duplicated()
+        _, last_echo = _run_ends(opens_run(echoes))
+
+        # An echo stays as a phrase that an earlier suffix needs, or to stand for the run of echoes that it opens.
+        reach = np.maximum.accumulate(np.where(recurs & ~echoes, np.arange(places.size) + depths, 0))
+        needed = recurs & ((np.arange(places.size) < reach) | opens_run(echoes))
+        kept = np.flatnonzero(needed)
         numbers = {
             "offset": (places - text_starts)[kept],
-            "stretch": (places - text_starts)[first],
-            "index": kept - first,
+            "index": kept - _run_ends(is_first | opens_run(needed))[0][kept],
             "phrase_length": (phrase_stops - places)[kept],
-            "depth": np.searchsorted(phrase_stops, prefix_stops[kept]) - kept + 1,
+            "depth": depths[kept],
+            "echo_stop": np.where(echoes, prefix_stops[last_echo] - text_starts, 0)[kept],
         }
         columns = {name: chunk[name].take(rows[kept]) for name in ("text_id", "doc_id", "tie")}
         columns["lead"] = byte_slices(data, lead_starts[kept], places[kept])
@@ -245,6 +262,13 @@ class Anchoring:
         yield _findings(batch.take(hit), most_back[hit], self.min_length - least_back[hit], decided)
 
 
+def _run_ends(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each element, the first and the last one of its run."""
+    firsts = np.flatnonzero(opens)
+    sizes = np.diff(firsts, append=opens.size)
+    return np.repeat(firsts, sizes), np.repeat(firsts + sizes - 1, sizes)
+
+
 def _findings(suffixes: pa.RecordBatch, back: np.ndarray, ahead: np.ndarray, undecided: pa.Array) -> pa.RecordBatch:
     offsets = suffixes["offset"].to_numpy()
     span = {"start": pa.array(offsets - back, pa.int32()), "stop": pa.array(offsets + ahead, pa.int32())}

@@ -17,6 +17,8 @@ from tripflow.llm.staging import stage
 
 PLACE = ("string", "index")
 _TRIPLE = ("symbol", "second", "third")
+# In the merge, an entry of each kind (row) counts the smaller entries of these kinds (columns).
+_MERGE_COUNTS = np.array([[1, 1, 0, 0], [1, 0, 0, 0], [0, 0, 0, 1], [0, 0, 1, 0]])
 
 
 def suffix_ranks(symbols: DataFrame, depth: int, step: int = 1) -> DataFrame:
@@ -29,8 +31,7 @@ def suffix_ranks(symbols: DataFrame, depth: int, step: int = 1) -> DataFrame:
     """
     triples = symbols.withColumns({"second": _ahead("symbol", 1, step), "third": _ahead("symbol", 2, step)})
     if depth <= 3:
-        ordered = _counted_in_order(triples.withColumn("kind", F.lit(0)), _TRIPLE, kinds=1)
-        return ordered.select(*PLACE, F.col("before")[0].alias("rank"))
+        return _counted_in_order(triples.withColumns({"kind": F.lit(0), "rank": F.lit(0)}), np.ones((1, 1), int))
     names = ordered_names(stage(triples.where(_residue(step) != 0)).rows, _TRIPLE)
     sample_ranks = suffix_ranks(names, -(-depth // 3), 3 * step)
     return _merged(symbols, sample_ranks, step)
@@ -72,36 +73,34 @@ def _merged(symbols: DataFrame, sample_ranks: DataFrame, step: int) -> DataFrame
     keyed = entered.select(
         *PLACE,
         "kind",
-        "rank",
+        F.zeroifnull("rank").alias("rank"),
         "symbol",
         F.when(kind < 2, F.col("next_rank")).otherwise(F.col("next_symbol")).alias("second"),
         F.when(kind >= 2, F.col("later_rank")).alias("third"),
     )
-    before = F.col("before")
-    smaller = F.array(before[0] + before[1], before[0] + F.col("rank"), before[3] + F.col("rank"), before[2])[kind]
-    return _counted_in_order(keyed, _TRIPLE, kinds=4).groupBy(*PLACE).agg(F.sum(smaller).alias("rank"))
+    return _counted_in_order(keyed, _MERGE_COUNTS).groupBy(*PLACE).agg(F.sum("rank").alias("rank"))
 
 
-def _counted_in_order(rows: DataFrame, order: Sequence[str], kinds: int) -> DataFrame:
-    """Replace `order` by `before`: for each `kind`, the number of its rows that sort before this one."""
+def _counted_in_order(rows: DataFrame, counts: np.ndarray) -> DataFrame:
+    """Sort by the triples, and raise each `rank` by the number of earlier rows of the kinds that its `kind` counts."""
 
     def count_in_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = [0] * kinds
+        seen = np.zeros((len(counts), 1), np.int64)
         for batch in batches:
-            for kind in range(kinds):
-                is_kind = batch["kind"].to_numpy() == kind
-                batch = batch.append_column(f"local_{kind}", pa.array(seen[kind] + np.cumsum(is_kind) - is_kind))
-                seen[kind] += is_kind.sum()
-            yield batch
+            kinds = batch["kind"].to_numpy()
+            seen = seen[:, -1:] + np.cumsum(counts[:, kinds], axis=1)
+            earlier = seen[kinds, np.arange(kinds.size)] - counts[kinds, kinds]
+            yield batch.drop_columns("rank").append_column("rank", pa.array(batch["rank"].to_numpy() + earlier))
 
-    in_order = rows.repartitionByRange(*order, *PLACE).sortWithinPartitions(*order, *PLACE).drop(*order)
-    schema = in_order.withColumns({f"local_{kind}": F.lit(0).cast("long") for kind in range(kinds)}).schema
-    slices = stage(in_order.mapInArrow(count_in_slice, schema).withColumn("slice", F.spark_partition_id())).rows
+    in_order = rows.repartitionByRange(*_TRIPLE, *PLACE).sortWithinPartitions(*_TRIPLE, *PLACE)
+    entries = in_order.select(*PLACE, "kind", F.col("rank").cast("long"))
+    counted = entries.mapInArrow(count_in_slice, entries.schema.toNullable())
+    slices = stage(counted.withColumn("slice", F.spark_partition_id())).rows
 
     # There is one row per shuffle partition here, which bounds both the window and the broadcast.
-    sizes = slices.groupBy("slice").pivot("kind", list(range(kinds))).count()
-    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.array(*(F.coalesce(F.sum(str(kind)).over(earlier), F.lit(0)) for kind in range(kinds)))
+    counted_by = {f"for_{kind}": F.col("kind").isin(np.flatnonzero(own).tolist()) for kind, own in enumerate(counts)}
+    sizes = slices.groupBy("slice").agg(*(F.count_if(test).alias(name) for name, test in counted_by.items()))
+    earlier_slices = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.array(*(F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)) for name in counted_by))
     joined = slices.join(F.broadcast(sizes.select("slice", carried.alias("carried"))), "slice")
-    before = F.array(*(F.col("carried")[kind] + F.col(f"local_{kind}") for kind in range(kinds)))
-    return joined.select(*in_order.columns, before.alias("before"))
+    return joined.select(*PLACE, (F.col("rank") + F.col("carried")[F.col("kind")]).alias("rank"))
