@@ -9,10 +9,11 @@ lower case. A shorter text is one shingle. A null, empty or blank text has none
 Shingles are compared by 64-bit hashes, and the threshold in whole numbers, so a tie with it is a link.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,6 @@ from tripflow.operators.components import connected_components
 MAX_MATCHES = 4
 # Verifying a pair costs about as much as joining one prefix entry for every four shingles.
 _SHINGLES_PER_ENTRY = 4
-# Hubs are tried until no shingle has more than this many unsettled texts, or the rounds are used up.
-_FEW_OUTSIDERS = 64
-_HUB_ROUNDS = 4
 
 _NUMBERS = pa.list_(pa.int64())
 _PROFILE = "text_id long, size long, matches long, prefix array<long>, reaches array<long>, shared array<long>"
@@ -75,7 +73,7 @@ def similar_pairs(documents: DataFrame, shingle_words: int = 5, threshold: float
     """
     index = _PrefixIndex.of(documents, shingle_words, threshold)
     entries = index.entries().withColumn("component", F.col("text_id"))
-    links = index.verified(_all_matches(entries, entries))
+    links = index.verified(_all_matches(_with_fitting_shapes(entries, entries), entries))
     for end in ("node", "neighbour"):
         links = links.join(index.texts.select(F.col("text_id").alias(end), F.col("doc_id").alias(f"{end}_id")), end)
     ids = "node_id", "neighbour_id"
@@ -130,23 +128,35 @@ class _PrefixIndex:
 
         Each shingle's texts are first compared with one hub among them. After that, a link can only add
         something if one end lies outside the shingle's largest component, and just those ends are joined.
+        While that would still make more pairs than there are entries, further hubs are tried, as long as they help.
         """
-        links = self.texts.sparkSession.createDataFrame([], "node long, neighbour long, jaccard double")
-        unsettled = self.entries()
-        for attempt in range(_HUB_ROUNDS):
-            links = stage(links.union(self.verified(_hub_matches(unsettled, attempt)))).rows
-            labels = stage(connected_components(links)).rows
-            entries = stage(_labelled(self.entries(), labels)).rows
-            outsiders = stage(_outsiders(entries), most=F.max("outsiders"))
-            unsettled = outsiders.rows
-            if (outsiders.metrics["most"] or 0) <= _FEW_OUTSIDERS:
+        labels = self.texts.select(F.col("text_id").alias("node"), F.col("text_id").alias("component")).limit(0)
+        unsettled, pairs = self.entries(), math.inf
+        for attempt in count():
+            labels = _merged(labels, self.verified(_hub_matches(unsettled, attempt)))
+            entries = stage(_labelled(self.entries(), labels))
+            probes = stage(_with_fitting_shapes(_outsiders(entries.rows), entries.rows), pairs=F.sum("partners"))
+            before, pairs = pairs, probes.metrics["pairs"] or 0
+            if pairs <= entries.count or pairs > before / 2:
                 break
-        missed = stage(self.verified(_all_matches(unsettled, entries)))
-        if missed.count:
-            labels = stage(connected_components(links.union(missed.rows))).rows
+            unsettled = probes.rows.select("token", *_ENTRY).distinct()
+        labels = _merged(labels, self.verified(_all_matches(probes.rows, entries.rows)))
         return stage(_labelled(self.texts.join(self.profiles.select("text_id", "size"), "text_id"), labels)).rows
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The `component` of each linked `node` once further links are added."""
+    for end in ("node", "neighbour"):
+        links = _labelled(links.withColumnRenamed(end, "text_id"), labels).drop("text_id")
+        links = links.withColumnRenamed("component", end)
+    bridges = stage(links.where(F.col("node") != F.col("neighbour")))
+    if not bridges.count:
+        return labels
+    joined = stage(connected_components(bridges.rows)).rows
+    followers = labels.where(F.col("node") != F.col("component")).withColumnRenamed("component", "text_id")
+    return stage(_labelled(followers, joined).select("node", "component").union(joined)).rows
+
+
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     rows = rows.join(labels.withColumnRenamed("node", "text_id"), "text_id", "left")
     return rows.withColumn("component", F.coalesce("component", "text_id"))
@@ -166,27 +176,31 @@ def _hub_matches(entries: DataFrame, attempt: int) -> DataFrame:
 
 
 def _outsiders(entries: DataFrame) -> DataFrame:
-    """The entries outside the largest component of their token, with the number of such `outsiders`."""
+    """The entries outside the largest component of their token."""
     shares = entries.groupBy("token", "component").count()
-    largest = shares.groupBy("token").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"),
-        (F.sum("count") - F.max("count")).alias("outsiders"),
-    )
-    divided = stage(largest.where(F.col("outsiders") > 0)).rows
-    return entries.join(divided, "token").where(F.col("component") != F.col("largest"))
+    largest = F.max_by("component", F.struct("count", "component"))
+    tokens = shares.groupBy("token").agg(largest.alias("largest"), F.count("*").alias("components"))
+    divided = stage(tokens.where(F.col("components") > 1)).rows
+    return entries.join(divided, "token").where(F.col("component") != F.col("largest")).select(entries.columns)
 
 
-def _all_matches(probes: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each probe beside every `other` entry of its token that is within reach and in another component.
+def _with_fitting_shapes(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each probe beside every `shape` of entry that it can match under its token, and how many `partners` have it.
 
-    Reach is tested once per distinct shape, so a probe never meets the entries that it cannot match.
+    Reach is thus tested once per shape, and a probe never meets the entries that are out of its reach.
     """
-    others = entries.select(
-        "token", F.struct("size", "reach").alias("shape"), F.struct(*_ENTRY, "component").alias("other")
+    shapes = entries.groupBy("token", F.struct("size", "reach").alias("shape")).agg(
+        F.count("*").alias("partners"), F.min("component").alias("lowest"), F.max("component").alias("highest")
     )
-    shapes = stage(others.select("token", "shape").distinct()).rows
-    fitting = probes.join(shapes, "token").where(_within_reach("shape"))
-    return fitting.join(others, ["token", "shape"]).where(F.col("component") != F.col("other.component"))
+    has_strangers = (F.col("lowest") != F.col("component")) | (F.col("highest") != F.col("component"))
+    return probes.join(stage(shapes).rows, "token").where(_within_reach("shape") & has_strangers)
+
+
+def _all_matches(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each probe beside every `other` entry of its token and shape that lies in another component."""
+    shape, other = F.struct("size", "reach"), F.struct(*_ENTRY, "component")
+    others = entries.select("token", shape.alias("shape"), other.alias("other"))
+    return probes.join(others, ["token", "shape"]).where(F.col("component") != F.col("other.component"))
 
 
 def _shingle_sets(chunk: pa.RecordBatch, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -211,9 +225,11 @@ def _profiles(shingle_words: int, threshold: Fraction, chunk: pa.RecordBatch, co
     for row in np.flatnonzero((sizes > 0) & (np.diff(offsets_of(counts > 0)[offsets]) >= least_overlaps)):
         own = offsets[row] + np.flatnonzero(counts[offsets[row] : offsets[row + 1]])
         own = own[np.argsort(counts[own], kind="stable")]
-        shortest = own.size - least_overlaps[row] + 1
-        matches[row] = cheapest_matches(counts[own] - 1, shortest, sizes[row])
-        length = shortest + matches[row] - 1
+        # Most partners are about as large as the text, and meet only this much of its prefix.
+        usually_met = own.size - math.ceil(2 * threshold / (1 + threshold) * int(sizes[row])) + 1
+        most = min(MAX_MATCHES, least_overlaps[row])
+        matches[row] = cheapest_matches(counts[own] - 1, usually_met, sizes[row], most) if usually_met > 0 else 1
+        length = own.size - least_overlaps[row] + matches[row]
         greatest_overlaps = own.size - np.maximum(0, np.arange(length) - matches[row] + 1)
         shared[row] = shingles[own].view(np.int64)
         prefixes[row] = shared[row][:length]
@@ -223,12 +239,12 @@ def _profiles(shingle_words: int, threshold: Fraction, chunk: pa.RecordBatch, co
     return pa.record_batch(columns | {name: pa.array(values, _NUMBERS) for name, values in lists.items()})
 
 
-def cheapest_matches(other_holders: np.ndarray, shortest: int, size: int) -> int:
+def cheapest_matches(other_holders: np.ndarray, shortest: int, size: int, most: int = MAX_MATCHES) -> int:
     """How many prefix matches a text should ask for, given how many other texts hold each of its shingles.
 
     A prefix meets as many entries as its shingles have holders, and at most one in `m` of those entries can
     complete a candidate with `m` matches. One more shingle pays off unless it is much commoner than the rest.
     """
-    entries = np.cumsum(other_holders)[shortest - 1 :][:MAX_MATCHES]
+    entries = np.cumsum(other_holders)[shortest - 1 :][:most]
     candidates = entries / np.arange(1, entries.size + 1)
     return int(np.argmin(entries + candidates * size / _SHINGLES_PER_ENTRY)) + 1
