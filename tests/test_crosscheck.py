@@ -13,6 +13,7 @@ UNSTATED = [name for name in QUERIES if name not in STATED]
 # The queries that choose between methods by the size of their input, or that work on range slices.
 SIZE_AWARE = [
     "area_weekly_average",
+    "car_free_zone_impact",
     "cell_flow_rank",
     "cross_feed_matches",
     "delivery_lateness",

@@ -1,6 +1,6 @@
 import random
 from datetime import datetime, timedelta
-from itertools import permutations
+from itertools import combinations, permutations
 
 import pytest
 
@@ -9,6 +9,7 @@ from tests.jobs import counting_jobs
 from tests.rows import bronze, km, point, trip, values
 from tripflow.network import queries
 from tripflow.network.fleet import fewest_shifts
+from tripflow.network.rides import shared_rides
 from tripflow.network.zones import OUTSIDE, service_zones, zone_tiles
 from tripflow.operators.matching import EDGES_PER_NODE, EDGES_PER_TASK
 from tripflow.operators.tiles import UNTILED_ROWS
@@ -70,6 +71,35 @@ def test_a_vehicle_waits_fifteen_minutes_and_not_past_midnight(spark):
     assert shifts == [("Gone", 2), ("Night", 1), ("Night", 1), ("Patient", 1)]
 
 
+def rides_by_brute_force(trips):
+    pairs = []
+    for (region, _), own in trips.sort_values(["departure_time", "row_id"]).groupby(["region", "feed"]):
+        for a, b in combinations(own.itertuples(), 2):
+            if (gap := (b.departure_time - a.departure_time).total_seconds()) <= 600:
+                (a_from, a_to), (b_from, b_to) = (((t.o_lon, t.o_lat), (t.d_lon, t.d_lat)) for t in (a, b))
+                route = km(a_from, b_from) + min(km(b_from, a_to), b.km) + km(a_to, b_to)
+                if max(km(a_from, b_from), km(a_to, b_to)) <= 0.5:
+                    pairs.append((a.row_id, b.row_id, region, gap, round(1000 * (a.km + b.km - route))))
+    rides, riders = [], set()
+    for pair in sorted(pairs, key=lambda pair: (-pair[-1], pair)):
+        if pair[-1] > 0 and riders.isdisjoint(pair[:2]):
+            rides.append(pair)
+            riders.update(pair[:2])
+    return sorted(rides)
+
+
+def test_shared_rides_equal_brute_force(spark, any_dir):
+    expected = rides_by_brute_force(term(any_dir, "journeys"))
+    assert expected and sorted(queries.shared_ride_assignment(spark, any_dir).collect()) == expected
+
+
+def test_a_long_chain_of_rival_rides_is_settled_from_its_best_end(spark):
+    # Each trip can only pool with its neighbours, and later pairs save more.
+    rows = [trip(MORNING + timedelta(minutes=10 * n), destination_coord=point(8 + n / 500, 45.01)) for n in range(15)]
+    rides = values(shared_rides(journeys(bronze(spark, *rows))), "first_row_id", "second_row_id", "gap_s")
+    assert rides == [(first, first + 1, 600) for first in range(2, 15, 2)]
+
+
 def test_zones_recover_four_districts_across_the_date_line(spark):
     chance = random.Random(5)
     districts = [(lon, lat) for lon in (179.94, -179.94) for lat in (-16.0, -16.1)]

@@ -14,6 +14,7 @@ from tripflow.network.hotspots import hotspots
 from tripflow.network.hubs import flow_rank, legs_from_hub
 from tripflow.operators.trips import journeys, located_rows
 from tripflow.plans.gold import weekly_counts
+from tripflow.serving.closures import closure_impact
 from tripflow.serving.misses import missed_requests
 
 MONDAY = datetime(2024, 12, 16, 8)
@@ -154,6 +155,18 @@ def test_rare_trips_are_published_only_once_they_make_five(spark, made, tmp_path
     assert spark.read.parquet(str(tmp_path / "record")).collect() == [(4,)]
 
 
+def test_a_closure_counts_lines_by_how_they_meet_the_box_and_not_those_that_graze_it(spark, made):
+    boxes = ["45.11,6,45.21,7", "45.15,6,45.15,8", "0,0,90,90", "0,0,1,1", "bad"]
+    requests = table(spark, "area_requests", [{"region": "Alder", "bounding_box": box} for box in boxes])
+    impact = closure_impact(made(*rides("BB BD AB AE DE")), requests)
+    assert values(impact, *impact.columns) == [
+        (1, 1, 1, 1, 1, pytest.approx(2 * KM_APART)),
+        (2, 0, 0, 0, 0, 0),
+        (3, 5, 0, 0, 0, pytest.approx(8 * KM_APART)),
+        (4, 0, 0, 0, 0, 0),
+    ]
+
+
 def test_causes_of_unanswered_requests(spark, made):
     cases = [
         ("Alder", 53, 2024, "impossible_week", None),

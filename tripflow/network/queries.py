@@ -6,6 +6,7 @@ from tripflow.network.balancing import balanced_matrix
 from tripflow.network.fleet import fewest_shifts
 from tripflow.network.hotspots import hotspots
 from tripflow.network.hubs import flow_rank, legs_from_hub
+from tripflow.network.rides import shared_rides
 from tripflow.network.zones import service_zones
 from tripflow.operators.trips import journeys, located_rows
 from tripflow.sources.datasets import read_bronze
@@ -39,3 +40,8 @@ def od_matrix_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
 def minimum_fleet_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fewest vehicle shifts that could serve each region's trips of a day."""
     return fewest_shifts(journeys(read_bronze(spark, data_dir)))
+
+
+def shared_ride_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign trips to shared rides of two, each trip at most once, and tell the driving that each ride saves."""
+    return shared_rides(journeys(read_bronze(spark, data_dir)))

@@ -10,6 +10,7 @@ from tripflow.plans.gold import refresh_region_dimension, upsert_weekly_stats, w
 from tripflow.plans.origins import load_journey_origins
 from tripflow.plans.queries import BACKFILL
 from tripflow.serving.areas import area_average, area_averages
+from tripflow.serving.closures import closure_impact
 from tripflow.serving.misses import missed_requests
 from tripflow.serving.stats import answer_requests, known_at_request_time, region_week_stats
 from tripflow.serving.status import latest_statuses, list_steps, with_duration
@@ -49,6 +50,11 @@ def area_weekly_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_averages(journeys(read_bronze(spark, data_dir)), read_table(spark, data_dir, "area_requests"))
 
 
+def car_free_zone_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the trips within, into, out of and through each requested area, were it closed to cars."""
+    return closure_impact(journeys(read_bronze(spark, data_dir)), read_table(spark, data_dir, "area_requests"))
+
+
 def stored_area_lookup(
     spark: SparkSession, data_dir: str, region: str = "Velmorrath", box: str = "41.25,4.35,41.35,4.49"
 ) -> DataFrame:
