@@ -15,9 +15,10 @@ TURNS = "conv_id long, turn long, role string, text string"
 def windows_of(spark, rows, **limits):
     """The windows by conversation, counting one token per character, each with its turns and targets read back."""
     windows = chat_windows(with_clashing_columns(table(spark, rows, TURNS)), F.length, **limits)
-    targets = F.transform("loss_spans", lambda at: unescaped(F.substring("formatted", at.start + 1, at.stop - at.start)))
+    masked = F.transform("loss_spans", lambda span: F.substring("formatted", span.start + 1, span.stop - span.start))
+    read_back = windows.withColumns({"turns": parsed_turns("formatted"), "targets": F.transform(masked, unescaped)})
     found = {}
-    for row in windows.withColumns({"turns": parsed_turns("formatted"), "targets": targets}).sort("first_token").collect():
+    for row in read_back.orderBy("first_token").collect():
         found.setdefault(row.conv_id, []).append(row)
     return found
 
@@ -43,7 +44,8 @@ def test_a_long_conversation_fills_windows_within_the_budget(spark, many_parts,
     windows = windows_of(spark, rows, budget=700, history_tokens=200)[1]
 
     assert new_turns(windows) == turns
-    assert [text for window in windows for text in window.targets] == [text for role, text in turns if role == "assistant"]
+    answers = [text for role, text in turns if role == "assistant"]
+    assert [text for window in windows for text in window.targets] == answers
     assert all(window.n_tokens == len(window.formatted) <= 700 and not window.over_budget for window in windows)
     assert sum(window.n_tokens for window in windows) > 0.6 * 700 * len(windows)
     assert any(window.n_repeated > len(system) for window in windows)

@@ -41,7 +41,7 @@ def test_every_occurrence_of_a_window_is_found(spark, many_parts, changed_words)
     item = words(1, 25, "south")
     items = [(1, " ".join(item)), (1, " ".join(item)), (10, " ".join(item[5:17])), (2, "Ab AB"), (3, "漢字")]
     items += [(4, "four short words here"), (None, "no id"), (5, None), (6, "?!"), (7, "la " * 12)]
-    texts = [f"{prose(2, 20)} {', '.join(item[start:stop])}. {prose(3, 5)}" for start, stop in [(0, 9), (0, 10), (4, 25)]]
+    texts = [f"{prose(2, 20)} {', '.join(part)}. {prose(3, 5)}" for part in (item[:9], item[:10], item[4:])]
     texts += [" ".join(item[:5]), " ".join(item[5:]), " ".join(reversed(item)), " ".join([*item[:4], "x", *item[5:10]])]
     texts += ["four short words", "FOUR-short_words\nhere", "No id", "la " * 9, "la " * 15, *ODD_TEXTS, *texts]
     found = mark_contamination(numbered(spark, texts), table(spark, items, ITEMS), changed_words=changed_words)

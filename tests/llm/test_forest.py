@@ -28,7 +28,8 @@ def recall(found, vectors):
 def test_recall_holds_beyond_the_calibration_queries(spark, configure, clusters):
     configure(SEGMENT_ROWS.key, 1500)
     chance = np.random.default_rng(clusters)
-    vectors = 50 + 4 * chance.normal(size=(clusters, 24))[np.arange(4000) // 7 % clusters] + chance.normal(size=(4000, 24))
+    centres = 50 + 4 * chance.normal(size=(clusters, 24))
+    vectors = centres[np.arange(4000) // 7 % clusters] + chance.normal(size=(4000, 24))
     rows = table(spark, enumerate(vectors.tolist()), VECTORS)
     found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), calibration_queries=30).collect()
     assert len(found) == 2000 and recall(found, vectors) >= 0.9

@@ -44,7 +44,8 @@ def test_matches_are_the_edited_copies_that_reach_the_threshold(spark):
     for copy, row in zip(copies, rows):
         assert row.licenses == ["own"] or dice(copy, template) < 0.8
         for match in row.license_matches:
-            assert 0.8 <= match.dice == pytest.approx(dice(row.text.encode()[match.start : match.stop].decode(), template))
+            passage = row.text.encode()[match.start : match.stop].decode()
+            assert 0.8 <= match.dice == pytest.approx(dice(passage, template))
     assert not rows[-1].licenses
 
 
@@ -54,7 +55,7 @@ def test_a_tie_goes_to_the_first_identifier(spark):
 
 
 def test_odd_texts_mere_mentions_and_notices_across_documents_match_nothing(spark):
-    texts = [*ODD_TEXTS, "She studied at MIT and has a license.", "All rights", "reserved", "under the terms of the deal"]
+    texts = [*ODD_TEXTS, "She studied at MIT and has a license.", "All rights", "reserved", "under the terms of it"]
     rows = scan_licenses(with_clashing_columns(numbered(spark, texts * 2))).collect()
     assert [row.licenses for row in rows] == [[]] * 2 * len(texts)
     assert_clashing_columns_kept(rows)

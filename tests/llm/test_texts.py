@@ -46,4 +46,5 @@ def test_counts_are_the_same_through_any_number_of_levels(spark, configure, fan_
 
     found = map_with_repeats(numbered(spark, texts), 2**40, keys_of, finish, "doc_id long, counts array<long>")
     totals = Counter(" ".join(texts).split())
-    assert [row.counts for row in sorted(found.collect())] == [[totals[word] for word in text.split()] for text in texts]
+    expected = [[totals[word] for word in text.split()] for text in texts]
+    assert [row.counts for row in sorted(found.collect())] == expected

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.chat_template import END_MARK, formatted_turn, turn_header
 from tripflow.llm.staging import stage, text_or_empty
+from tripflow.operators.joins import lookup_join
 from tripflow.operators.ordered import with_running_total
 
 SYSTEM, ASSISTANT = "system", "assistant"
 
-_ORDER = ("unnumbered", "turn", "role", "content", "row")
+_ORDER = ("unnumbered", "turn", "role", "tie", "row")
+_TIE_CHARACTERS = 16
 
 
 def chat_windows(
@@ -35,57 +37,59 @@ def chat_windows(
 
     No turn is cut or dropped: one that cannot fit beside the system turn gets a window that is `over_budget`.
     A null role or text is empty, and a null `conv_id` is a conversation like any other. Turns without a number
-    come last, ties are ordered by role and text, and repeated rows are repeated turns. Other columns are ignored.
+    come last. Ties are ordered by role, by how their text begins and then by its hash. Repeated rows are repeated
+    turns, and other columns are ignored.
     """
     if budget < 1 or history_tokens < 0:
         raise ValueError("the budget must be positive, and history_tokens not negative")
-    turns = stage(_placed(_measured(conversations, count_tokens))).rows
-    opens = F.col("start") == 0
-    systems = turns.where(opens & (F.col("role") == SYSTEM)).select("chat", _turn().alias("system"))
-    spans = stage(_spans(turns, systems, budget, history_tokens)).rows
-
-    # A span lends its last turns to the one that starts where it stops.
-    recent = F.filter("turns", lambda turn: (turn["start"] >= F.col("stop") - history_tokens) & ~turn["is_system"])
-    lent = spans.where("continues").select("chat", F.col("stop").alias("start"), recent.alias("recent"))
-    joined = spans.join(lent, ["chat", "start"], "left")
-
-    system = F.array_compact(F.array(F.when(~opens, F.col("system"))))
-    room = budget - F.coalesce("system.tokens", F.lit(0))
-    history = F.filter(F.coalesce("recent", F.array()), lambda turn: turn["start"] >= F.col("stop") - room)
-    windows = joined.join(systems, "chat", "left").withColumn("repeated", F.concat(system, history))
-    return _rendered(windows, budget)
+    turns = _measured(conversations, count_tokens)
+    plan = stage(_planned(turns.drop("content"), budget, history_tokens)).rows
+    member = F.struct("position", "is_repeated", "tokens", "role", "content")
+    members = plan.join(turns.drop("chat"), "row").groupBy("chat", "first_token")
+    return _rendered(members.agg(F.sort_array(F.collect_list(member)).alias("turns")), budget)
 
 
 def _measured(conversations: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Each turn with its formatted `content` and its `tokens`. `chat` wraps the id, so that a null joins too."""
+    """Each turn with a `row` id, its formatted `content` and `tokens`. `chat` wraps the id, so that a null joins."""
     role = F.coalesce("role", F.lit(""))
     turns = conversations.select(
         F.struct("conv_id").alias("chat"),
         F.isnull("turn").alias("unnumbered"),
         "turn",
         role.alias("role"),
+        F.struct(F.substring(text_or_empty(), 1, _TIE_CHARACTERS), F.xxhash64(text_or_empty())).alias("tie"),
         formatted_turn(role, text_or_empty()).alias("content"),
     )
     tokens = F.greatest(count_tokens(F.col("content")), F.lit(1)).cast("long")
     return stage(turns.withColumns({"tokens": tokens, "row": F.monotonically_increasing_id()})).rows
 
 
-def _placed(turns: DataFrame) -> DataFrame:
-    """Add the tokens of the conversation before each turn's `start` and up to its `stop`, and in `group_total`."""
-    summed = with_running_total(turns, ["chat"], _ORDER, F.col("tokens"), "stop")
-    return summed.withColumn("start", F.col("stop") - F.col("tokens"))
-
+def _planned(turns: DataFrame, budget: int, history_tokens: int) -> DataFrame:
+    """Which `row` stands at each `position` of each window, and whether it `is_repeated`. This needs no text."""
+    summed = with_running_total(turns, ["chat"], _ORDER, F.col("tokens"), "stop").drop("unnumbered", "turn", "tie")
+    placed = stage(summed.withColumn("start", F.col("stop") - F.col("tokens"))).rows
+    opens = F.col("start") == 0
+    systems = placed.where(opens & (F.col("role") == SYSTEM)).select("chat", "row", "tokens")
+    placed = lookup_join(placed, systems.toDF("chat", "system_row", "reserved"), ["chat"], "left")
+    spans = stage(_spans(placed.fillna({"reserved": 0}), budget, history_tokens)).rows
 
-def _turn() -> Column:
-    is_system = (F.col("start") == 0) & (F.col("role") == SYSTEM)
-    target_at = F.when(F.col("role") == ASSISTANT, F.length(turn_header("role")))
-    return F.struct("start", "tokens", is_system.alias("is_system"), target_at.alias("target_at"), "content")
+    # A span lends its last turns to the one that starts where it stops.
+    recent = F.filter("turns", lambda turn: turn["start"] >= F.greatest(F.col("stop") - history_tokens, "reserved"))
+    lent = spans.where("continues").select("chat", F.col("stop").alias("start"), recent.alias("recent"))
+    fitting = F.filter("recent", lambda turn: turn["start"] >= F.col("stop") - budget + F.col("reserved"))
+    system = F.array_compact(F.array(F.when(~opens, F.col("system_row"))))
+    repeated = F.concat(system, F.coalesce(fitting["row"], F.array()))
+    return (
+        spans.join(lent, ["chat", "start"], "left")
+        .withColumn("repeated", repeated)
+        .select("*", F.posexplode(F.concat("repeated", "turns.row")).alias("position", "row"))
+        .withColumns({"first_token": F.col("start"), "is_repeated": F.col("position") < F.size("repeated")})
+        .select("chat", "first_token", "position", "row", "is_repeated")
+    )
 
 
-def _spans(turns: DataFrame, systems: DataFrame, budget: int, history_tokens: int) -> DataFrame:
+def _spans(turns: DataFrame, budget: int, history_tokens: int) -> DataFrame:
     """The new `turns` of each window, from `start` to `stop`, and whether the conversation `continues`."""
-    lengths = systems.select("chat", F.col("system.tokens").alias("reserved"))
-    turns = turns.join(lengths, "chat", "left").fillna({"reserved": 0})
     room = F.greatest(budget - F.col("reserved"), F.lit(1))
     slack = F.least(F.lit(history_tokens), F.floor(room / 2))
     stride, origin = room - slack, F.col("reserved") + slack
@@ -93,31 +97,30 @@ def _spans(turns: DataFrame, systems: DataFrame, budget: int, history_tokens: in
     cell = F.greatest(F.ceil((F.col("stop") - origin) / stride) - 1, F.lit(0))
     # The slack also takes up a turn that began in an earlier cell. If it cannot, that turn stands alone.
     stands_alone = (cell > 0) & (F.col("start") < origin + cell * stride - slack)
-    return turns.groupBy("chat", cell.alias("cell"), stands_alone.alias("stands_alone")).agg(
+    return turns.groupBy("chat", "system_row", "reserved", cell.alias("cell"), stands_alone.alias("stands_alone")).agg(
         F.min("start").alias("start"),
         F.max("stop").alias("stop"),
         (F.max("stop") < F.max("group_total")).alias("continues"),
-        F.sort_array(F.collect_list(_turn())).alias("turns"),
+        F.sort_array(F.collect_list(F.struct("start", "row"))).alias("turns"),
     )
 
 
 def _rendered(windows: DataFrame, budget: int) -> DataFrame:
     def advance(state: Column, turn: Column) -> Column:
-        stop = state["at"] + F.length(turn["content"])
-        target = F.struct((state["at"] + turn["target_at"]).alias("start"), (stop - len(END_MARK)).alias("stop"))
-        spans = F.when(F.isnull(turn["target_at"]), state["spans"]).otherwise(F.array_append(state["spans"], target))
+        start, stop = (state["at"] + F.length(part) for part in (turn_header(turn["role"]), turn["content"]))
+        target = F.struct(start.alias("start"), (stop - len(END_MARK)).alias("stop"))
+        is_target = (turn["role"] == ASSISTANT) & ~turn["is_repeated"]
+        spans = F.when(is_target, F.array_append(state["spans"], target)).otherwise(state["spans"])
         return F.struct(stop.alias("at"), spans.alias("spans"))
 
-    no_spans = F.array().cast("array<struct<start: int, stop: int>>")
-    after_repeated = F.struct(F.length(F.array_join("repeated.content", "")).alias("at"), no_spans.alias("spans"))
-    all_turns = F.concat("repeated", "turns")
-    n_tokens = F.aggregate(all_turns["tokens"], F.lit(0).cast("long"), lambda total, tokens: total + tokens)
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, stop: int>>").alias("spans"))
+    n_tokens = F.aggregate("turns.tokens", F.lit(0).cast("long"), lambda total, tokens: total + tokens)
     return windows.select(
         "chat.conv_id",
-        F.col("start").alias("first_token"),
-        F.array_join(all_turns["content"], "").alias("formatted"),
+        "first_token",
+        F.array_join("turns.content", "").alias("formatted"),
         n_tokens.alias("n_tokens"),
-        F.size("repeated").alias("n_repeated"),
-        F.aggregate("turns", after_repeated, advance)["spans"].alias("loss_spans"),
+        F.size(F.array_remove("turns.is_repeated", False)).alias("n_repeated"),
+        F.aggregate("turns", nothing, advance)["spans"].alias("loss_spans"),
         (n_tokens > budget).alias("over_budget"),
     )

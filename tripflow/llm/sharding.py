@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.staging import freeing_shuffles, stage, text_or_empty
 from tripflow.llm.transfers import cheapest_transfers
-from tripflow.operators.joins import lookup_join
+from tripflow.operators.joins import broadcast_if_small
 from tripflow.session import SHUFFLE_PARTITIONS, Limit
 from tripflow.sources.datasets import local_table
+from tripflow.sources.scratch import snapshot
 
 PART_BYTES = Limit("spark.tripflow.llm.partBytes", 1 << 30)
 
@@ -56,7 +57,7 @@ class Shards:
         """The documents, each with its `shard` and its `slot` there, which runs from 0 without gaps."""
         earlier = Window.partitionBy("shard").orderBy("block")
         starts = self.manifest.select("block", (F.sum("rows").over(earlier) - F.col("rows")).alias("start"))
-        placed = lookup_join(self.stored_rows(self.manifest), starts, ["block"])
+        placed = self.stored_rows(self.manifest).join(broadcast_if_small(snapshot(starts)), "block")
         row = F.col("document").withField("shard", F.col("shard")).withField("slot", F.col("start") + F.col("place"))
         return placed.select(row.alias("row")).select("row.*")
 
@@ -109,10 +110,10 @@ def reshard(old: Shards, capacities: Sequence[int], path: str, costs: np.ndarray
     flow = cheapest_transfers(old.sizes(), capacities, costs)
     plan = stage(_with_targets(old.manifest, flow)).rows
     changed = plan.where(F.col("target") != F.col("shard")).select("folder").distinct()
-    moved = lookup_join(old.stored_rows(changed), plan.select("block", "target", "folder"), ["block"])
     # A new part takes rows from one old part only, so they need not be shuffled.
-    rows = moved.withColumns({"shard": F.col("target"), "part": F.hex(F.xxhash64("folder", "target"))})
-    rewritten = _write_parts(rows.drop("target", "folder"), path)
+    targets = snapshot(plan.select("block", "target", F.hex(F.xxhash64("folder", "target")).alias("part")))
+    moved = old.stored_rows(changed).join(broadcast_if_small(targets), "block")
+    rewritten = _write_parts(moved.withColumn("shard", F.col("target")).drop("target"), path)
     return _publish(plan.drop("target").join(changed, "folder", "left_anti").unionByName(rewritten), path)
 
 
