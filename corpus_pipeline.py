@@ -4,9 +4,12 @@ Every stage takes the documents that the one before kept, and the folder of inpu
 as Parquet before the next stage starts, so a lost executor never sends the job back further than one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow import build_session
 from tripflow.llm.datasets import default_vocabulary, read_corpus_table
 from tripflow.llm.decontamination import drop_contaminated
 from tripflow.llm.jaccard import drop_near_duplicates
@@ -65,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir)).rows
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
