@@ -16,7 +16,7 @@ SYLLABLES = {
 ODD_TEXTS = [None, "", " \t\n", "x", "Ünï cödé \N{GRINNING FACE} 漢字", "nul\x00inside", "a" * 3000, "ab " * 2000]
 
 # Names that the operators use for working columns.
-CLASHING = ["_digest", "_found", "_key", "_first", "_verdict", "block", "digest", "text_id", "size", "row", "a.b"]
+CLASHING = ["_digest", "_found", "_key", "_stays", "_verdict", "block", "digest", "text_id", "size", "row", "a.b"]
 
 
 def words(seed: int, count: int, language: str = "north") -> list[str]:

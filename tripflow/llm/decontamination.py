@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import byte_slices, list_array, tallied
-from tripflow.llm.staging import stage, text_digest, with_text_results
+from tripflow.llm.staging import keeping_only_the_result, stage, text_digest, with_text_results
 from tripflow.llm.texts import NOT_ALPHANUMERIC, Words, chunks, per_text
 from tripflow.sources.scratch import Snapshot
 
@@ -57,6 +57,7 @@ def drop_contaminated(
     return rows.where(F.isnull(found)).drop(found)
 
 
+@keeping_only_the_result
 def _hits(documents: DataFrame, benchmark: DataFrame, window_words: int, changed_words: int) -> DataFrame:
     """The `hit_words` and `item_ids` of each contaminated text, by its `digest`."""
     if window_words < 1 or changed_words < 0:

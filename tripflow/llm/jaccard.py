@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import offsets_of, opens_run
 from tripflow.llm.corpus_counts import CountsOf, map_with_repeats
-from tripflow.llm.staging import distinct_texts, stage, text_digest, text_or_empty, unused_name, with_text_results
+from tripflow.llm.staging import (
+    distinct_texts,
+    keeping_only_the_result,
+    stage,
+    text_digest,
+    text_or_empty,
+    unused_name,
+    with_text_results,
+)
 from tripflow.llm.texts import WHITESPACE, Words
 from tripflow.operators.components import connected_components
 
@@ -42,12 +50,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, threshol
     reduced to one text first, and a crowd of near copies is settled through a few of its members, so
     neither is expanded into pairs. The groups are nevertheless exactly those of all links.
     """
-    index = _PrefixIndex.of(documents, shingle_words, threshold)
-    texts = index.grouped_texts()
-    names = stage(texts.groupBy("component").agg(F.min("doc_id").alias("component_id"))).rows
-    rows, found = with_text_results(documents, texts.join(names, "component").select("digest", "size", "component_id"))
+    rows, found = with_text_results(documents, _groups_by_text(documents, shingle_words, threshold))
     size = F.col(found)["size"]
-    component_id = F.when(size > 0, F.col(found)["component_id"]).otherwise(F.col("doc_id"))
+    component_id = F.when(size > 0, F.col(found)["first"]["doc_id"]).otherwise(F.col("doc_id"))
     return rows.withColumns({"n_shingles": size, "component_id": component_id}).drop(found)
 
 
@@ -56,13 +61,16 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
 
     Different texts under one id tie, and the lesser digest wins. Of rows equal in id and text, one stays.
     """
-    texts = _PrefixIndex.of(documents, shingle_words, threshold).grouped_texts()
-    key, first = unused_name(documents, "_key"), unused_name(documents, "_first")
-    preferred = F.min_by(F.struct("digest", "doc_id"), F.struct(F.isnull("doc_id"), "doc_id", "digest"))
-    firsts = texts.groupBy("component").agg(preferred.alias(key)).select(key, F.lit(True).alias(first))
+    key, stays = unused_name(documents, "_key"), unused_name(documents, "_stays")
+    leaders = _groups_by_text(documents, shingle_words, threshold).where(F.col("digest") == F.col("first.digest"))
     identity = F.struct(text_digest().alias("digest"), F.col("doc_id").cast("long").alias("doc_id"))
-    rows = documents.withColumn(key, identity).dropDuplicates([key]).join(firsts, key, "left")
-    return rows.where(F.col(first) | ~text_or_empty().rlike(r"[^\x20\x09-\x0D]")).drop(key, first)
+    return (
+        documents.withColumn(key, identity)
+        .dropDuplicates([key])
+        .join(leaders.select(F.col("first").alias(key), F.lit(True).alias(stays)), key, "left")
+        .where(F.col(stays) | ~text_or_empty().rlike(r"[^\x20\x09-\x0D]"))
+        .drop(key, stays)
+    )
 
 
 def similar_pairs(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -80,6 +88,15 @@ def similar_pairs(documents: DataFrame, shingle_words: int = 5, threshold: float
     return links.select(F.least(*ids).alias("doc_id"), F.greatest(*ids).alias("other_doc_id"), "jaccard")
 
 
+@keeping_only_the_result
+def _groups_by_text(documents: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Per `digest`, the `size` of the text's set, and the digest and id of the `first` document of its group."""
+    texts = _PrefixIndex.of(documents, shingle_words, threshold).grouped_texts()
+    first = F.min_by(F.struct("digest", "doc_id"), F.struct(F.isnull("doc_id"), "doc_id", "digest"))
+    firsts = stage(texts.groupBy("component").agg(first.alias("first"))).rows
+    return texts.join(firsts, "component").select("digest", "size", "first")
+
+
 @dataclass(frozen=True)
 class _PrefixIndex:
     """The distinct texts, and for each its prefix and the shingles that it shares with any other."""

@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import mixed, ranges
 from tripflow.llm.corpus_counts import BLOCK_BYTES, CountsOf, map_with_known_counts
-from tripflow.llm.staging import distinct_texts, freeing_shuffles, stage, text_or_empty, with_text_results
+from tripflow.llm.staging import (
+    distinct_texts,
+    freeing_shuffles,
+    keeping_only_the_result,
+    stage,
+    text_or_empty,
+    with_text_results,
+)
 from tripflow.llm.texts import WHITESPACE, Words, chunks
 
 # How far back each feature looks: a bigram, a trigram and two skip-grams.
@@ -77,8 +84,14 @@ def score_texts(documents: DataFrame, model: MaxentModel) -> DataFrame:
     All unknown words are one token, with the pseudo-count alone. A null text is scored as an empty one, and each
     distinct text is scored once.
     """
+    rows, found = with_text_results(documents, _scores_by_text(documents, model))
+    return rows.withColumns({name: F.col(found)[name] for name in _SCORES}).drop(found)
+
+
+@keeping_only_the_result
+def _scores_by_text(documents: DataFrame, model: MaxentModel) -> DataFrame:
     texts = distinct_texts(documents)
-    scores = map_with_known_counts(
+    return map_with_known_counts(
         texts.rows.select("digest", "text"),
         texts.size_in_bytes,
         model.token_counts,
@@ -86,8 +99,6 @@ def score_texts(documents: DataFrame, model: MaxentModel) -> DataFrame:
         model.softmax.scores,
         "digest binary, " + ", ".join(f"{name} {kind}" for name, kind in _SCORES.items()),
     )
-    rows, found = with_text_results(documents, scores)
-    return rows.withColumns({name: F.col(found)[name] for name in _SCORES}).drop(found)
 
 
 @dataclass(frozen=True)

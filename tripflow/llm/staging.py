@@ -1,13 +1,21 @@
 """Intermediate tables, and working on each distinct text once however many rows hold it."""
 
+from collections.abc import Callable
 from contextlib import AbstractContextManager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.session import temporary_setting
+from tripflow.sources.files import FileSystem
 from tripflow.sources.scratch import Snapshot, scratch_path
 
+# Most staged values are hashes, ranks and texts, for which building a dictionary is wasted work.
+_STAGE_FORMAT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.enable.dictionary": False}
+_staged_paths: ContextVar[list[str]] = ContextVar("staged_paths")
+
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Have Spark release a query's shuffle files when it ends, and not at some later garbage collection."""
@@ -20,10 +28,26 @@ def stage(rows: DataFrame, **metrics: Column) -> Snapshot:
     path, observation = scratch_path(spark, "stage"), Observation()
     measures = [metric.alias(name) for name, metric in {"count": F.count("*"), **metrics}.items()]
     with freeing_shuffles(spark):
-        rows.observe(observation, *measures).write.parquet(path, compression="zstd")
+        rows.observe(observation, *measures).write.options(**_STAGE_FORMAT).parquet(path)
+    _staged_paths.get([]).append(path)
     return Snapshot(spark.read.schema(rows.schema).parquet(path), observation.get)
 
 
+def keeping_only_the_result[**P](work: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Stage what a function returns, and then delete the tables that it staged on the way."""
+
+    @wraps(work)
+    def tidy_work(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        own_paths, context = [], copy_context()
+        context.run(_staged_paths.set, own_paths)
+        result = stage(context.run(work, *arguments, **options)).rows
+        for path in own_paths:
+            FileSystem(result.sparkSession, path).discard(path)
+        return result
+
+    return tidy_work
+
+
 def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
@@ -51,9 +75,9 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def with_text_results(documents: DataFrame, results: DataFrame) -> tuple[DataFrame, str]:
     """Join each row to the result filed under its text's `digest`, or null, and name the struct that holds it.
 
-    This is a plain join to a staged table, so adaptive execution splits a text that many rows hold.
+    `results` must be staged. The join is then a plain one, in which adaptive execution splits a text with many rows.
     """
     key, found = unused_name(documents, "_digest"), unused_name(documents, "_found")
     values = F.struct(*results.drop("digest").columns)
-    filed = stage(results).rows.select(F.col("digest").alias(key), values.alias(found))
+    filed = results.select(F.col("digest").alias(key), values.alias(found))
     return documents.withColumn(key, text_digest()).join(filed, key, "left").drop(key), found

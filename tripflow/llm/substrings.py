@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import GOLDEN, byte_slices, flat_bytes, lanes, low_bytes, mixed, opens_run
 from tripflow.llm.corpus_counts import CountsOf, map_with_repeats
-from tripflow.llm.staging import distinct_texts, stage, text_or_empty, with_text_results
+from tripflow.llm.staging import distinct_texts, keeping_only_the_result, stage, text_or_empty, with_text_results
 from tripflow.llm.suffix_array import PLACE, ordered_names, suffix_ranks
+from tripflow.session import SHUFFLE_PARTITIONS
+from tripflow.sources.scratch import Snapshot
 
 _LAST_ID = 2**63 - 1
 _SPANS = "array<struct<start: int, stop: int>>"
@@ -43,11 +45,7 @@ def find_repeats(documents: DataFrame, min_length: int = 100) -> DataFrame:
     A null text is empty. Null ids come last, and different texts under one id are ordered by digest. Rows
     equal in id and text are one document, and get the same answer.
     """
-    texts = distinct_texts(documents)
-    spans = _repeated_spans(texts.rows, texts.size_in_bytes, Anchoring(min_length))
-    results = texts.rows.join(spans, "text_id", "left").select("digest", "doc_id", "spans")
-    rows, found = with_text_results(documents, results)
-
+    rows, found = with_text_results(documents, _spans_by_text(documents, Anchoring(min_length)))
     content = text_or_empty().cast("binary")
     is_later_copy = ~F.col(found)["doc_id"].eqNullSafe(F.col("doc_id")) & (F.length(content) >= min_length)
     whole = F.array(F.struct(F.lit(0), F.length(content))).cast(_SPANS)
@@ -88,31 +86,41 @@ def _without(content: Column, spans: Column) -> Column:
     return F.array_join(pieces, "").cast("binary")
 
 
-def _repeated_spans(texts: DataFrame, text_bytes: int, anchoring: "Anchoring") -> DataFrame:
-    """The `spans` of each `text_id` that repeat something earlier among the distinct texts."""
-    ordered = texts.where(F.octet_length("text") >= anchoring.min_length).select(
+@keeping_only_the_result
+def _spans_by_text(documents: DataFrame, anchoring: "Anchoring") -> DataFrame:
+    """Per `digest`, the first `doc_id` with that text, and the `spans` in which it repeats something earlier."""
+    texts = distinct_texts(documents)
+    suffixes = _sampled_suffixes(texts, anchoring)
+    findings = stage(_suffix_array(suffixes).mapInArrow(anchoring.compare_neighbours, _FINDING)).rows
+    repeats = findings.where(F.isnull("undecided")).unionByName(_repeated_across_batches(findings))
+    echoes = suffixes.rows.where(F.col("echo_stop") > 0).withColumn("start", F.col("offset") - F.length("lead"))
+    spans = repeats.select("text_id", "start", "stop").union(echoes.select("text_id", "start", "echo_stop"))
+    return texts.rows.join(_maximal_runs(spans), "text_id", "left").select("digest", "doc_id", "spans")
+
+
+def _sampled_suffixes(texts: Snapshot, anchoring: "Anchoring") -> Snapshot:
+    ordered = texts.rows.where(F.octet_length("text") >= anchoring.min_length).select(
         "text_id",
         F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id"),
         F.conv(F.hex(F.substring("digest", 1, 7)), 16, 10).cast("long").alias("tie"),
         "text",
     )
-    found = map_with_repeats(ordered, text_bytes, anchoring.fingerprints, anchoring.suffixes, _SUFFIX)
-    suffixes = stage(found.withColumn("string", F.monotonically_increasing_id() - F.col("index")), depth=F.max("depth"))
+    found = map_with_repeats(ordered, texts.size_in_bytes, anchoring.fingerprints, anchoring.suffixes, _SUFFIX)
+    return stage(found.withColumn("string", F.monotonically_increasing_id() - F.col("index")), depth=F.max("depth"))
 
+
+def _suffix_array(suffixes: Snapshot) -> DataFrame:
+    """The suffixes that are no echoes in sorted order, with an equal range of ranks in each partition."""
     phrases = suffixes.rows.withColumn("phrase", F.substring("prefix", 1, F.col("phrase_length")))
     ranks = suffix_ranks(ordered_names(phrases, ["phrase"]), suffixes.metrics["depth"] or 1)
-    is_echo = F.col("echo_stop") > 0
-    suffix_array = (
-        suffixes.rows.where(~is_echo)
+    partitions = int(ranks.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return (
+        suffixes.rows.where(F.col("echo_stop") == 0)
         .join(ranks, list(PLACE))
-        .repartitionByRange("rank")
+        .repartitionById(partitions, F.expr(f"int(rank div {suffixes.count // partitions + 1})"))
         .sortWithinPartitions("rank")
         .select("text_id", "doc_id", "tie", "offset", "lead", "prefix")
     )
-    findings = stage(suffix_array.mapInArrow(anchoring.compare_neighbours, _FINDING)).rows
-    repeats = findings.where(F.isnull("undecided")).unionByName(_repeated_across_batches(findings))
-    echoes = suffixes.rows.where(is_echo).select("text_id", F.col("offset") - F.length("lead"), "echo_stop")
-    return _maximal_runs(repeats.select("text_id", "start", "stop").union(echoes))
 
 
 def _repeated_across_batches(findings: DataFrame) -> DataFrame:

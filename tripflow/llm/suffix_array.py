@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.staging import stage
+from tripflow.llm.staging import keeping_only_the_result, stage
 
 PLACE = ("string", "index")
 _TRIPLE = ("symbol", "second", "third")
@@ -21,6 +21,7 @@ _TRIPLE = ("symbol", "second", "third")
 _MERGE_COUNTS = np.array([[1, 1, 0, 0], [1, 0, 0, 0], [0, 0, 0, 1], [0, 0, 1, 0]])
 
 
+@keeping_only_the_result
 def suffix_ranks(symbols: DataFrame, depth: int, step: int = 1) -> DataFrame:
     """The `rank` of the suffix at each `string` and `index`, ordered by at least its first `depth` symbols.
 
@@ -37,12 +38,13 @@ def suffix_ranks(symbols: DataFrame, depth: int, step: int = 1) -> DataFrame:
     return _merged(symbols, sample_ranks, step)
 
 
+@keeping_only_the_result
 def ordered_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace `columns` by an integer `symbol` that compares as they do. Nulls come first."""
     values = rows.select(*PLACE, F.struct(*columns).alias("value"))
     distinct = values.select("value").distinct().orderBy(*(F.col("value")[name] for name in columns))
     names = stage(distinct.withColumn("symbol", F.monotonically_increasing_id())).rows
-    return stage(values.join(names, "value").drop("value")).rows
+    return values.join(names, "value").drop("value")
 
 
 def _residue(step: int) -> Column:
