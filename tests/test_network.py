@@ -52,7 +52,8 @@ def test_a_day_too_large_for_one_task_is_solved_in_tens_of_jobs(spark, configure
         return point(7 + chance.random() / 4, 45 + chance.random() / 5)
 
     times = [MORNING + timedelta(seconds=chance.randrange(50_000)) for _ in range(2000)]
-    day = journeys(bronze(spark, *(trip(time, origin_coord=anywhere(), destination_coord=anywhere()) for time in times)))
+    rows = [trip(time, origin_coord=anywhere(), destination_coord=anywhere()) for time in times]
+    day = journeys(bronze(spark, *rows))
     expected = fewest_shifts(day).collect()
     configure(EDGES_PER_TASK.key, 1500)
     with counting_jobs(spark) as jobs:
