@@ -132,7 +132,7 @@ class Warehouse:
         return f"{self.root}/_checkpoints/{job}"
 
     def _progress_table(self, job: str) -> Table:
-        return self.table(TableSpec(f"_progress.{job}", "input string, number bigint"))
+        return self.table(TableSpec(f"_progress.{job.replace('.', '_')}", "input string, number bigint"))
 
     def _marks(self) -> dict[str, datetime]:
         return {record["consumer"]: record["mark"] for record in self.table(schemas.HIGH_WATER_MARKS).records()}
