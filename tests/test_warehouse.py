@@ -93,6 +93,7 @@ def test_a_run_keeps_what_it_replaced_unless_it_wrote_that_itself(spark, warehou
         later_run.table(COUNTS).replace(counts(spark, ("a", 1, amount)))
     kept = (tmp_path / "warehouse/_replaced").rglob("*.parquet")
     assert values(spark.read.parquet(*map(str, kept)), "amount") == [0]
+    assert len(list((tmp_path / "warehouse/_replaced" / COUNTS.name).iterdir())) == 1
 
 
 @pytest.mark.parametrize("write", ["append", "upsert", "insert_absent"])

@@ -25,6 +25,8 @@ from tripflow.sources.scratch import snapshot
 from tripflow.warehouse.catalog import Catalog
 from tripflow.warehouse.schemas import TableSpec
 
+_EMPTIED_STAGING = "_swap"
+
 
 class UnfinishedSwap(RuntimeError):
     """A table was read while its writer was swapping folders, or after the writer died doing so."""
@@ -167,16 +169,18 @@ class Table:
         self._adopt_own(staging, partitions or ())
         return written["count"]
 
-    def adopt(self, folder: str, partitions: Collection = ()) -> None:
+    def adopt(self, folder: str, partitions: Collection = ()) -> str:
         """Swap in a folder written in this table's layout. Those of `partitions` that it lacks become empty.
 
         After an error every rename is undone. After a crash, `prepare` completes the swap.
+        Returns the folder in which the replaced files are kept.
         """
         self._fs.make_folder(folder)
         for value in partitions:
             self._fs.make_folder(self._partition_in(folder, value))
-        self._swap([(folder, self._pending)], self._parts_of(folder))
+        replaced = self._swap([(folder, self._pending)], self._parts_of(folder))
         self._announce()
+        return replaced
 
     def records(self) -> list[dict]:
         """The content of a table of a few bookkeeping records, read without a Spark job."""
@@ -195,9 +199,18 @@ class Table:
         self._adopt_own(staging)
 
     def _adopt_own(self, staging: str, partitions: Collection = ()) -> None:
-        files = {self.location + part: set(self._fs.entries(staging + part)) for part in self._parts_of(staging)}
-        self.adopt(staging, partitions)
-        self._own_files.update(files)
+        """Adopt what this run has just written, and delete just those of its own writes that this outdates."""
+        files = {part: set(self._fs.entries(staging + part)) for part in self._parts_of(staging)}
+        outdated = [part for part in files if self._is_own(self.location + part)]
+        replaced = self.adopt(staging, partitions)
+        self._own_files.update({self.location + part: names for part, names in files.items()})
+        for part in outdated:
+            self._fs.discard(replaced + part)
+        if self.spec.partition_by and self._fs.entries(replaced) == [_EMPTIED_STAGING]:
+            self._fs.discard(replaced)
+
+    def _is_own(self, folder: str) -> bool:
+        return folder in self._own_files and self._own_files[folder] == set(self._fs.entries(folder))
 
     def _write_records(self, records: Sequence[dict], folder: str) -> None:
         content = io.BytesIO()
@@ -208,21 +221,17 @@ class Table:
         """What a swap renames, as endings of the table's path: each partition, or else the whole folder."""
         return [f"/{name}" for name in self._fs.names(folder)] if self.spec.partition_by else [""]
 
-    def _swap(self, moves: list[tuple[str, str]], parts: Sequence[str]) -> None:
+    def _swap(self, moves: list[tuple[str, str]], parts: Sequence[str]) -> str:
         """Make `moves`, and then put the pending `parts` in place: all of that, or none."""
-        replaced, outdated = f"{self._root}/_replaced/{self.spec.name}/{uuid.uuid4().hex}", []
+        replaced = f"{self._root}/_replaced/{self.spec.name}/{uuid.uuid4().hex}"
         for part in parts:
-            current = self.location + part
-            if self._fs.exists(current):
-                moves.append((current, replaced + part))
-                if self._own_files.get(current) == set(self._fs.entries(current)):
-                    outdated.append(replaced + part)
-            moves.append((self._pending + part, current))
+            if self._fs.exists(self.location + part):
+                moves.append((self.location + part, replaced + part))
+            moves.append((self._pending + part, self.location + part))
         if self.spec.partition_by:
-            moves.append((self._pending, f"{replaced}/_swap"))
+            moves.append((self._pending, f"{replaced}/{_EMPTIED_STAGING}"))
         self._fs.move_all(moves)
-        for folder in outdated:
-            self._fs.discard(folder)
+        return replaced
 
     def _without_repeats(self, rows: DataFrame) -> DataFrame:
         return refusing_repeats(rows, self.spec.key, f"{self.spec.name}: {', '.join(self.spec.key)} must be unique")
