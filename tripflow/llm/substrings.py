@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tripflow.llm.arrays import GOLDEN, byte_slices, flat_bytes, lanes, low_bytes, mixed, opens_run
 from tripflow.llm.corpus_counts import CountsOf, map_with_repeats
 from tripflow.llm.staging import distinct_texts, keeping_only_the_result, stage, text_or_empty, with_text_results
-from tripflow.llm.suffix_array import PLACE, ordered_names, suffix_ranks
+from tripflow.llm.suffix_array import ordered_names, suffix_ranks
 from tripflow.session import SHUFFLE_PARTITIONS
 from tripflow.sources.scratch import Snapshot
 
@@ -113,10 +113,13 @@ def _suffix_array(suffixes: Snapshot) -> DataFrame:
     """The suffixes that are no echoes in sorted order, with an equal range of ranks in each partition."""
     phrases = suffixes.rows.withColumn("phrase", F.substring("prefix", 1, F.col("phrase_length")))
     ranks = suffix_ranks(ordered_names(phrases, ["phrase"]), suffixes.metrics["depth"] or 1)
+    # Joining by string keeps neighbours together in the shuffle, where their overlapping bytes compress well.
+    by_string = ranks.groupBy("string").agg(F.sort_array(F.collect_list(F.struct("index", "rank"))).alias("ranks"))
     partitions = int(ranks.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     return (
         suffixes.rows.where(F.col("echo_stop") == 0)
-        .join(ranks, list(PLACE))
+        .join(by_string, "string")
+        .withColumn("rank", F.col("ranks")[F.col("index")]["rank"])
         .repartitionById(partitions, F.expr(f"int(rank div {suffixes.count // partitions + 1})"))
         .sortWithinPartitions("rank")
         .select("text_id", "doc_id", "tie", "offset", "lead", "prefix")

@@ -63,7 +63,9 @@ def _merged(symbols: DataFrame, sample_ranks: DataFrame, step: int) -> DataFrame
     residue 2 by two symbols and the rank after them. It therefore enters the sort twice, as kinds 0 and 3.
     A suffix's rank is the number of smaller suffixes, summed over the three residues.
     """
-    known = symbols.join(sample_ranks, list(PLACE), "left").withColumns(
+    # One shuffle by string serves both to pair symbols with ranks and to look ahead.
+    both = symbols.unionByName(sample_ranks, allowMissingColumns=True).repartition("string").groupBy(*PLACE)
+    known = both.agg(*(F.max(name).alias(name) for name in ("symbol", "rank"))).withColumns(
         {
             "next_symbol": _ahead("symbol", 1, step),
             "next_rank": _ahead("rank", 1, step),
