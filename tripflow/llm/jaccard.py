@@ -148,14 +148,18 @@ class _PrefixIndex:
         While that would still make more pairs than there are entries, further hubs are tried, as long as they help.
         """
         labels = self.texts.select(F.col("text_id").alias("node"), F.col("text_id").alias("component")).limit(0)
-        unsettled, pairs = self.entries(), math.inf
+        unsettled = relevant = self.entries()
+        pairs, affordable = math.inf, None
         for attempt in count():
             labels = _merged(labels, self.verified(_hub_matches(unsettled, attempt)))
-            entries = stage(_labelled(self.entries(), labels))
+            entries = stage(_labelled(relevant, labels))
             probes = stage(_with_fitting_shapes(_outsiders(entries.rows), entries.rows), pairs=F.sum("partners"))
-            before, pairs = pairs, probes.metrics["pairs"] or 0
-            if pairs <= entries.count or pairs > before / 2:
+            before, pairs, affordable = pairs, probes.metrics["pairs"] or 0, affordable or entries.count
+            if pairs <= affordable or pairs > before / 2:
                 break
+            # A token without probes is settled for good.
+            open_tokens = stage(probes.rows.select("token").distinct()).rows
+            relevant = entries.rows.drop("component").join(open_tokens, "token", "left_semi")
             unsettled = probes.rows.select("token", *_ENTRY).distinct()
         labels = _merged(labels, self.verified(_all_matches(probes.rows, entries.rows)))
         return stage(_labelled(self.texts.join(self.profiles.select("text_id", "size"), "text_id"), labels)).rows
