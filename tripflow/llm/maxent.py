@@ -13,7 +13,7 @@ Training is one pass over all texts by iterative parameter mixing (McDonald, Hal
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -63,8 +63,10 @@ def train_maxent(documents: DataFrame, width: int = 32, rows_per_feature: int =
     worker runs minibatch gradient steps over its share, and the changes are averaged by how much each worker
     saw of a feature. Without any text, every token is unknown and has probability 1.
     """
+    if width < 2 or width % 2:
+        raise ValueError("the width must be a positive even number")
     texts = documents.select(text_or_empty().alias("text"))
-    endings = max(1, width * width // 4)
+    endings = width * width // 4
     seen = texts.mapInArrow(partial(_count_tokens, endings), "key long, ending int, count long")
     counts = stage(seen.groupBy("key", "ending").agg(F.sum("count").alias("count")), tokens=F.sum("count"))
     softmax = FactoredSoftmax.untrained(_outcomes(counts.rows, width, endings), rows_per_feature)
@@ -225,14 +227,15 @@ class FactoredSoftmax:
         """Sparse batches: each feature's row for every choice, which choice that is, and what was chosen."""
         width, rows_per_feature = self.weights.shape[1], self.visits.size // len(FEATURES)
         no_token, place = width * width, ranges(0, np.diff(offsets))
-        histories = np.zeros((len(FEATURES), context.size), np.int64)
-        for history, distances in zip(histories, FEATURES):
-            for distance in distances:
-                history *= no_token + 1
-                history += np.where(place >= distance, np.roll(context, distance), no_token)
-        # A history's rows are adjacent: one for the class, and one for the choice within each class.
-        first_rows = histories * (width + 1) % rows_per_feature + rows_per_feature * np.arange(len(FEATURES))[:, None]
-        first_rows = np.minimum(first_rows, self.visits.size - width - 1)
+        distances = {distance for feature in FEATURES for distance in feature}
+        earlier = {back: np.where(place >= back, np.roll(context, back), no_token) for back in distances}
+        first_rows = np.empty((len(FEATURES), context.size), np.int64)
+        for number, feature in enumerate(FEATURES):
+            # A history's rows are adjacent: one for the class, and one for the choice within each class.
+            row = reduce(lambda high, low: high * (no_token + 1) + low, map(earlier.get, feature)) * (width + 1)
+            # NumPy divides by a constant several times faster than it takes the remainder.
+            row -= (row // rows_per_feature - number) * rows_per_feature
+            np.minimum(row, self.visits.size - width - 1, out=first_rows[number])
         for start in range(0, targets.size, _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
             classes, within = np.divmod(targets[batch], width)
@@ -251,13 +254,16 @@ class FactoredSoftmax:
         """One gradient step, in place. A row that is busy in this batch moves by at most its mean gradient."""
         gradients = self._probabilities(rows, choices)
         gradients[np.arange(chosen.size), chosen] -= 1
-        earlier = self.visits[rows]
+        earlier = self.visits.take(rows)
         np.add.at(self.visits, rows.ravel(), 1)
-        steps = (-1 / (_DAMPING + self.visits[rows] - earlier + earlier / _MEMORY)).astype(np.float32)
-        width = self.weights.shape[1]
+        steps = (-1 / (_DAMPING + self.visits.take(rows) - earlier + earlier / _MEMORY)).astype(np.float32)
+        # Adding at repeated places costs per element, so two weights at a time are added as one complex number.
+        pairs, per_row = self.weights.view(np.complex64).ravel(), self.weights.shape[1] // 2
+        columns, scaled = np.tile(np.arange(per_row), chosen.size), np.empty_like(gradients)
         for feature_rows, step in zip(rows, steps):
-            cells = feature_rows[:, None] * width + np.arange(width)
-            np.add.at(self.weights.ravel(), cells.ravel(), (gradients * step[:, None]).ravel())
+            cells = np.repeat(feature_rows * per_row, per_row)
+            cells += columns
+            np.add.at(pairs, cells, np.einsum("ij,i->ij", gradients, step, out=scaled).view(np.complex64).ravel())
 
 
 def _mixed_round(texts: DataFrame, softmax: FactoredSoftmax, workers: int) -> FactoredSoftmax:
