@@ -19,7 +19,7 @@ from tests.llm.corpora import (
 from tripflow.llm.arrays import flat_bytes
 from tripflow.llm.queries import suffix_dedup
 from tripflow.llm.substrings import Anchoring, cut_repeats, find_repeats
-from tripflow.llm.suffix_array import suffix_ranks
+from tripflow.llm.suffix_array import ordered_names, suffix_ranks
 
 
 def brute_force(texts, length):
@@ -51,6 +51,15 @@ def test_suffix_ranks_are_the_inverse_suffix_array(spark, many_parts):
     assert {(row.string, row["index"]): row.rank for row in ranks} == {at: rank for rank, at in enumerate(in_order)}
 
 
+def test_a_value_that_fills_several_slices_gets_one_name(spark, many_parts):
+    values = [(1, None)] * 400 + [(None, None), (None, 5), (1, 0), (1, 0), (2, None)] * 3
+    rows = [(number, 0, *value) for number, value in enumerate(values)]
+    named = ordered_names(table(spark, rows, "string long, index int, a long, b long"), ["a", "b"]).collect()
+    by_name = sorted({(row.symbol, values[row.string]) for row in named})
+    assert len(named) == len(values)
+    assert [value for _, value in by_name] == [(None, None), (None, 5), (1, None), (1, 0), (2, None)]
+
+
 @given(st.text("ab", min_size=30), st.integers(4, 30))
 def test_every_string_of_the_minimum_length_holds_an_anchor(text, length):
     anchoring = Anchoring(length)

@@ -1,4 +1,4 @@
-"""Suffix sorting by the difference cover modulo 3 (Kärkkäinen and Sanders, 2003), as Spark sorts and joins.
+"""Suffix sorting by the difference cover modulo 3 (Kärkkäinen and Sanders, 2003), as Spark sorts and shuffles.
 
 The strings are rows of `string`, `index` and `symbol`. Two thirds of the suffixes are named by their first
 three symbols, and ranked by recursion on the strings of those names. The remaining third is merged in, since
@@ -6,83 +6,169 @@ any two suffixes reach sampled ones within two symbols. Every sort is partitione
 by place, so a symbol or a passage that fills the corpus is still spread over all tasks.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.llm.arrays import opens_run
 from tripflow.llm.staging import keeping_only_the_result, stage
 
 PLACE = ("string", "index")
 _TRIPLE = ("symbol", "second", "third")
+_TRIPLE_AT_PLACE = "string long, index int, symbol long, second long, third long"
 # In the merge, an entry of each kind (row) counts the smaller entries of these kinds (columns).
 _MERGE_COUNTS = np.array([[1, 1, 0, 0], [1, 0, 0, 0], [0, 0, 0, 1], [0, 0, 1, 0]])
+# A name is the number of its slice of the sort, followed by this many bits that count within the slice.
+_NAME_BITS = 40
 
 
 @keeping_only_the_result
-def suffix_ranks(symbols: DataFrame, depth: int, step: int = 1) -> DataFrame:
+def suffix_ranks(symbols: DataFrame, depth: int) -> DataFrame:
     """The `rank` of the suffix at each `string` and `index`, ordered by at least its first `depth` symbols.
 
     Symbols are integers, and the indexes of a string are consecutive. A suffix precedes its extensions.
     Suffixes that agree in `depth` symbols are ranked next to each other, in no particular order and perhaps
-    equally; with no such ties the ranks are the inverse suffix array. In the recursion, the symbols that
-    follow each other lie `step` indexes apart.
+    equally; with no such ties the ranks are the inverse suffix array.
     """
-    triples = symbols.withColumns({"second": _ahead("symbol", 1, step), "third": _ahead("symbol", 2, step)})
+    typed = symbols.selectExpr("bigint(string) AS string", "int(index) AS index", "bigint(symbol) AS symbol")
+    return _rank_terms(typed, depth, step=1).groupBy(*PLACE).agg(F.sum("rank").alias("rank"))
+
+
+def ordered_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace `columns` by an integer `symbol` that compares as they do. Nulls come first.
+
+    One sort does it. Each slice numbers its own values and reports its first and last as an `edge`. A value
+    that runs through several slices then takes the name it has in the first of them.
+    """
+
+    def name_in_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, last, name = None, None, 0
+        for batch in batches:
+            values = batch.select(columns)
+            if first is None:
+                first = last = values[:1]
+            names = name + np.cumsum(_changes(pa.concat_batches([last, values])))
+            last, name = values[-1:], names[-1]
+            no_edges = pa.nulls(len(batch), pa.struct(values.schema))
+            yield pa.record_batch([batch["string"], batch["index"], names, no_edges], [*PLACE, "symbol", "edge"])
+        if first is not None:
+            nowhere = [pa.nulls(2, batch[part].type) for part in PLACE]
+            edges = pa.concat_batches([first, last]).to_struct_array()
+            yield pa.record_batch([*nowhere, np.array([0, name]), edges], [*PLACE, "symbol", "edge"])
+
+    in_order = _sorted(rows.select(*PLACE, *columns), columns)
+    schema = in_order.select(*PLACE, F.lit(0).cast("long").alias("symbol"), F.struct(*columns).alias("edge")).schema
+    symbol = F.shiftleft(F.spark_partition_id().cast("long"), _NAME_BITS) + F.col("symbol")
+    named = stage(in_order.mapInArrow(name_in_slice, schema.toNullable()).withColumn("symbol", symbol)).rows
+
+    # There are two edges per shuffle partition, which bounds both the window and the broadcast.
+    edges = named.where(F.isnull("string")).repartition(1)
+    renamed = edges.select("symbol", F.min("symbol").over(Window.partitionBy("edge")).alias("first")).distinct()
+    joined = named.where(F.isnotnull("string")).join(F.broadcast(renamed), "symbol", "left")
+    return joined.select(*PLACE, F.coalesce("first", "symbol").alias("symbol"))
+
+
+def _changes(values: pa.RecordBatch) -> np.ndarray:
+    """Whether each row but the first differs from the one before it. Nulls are equal."""
+    changed = np.zeros(len(values) - 1, bool)
+    for column in values.columns:
+        this, before = column[1:], column[:-1]
+        changed |= np.asarray(pc.coalesce(pc.not_equal(this, before), pc.xor(this.is_null(), before.is_null())))
+    return changed
+
+
+def _sorted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(*columns, *PLACE).sortWithinPartitions(*columns)
+
+
+def _rank_terms(symbols: DataFrame, depth: int, step: int) -> DataFrame:
+    """One or two rows per suffix, whose `rank` values add up to its rank.
+
+    In the recursion, the symbols that follow each other lie `step` indexes apart.
+    """
+    triples = _map_strings(symbols, partial(_triples, step, depth > 3), _TRIPLE_AT_PLACE)
     if depth <= 3:
         return _counted_in_order(triples.withColumns({"kind": F.lit(0), "rank": F.lit(0)}), np.ones((1, 1), int))
-    names = ordered_names(stage(triples.where(_residue(step) != 0)).rows, _TRIPLE)
-    sample_ranks = suffix_ranks(names, -(-depth // 3), 3 * step)
-    return _merged(symbols, sample_ranks, step)
+    sample_terms = _rank_terms(ordered_names(triples, _TRIPLE), -(-depth // 3), 3 * step)
+    both = symbols.unionByName(sample_terms, allowMissingColumns=True).fillna(0)
+    entries = _map_strings(both, partial(_merge_entries, step), f"{_TRIPLE_AT_PLACE}, kind int, rank long")
+    return _counted_in_order(entries, _MERGE_COUNTS)
 
 
-@keeping_only_the_result
-def ordered_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace `columns` by an integer `symbol` that compares as they do. Nulls come first."""
-    values = rows.select(*PLACE, F.struct(*columns).alias("value"))
-    distinct = values.select("value").distinct().orderBy(*(F.col("value")[name] for name in columns))
-    names = stage(distinct.withColumn("symbol", F.monotonically_increasing_id())).rows
-    return values.join(names, "value").drop("value")
+class _Strings:
+    """Whole strings, with one position for each place however many rows it has."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        string, index = (rows[part].to_numpy() for part in PLACE)
+        keys = np.cumsum(opens_run(string)) << 32 | index
+        self._rows, self._order = rows, np.argsort(keys)
+        self._starts = np.flatnonzero(opens_run(keys[self._order]))
+        firsts = self._order[self._starts]
+        self._keys, self.string, self.index = keys[firsts], string[firsts], index[firsts]
+
+    def summed(self, column: str) -> np.ndarray:
+        return np.add.reduceat(self._rows[column].to_numpy()[self._order], self._starts)
+
+    def ahead(self, distance: int) -> np.ndarray:
+        """The position that lies `distance` indexes further on, or -1 beyond the end of the string."""
+        wanted = self._keys + distance
+        found = np.searchsorted(self._keys, wanted)
+        return np.where(self._keys.take(found, mode="clip") == wanted, found, -1)
 
 
-def _residue(step: int) -> Column:
-    return F.expr(f"(index div {step}) % 3")
+def _map_strings(rows: DataFrame, work: Callable[[_Strings], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply `work` to batches that are cut between strings. A task holds one batch and one string at a time."""
 
+    def over_whole_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            string = batch["string"].to_numpy()
+            last_start = np.searchsorted(string, string[-1])
+            if last_start or held and held[-1]["string"][0].as_py() != string[0]:
+                yield work(_Strings(pa.concat_batches([*held, batch[:last_start]])))
+                held = []
+            held.append(batch[last_start:])
+        if held:
+            yield work(_Strings(pa.concat_batches(held)))
+
+    return rows.repartition("string").sortWithinPartitions("string").mapInArrow(over_whole_strings, schema)
 
-def _ahead(column: str, distance: int, step: int) -> Column:
-    """A column's value some symbols further on, or null beyond the end of the string."""
-    return F.lead(column, distance).over(Window.partitionBy("string", F.col("index") % step).orderBy("index"))
 
+def _triples(step: int, only_sampled: bool, strings: _Strings) -> pa.RecordBatch:
+    """The first three symbols of the suffixes at residues 1 and 2, or of all. Those beyond the end are null."""
+    symbols = strings.summed("symbol")
+    at = np.flatnonzero(strings.index // step % 3) if only_sampled else slice(None)
+    later = [pa.array(symbols[to], mask=to < 0) for to in (strings.ahead(step)[at], strings.ahead(2 * step)[at])]
+    return pa.record_batch([strings.string[at], strings.index[at], symbols[at], *later], [*PLACE, *_TRIPLE])
 
-def _merged(symbols: DataFrame, sample_ranks: DataFrame, step: int) -> DataFrame:
-    """Rank all suffixes, given the ranks of those at residues 1 and 2 among themselves.
+
+def _merge_entries(step: int, strings: _Strings) -> pa.RecordBatch:
+    """The sort keys that rank all suffixes, given the ranks of those at residues 1 and 2 among themselves.
 
     A suffix at residue 0 compares with one at residue 1 by a symbol and the next rank, and with one at
     residue 2 by two symbols and the rank after them. It therefore enters the sort twice, as kinds 0 and 3.
     A suffix's rank is the number of smaller suffixes, summed over the three residues.
     """
-    # One shuffle by string serves both to pair symbols with ranks and to look ahead.
-    both = symbols.unionByName(sample_ranks, allowMissingColumns=True).repartition("string").groupBy(*PLACE)
-    known = both.agg(*(F.max(name).alias(name) for name in ("symbol", "rank"))).withColumns(
+    symbols, ranks, residues = strings.summed("symbol"), strings.summed("rank"), strings.index // step % 3
+    twice = np.flatnonzero(residues == 0)
+    at, kinds = np.append(np.arange(residues.size), twice), np.append(residues, residues[twice] + 3)
+    second, third = strings.ahead(step)[at], strings.ahead(2 * step)[at]
+    return pa.record_batch(
         {
-            "next_symbol": _ahead("symbol", 1, step),
-            "next_rank": _ahead("rank", 1, step),
-            "later_rank": _ahead("rank", 2, step),
+            "string": strings.string[at],
+            "index": strings.index[at],
+            "symbol": symbols[at],
+            "second": pa.array(np.where(kinds < 2, ranks[second], symbols[second]), mask=second < 0),
+            "third": pa.array(ranks[third], mask=(third < 0) | (kinds < 2)),
+            "kind": kinds,
+            "rank": ranks[at],
         }
     )
-    residue, kind = _residue(step).cast("int"), F.col("kind")
-    entered = known.withColumn("kind", F.explode(F.when(residue == 0, F.lit([0, 3])).otherwise(F.array(residue))))
-    keyed = entered.select(
-        *PLACE,
-        "kind",
-        F.zeroifnull("rank").alias("rank"),
-        "symbol",
-        F.when(kind < 2, F.col("next_rank")).otherwise(F.col("next_symbol")).alias("second"),
-        F.when(kind >= 2, F.col("later_rank")).alias("third"),
-    )
-    return _counted_in_order(keyed, _MERGE_COUNTS).groupBy(*PLACE).agg(F.sum("rank").alias("rank"))
 
 
 def _counted_in_order(rows: DataFrame, counts: np.ndarray) -> DataFrame:
@@ -96,8 +182,7 @@ def _counted_in_order(rows: DataFrame, counts: np.ndarray) -> DataFrame:
             earlier = seen[kinds, np.arange(kinds.size)] - counts[kinds, kinds]
             yield batch.drop_columns("rank").append_column("rank", pa.array(batch["rank"].to_numpy() + earlier))
 
-    in_order = rows.repartitionByRange(*_TRIPLE, *PLACE).sortWithinPartitions(*_TRIPLE, *PLACE)
-    entries = in_order.select(*PLACE, "kind", F.col("rank").cast("long"))
+    entries = _sorted(rows, _TRIPLE).select(*PLACE, "kind", F.col("rank").cast("long"))
     counted = entries.mapInArrow(count_in_slice, entries.schema.toNullable())
     slices = stage(counted.withColumn("slice", F.spark_partition_id())).rows
 
