@@ -48,6 +48,24 @@ def test_several_workers_learn_adjacent_and_skipped_context(spark, configure, di
     assert shuffled.score < natural.base_score < natural.base_score / 2 < natural.score
 
 
+def test_rare_words_of_one_ending_are_told_apart_as_targets_and_as_context(spark):
+    # Made-up text: a thousand common words, and pairs of rarer ones that all end alike.
+    common = " ".join(f"common{number}" for number in range(1000))
+    pairs = [f"ask{number}ing tell{number}ing" for number in range(100)]
+    model = train_maxent(numbered(spark, [common] * 40 + pairs * 30))
+    learned, *others = scores(spark, model, [pairs[1], "ask1ing tell2ing", "ask2ing tell1ing", "tell1ing ask1ing"])
+    for other in others:
+        assert other.base_score == pytest.approx(learned.base_score)
+        assert other.score < learned.score - 1
+
+
+def test_the_tree_and_the_weights_grow_with_the_vocabulary(spark):
+    texts = (" ".join(f"w{number}" for number in range(size)) for size in (100, 50_000))
+    small, large = (train_maxent(numbered(spark, [text]), rounds=0).softmax for text in texts)
+    assert large.weights.size > small.weights.size + 50_000
+    assert len(set(large.tree.token_slots.tolist())) == 50_002
+
+
 def test_probabilities_of_all_texts_sum_to_one(spark):
     model = train_maxent(numbered(spark, [""] * 3000 + ["a", "b", "a b"] * 100), width=2, rounds=1)
     texts = longest = [""]

@@ -1,12 +1,12 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001; Mikolov et al., 2011).
 
 Tokens are the words of a text, split at ASCII white space and with A to Z in lower case, and then one end token.
-Each frequent token is an outcome of its own, and the others share outcomes by their endings:
+Every training token is a leaf of its own in a tree of classes, which deepens as the vocabulary grows:
 
-    P(token | history) = P(class | history) * P(outcome | class, history) * P(token | outcome)
+    P(token | history) = the product of P(branch | class, history) from the root down to the token
 
-The first two factors are softmaxes over hashed n-gram and skip features. The last comes from the exact count of
-every training word, which stays a Spark table. With all weights at zero the model is the smoothed unigram model.
+Each factor is a narrow softmax over hashed n-gram and skip features of whole words. Its priors come from the exact
+count of every training word, so with all weights at zero the model is the smoothed unigram model.
 Training is one pass over all texts by iterative parameter mixing (McDonald, Hall and Mann, 2010).
 """
 
@@ -18,16 +18,16 @@ from functools import partial, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.arrays import mixed, ranges
-from tripflow.llm.corpus_counts import BLOCK_BYTES, CountsOf, map_with_known_counts
+from tripflow.llm.arrays import GOLDEN, mixed, offsets_of, ranges
+from tripflow.llm.corpus_counts import BLOCK_BYTES
 from tripflow.llm.staging import (
     distinct_texts,
     freeing_shuffles,
     keeping_only_the_result,
-    stage,
     text_or_empty,
     with_text_results,
 )
@@ -35,11 +35,15 @@ from tripflow.llm.texts import WHITESPACE, Words, chunks
 
 # How far back each feature looks: a bigram, a trigram and two skip-grams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
+# These see only a word's group, and so still say something after a word that was seldom or never met.
+GROUP_FEATURES = ((1,),)
 PSEUDO_COUNT = 0.5
 # This bounds the copies of a weight that one task has to average.
 MAX_WORKERS = 8192
 
 _END = 0
+_ROOT = 0
+_NO_TOKEN = -1
 _BATCH_TOKENS = 2048
 _ROWS_PER_SLAB = 256
 # A row's step starts near 1 / _DAMPING, and falls as _MEMORY / visits once it has often been visited.
@@ -49,35 +53,35 @@ _SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score
 
 @dataclass(frozen=True)
 class MaxentModel:
-    """The softmaxes, whose size is fixed, and the `key` and `count` of every training token, which grow."""
+    """The softmaxes, whose tree and weights grow with the vocabulary, and the number of tokens they learned from."""
 
     softmax: "FactoredSoftmax"
-    token_counts: DataFrame
     train_tokens: int
 
 
 def train_maxent(documents: DataFrame, width: int = 32, rows_per_feature: int = 40_009, rounds: int = 4) -> MaxentModel:
     """Learn from every row's `text`, repeated rows included. A null text is just an end token.
 
-    There are `width` classes of `width` outcomes. The texts are dealt into `rounds` parts. In each round every
-    worker runs minibatch gradient steps over its share, and the changes are averaged by how much each worker
-    saw of a feature. Without any text, every token is unknown and has probability 1.
+    A class has up to `width` branches. A feature has `rows_per_feature` rows of weights, and one more for every
+    class. The texts are dealt into `rounds` parts. In each round every worker runs minibatch gradient steps over
+    its share, and the changes are averaged by how much each worker saw of a feature. Without any text, every token
+    is unknown and has probability 1.
     """
     if width < 2 or width % 2:
         raise ValueError("the width must be a positive even number")
     texts = documents.select(text_or_empty().alias("text"))
-    endings = width * width // 4
-    seen = texts.mapInArrow(partial(_count_tokens, endings), "key long, ending int, count long")
-    counts = stage(seen.groupBy("key", "ending").agg(F.sum("count").alias("count")), tokens=F.sum("count"))
-    softmax = FactoredSoftmax.untrained(_outcomes(counts.rows, width, endings), rows_per_feature)
+    tree = documents.sparkSession.sparkContext.broadcast(_counted_tree(texts, width))
+    softmax = FactoredSoftmax.untrained(tree, rows_per_feature)
+    # Every worker sends back all weights, so its share grows with them and the shuffle stays linear in the text.
+    share_bytes = BLOCK_BYTES.of(documents.sparkSession) * (1 + softmax.tree.class_slots.size / rows_per_feature)
 
     text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     # The id is part of the draw so that copies go to different workers.
     drawn = documents.select(text_or_empty().alias("text"), F.xxhash64("doc_id", "text").alias("draw"))
     for part in range(rounds if text_bytes else 0):
-        workers = min(MAX_WORKERS, math.ceil(text_bytes / rounds / BLOCK_BYTES.of(documents.sparkSession)))
+        workers = min(MAX_WORKERS, math.ceil(text_bytes / rounds / share_bytes))
         softmax = _mixed_round(drawn.where(F.pmod("draw", F.lit(rounds)) == part), softmax, workers)
-    return MaxentModel(softmax, counts.rows, counts.metrics["tokens"] or 0)
+    return MaxentModel(softmax, int(softmax.tree.counts.sum()))
 
 
 def score_texts(documents: DataFrame, model: MaxentModel) -> DataFrame:
@@ -93,14 +97,8 @@ def score_texts(documents: DataFrame, model: MaxentModel) -> DataFrame:
 @keeping_only_the_result
 def _scores_by_text(documents: DataFrame, model: MaxentModel) -> DataFrame:
     texts = distinct_texts(documents)
-    return map_with_known_counts(
-        texts.rows.select("digest", "text"),
-        texts.size_in_bytes,
-        model.token_counts,
-        lambda chunk: np.append(Words.of(chunk["text"], WHITESPACE).hashes, np.uint64(_END)),
-        model.softmax.scores,
-        "digest binary, " + ", ".join(f"{name} {kind}" for name, kind in _SCORES.items()),
-    )
+    schema = "digest binary, " + ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
+    return texts.rows.select("digest", "text").mapInArrow(model.softmax.scores, schema)
 
 
 @dataclass(frozen=True)
@@ -136,114 +134,160 @@ def _count_tokens(endings: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 @dataclass(frozen=True)
-class Outcomes:
-    """The outcomes, numbered by falling `mass`: the smoothed count of their tokens, in one row per class."""
-
-    frequent_keys: pd.Index
-    of_frequent: np.ndarray
-    of_ending: np.ndarray
-    unknown: int
-    mass: np.ndarray
-
-    def of(self, tokens: Tokens) -> np.ndarray:
-        found = self.frequent_keys.get_indexer(tokens.keys)
-        return np.where(found >= 0, self.of_frequent[found], self.of_ending[tokens.endings])
-
-
-def _outcomes(counts: DataFrame, width: int, endings: int) -> Outcomes:
-    own = width * width - endings
-    smoothed = counts.withColumn("mass", F.col("count") + PSEUDO_COUNT)
-    frequent = smoothed.orderBy(F.desc("count"), "key").limit(own).toArrow().to_pandas()
-    by_ending = smoothed.groupBy("ending").agg(F.sum("mass").alias("mass")).toArrow().to_pandas()
-    mass = np.zeros(width * width)
-    mass[: len(frequent)] = frequent["mass"]
-    mass[own + by_ending["ending"]] = by_ending["mass"]
-    np.subtract.at(mass, own + frequent["ending"].to_numpy(), frequent["mass"].to_numpy())
-    # The unknown token never occurs in training, so it follows the largest group of rare words.
-    unknown = own + mass[own:].argmax()
-    mass[unknown] += PSEUDO_COUNT
-    by_mass = np.argsort(-mass, kind="stable")
-    number = np.argsort(by_mass)
-    keys = pd.Index(frequent["key"].to_numpy().view(np.uint64))
-    return Outcomes(keys, number[:own], number[own:], number[unknown], mass[by_mass].reshape(width, width))
+class ClassTree:
+    """Branch `b` of class `c` is slot `c * width + b`, and holds a token or another class.
+
+    The two top levels lead to a group: one frequent token, or the other tokens of one ending. Below an ending hang
+    as many classes as give each of its tokens a slot, the commoner ones nearer the top. Tokens are numbered by their
+    ascending `keys`, and the unknown token comes last.
+    """
+
+    keys: np.ndarray
+    counts: np.ndarray
+    token_slots: np.ndarray
+    class_slots: np.ndarray
+    ending_slots: np.ndarray
+    log_priors: np.ndarray
+
+    @classmethod
+    def of(cls, vocabulary: pa.Table, width: int, endings: int) -> "ClassTree":
+        """Arrange all tokens, given the `key`, `ending` and `count` of each."""
+        keys = vocabulary["key"].to_numpy().view(np.uint64)
+        by_key = np.argsort(keys)
+        keys, counts = keys[by_key], np.append(vocabulary["count"].to_numpy()[by_key], 0)
+        own = width * width - endings
+        groups = own + vocabulary["ending"].to_numpy()[by_key]
+        groups[np.argsort(-counts[:-1], kind="stable")[:own]] = np.arange(min(own, keys.size))
+        # The unknown token never occurs in training, so it joins the largest group of rare words.
+        largest = np.bincount(groups, counts[:-1], width * width)[own:].argmax()
+        groups = np.append(groups, np.int32(own + largest))
+        group_mass = np.bincount(groups, counts + PSEUDO_COUNT, width * width)
+        group_slots = width + np.argsort(np.argsort(-group_mass, kind="stable"))
+
+        token_slots, class_slots = np.empty(counts.size, np.int64), [-1, *range(width)]
+        by_group, offsets = np.lexsort((-counts, groups)), offsets_of(np.bincount(groups))
+        for group in np.flatnonzero(np.diff(offsets)):
+            members = by_group[offsets[group] : offsets[group + 1]]
+            classes = math.ceil((members.size - 1) / (width - 1))
+            slots = np.append(group_slots[group], len(class_slots) * width + np.arange(classes + members.size - 1))
+            class_slots.extend(slots[:classes].tolist())
+            token_slots[members] = slots[classes:]
+
+        mass = np.full((len(class_slots), width), 1e-20)
+        mass.flat[token_slots] = counts + PSEUDO_COUNT
+        for number in range(len(class_slots) - 1, _ROOT, -1):
+            mass.flat[class_slots[number]] = mass[number].sum()
+        mass /= mass.sum(axis=1, keepdims=True)
+        log_priors = np.log(mass, out=mass).astype(np.float32)
+        counts, token_slots = (values.astype(np.min_scalar_type(values.max())) for values in (counts, token_slots))
+        return cls(keys, counts, token_slots, np.array(class_slots), group_slots[own:], log_priors)
+
+    @property
+    def width(self) -> int:
+        return self.log_priors.shape[1]
+
+    def numbers(self, tokens: Tokens) -> np.ndarray:
+        keys, places = np.unique(tokens.keys, return_inverse=True)
+        found = np.searchsorted(self.keys, keys)
+        known = found < self.keys.size
+        known[known] = self.keys[found[known]] == keys[known]
+        return np.where(known, found, self.keys.size)[places]
+
+    def groups(self, tokens: Tokens, slots: np.ndarray) -> np.ndarray:
+        """The slot on the second level that each token is in or under. An unknown word goes by its ending."""
+        on_top = (slots < self.width * (self.width + 1)) & (slots != self.token_slots[-1])
+        return np.where(on_top, slots, self.ending_slots[tokens.endings])
+
+    def paths(self, slots: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every choice on the way to some slots: which of them it leads to, its class, and the branch taken."""
+        owners, levels = np.arange(slots.size), []
+        while slots.size:
+            classes = slots // self.width
+            levels.append((owners, classes, slots - classes * self.width))
+            below_root = classes != _ROOT
+            owners, slots = owners[below_root], self.class_slots[classes[below_root]]
+        return tuple(map(np.concatenate, zip(*levels)))
+
+
+def _counted_tree(texts: DataFrame, width: int) -> ClassTree:
+    endings = width * width // 4
+    seen = texts.mapInArrow(partial(_count_tokens, endings), "key long, ending int, count long")
+    with freeing_shuffles(texts.sparkSession):
+        vocabulary = seen.groupBy("key", "ending").agg(F.sum("count").alias("count")).toArrow()
+    return ClassTree.of(vocabulary, width, endings)
 
 
 @dataclass(frozen=True)
 class FactoredSoftmax:
-    """Each token is two choices among `width`: its class, and its outcome in that class.
+    """Each token is a series of choices among `width`, one in every class above it.
 
-    A feature and a choice hash to one row of `weights`, which holds a weight for every alternative.
+    A feature and a class hash to one row of `weights`, which holds a weight for every branch.
     """
 
-    outcomes: Outcomes
-    log_priors: np.ndarray
+    shared_tree: Broadcast[ClassTree]
     weights: np.ndarray
     visits: np.ndarray
 
     @classmethod
-    def untrained(cls, outcomes: Outcomes, rows_per_feature: int) -> "FactoredSoftmax":
-        mass = np.vstack([outcomes.mass.sum(axis=1), outcomes.mass]) + 1e-20
-        log_priors = np.log(mass / mass.sum(axis=1, keepdims=True)).astype(np.float32)
-        rows = len(FEATURES) * rows_per_feature
-        return cls(outcomes, log_priors, np.zeros((rows, mass.shape[1]), np.float32), np.zeros(rows, np.int64))
-
-    def scores(self, chunk: pa.RecordBatch, counts_of: CountsOf) -> pa.RecordBatch:
-        tokens = Tokens.of(chunk["text"], self.outcomes.of_ending.size)
-        counts, context = counts_of(tokens.keys), self.outcomes.of(tokens)
-        targets = np.where(counts > 0, context, self.outcomes.unknown)
-        of_outcome = []
-        for rows, choices, chosen in self._batches(context, targets, tokens.offsets):
-            both = self._probabilities(rows, choices)[np.arange(chosen.size), chosen]
-            of_outcome.append(both.reshape(2, -1).prod(axis=0, dtype=float))
-        smoothed, mass = counts + PSEUDO_COUNT, self.outcomes.mass.ravel()
-        per_token = {
-            "n_tokens": np.ones_like(counts),
-            "n_known": np.sign(counts),
-            "base_score": np.log10(smoothed / mass.sum()),
-            "score": np.log10(np.concatenate(of_outcome) * smoothed / mass[targets]),
-        }
-        totals = {name: np.add.reduceat(values, tokens.offsets[:-1]) for name, values in per_token.items()}
-        return pa.record_batch({"digest": chunk["digest"], **totals})
+    def untrained(cls, tree: Broadcast[ClassTree], rows_per_feature: int) -> "FactoredSoftmax":
+        rows = len(FEATURES + GROUP_FEATURES) * (rows_per_feature + tree.value.class_slots.size)
+        # The weights travel in half precision, and each task computes on a copy in single precision.
+        return cls(tree, np.zeros((rows, tree.value.width), np.float16), np.zeros(rows, np.int64))
+
+    @property
+    def tree(self) -> ClassTree:
+        return self.shared_tree.value
+
+    def scores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        local = replace(self, weights=self.weights.astype(np.float32))
+        mass = self.tree.counts.sum() + PSEUDO_COUNT * self.tree.counts.size
+        for chunk in chunks(batches):
+            tokens = Tokens.of(chunk["text"], self.tree.ending_slots.size)
+            numbers, logs = self.tree.numbers(tokens), []
+            for owners, rows, choices, chosen in self._batches(tokens, numbers):
+                taken = local._probabilities(rows, choices)[np.arange(chosen.size), chosen]
+                logs.append(np.bincount(owners, np.log10(taken, dtype=float)))
+            counts = self.tree.counts[numbers].astype(np.int64)
+            per_token = {
+                "n_tokens": np.ones_like(counts),
+                "n_known": np.sign(counts),
+                "base_score": np.log10((counts + PSEUDO_COUNT) / mass),
+                "score": np.concatenate(logs),
+            }
+            totals = {name: np.add.reduceat(values, tokens.offsets[:-1]) for name, values in per_token.items()}
+            yield pa.record_batch({"digest": chunk["digest"], **totals})
 
     def changes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Train a copy on one worker's texts, and give its new `visits` and its `change` by slab of rows."""
-        local = replace(self, weights=self.weights.copy(), visits=self.visits.copy())
+        local = replace(self, weights=self.weights.astype(np.float32), visits=self.visits.copy())
         for chunk in chunks(batches):
-            tokens = Tokens.of(chunk["text"], self.outcomes.of_ending.size)
-            outcomes = self.outcomes.of(tokens)
-            for batch in self._batches(outcomes, outcomes, tokens.offsets):
+            tokens = Tokens.of(chunk["text"], self.tree.ending_slots.size)
+            for _, *batch in self._batches(tokens, self.tree.numbers(tokens)):
                 local._descend(*batch)
-        slabs = [slice(first, first + _ROWS_PER_SLAB) for first in range(0, self.visits.size, _ROWS_PER_SLAB)]
-        visits, change = local.visits - self.visits, (local.weights - self.weights).astype(np.float16)
-        yield pa.record_batch(
-            {
-                "slab": range(len(slabs)),
-                "visits": [visits[slab].tobytes() for slab in slabs],
-                "change": [change[slab].tobytes() for slab in slabs],
-            }
-        )
-
-    def _batches(self, context: np.ndarray, targets: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """Sparse batches: each feature's row for every choice, which choice that is, and what was chosen."""
-        width, rows_per_feature = self.weights.shape[1], self.visits.size // len(FEATURES)
-        no_token, place = width * width, ranges(0, np.diff(offsets))
-        distances = {distance for feature in FEATURES for distance in feature}
-        earlier = {back: np.where(place >= back, np.roll(context, back), no_token) for back in distances}
-        first_rows = np.empty((len(FEATURES), context.size), np.int64)
-        for number, feature in enumerate(FEATURES):
-            # A history's rows are adjacent: one for the class, and one for the choice within each class.
-            row = reduce(lambda high, low: high * (no_token + 1) + low, map(earlier.get, feature)) * (width + 1)
-            # NumPy divides by a constant several times faster than it takes the remainder.
-            row -= (row // rows_per_feature - number) * rows_per_feature
-            np.minimum(row, self.visits.size - width - 1, out=first_rows[number])
-        for start in range(0, targets.size, _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            classes, within = np.divmod(targets[batch], width)
-            choices = np.concatenate([np.zeros_like(classes), classes + 1])
-            yield np.tile(first_rows[:, batch], 2) + choices, choices, np.concatenate([classes, within])
+        for number, first in enumerate(range(0, self.visits.size, _ROWS_PER_SLAB)):
+            slab = slice(first, first + _ROWS_PER_SLAB)
+            visits = local.visits[slab] - self.visits[slab]
+            change = (local.weights[slab] - self.weights[slab]).astype(np.float16)
+            yield pa.record_batch({"slab": [number], "visits": [visits.tobytes()], "change": [change.tobytes()]})
+
+    def _batches(self, tokens: Tokens, numbers: np.ndarray) -> Iterator[tuple]:
+        """Sparse batches of choices: the token that each is for, every feature's row, its class and what was chosen."""
+        slots, place = self.tree.token_slots[numbers].astype(np.int64), ranges(0, np.diff(tokens.offsets))
+        of_words = _histories(numbers, place, FEATURES)
+        histories = np.stack(of_words + _histories(self.tree.groups(tokens, slots), place, GROUP_FEATURES))
+        rows_per_feature = self.visits.size // len(histories)
+        first_rows = np.arange(0, self.visits.size, rows_per_feature)[:, None]
+        for start in range(0, numbers.size, _BATCH_TOKENS):
+            owners, choices, chosen = self.tree.paths(slots[start : start + _BATCH_TOKENS])
+            # Each class has a multiplier of its own, so histories that share a row in one class part in the others.
+            rows = histories.take(start + owners, axis=1) * (mixed(choices.astype(np.uint64) + GOLDEN) | 1)
+            rows >>= 32
+            rows *= rows_per_feature
+            rows >>= 32
+            yield owners, rows.view(np.int64) + first_rows, choices, chosen
 
     def _probabilities(self, rows: np.ndarray, choices: np.ndarray) -> np.ndarray:
-        logits = self.log_priors.take(choices, axis=0)
+        logits = self.tree.log_priors.take(choices, axis=0)
         for feature_rows in rows:
             logits += self.weights.take(feature_rows, axis=0)
         odds = np.exp(logits, out=logits)
@@ -266,16 +310,42 @@ class FactoredSoftmax:
             np.add.at(pairs, cells, np.einsum("ij,i->ij", gradients, step, out=scaled).view(np.complex64).ravel())
 
 
+def _histories(symbols: np.ndarray, place: np.ndarray, features: tuple[tuple[int, ...], ...]) -> list[np.ndarray]:
+    """For each feature, a 64-bit hash of the symbols that it sees from every place."""
+    distances = {distance for feature in features for distance in feature}
+    earlier = {back: np.where(place >= back, np.roll(symbols, back), _NO_TOKEN).view(np.uint64) for back in distances}
+    return [reduce(lambda seen, back: mixed(seen + earlier[back]), feature, GOLDEN) for feature in features]
+
+
 def _mixed_round(texts: DataFrame, softmax: FactoredSoftmax, workers: int) -> FactoredSoftmax:
     """Train the workers side by side and average their changes. Only that average is collected."""
     worker = F.pmod(F.shiftright("draw", 32), F.lit(workers)).cast("int")
     shares = texts.repartitionById(workers, worker).sortWithinPartitions("draw")
-    changes = shares.mapInArrow(softmax.changes, "slab long, visits binary, change binary")
+    tree, shape = softmax.shared_tree, softmax.weights.shape
+    state = texts.sparkSession.sparkContext.broadcast([_packed(softmax.weights), _packed(softmax.visits)])
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, visits = (_unpacked(*packed) for packed in state.value)
+        return FactoredSoftmax(tree, weights.reshape(shape), visits).changes(batches)
+
+    changes = shares.mapInArrow(train, "slab long, visits binary, change binary")
     with freeing_shuffles(texts.sparkSession):
-        slabs = changes.groupBy("slab").applyInArrow(_mean_change, changes.schema).toArrow().sort_by("slab")
-    visits = np.frombuffer(b"".join(slabs["visits"].to_pylist()), np.int64)
-    change = np.frombuffer(b"".join(slabs["change"].to_pylist()), np.float16).reshape(softmax.weights.shape)
-    return replace(softmax, weights=softmax.weights + change, visits=softmax.visits + visits)
+        slabs = changes.groupBy("slab").applyInArrow(_mean_change, changes.schema).toArrow()
+    state.destroy()
+    weights, visits = softmax.weights.copy(), softmax.visits.copy()
+    for number, new_visits, change in zip(slabs["slab"].to_pylist(), slabs["visits"], slabs["change"]):
+        slab = slice(number * _ROWS_PER_SLAB, (number + 1) * _ROWS_PER_SLAB)
+        visits[slab] += np.frombuffer(new_visits.as_buffer(), np.int64)
+        weights[slab] += np.frombuffer(change.as_buffer(), np.float16).reshape(-1, shape[1])
+    return replace(softmax, weights=weights, visits=visits)
+
+
+def _packed(values: np.ndarray) -> tuple[bytes, int, np.dtype]:
+    return pa.compress(values, "zstd", asbytes=True), values.nbytes, values.dtype
+
+
+def _unpacked(content: bytes, size: int, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(pa.decompress(content, size, "zstd", asbytes=True), kind)
 
 
 def _mean_change(copies: pa.Table) -> pa.Table:
