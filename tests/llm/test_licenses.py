@@ -1,4 +1,6 @@
+import random
 import re
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -49,6 +51,48 @@ def test_matches_are_the_edited_copies_that_reach_the_threshold(spark):
     assert not rows[-1].licenses
 
 
+def test_a_licence_with_an_inserted_clause_is_found_whole(spark):
+    # The clauses are made up for the test.
+    clause = (
+        "Anyone who ships this work on a boat must also send its keepers a postcard from every harbour along their way."
+    )
+    gpl = next(text for name, text in common_templates() if name == "GPL-3.0" and "redistribute" in text)
+    copies = [
+        ("MIT", TEXTS["MIT"], "THE SOFTWARE IS PROVIDED", clause),
+        ("MIT", TEXTS["MIT"], "THE SOFTWARE IS PROVIDED", "la " * 500),
+        ("GPL-3.0", " ".join(gpl.split()), "as published", '(the "GPL", see file COPYING)'),
+    ]
+    texts = [template.replace(before, f"{added} {before}", 1) for _, template, before, added in copies]
+    for (name, template, *_), row in zip(copies, scanned(spark, texts)):
+        assert 0.9 < dice(row.text, template) < 1
+        assert [match[:2] for match in row.license_matches] == [(name, pytest.approx(dice(row.text, template)))]
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1])
+def test_matches_equal_those_from_trying_every_passage(spark, threshold):
+    chance = random.Random(1)
+    templates = [(f"t{size}", " ".join(chance.choices("abcdefg", k=size))) for size in (3, 5, 7, 9)]
+    parts = [text[start:] for _, text in templates for start in (0, 2, 4)] + [*"abcdefgxy"]
+    texts = [" ".join(chance.choices(parts, k=10)) for _ in range(150)]
+
+    def by_brute_force(text):
+        pairs, ranked, taken, found = list(pairwise(text.split())), [], set(), []
+        for name, template in templates:
+            wanted = set(pairwise(template.split()))
+            for start, stop in combinations(range(len(pairs) + 1), 2):
+                own = set(pairs[start:stop])
+                if pairs[start] in wanted and 2 * len(own & wanted) / (len(own) + len(wanted)) >= threshold:
+                    ranked.append((len(own ^ wanted) - len(own & wanted), name, start, stop))
+        for _, name, start, stop in sorted(ranked):
+            if taken.isdisjoint(range(start, stop)):
+                taken.update(range(start, stop))
+                found.append((2 * start, 2 * stop + 1, name))
+        return sorted(found)
+
+    for row in scanned(spark, texts, templates=templates, threshold=threshold):
+        assert [(match.start, match.stop, match.license) for match in row.license_matches] == by_brute_force(row.text)
+
+
 def test_a_tie_goes_to_the_first_identifier(spark):
     templates = [("b", "same words here"), ("a", "same words here"), ("c", "word"), ("d", "")]
     assert scanned(spark, ["same words here"], templates=templates)[0].licenses == ["a"]

@@ -1,10 +1,11 @@
 """Find licences in documents by the Dice coefficient over word bigrams.
 
 A licence is usually a small part of its document, so templates are compared with passages. A passage for a
-template is a stretch of text in which that template's bigrams follow each other closely. The Dice coefficient of
-two sets cannot reach the threshold if their sizes differ too much, which rules out most templates unseen.
+template runs from any one of that template's bigrams to any later one. The Dice coefficient cannot reach the
+threshold with too few of the template's bigrams or too many foreign ones, and only such passages are ruled out unseen.
 """
 
+import heapq
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -23,8 +24,8 @@ from tripflow.llm.texts import NOT_ALPHANUMERIC, Words, per_text
 # The templates travel with the tasks, so their size is limited.
 MAX_TEMPLATE_BYTES = 16 << 20
 
-# A passage bridges this many foreign bigrams, as one changed word makes, or a tenth of its template's size.
-_LEAST_GAP = 2
+# Keeps the bounds that follow from the threshold safe from floating-point error.
+_SLACK = 1e-6
 # In UTF-8: the General Punctuation block, and the signs of Latin-1.
 _TYPOGRAPHY = re.compile(rb"\xe2[\x80\x81][\x80-\xbf]|\xc2[\xa0-\xbf]")
 _MATCHES = "array<struct<license: string, dice: double, start: long, stop: long>>"
@@ -68,7 +69,9 @@ def _without_typography(texts: pa.Array) -> pa.Array:
 
 
 class _Match(NamedTuple):
-    merit: int
+    """Better matches sort first: `cost` is the bigrams that differ, less those in common."""
+
+    cost: int
     template: int
     first: int
     last: int
@@ -104,10 +107,19 @@ class TemplateIndex:
     def matches(self, texts: pa.Array) -> pa.Array:
         words, bigrams = bigrams_of(texts)
         taken, chosen = np.zeros(bigrams.size, bool), []
-        for match in sorted(self._matching_passages(words, bigrams), key=lambda match: (-match.merit, match)):
-            if not taken[match.first : match.last + 1].any():
-                taken[match.first : match.last + 1] = True
+        agenda = sorted(self._matching_passages(words, bigrams))
+        while agenda:
+            match = heapq.heappop(agenda)
+            overlap = taken[match.first : match.last + 1]
+            if not overlap.any():
+                overlap[:] = True
                 chosen.append(match)
+            elif not overlap[0]:
+                # A shorter passage from the same start may still fit before the match that won.
+                fresh = np.sort(np.unique(bigrams[match.first : match.first + overlap.argmax()], return_index=True)[1])
+                fresh += match.first
+                if shorter := self._best_passage(match.template, fresh, self._holds(match.template, bigrams[fresh])):
+                    heapq.heappush(agenda, shorter)
         found = [[] for _ in texts]
         for _, template, first, last, dice in sorted(chosen, key=lambda match: match.first):
             row = words.text_of(first)
@@ -116,32 +128,60 @@ class TemplateIndex:
         return pa.array(found, pa.list_(_MATCH))
 
     def _matching_passages(self, words: Words, bigrams: np.ndarray) -> Iterator[_Match]:
-        least_share = self.threshold / (2 - self.threshold) - 1e-9
-        for template, hits in self._stretches(words, bigrams, np.ceil(self.sizes * least_share)):
-            size = self.sizes[template]
-            for passage in _passages(hits, size):
-                own_size = np.unique(bigrams[passage[0] : passage[-1] + 1]).size
-                if min(own_size, size) >= least_share * max(own_size, size):
-                    common = np.unique(bigrams[passage]).size
-                    if (dice := 2 * common / (own_size + size)) >= self.threshold:
-                        yield _Match(3 * common - own_size - size, template, passage[0], passage[-1], dice)
-
-    def _stretches(self, words: Words, bigrams: np.ndarray, least_hits: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each template with each run of places that hold its bigrams, unless the run is too small for it."""
+        """For each template and each start, the best passage that reaches the threshold."""
+        least_hits = np.ceil(self.sizes * self.threshold / (2 - self.threshold) - _SLACK)
+        most_foreign = np.minimum(self.sizes * (2 / self.threshold - 2) + _SLACK, bigrams.size).astype(np.int64)
+        for template, in_text in self._hits_by_text(words, bigrams, least_hits):
+            longest = self.sizes[template] + most_foreign[template]
+            for hits in _stretches(bigrams, in_text, most_foreign[template]):
+                if hits.size >= least_hits[template] and np.unique(bigrams[hits]).size >= least_hits[template]:
+                    for fresh, held in _fresh_places(bigrams, hits, longest):
+                        if match := self._best_passage(template, fresh, held):
+                            yield match
+
+    def _best_passage(self, template: int, fresh: np.ndarray, held: np.ndarray) -> _Match | None:
+        """Try every end, given the places that add a new bigram to the passage and whether the template holds each."""
+        common, both_sizes = np.cumsum(held), np.arange(1, fresh.size + 1) + self.sizes[template]
+        dice, cost = 2 * common / both_sizes, both_sizes - 3 * common
+        ends = np.flatnonzero(dice >= self.threshold)
+        if not ends.size:
+            return None
+        end = ends[cost[ends].argmin()]
+        return _Match(int(cost[end]), int(template), int(fresh[0]), int(fresh[end]), float(dice[end]))
+
+    def _hits(self, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a template and a place that holds one of its bigrams, in ascending order."""
         known = self.bigrams.get_indexer(bigrams)
         places = np.flatnonzero(known >= 0)
         starts, stops = self.offsets[known[places]], self.offsets[known[places] + 1]
         entries = np.sort(self.holders[ranges(starts, stops - starts)] << 32 | np.repeat(places, stops - starts))
-        templates, places = entries >> 32, entries & 0xFFFFFFFF
-        after_gap = np.diff(places, prepend=0) > 1 + np.maximum(_LEAST_GAP, self.sizes // 10)[templates]
-        firsts = np.flatnonzero(opens_run(templates) | opens_run(words.text_of(places)) | after_gap)
+        return entries >> 32, entries & 0xFFFFFFFF
+
+    def _holds(self, template: int, bigrams: np.ndarray) -> np.ndarray:
+        templates, places = self._hits(bigrams)
+        return np.isin(np.arange(bigrams.size), places[templates == template])
+
+    def _hits_by_text(self, words: Words, bigrams: np.ndarray, least: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each template with the places in one text that hold its bigrams, unless they are too few for it."""
+        templates, places = self._hits(bigrams)
+        firsts = np.flatnonzero(opens_run(templates) | opens_run(words.text_of(places)))
         counts = np.diff(firsts, append=places.size)
-        for run in np.flatnonzero(counts >= least_hits[templates[firsts]]):
+        for run in np.flatnonzero(counts >= least[templates[firsts]]):
             yield templates[firsts[run]], places[firsts[run] : firsts[run] + counts[run]]
 
 
-def _passages(hits: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """A stretch as a whole, and its unbroken parts: a neighbouring notice may have the same opening words."""
-    yield hits
-    parts = np.split(hits, np.flatnonzero(np.diff(hits) > 1) + 1)
-    yield from (part for part in parts if hits.size > part.size > size // 2)
+def _stretches(bigrams: np.ndarray, hits: np.ndarray, most_foreign: int) -> list[np.ndarray]:
+    """Split hits at the gaps that no match can bridge. A bigram counts once, however often a gap repeats it."""
+    wide = np.flatnonzero(np.diff(hits) - 1 > most_foreign) + 1
+    return np.split(hits, [at for at in wide if np.unique(bigrams[hits[at - 1] + 1 : hits[at]]).size > most_foreign])
+
+
+def _fresh_places(bigrams: np.ndarray, hits: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """From each hit on, where the next `longest` distinct bigrams first occur, and which of those places are hits."""
+    stretch = bigrams[hits[0] : hits[-1] + 1]
+    held, fresh = np.zeros(stretch.size, bool), np.empty(0, np.int64)
+    held[hits - hits[0]] = True
+    for place in reversed(range(stretch.size)):
+        fresh = np.concatenate([[place], fresh[stretch[fresh] != stretch[place]]])[:longest]
+        if held[place]:
+            yield hits[0] + fresh, held[fresh]
