@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from tests.llm.corpora import ODD_TEXTS, numbered, prose, with_clashing_columns
 from tripflow.llm.pieces import SPACE_MARK, decode, encode, round_trip, token_count
@@ -46,6 +47,20 @@ def test_a_difference_from_the_library_is_an_error(vocabulary):
         misranked.checked_ids(pa.array([prose(1, 50)]), check_every=64)
 
 
+@pytest.mark.parametrize("step", ["encodes", "decodes"])
+def test_a_difference_in_any_one_row_fails_the_round_trip(spark, vocabulary, step):
+    # Tables corrupted for the test, in a way that only the text with a null byte shows.
+    byte_ids, surfaces = vocabulary.byte_ids.copy(), vocabulary.surfaces.to_pylist()
+    if step == "encodes":
+        byte_ids[0] = byte_ids[1]
+    else:
+        surfaces[byte_ids[0]] = b"?"
+    faulty = replace(vocabulary, byte_ids=byte_ids, surfaces=pa.array(surfaces))
+    documents = numbered(spark, ["plain words"] * 39 + ["nul\x00inside"])
+    with pytest.raises(PythonException, match=f"{step} this differently"):
+        documents.select(round_trip("text", faulty)).collect()
+
+
 def test_odd_long_and_repeated_texts(spark, many_parts, vocabulary):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "<s> </s> <unk> <0x41>", " " * 5000, prose(1, 30_000).replace(" ", "")]
     documents = with_clashing_columns(numbered(spark, texts))

@@ -35,11 +35,11 @@ _NO_PAIR = -1
 _PROBES = ["Probe text", "  two  spaces ", "\t\n\x00", "\N{LATIN SMALL LIGATURE FI} \N{CIRCLED DIGIT ONE} \U0010fffd"]
 
 
-def encode(text: ColumnOrName, vocabulary: "Vocabulary", check_every: int = 64) -> Column:
+def encode(text: ColumnOrName, vocabulary: "Vocabulary", check_every: int = 1) -> Column:
     """The ids of a text, without begin or end ids. A null or empty text has none.
 
-    One text in `check_every`, and at least one of each batch, is also encoded by the sentencepiece library.
-    A difference fails the job. 1 checks every text.
+    Every text is also encoded by the sentencepiece library, and a difference fails the job. A caller may thin
+    that out to one text in `check_every`, and at least one of each batch.
     """
     return per_text(lambda texts: vocabulary.checked_ids(texts, check_every), "array<int>", _CHUNK_BYTES)(text)
 
@@ -58,12 +58,12 @@ def decode(ids: ColumnOrName, vocabulary: "Vocabulary") -> Column:
     return F.arrow_udf(decode_batch, "string")(ids)
 
 
-def round_trip(text: ColumnOrName, vocabulary: "Vocabulary", check_every: int = 64) -> Column:
-    """A struct of the `ids` from `encode` and the text `decoded` from them, in one visit to Python."""
+def round_trip(text: ColumnOrName, vocabulary: "Vocabulary", check_every: int = 1) -> Column:
+    """A struct of the `ids` from `encode` and the text `decoded` from them, both checked against the library."""
 
     def there_and_back(texts: pa.Array) -> pa.Array:
         ids = vocabulary.checked_ids(texts, check_every)
-        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
+        return pa.StructArray.from_arrays([ids, vocabulary.checked_texts(ids, check_every)], ["ids", "decoded"])
 
     return per_text(there_and_back, "struct<ids: array<int>, decoded: string>", _CHUNK_BYTES)(text)
 
@@ -192,6 +192,14 @@ class Vocabulary:
                 raise ValueError(f"the sentencepiece library encodes this differently: {text[:80]!r}")
         return ids
 
+    def checked_texts(self, ids: pa.ListArray, check_every: int) -> pa.Array:
+        texts = self.decode(ids)
+        for row in range(0, len(ids), check_every):
+            text = texts[row].as_py()
+            if text != self.library.decode(ids[row].values.to_numpy().tolist()):
+                raise ValueError(f"the sentencepiece library decodes this differently: {text[:80]!r}")
+        return texts
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         spaced = padded(pc.replace_substring(texts, SPACE_MARK, " "), " ", "")
         data, offsets = flat_bytes(pc.if_else(pc.equal(spaced, " "), "", spaced))
