@@ -148,6 +148,23 @@ def test_a_wide_region_is_served_whole_in_as_many_zones_as_it_has_towns(spark):
     assert values(service_zones(journeys(bronze(spark, *rows))), "internal_trips") == [60] * 20
 
 
+def test_a_border_between_single_cells_is_found_in_a_region_of_many_cells(spark):
+    chance = random.Random(2)
+    districts = [[(column, row) for column in range(first, first + 15) for row in range(24)] for first in (0, 15)]
+
+    def centre(column, row):
+        return point((640 + column + 0.5) * 360 / 2**15, (8192 + row + 0.5) * 180 / 2**15)
+
+    rows = [
+        trip(origin_coord=centre(*cell), destination_coord=centre(*other))
+        for cells in districts
+        for cell in cells
+        for other in chance.sample(cells, 6)
+    ]
+    zones = service_zones(journeys(bronze(spark, *rows)))
+    assert values(zones, "tiles", "trips", "internal_trips") == [(360, 2160, 2160)] * 2
+
+
 def test_zones_are_disjoint_balanced_and_self_contained(spark, sample_dir):
     trips = term(sample_dir, "journeys")
     found = queries.mobility_zones(spark, sample_dir).toPandas()

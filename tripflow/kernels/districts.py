@@ -1,9 +1,12 @@
-"""Divide a few hundred tiles into connected districts that keep their trips inside.
+"""Divide a region's tiles into connected districts that keep their trips inside.
 
 Neighbouring districts are merged by the trips between them, and their borders are then moved to raise the
 modularity (Newman and Girvan, 2004). Of all divisions met on the way that satisfy the rules, the best is kept.
+Only the pairs of tiles that touch or share trips are held in memory.
 """
 
+from collections import deque
+
 import numpy as np
 import pandas as pd
 
@@ -21,32 +24,55 @@ def districts(flows: pd.DataFrame, min_trips: int, min_balance: float, min_inter
     tiles, numbers = np.unique(ends, axis=0, return_inverse=True)
     origins, destinations = numbers[: len(flows)], numbers[len(flows) :]
     demand = np.bincount(origins, flows["trips"], len(tiles))
-    between = np.zeros((len(tiles), len(tiles)))
-    between[origins[flows["to_x"] >= 0], destinations] = arriving["trips"]
+    origins, trips = origins[flows["to_x"] >= 0], arriving["trips"].to_numpy(float)
 
-    labels = _Division(tiles, between, demand).best(min_trips, min_balance, min_internal_share)
+    division = _Division(tiles, origins, destinations, trips, demand)
+    labels = division.best(min_trips, min_balance, min_internal_share)
     by_demand = np.argsort(np.argsort(-np.bincount(labels, demand), kind="stable"))
-    internal = (between * (labels[:, None] == labels)).sum(axis=1)
+    internal = division.staying(labels)
     columns = {"x": tiles[:, 0], "y": tiles[:, 1], "zone": by_demand[labels] + 1}
     return pd.DataFrame(columns | {"trips": demand.astype(np.int64), "internal_trips": internal.astype(np.int64)})
 
 
+def _touching(tiles: np.ndarray, tile: int) -> list[int]:
+    """The tiles that touch one. Each that is tried, nearest first, rules out all that lie behind it."""
+    x, y = tiles[:, 0] - tiles[tile, 0], tiles[:, 1] - tiles[tile, 1]
+    apart = x * x + y * y
+    candidates, found = np.flatnonzero(apart), []
+    while candidates.size:
+        nearest = candidates[apart[candidates].argmin()]
+        along = x * x[nearest] + y * y[nearest]
+        if np.count_nonzero(apart <= along) == 2:
+            found.append(int(nearest))
+        candidates = candidates[along[candidates] < apart[nearest]]
+    return sorted(found)
+
+
 class _Division:
     """Two tiles touch if no other lies in the circle between them, so empty land does not cut a district."""
 
-    def __init__(self, tiles: np.ndarray, between: np.ndarray, demand: np.ndarray):
-        self._between, self._demand = between, demand
-        self._links = between + between.T
-        self._volume = self._links.sum(axis=1) + demand - between.sum(axis=1)
-        self._apart = ((tiles[:, None] - tiles) ** 2).sum(axis=2)
-        self._touching = np.array([(own + self._apart <= own[:, None]).sum(axis=1) == 2 for own in self._apart])
+    def __init__(
+        self, tiles: np.ndarray, origins: np.ndarray, destinations: np.ndarray, trips: np.ndarray, demand: np.ndarray
+    ):
+        self._tiles, self._flows, self._demand = tiles, (origins, destinations, trips), demand
+        self._volume = demand + np.bincount(destinations, trips, len(tiles))
+        self._touching = [_touching(tiles, tile) for tile in range(len(tiles))]
+        pairs = [(tile, other) for tile, others in enumerate(self._touching) for other in others]
+        self._sides = np.array(pairs, int).reshape(-1, 2).T
+        ends, others = np.append(origins, destinations), np.append(destinations, origins)
+        order = np.argsort(ends)
+        order = order[(ends != others)[order]]
+        cuts = np.searchsorted(ends[order], np.arange(1, len(tiles)))
+        self._partners, self._links = np.split(others[order], cuts), np.split(np.tile(trips, 2)[order], cuts)
 
     def best(self, min_trips: int, min_balance: float, min_internal_share: float) -> np.ndarray:
         labels, best, best_score = np.arange(self._demand.size), np.zeros(self._demand.size, int), 0
+        inside = self.staying(labels).sum()
         while labels.max() > 1:
-            labels = self._smallest_merged(labels)
+            labels, joined = self._smallest_merged(labels)
+            inside += joined
             # Moving borders gains a few points, which cannot save a division that is far too fine.
-            if self._inside(labels).sum() < 0.6 * min_internal_share * self._demand.sum():
+            if inside < 0.6 * min_internal_share * self._demand.sum():
                 continue
             for weight in _BALANCE_WEIGHTS if (labels.max() + 1) * min_trips <= self._demand.sum() else ():
                 moved = self._borders_moved(labels, weight)
@@ -56,44 +82,67 @@ class _Division:
                     if (self._inside(moved) > min_internal_share * trips).all() and self._score(moved) > best_score:
                         best, best_score = moved, self._score(moved)
                     break
+            inside = self.staying(labels).sum()
         return best
 
+    def staying(self, labels: np.ndarray) -> np.ndarray:
+        """The trips from each tile that end in its district."""
+        origins, destinations, trips = self._flows
+        return np.bincount(origins, trips * (labels[origins] == labels[destinations]), labels.size)
+
     def _inside(self, labels: np.ndarray) -> np.ndarray:
-        return np.bincount(labels, (self._between * (labels[:, None] == labels)).sum(axis=1))
+        return np.bincount(labels, self.staying(labels))
 
     def _score(self, labels: np.ndarray) -> float:
         shares = np.bincount(labels, self._volume) / self._volume.sum()
         return 2 * self._inside(labels).sum() / self._volume.sum() - shares @ shares
 
-    def _smallest_merged(self, labels: np.ndarray) -> np.ndarray:
-        """Merge the smallest district into the neighbour that it shares most trips with for that one's size."""
+    def _smallest_merged(self, labels: np.ndarray) -> tuple[np.ndarray, float]:
+        """Merge the smallest district into the neighbour that it shares most trips with for that one's size.
+
+        The trips that the two shared are returned as well.
+        """
         volumes = np.bincount(labels, self._volume)
         own = labels == volumes.argmin()
-        beside = np.flatnonzero(self._touching[own].any(axis=0) & ~own)
-        affinity = np.bincount(labels, self._links[own].sum(axis=0)) / volumes
-        chosen = beside[np.lexsort((self._apart[own][:, beside].min(axis=0), -affinity[labels[beside]]))[0]]
-        return np.unique(np.where(own, labels[chosen], labels), return_inverse=True)[1]
+        members, (near, far) = np.flatnonzero(own), self._sides
+        beside = np.unique(far[own[near] & ~own[far]])
+        shared = sum(self._shared(labels, tile, volumes.size) for tile in members)
+        apart = [((self._tiles[members] - self._tiles[tile]) ** 2).sum(axis=1).min() for tile in beside]
+        chosen = labels[beside[np.lexsort((apart, -(shared / volumes)[labels[beside]]))[0]]]
+        merged = np.where(own, chosen, labels)
+        return merged - (merged > volumes.argmin()), shared[chosen]
+
+    def _shared(self, labels: np.ndarray, tile: int, count: int) -> np.ndarray:
+        """The trips between a tile and the other tiles of each of the `count` districts."""
+        return np.bincount(labels[self._partners[tile]], self._links[tile], count)
 
     def _borders_moved(self, labels: np.ndarray, balance_weight: float) -> np.ndarray:
         """Move tiles to neighbouring districts for as long as that gains anything and splits none."""
         labels, has_moved = labels.copy(), True
         price = balance_weight * self._volume / self._volume.sum()
+        volumes, (near, far) = np.bincount(labels, self._volume), self._sides
         while has_moved:
             has_moved = False
-            for tile in np.flatnonzero((self._touching & (labels[:, None] != labels)).any(axis=1)):
-                worth = self._links[tile] - price[tile] * self._volume
-                worth[tile] = 0
-                gains = np.bincount(labels, worth)
+            for tile in np.unique(near[labels[near] != labels[far]]).tolist():
+                volumes[labels[tile]] -= self._volume[tile]
+                gains = self._shared(labels, tile, volumes.size) - price[tile] * volumes
                 target = max(labels[self._touching[tile]], key=gains.__getitem__)
                 if gains[target] > gains[labels[tile]] + 1e-9 and self._stays_whole(labels, tile):
                     labels[tile], has_moved = target, True
+                volumes[labels[tile]] += self._volume[tile]
         return labels
 
     def _stays_whole(self, labels: np.ndarray, leaving: int) -> bool:
-        rest = np.setdiff1d(np.flatnonzero(labels == labels[leaving]), leaving, assume_unique=True)
-        touching, reached = self._touching[rest][:, rest], np.arange(rest.size) == 0
-        frontier = reached
-        while frontier.any():
-            frontier = touching[frontier].any(axis=0) & ~reached
-            reached = reached | frontier
-        return rest.size > 0 and reached.all()
+        """Whether a tile has neighbours in its district, and they all reach each other without it."""
+        sought = {tile for tile in self._touching[leaving] if labels[tile] == labels[leaving]}
+        if not sought:
+            return False
+        frontier = deque([sought.pop()])
+        reached = {leaving, *frontier}
+        while frontier and sought:
+            for tile in self._touching[frontier.popleft()]:
+                if tile not in reached and labels[tile] == labels[leaving]:
+                    reached.add(tile)
+                    sought.discard(tile)
+                    frontier.append(tile)
+        return not sought

@@ -20,7 +20,7 @@ from tripflow.network.graph import cell_flows, cells_of
 from tripflow.operators.joins import lookup_join, spread_over_cores
 from tripflow.operators.keyed import most_common
 from tripflow.operators.ordered import binned_percentiles
-from tripflow.sources.scratch import checkpoint
+from tripflow.sources.scratch import checkpoint, snapshot
 
 # The zone of trips that start outside the service area, most of which have faulty coordinates.
 OUTSIDE = 0
@@ -36,15 +36,11 @@ _TILE = "region string, seam long, level int, x long, y long, zone int, trips lo
 
 @dataclass(frozen=True)
 class ZoneRules:
-    """What every zone must satisfy. `min_balance` is the least demand of a zone as a share of the busiest one's.
-
-    `max_tiles` is the resolution at which borders are drawn, and bounds the work on a region.
-    """
+    """What every zone must satisfy. `min_balance` is the least demand of a zone as a share of the busiest one's."""
 
     min_trips: int = 25
     min_balance: float = 0.5
     min_internal_share: float = 0.5
-    max_tiles: int = 512
 
 
 def service_zones(journeys: DataFrame, rules: ZoneRules | None = None) -> DataFrame:
@@ -66,10 +62,13 @@ def zone_tiles(journeys: DataFrame, rules: ZoneRules | None = None) -> DataFrame
     """The map behind `service_zones`: each tile with its bounds. Land between tiles goes with the nearest."""
     rules = rules or ZoneRules()
     flows = cell_flows(journeys, _CELL_LENGTH)
-    tiled = lookup_join(flows, _tilings(cells_of(flows), rules.max_tiles), ["region"])
-    ends = dict(zip(("x", "y", "to_x", "to_y"), (*_tile_of("origin_cell"), *_tile_of("destination_cell"))))
+    tiles = snapshot(_served_tiles(cells_of(flows)))
     tiling = ["region", "seam", "level"]
-    between = checkpoint(tiled.withColumns(ends).groupBy(*tiling, *ends).agg(F.sum("trips").alias("trips")))
+    tiled = lookup_join(flows, tiles.rows.select(tiling).distinct(), ["region"])
+    for cell, prefix in (("origin_cell", ""), ("destination_cell", "to_")):
+        found = lookup_join(tiled.withColumn("tile", _tile_at(_position(cell))), tiles, [*tiling, "tile"], "left")
+        tiled = found.withColumns(_served_position(prefix)).drop("tile", "served")
+    between = checkpoint(tiled.groupBy(*tiling, "x", "y", "to_x", "to_y").agg(F.sum("trips").alias("trips")))
 
     divide = partial(
         districts, min_trips=rules.min_trips, min_balance=rules.min_balance, min_internal_share=rules.min_internal_share
@@ -85,8 +84,8 @@ def zone_tiles(journeys: DataFrame, rules: ZoneRules | None = None) -> DataFrame
     return zoned.select(*counts, *BOUNDS).unionByName(unserved.select(counts), allowMissingColumns=True)
 
 
-def _tilings(cells: DataFrame, max_tiles: int) -> DataFrame:
-    """Per region, the `tiles` of its service area, their `level`, and the `seam` that they are counted from."""
+def _served_tiles(cells: DataFrame) -> DataFrame:
+    """Each `tile` of a region's service area, with its `level` and the `seam` that it is counted from."""
     cells = checkpoint(cells)
     hubs = cells.groupBy("region").agg(most_common("cell", "departures").alias("hub"))
     # Columns are counted from the far side of the globe, so that a region across the date line stays in one piece.
@@ -105,12 +104,12 @@ def _tilings(cells: DataFrame, max_tiles: int) -> DataFrame:
         served.withColumn("level", F.explode(F.lit(_LEVELS)))
         .groupBy("region", "level")
         .agg(F.count_distinct(_tile_at(F.col("at"))).alias("tiles"), F.sum("departures").alias("trips"))
-        .where(F.col("tiles") <= F.least(F.lit(max_tiles), F.ceil(F.col("trips") / _TRIPS_PER_TILE)))
+        .where(F.col("tiles") <= F.ceil(F.col("trips") / _TRIPS_PER_TILE))
         .groupBy("region")
         .agg(F.min("level").alias("level"))
     )
-    tiles = F.collect_set(_tile_at(F.col("at"))).alias("tiles")
-    return lookup_join(served, levels, ["region"]).groupBy("region", "seam", "level").agg(tiles)
+    tile, mark = _tile_at(F.col("at")).alias("tile"), F.lit(True).alias("served")
+    return lookup_join(served, levels, ["region"]).select("region", "seam", "level", tile, mark).distinct()
 
 
 def _km_out(cell: str) -> Column:
@@ -131,10 +130,9 @@ def _tile_at(position: Column) -> Column:
     return F.array(*(F.floor(position[axis] / size) for axis, size in enumerate(_cells_per_tile())))
 
 
-def _tile_of(cell: str) -> list[Column]:
-    """The column and row of a cell's tile, or -1 outside the service area."""
-    tile = _tile_at(_position(cell))
-    return [F.when(F.array_contains("tiles", tile), tile[axis]).otherwise(-1) for axis in (0, 1)]
+def _served_position(prefix: str) -> dict[str, Column]:
+    """The column and row of a `tile`, or -1 outside the service area."""
+    return {prefix + name: F.when(F.col("served"), F.col("tile")[axis]).otherwise(-1) for axis, name in enumerate("xy")}
 
 
 def _tile_bounds() -> dict[str, Column]:
