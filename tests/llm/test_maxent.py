@@ -1,13 +1,16 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_kept, numbered, prose, table, with_clashing_columns
 from tripflow.llm.corpus_counts import BLOCK_BYTES
-from tripflow.llm.maxent import score_texts, train_maxent
+from tripflow.llm.maxent import SharedSoftmax, score_texts, train_maxent
 from tripflow.llm.queries import maxent_scores
 
 
@@ -66,6 +69,29 @@ def test_the_tree_and_the_weights_grow_with_the_vocabulary(spark):
     assert len(set(large.tree.token_slots.tolist())) == 50_002
 
 
+def test_a_worker_holds_only_one_whole_copy_of_the_weights(spark):
+    softmax = train_maxent(numbered(spark, ["a b"]), rounds=0).softmax
+    shared, texts = SharedSoftmax.of(spark, softmax), pa.record_batch({"text": ["a b a b"]})
+    tracemalloc.start()
+    try:
+        changed = [np.frombuffer(slab["change"][0].as_py(), np.float16).any() for slab in shared.changes([texts])]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert any(changed)
+    assert peak < 1.1 * (4 * softmax.weights.size + softmax.visits.nbytes)
+
+
+def test_workers_get_their_texts_in_small_batches(spark, monkeypatch):
+    def changes(batches):
+        assert max(batch.nbytes for batch in batches) < 5 << 20
+        return iter(())
+
+    monkeypatch.setattr(SharedSoftmax, "changes", staticmethod(changes))
+    documents = spark.range(1000).selectExpr("id AS doc_id", "repeat('word ', 1500) AS text")
+    assert train_maxent(documents, rounds=1).train_tokens == 1_501_000
+
+
 def test_probabilities_of_all_texts_sum_to_one(spark):
     model = train_maxent(numbered(spark, [""] * 3000 + ["a", "b", "a b"] * 100), width=2, rounds=1)
     texts = longest = [""]

@@ -11,7 +11,8 @@ Training is one pass over all texts by iterative parameter mixing (McDonald, Hal
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -19,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import GOLDEN, mixed, offsets_of, ranges
@@ -32,6 +33,7 @@ from tripflow.llm.staging import (
     with_text_results,
 )
 from tripflow.llm.texts import WHITESPACE, Words, chunks
+from tripflow.session import temporary_setting
 
 # How far back each feature looks: a bigram, a trigram and two skip-grams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
@@ -46,6 +48,8 @@ _ROOT = 0
 _NO_TOKEN = -1
 _BATCH_TOKENS = 2048
 _ROWS_PER_SLAB = 256
+_ARROW_BATCH_BYTES = 4 << 20
+_ALIGNMENT_BYTES = 128
 # A row's step starts near 1 / _DAMPING, and falls as _MEMORY / visits once it has often been visited.
 _DAMPING, _MEMORY = 12, 32
 _SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
@@ -90,15 +94,23 @@ def score_texts(documents: DataFrame, model: MaxentModel) -> DataFrame:
     All unknown words are one token, with the pseudo-count alone. A null text is scored as an empty one, and each
     distinct text is scored once.
     """
-    rows, found = with_text_results(documents, _scores_by_text(documents, model))
+    shared = SharedSoftmax.of(documents.sparkSession, model.softmax)
+    with _small_batches(documents.sparkSession):
+        rows, found = with_text_results(documents, _scores_by_text(documents, shared))
+    shared.slabs.destroy()
     return rows.withColumns({name: F.col(found)[name] for name in _SCORES}).drop(found)
 
 
 @keeping_only_the_result
-def _scores_by_text(documents: DataFrame, model: MaxentModel) -> DataFrame:
+def _scores_by_text(documents: DataFrame, softmax: "SharedSoftmax") -> DataFrame:
     texts = distinct_texts(documents)
     schema = "digest binary, " + ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
-    return texts.rows.select("digest", "text").mapInArrow(model.softmax.scores, schema)
+    return texts.rows.select("digest", "text").mapInArrow(softmax.scores, schema)
+
+
+def _small_batches(spark: SparkSession) -> AbstractContextManager:
+    """A batch of texts is buffered several times outside the heap, and that memory is needed for the weights."""
+    return temporary_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES)
 
 
 @dataclass(frozen=True)
@@ -212,7 +224,7 @@ class ClassTree:
 def _counted_tree(texts: DataFrame, width: int) -> ClassTree:
     endings = width * width // 4
     seen = texts.mapInArrow(partial(_count_tokens, endings), "key long, ending int, count long")
-    with freeing_shuffles(texts.sparkSession):
+    with freeing_shuffles(texts.sparkSession), _small_batches(texts.sparkSession):
         vocabulary = seen.groupBy("key", "ending").agg(F.sum("count").alias("count")).toArrow()
     return ClassTree.of(vocabulary, width, endings)
 
@@ -239,13 +251,13 @@ class FactoredSoftmax:
         return self.shared_tree.value
 
     def scores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = replace(self, weights=self.weights.astype(np.float32))
         mass = self.tree.counts.sum() + PSEUDO_COUNT * self.tree.counts.size
         for chunk in chunks(batches):
             tokens = Tokens.of(chunk["text"], self.tree.ending_slots.size)
             numbers, logs = self.tree.numbers(tokens), []
             for owners, rows, choices, chosen in self._batches(tokens, numbers):
-                taken = local._probabilities(rows, choices)[np.arange(chosen.size), chosen]
+                odds, totals = self._odds((self.weights.take(own, axis=0) for own in rows), choices)
+                taken = odds[np.arange(chosen.size), chosen] / totals
                 logs.append(np.bincount(owners, np.log10(taken, dtype=float)))
             counts = self.tree.counts[numbers].astype(np.int64)
             per_token = {
@@ -257,18 +269,12 @@ class FactoredSoftmax:
             totals = {name: np.add.reduceat(values, tokens.offsets[:-1]) for name, values in per_token.items()}
             yield pa.record_batch({"digest": chunk["digest"], **totals})
 
-    def changes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Train a copy on one worker's texts, and give its new `visits` and its `change` by slab of rows."""
-        local = replace(self, weights=self.weights.astype(np.float32), visits=self.visits.copy())
+    def learn(self, batches: Iterator[pa.RecordBatch]) -> None:
+        """Run gradient steps over some texts, in place."""
         for chunk in chunks(batches):
             tokens = Tokens.of(chunk["text"], self.tree.ending_slots.size)
             for _, *batch in self._batches(tokens, self.tree.numbers(tokens)):
-                local._descend(*batch)
-        for number, first in enumerate(range(0, self.visits.size, _ROWS_PER_SLAB)):
-            slab = slice(first, first + _ROWS_PER_SLAB)
-            visits = local.visits[slab] - self.visits[slab]
-            change = (local.weights[slab] - self.weights[slab]).astype(np.float16)
-            yield pa.record_batch({"slab": [number], "visits": [visits.tobytes()], "change": [change.tobytes()]})
+                self._descend(*batch)
 
     def _batches(self, tokens: Tokens, numbers: np.ndarray) -> Iterator[tuple]:
         """Sparse batches of choices: the token that each is for, every feature's row, its class and what was chosen."""
@@ -286,28 +292,91 @@ class FactoredSoftmax:
             rows >>= 32
             yield owners, rows.view(np.int64) + first_rows, choices, chosen
 
-    def _probabilities(self, rows: np.ndarray, choices: np.ndarray) -> np.ndarray:
+    def _odds(self, weights: Iterable[np.ndarray], choices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The odds of the branches of each choice and their total, given its row of `weights` for every feature."""
         logits = self.tree.log_priors.take(choices, axis=0)
-        for feature_rows in rows:
-            logits += self.weights.take(feature_rows, axis=0)
+        for feature_weights in weights:
+            logits += feature_weights
         odds = np.exp(logits, out=logits)
-        odds /= np.einsum("ij->i", odds)[:, None]
-        return odds
+        return odds, np.einsum("ij->i", odds)
 
     def _descend(self, rows: np.ndarray, choices: np.ndarray, chosen: np.ndarray) -> None:
         """One gradient step, in place. A row that is busy in this batch moves by at most its mean gradient."""
-        gradients = self._probabilities(rows, choices)
-        gradients[np.arange(chosen.size), chosen] -= 1
+        # Of several values put in one place the last stays, so the batch is turned round to keep each row's first.
+        rows, choices, chosen = rows[:, ::-1].copy(), choices[::-1], chosen[::-1]
+        weights = [self.weights.take(own, axis=0) for own in rows]
+        gradients, totals = self._odds(weights, choices)
+        gradients /= totals[:, None]
+        places = np.arange(chosen.size)
+        gradients[places, chosen] -= 1
+        whole_row, per_row = f"V{self.weights.strides[0]}", self.weights.shape[1] // 2
+        whole_rows, pairs = (self.weights.view(kind).ravel() for kind in (whole_row, np.complex64))
+        scaled = np.empty_like(gradients)
+        for feature_rows, moved in zip(rows, weights):
+            earlier, repeats = self._visit(feature_rows, places)
+            steps = -1 / (_DAMPING + self.visits.take(feature_rows) - earlier + earlier / _MEMORY)
+            moved += np.multiply(gradients, steps.astype(np.float32)[:, None], out=scaled)
+            # Adding at repeated places costs per element. So a row's first change is stored as a whole row, and only
+            # its later ones are added, two weights at a time as one complex number.
+            whole_rows.put(feature_rows, moved.view(whole_row))
+            cells = feature_rows.take(repeats)[:, None] * per_row + np.arange(per_row)
+            np.add.at(pairs, cells.ravel(), scaled.take(repeats, axis=0).view(np.complex64).ravel())
+
+    def _visit(self, rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count a visit to each of `rows`. Gives the earlier counts, and all places but a row's last, backwards."""
         earlier = self.visits.take(rows)
-        np.add.at(self.visits, rows.ravel(), 1)
-        steps = (-1 / (_DAMPING + self.visits.take(rows) - earlier + earlier / _MEMORY)).astype(np.float32)
-        # Adding at repeated places costs per element, so two weights at a time are added as one complex number.
-        pairs, per_row = self.weights.view(np.complex64).ravel(), self.weights.shape[1] // 2
-        columns, scaled = np.tile(np.arange(per_row), chosen.size), np.empty_like(gradients)
-        for feature_rows, step in zip(rows, steps):
-            cells = np.repeat(feature_rows * per_row, per_row)
-            cells += columns
-            np.add.at(pairs, cells, np.einsum("ij,i->ij", gradients, step, out=scaled).view(np.complex64).ravel())
+        # For a moment each count makes way for the last place of its row.
+        self.visits.put(rows, places)
+        repeats = np.flatnonzero(self.visits.take(rows) != places)[::-1]
+        self.visits.put(rows, earlier + 1)
+        np.add.at(self.visits, rows.take(repeats), 1)
+        return earlier, repeats
+
+
+@dataclass(frozen=True)
+class SharedSoftmax:
+    """A softmax as tasks get it. It is packed by slab of rows, so that a task's own copy is its only whole one."""
+
+    tree: Broadcast[ClassTree]
+    slabs: Broadcast[list[tuple]]
+    shape: tuple[int, int]
+
+    @classmethod
+    def of(cls, spark: SparkSession, softmax: FactoredSoftmax) -> "SharedSoftmax":
+        count = math.ceil(softmax.visits.size / _ROWS_PER_SLAB)
+        slabs = [(_packed(softmax.weights[slab]), _packed(softmax.visits[slab])) for slab in map(_slab, range(count))]
+        return cls(softmax.shared_tree, spark.sparkContext.broadcast(slabs), softmax.weights.shape)
+
+    def scores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return self._copy().scores(batches)
+
+    def changes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Train a copy on one worker's texts, and give its new `visits` and its `change` by slab of rows."""
+        local = self._copy()
+        local.learn(batches)
+        for number, (weights, visits) in enumerate(self.slabs.value):
+            new_visits = local.visits[_slab(number)] - _unpacked(*visits)
+            change = (local.weights[_slab(number)].ravel() - _unpacked(*weights)).astype(np.float16)
+            yield pa.record_batch({"slab": [number], "visits": [new_visits.tobytes()], "change": [change.tobytes()]})
+
+    def _copy(self) -> FactoredSoftmax:
+        # Workers are reused, and Arrow keeps the memory that their earlier tasks freed.
+        pa.default_memory_pool().release_unused()
+        local = FactoredSoftmax(self.tree, _aligned_weights(self.shape), np.empty(self.shape[0], np.int64))
+        for number, (weights, visits) in enumerate(self.slabs.value):
+            local.weights[_slab(number)] = _unpacked(*weights).reshape(-1, self.shape[1])
+            local.visits[_slab(number)] = _unpacked(*visits)
+        return local
+
+
+def _aligned_weights(shape: tuple[int, int]) -> np.ndarray:
+    """Room for weights in single precision, placed so that a row lies on as few cache lines as possible."""
+    room = np.empty(4 * math.prod(shape) + _ALIGNMENT_BYTES, np.uint8)
+    return np.ndarray(shape, np.float32, room, offset=-room.ctypes.data % _ALIGNMENT_BYTES)
+
+
+def _slab(number: int) -> slice:
+    return slice(number * _ROWS_PER_SLAB, (number + 1) * _ROWS_PER_SLAB)
 
 
 def _histories(symbols: np.ndarray, place: np.ndarray, features: tuple[tuple[int, ...], ...]) -> list[np.ndarray]:
@@ -321,22 +390,16 @@ def _mixed_round(texts: DataFrame, softmax: FactoredSoftmax, workers: int) -> Fa
     """Train the workers side by side and average their changes. Only that average is collected."""
     worker = F.pmod(F.shiftright("draw", 32), F.lit(workers)).cast("int")
     shares = texts.repartitionById(workers, worker).sortWithinPartitions("draw")
-    tree, shape = softmax.shared_tree, softmax.weights.shape
-    state = texts.sparkSession.sparkContext.broadcast([_packed(softmax.weights), _packed(softmax.visits)])
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, visits = (_unpacked(*packed) for packed in state.value)
-        return FactoredSoftmax(tree, weights.reshape(shape), visits).changes(batches)
-
-    changes = shares.mapInArrow(train, "slab long, visits binary, change binary")
-    with freeing_shuffles(texts.sparkSession):
+    shared = SharedSoftmax.of(texts.sparkSession, softmax)
+    changes = shares.mapInArrow(shared.changes, "slab long, visits binary, change binary")
+    with freeing_shuffles(texts.sparkSession), _small_batches(texts.sparkSession):
         slabs = changes.groupBy("slab").applyInArrow(_mean_change, changes.schema).toArrow()
-    state.destroy()
+    shared.slabs.destroy()
     weights, visits = softmax.weights.copy(), softmax.visits.copy()
     for number, new_visits, change in zip(slabs["slab"].to_pylist(), slabs["visits"], slabs["change"]):
-        slab = slice(number * _ROWS_PER_SLAB, (number + 1) * _ROWS_PER_SLAB)
+        slab = _slab(number)
         visits[slab] += np.frombuffer(new_visits.as_buffer(), np.int64)
-        weights[slab] += np.frombuffer(change.as_buffer(), np.float16).reshape(-1, shape[1])
+        weights[slab] += np.frombuffer(change.as_buffer(), np.float16).reshape(-1, shared.shape[1])
     return replace(softmax, weights=weights, visits=visits)
 
 
