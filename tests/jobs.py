@@ -1,4 +1,4 @@
-"""Count the Spark jobs that a piece of code starts."""
+"""Count the Spark jobs that a piece of code starts, and measure their tasks."""
 
 import uuid
 from collections.abc import Iterator
@@ -17,3 +17,13 @@ def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     jobs.extend(context.statusTracker().getJobIdsForGroup(group))
+
+
+def task_metrics(spark: SparkSession, jobs: list[int]) -> list:
+    """What Spark recorded of every task of some finished jobs."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    lists = (context.statusStore().taskList(stage, 0, 100_000) for stage in stages)
+    recorded = (tasks.apply(number).taskMetrics() for tasks in lists for number in range(tasks.size()))
+    return [metrics.get() for metrics in recorded if metrics.isDefined()]

@@ -5,10 +5,10 @@ from itertools import combinations, permutations
 import pytest
 
 from tests.brute_force import matching_size, term
-from tests.jobs import counting_jobs
+from tests.jobs import counting_jobs, task_metrics
 from tests.rows import bronze, km, point, trip, values
 from tripflow.network import queries
-from tripflow.network.fleet import fewest_shifts
+from tripflow.network.fleet import PAIRS_PER_TASK, fewest_shifts
 from tripflow.network.rides import shared_rides
 from tripflow.network.zones import OUTSIDE, service_zones, zone_tiles
 from tripflow.operators.matching import EDGES_PER_NODE, EDGES_PER_TASK
@@ -61,6 +61,35 @@ def test_a_day_too_large_for_one_task_is_solved_in_tens_of_jobs(spark, configure
     assert len(jobs) < 100
 
 
+def busy_day(size, **fields):
+    """Short trips within two hours, each of which many others may follow."""
+    chance = random.Random(size)
+
+    def anywhere():
+        return point(7 + chance.random() / 40, 45 + chance.random() / 50)
+
+    times = [MORNING + timedelta(seconds=chance.randrange(7200)) for _ in range(size)]
+    return [trip(time, origin_coord=anywhere(), destination_coord=anywhere(), **fields) for time in times]
+
+
+def test_a_busy_day_shuffles_its_journeys_and_not_their_successors(spark):
+    day = journeys(bronze(spark, *busy_day(1000)))
+    with counting_jobs(spark) as jobs:
+        assert fewest_shifts(day).collect()[0].trips == 1000
+    assert sum(task.shuffleWriteMetrics().recordsWritten() for task in task_metrics(spark, jobs)) < 3 * 1000
+
+
+def test_days_get_the_same_fleet_within_a_task_and_across_tasks(spark, configure):
+    days = journeys(bronze(spark, *busy_day(200, region="Busy"), *busy_day(40, region="Quiet")))
+    default = EDGES_PER_NODE.of(spark)
+    configure(EDGES_PER_NODE.key, 1)
+    within = sorted(fewest_shifts(days).collect())
+    configure(EDGES_PER_NODE.key, default)
+    configure(PAIRS_PER_TASK.key, 1000)
+    configure(UNTILED_ROWS.key, 2)
+    assert sorted(fewest_shifts(days).collect()) == within
+
+
 def test_a_vehicle_waits_fifteen_minutes_and_not_past_midnight(spark):
     starts = {"Patient": (MORNING, 900), "Gone": (MORNING, 901), "Night": (datetime(2024, 5, 20, 23, 59), 120)}
     rows = [

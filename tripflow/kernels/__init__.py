@@ -6,7 +6,7 @@ and Arrow but no copy of this package.
 
 from pyspark import cloudpickle
 
-from tripflow.kernels import augmenting_paths, districts, frequent_items, greedy_pairs, kmeans, unicode_text
+from tripflow.kernels import augmenting_paths, districts, frequent_items, greedy_pairs, kmeans, successions, unicode_text
 
-for _module in (augmenting_paths, districts, frequent_items, greedy_pairs, kmeans, unicode_text):
+for _module in (augmenting_paths, districts, frequent_items, greedy_pairs, kmeans, successions, unicode_text):
     cloudpickle.register_pickle_by_value(_module)

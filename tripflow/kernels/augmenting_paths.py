@@ -1,6 +1,7 @@
 """Maximum matching of a graph that fits in a task's memory, and the search through one block of a larger."""
 
 from collections import deque
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,30 @@ def matched_edges(edges: pd.DataFrame) -> pd.DataFrame:
             ends = released[released != _NONE]
 
 
+def matched_lefts(graphs: np.ndarray, few_per_node: Callable[..., pd.DataFrame], count: int) -> np.ndarray:
+    """Whether each node is matched as a left one, in a maximum matching whose edges are fetched only as needed.
+
+    Node `n` stands on both sides of graph `graphs[n]`. `few_per_node(lefts, rights, count, random)` draws up to `count`
+    edges per left node. Edges that the covering nodes miss are added until there are none, and then no larger
+    matching exists (König's theorem).
+    """
+    nodes, random = np.arange(graphs.size), np.random.default_rng(0)
+    is_matched = np.zeros(graphs.size, bool)
+    edges = few_per_node(nodes, nodes, count, random)
+    while len(edges):
+        matching = matched_edges(edges)
+        # The next round tries these edges first, and so starts from a matching as large as this one.
+        edges.loc[matching.index, "choice"] = edges["choice"].min() - 1
+        is_matched[nodes] = np.isin(nodes, matching["left"])
+        lefts = np.setdiff1d(nodes, matching["left"][matching["covers_left"]], assume_unique=True)
+        rights = np.setdiff1d(nodes, matching["right"][~matching["covers_left"]], assume_unique=True)
+        missed = few_per_node(lefts, rights, count, random)
+        is_unproven = np.isin(graphs, graphs[missed["left"]])
+        nodes = np.flatnonzero(is_unproven)
+        edges = pd.concat([edges[is_unproven[edges["left"]]], missed], ignore_index=True)
+    return is_matched
+
+
 def explore_block(steps: pa.Table, arrivals: pa.Table) -> pa.Table:
     """Extend alternating paths through one block of left nodes, visiting each of those once.
 
