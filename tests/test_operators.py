@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.brute_force import matching_size
+from tests.jobs import counting_jobs, task_metrics
 from tests.rows import values
 from tripflow.kernels.augmenting_paths import matched_edges
 from tripflow.operators.box_counts import BoxCounter
@@ -18,6 +19,7 @@ from tripflow.operators.joins import lookup_join, salted_join
 from tripflow.operators.keyed import upserted
 from tripflow.operators.matching import EDGES_PER_NODE, EDGES_PER_TASK, maximum_matching
 from tripflow.operators.ordered import exact_percentiles, with_preceding, with_running_total
+from tripflow.session import ROWS_PER_TASK
 from tripflow.sources.datasets import local_table
 
 
@@ -94,6 +96,22 @@ def test_box_counts_include_edges_and_repeats(spark, chance, either_method):
     assert values(found, "key", "box", "week", "points") == sorted(answer for answer in answers if answer[-1])
 
 
+def test_sweeping_more_boxes_takes_more_tasks_and_not_larger_ones(spark, configure):
+    configure(ROWS_PER_TASK.key, 100_000)
+
+    def peak_memory(keys):
+        bounds = "named_struct('min_lat', -1d, 'min_lon', -1d - id, 'max_lat', 1d, 'max_lon', 1d + id) AS box"
+        boxes = spark.range(keys * 50).selectExpr("id div 50 AS key", bounds)
+        centre = "named_struct('lon', 0d, 'lat', 0d) AS point"
+        points = spark.range(keys * 50).selectExpr("id div 50 AS key", "id % 50 AS week", centre)
+        with counting_jobs(spark) as jobs:
+            counts = BoxCounter(boxes, ["key"]).count(points, by=["week"])
+        assert counts.groupBy("points").count().collect() == [(1, keys * 2500)]
+        return max(task.peakExecutionMemory() for task in task_metrics(spark, jobs))
+
+    assert peak_memory(48) < 1.5 * peak_memory(12)
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, chance):
     chain = chance.sample(range(1000), 1000)
     edges = [*zip(chain, chain[1:]), *((2000, n) for n in range(2001, 2200)), (3000, 3001), (3001, 3000)]

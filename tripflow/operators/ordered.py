@@ -21,22 +21,30 @@ _COORDINATE_BIN_DEGREES = 0.002
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, name: str, most_rows: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    amount: Column,
+    name: str,
+    most_rows: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add `name`, the sum of `amount` up to and including each row, and `group_total`, its final value.
 
     Null is a key like any other. Rows that tie in `order` are summed in no particular sequence.
     A caller that has measured the `most_rows` of any group spares the slicing if they fit a task.
+    With `tasks` the rows are sorted in that many partitions, however few bytes they take in the shuffle.
     """
     if most_rows is not None and most_rows <= ROWS_PER_TASK.of(rows.sparkSession):
+        rows = rows.repartition(tasks, *keys) if tasks else rows
         group = Window.partitionBy(*keys)
         so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return rows.withColumns({name: F.sum(amount).over(so_far), "group_total": F.sum(amount).over(group)})
 
     # Slice borders come from a sample. The checkpoint fixes them, so both reads below see the same slices.
-    sliced = checkpoint(
-        rows.repartitionByRange(*keys, *order).withColumns({"_slice": F.spark_partition_id(), "_amount": amount})
-    ).withColumn("_group", F.struct(*keys))
+    ranged = rows.repartitionByRange(tasks, *keys, *order) if tasks else rows.repartitionByRange(*keys, *order)
+    sliced = checkpoint(ranged.withColumns({"_slice": F.spark_partition_id(), "_amount": amount}))
+    sliced = sliced.withColumn("_group", F.struct(*keys))
     subtotals = sliced.groupBy("_group", "_slice").agg(F.sum("_amount").alias("subtotal"))
     slices = Window.partitionBy("_group")
     carried = subtotals.select(
@@ -46,8 +54,9 @@ def with_running_total(
         F.sum("subtotal").over(slices).alias("group_total"),
     )
     so_far = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = lookup_join(sliced, carried, ["_group", "_slice"])
     return (
-        lookup_join(sliced, carried, ["_group", "_slice"])
+        (joined.repartition(tasks, "_slice", *keys) if tasks else joined)
         .withColumn(name, F.col("_carried") + F.sum("_amount").over(so_far))
         .select(*rows.columns, name, "group_total")
     )
