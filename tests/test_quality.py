@@ -1,11 +1,16 @@
 """Cleaning raw rows. The faults in them are made up for the tests."""
 
+import pytest
+
 from tests.brute_force import term
+from tests.jobs import counting_jobs, task_metrics
 from tests.rows import FIELDS, bronze, trip, values
+from tripflow.operators.joins import sparse_join
 from tripflow.quality import queries
 from tripflow.quality.cleaning import cleaned_rows, cleaning_effect
 from tripflow.quality.key_audit import key_errors
 from tripflow.quality.repair import with_swaps_undone
+from tripflow.session import BROADCAST_ROWS
 
 
 def at(hour, **faults):
@@ -54,6 +59,30 @@ def test_exact_repeats_within_a_feed_are_one_real_trip(spark):
     assert key_errors(bronze(spark, at(8), at(8), at(8))).collect() == [("Alder", 1, 1, 0, 0)]
 
 
+def test_the_audit_shuffles_little_more_once_repeats_are_too_many_to_broadcast(spark, configure):
+    singles = [trip(f"{year}-05-20 08:15:00") for year in range(1000, 7000)]
+    matches = [row | {"feed": "app_usage"} for row in singles[100:300]]
+    rows = bronze(spark, *singles, *singles[:200], *matches)
+
+    def shuffled():
+        with counting_jobs(spark) as jobs:
+            assert key_errors(rows).collect() == [("Alder", 6000, 6000, 0, 0)]
+        return sum(task.shuffleWriteMetrics().recordsWritten() for task in task_metrics(spark, jobs))
+
+    with_broadcasts = shuffled()
+    configure(BROADCAST_ROWS.key, 100)
+    assert shuffled() < with_broadcasts + len(singles)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_sparse_join_equals_a_plain_one(spark, configure, how):
+    configure(BROADCAST_ROWS.key, 5)
+    rows = spark.range(900).selectExpr("id", "nullif(id % 300, 0) AS key")
+    lookup = spark.range(60).selectExpr("nullif(id % 40, 0) AS key", "id AS label")
+    found, expected = sparse_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how)
+    assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
 def test_a_rare_spelling_or_a_lone_row_never_turns_a_good_point_round(spark):
     swapped = [at(9, region=name, origin_coord="POINT (45.01 7.61)") for name in ("ALDER", "Lonely")]
     righted = with_swaps_undone(bronze(spark, *swapped, *(at(hour) for hour in range(5))))

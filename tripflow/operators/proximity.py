@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.points import KM_PER_DEGREE, TRIP_ENDS, lon_lat, make_point, within_km
 from tripflow.functions.times import epoch_seconds
 from tripflow.operators.components import both_ways, connected_components
-from tripflow.operators.joins import block_join, lookup_join
+from tripflow.operators.joins import block_join, lookup_join, sparse_join
 from tripflow.operators.tiles import nearby_join
 from tripflow.sources.scratch import checkpoint, snapshot
 
@@ -52,8 +52,8 @@ class NearTrips:
         bundles = snapshot(_bundled(trips), widest=F.max("spread"))
         # A bundle goes by the lowest id of its trips.
         shared = bundles.rows.where(F.col("size") > 1).select(*_BUNDLE_KEY, F.col("row_id").alias("bundle"))
-        bundle = F.coalesce("bundle", "row_id")
-        self._trips = lookup_join(trips, shared, _BUNDLE_KEY, "left").withColumn("bundle", bundle)
+        membership = {"bundle": F.coalesce("bundle", "row_id"), "shares_bundle": F.isnotnull("bundle")}
+        self._trips = sparse_join(trips, shared, _BUNDLE_KEY, "left").withColumns(membership)
         self._pairs = _near_bundles(bundles.rows, rule, bundles.metrics["widest"] or 0.0)
 
     def partners(self) -> DataFrame:
@@ -83,18 +83,21 @@ class NearTrips:
         return trips.select(*self._columns, partners.alias("partners"), closest.alias("closest"))
 
     def components(self) -> DataFrame:
-        """Every trip with its `component`, which is equal along chains of partners, and null without any."""
+        """Every trip with its `component`, which is equal along chains of partners, and null without any.
+
+        `shares_bundle` is false only for trips that have no copy in their own feed.
+        """
         ends = self._pairs.select("earlier.row_id", "later.row_id", "settled").toDF("node", "neighbour", "settled")
         pairs = snapshot(ends, straddling=F.count_if(~F.col("settled")))
         labels = connected_components(pairs.rows.where("settled")).toDF("bundle", "component")
-        trips = lookup_join(self._members(), labels, ["bundle"], "left").drop("bundle")
+        trips = sparse_join(self._members("shares_bundle"), labels, ["bundle"], "left").drop("bundle")
         if not pairs.metrics["straddling"]:
             return trips
         opened = self._opened(both_ways(pairs.rows.where(~F.col("settled"))).toDF("bundle", "other_bundle"))
         return _joined_by(checkpoint(trips), opened.select("own.row_id", F.col("other.row_id").alias("other_id")))
 
-    def _members(self) -> DataFrame:
-        return self._trips.select(*self._columns, "bundle")
+    def _members(self, *further: str) -> DataFrame:
+        return self._trips.select(*self._columns, "bundle", *further)
 
     def _summary(self) -> Column:
         """An aggregate over links from `own` to `other`."""
@@ -110,7 +113,7 @@ class NearTrips:
 
         `own` is a single trip, and `other` stands for the `size` exact copies of one position.
         """
-        involved = lookup_join(self._trips, straddling.select("bundle").distinct(), ["bundle"])
+        involved = sparse_join(self._trips, straddling.select("bundle").distinct(), ["bundle"])
         members = checkpoint(involved.select("bundle", "row_id", *_POSITION))
         positions = (
             members.groupBy("bundle", *_POSITION)
@@ -201,8 +204,8 @@ def _joined_by(trips: DataFrame, links: DataFrame) -> DataFrame:
     """Merge the components of `trips` along further `links` from a `row_id` to an `other_id`."""
     links = checkpoint(links)
     trips = trips.withColumn("node", F.coalesce("component", "row_id"))
-    nodes = snapshot(trips.select("row_id", "node").join(links.select("row_id").distinct(), "row_id"))
+    nodes = snapshot(sparse_join(trips.select("row_id", "node"), links.select("row_id").distinct(), ["row_id"]))
     half = lookup_join(links, nodes, ["row_id"]).select("other_id", "node").toDF("row_id", "neighbour").distinct()
     edges = checkpoint(lookup_join(half, nodes, ["row_id"]).select("node", "neighbour").distinct())
-    merged = lookup_join(trips, connected_components(edges).toDF("node", "merged"), ["node"], "left")
+    merged = sparse_join(trips, connected_components(edges).toDF("node", "merged"), ["node"], "left")
     return merged.withColumn("component", F.coalesce("merged", "component")).drop("node", "merged")

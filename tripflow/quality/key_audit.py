@@ -20,19 +20,24 @@ def key_errors(bronze: DataFrame, rule: Nearness = SAME_TRIP) -> DataFrame:
     keeps beyond a real trip's first. So `silver_trips` is `real_trips - lost_trips + doubled_trips`.
     Exact repeats are one trip: they have the same matches, and without any they make a cluster of their own.
     """
-    survivors = silver_trips(bronze, "row_id")
-    kept = F.col("kept")
+    survivors = silver_trips(bronze, "row_id").select("row_id", F.lit(True).alias("survives"))
+    reports = located_rows(bronze).withColumn("journey", content_digest(*JOURNEY_KEY))
+    # Most reports have neither a match nor a repeat. Each is a real trip, and they are only counted per region.
+    journey = F.when(F.isnull("component") & F.col("shares_bundle"), F.col("journey"))
+    are_single = F.isnull("component") & F.isnull("journey")
+    real, kept = F.when(are_single, F.col("reports")).otherwise(1), F.col("kept")
     return (
-        NearTrips(located_rows(bronze).withColumn("journey", content_digest(*JOURNEY_KEY)), rule, "region", "journey")
+        NearTrips(reports, rule, "region", "journey")
         .components()
+        .select("row_id", "region", "component", journey.alias("journey"))
         .join(survivors, "row_id", "left")
-        .groupBy("region", "component", F.when(F.isnull("component"), F.col("journey")))
-        .agg(F.count("similarity_key").alias("kept"))
+        .groupBy("region", "component", "journey")
+        .agg(F.count("*").alias("reports"), F.count("survives").alias("kept"))
         .groupBy("region")
         .agg(
-            F.count("*").alias("real_trips"),
+            F.sum(real).alias("real_trips"),
             F.sum(kept).alias("silver_trips"),
-            F.count_if(kept == 0).alias("lost_trips"),
-            F.sum(F.greatest(kept - 1, F.lit(0))).alias("doubled_trips"),
+            F.sum(F.greatest(real - kept, F.lit(0))).alias("lost_trips"),
+            F.sum(F.greatest(kept - real, F.lit(0))).alias("doubled_trips"),
         )
     )
