@@ -7,10 +7,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_kept, numbered, prose, table, with_clashing_columns
 from tripflow.llm.corpus_counts import BLOCK_BYTES
-from tripflow.llm.maxent import SharedSoftmax, score_texts, train_maxent
+from tripflow.llm.maxent import FactoredSoftmax, SharedSoftmax, score_texts, train_maxent
 from tripflow.llm.queries import maxent_scores
 
 
@@ -92,6 +93,71 @@ def test_workers_get_their_texts_in_small_batches(spark, monkeypatch):
     assert train_maxent(documents, rounds=1).train_tokens == 1_501_000
 
 
+def test_one_pass_over_the_texts_counts_their_tokens_and_bytes(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted_text(number):
+        reads.add(1)
+        return f"word{number}"
+
+    model = train_maxent(spark.range(10).toDF("doc_id").withColumn("text", counted_text("doc_id")), rounds=0)
+    assert (reads.value, model.train_tokens, model.softmax.tree.keys.size) == (10, 20, 11)
+
+
+def test_small_splits_are_scored_with_one_copy_of_the_weights_per_core(spark, configure, monkeypatch):
+    cores, tasks, score = spark.sparkContext.defaultParallelism, spark.sparkContext.accumulator(0), SharedSoftmax.scores
+
+    def counted_scores(shared, batches):
+        tasks.add(1)
+        return score(shared, batches)
+
+    model = train_maxent(numbered(spark, ["a b"]), rounds=0)
+    monkeypatch.setattr(SharedSoftmax, "scores", counted_scores)
+    configure("spark.sql.files.maxRecordsPerFile", 1)
+    configure("spark.sql.files.minPartitionNum", 3 * cores)
+    found = scores(spark, model, ["a " * words for words in range(3 * cores)])
+    assert [row.n_tokens - 1 for row in found] == list(range(3 * cores))
+    assert tasks.value == cores
+
+
+def test_gradient_steps_reuse_their_working_memory(spark):
+    local = SharedSoftmax.of(spark, train_maxent(numbered(spark, [prose(1, 5000)]), rounds=0).softmax)._copy()
+    texts = pa.record_batch({"text": [prose(2, 2000)]})
+
+    def traced_after_the_first():
+        yield texts
+        tracemalloc.start()
+        yield texts
+
+    try:
+        local.learn(traced_after_the_first())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    bytes_read_per_step = local.visits.sum() // 2 * local.weights.strides[0]
+    assert peak < bytes_read_per_step
+
+
+def test_gradient_steps_equal_the_plain_formula(spark, monkeypatch):
+    text = prose(1, 5000) + " over and over" * 500
+    local = SharedSoftmax.of(spark, train_maxent(numbered(spark, [text]), rounds=0).softmax)._copy()
+    weights, visits, descend = local.weights.copy(), local.visits.copy(), FactoredSoftmax._descend
+
+    def descend_both(softmax, rows, choices, chosen, *others):
+        odds = np.exp(softmax.tree.log_priors[choices] + weights[rows].sum(axis=0))
+        gradients = odds / odds.sum(axis=1, keepdims=True) - np.eye(softmax.tree.width)[chosen]
+        new = np.bincount(rows.ravel(), minlength=visits.size)
+        np.subtract.at(weights, rows, gradients / (12 + new + visits / 32)[rows, None])
+        visits[:] += new
+        descend(softmax, rows, choices, chosen, *others)
+
+    monkeypatch.setattr(FactoredSoftmax, "_descend", descend_both)
+    local.learn(pa.record_batch({"text": [part]}) for part in ("", text, "a few words"))
+    assert visits.any() and np.array_equal(local.visits, visits)
+    np.testing.assert_allclose(local.weights, weights, atol=1e-5)
+
+
 def test_probabilities_of_all_texts_sum_to_one(spark):
     model = train_maxent(numbered(spark, [""] * 3000 + ["a", "b", "a b"] * 100), width=2, rounds=1)
     texts = longest = [""]

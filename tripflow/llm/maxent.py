@@ -14,11 +14,13 @@ import math
 from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +49,8 @@ _END = 0
 _ROOT = 0
 _NO_TOKEN = -1
 _BATCH_TOKENS = 2048
+# Scoring is cheaper than learning, so a scoring task takes as much text as this many workers.
+_SHARES_PER_SCORING_TASK = 3
 _ROWS_PER_SLAB = 256
 _ARROW_BATCH_BYTES = 4 << 20
 _ALIGNMENT_BYTES = 128
@@ -73,13 +77,11 @@ def train_maxent(documents: DataFrame, width: int = 32, rows_per_feature: int =
     """
     if width < 2 or width % 2:
         raise ValueError("the width must be a positive even number")
-    texts = documents.select(text_or_empty().alias("text"))
-    tree = documents.sparkSession.sparkContext.broadcast(_counted_tree(texts, width))
+    tree, text_bytes = _counted_tree(documents.select(text_or_empty().alias("text")), width)
+    tree = documents.sparkSession.sparkContext.broadcast(tree)
     softmax = FactoredSoftmax.untrained(tree, rows_per_feature)
-    # Every worker sends back all weights, so its share grows with them and the shuffle stays linear in the text.
-    share_bytes = BLOCK_BYTES.of(documents.sparkSession) * (1 + softmax.tree.class_slots.size / rows_per_feature)
+    share_bytes = _share_bytes(documents.sparkSession, softmax)
 
-    text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     # The id is part of the draw so that copies go to different workers.
     drawn = documents.select(text_or_empty().alias("text"), F.xxhash64("doc_id", "text").alias("draw"))
     for part in range(rounds if text_bytes else 0):
@@ -95,17 +97,26 @@ def score_texts(documents: DataFrame, model: MaxentModel) -> DataFrame:
     distinct text is scored once.
     """
     shared = SharedSoftmax.of(documents.sparkSession, model.softmax)
+    task_bytes = _SHARES_PER_SCORING_TASK * _share_bytes(documents.sparkSession, model.softmax)
     with _small_batches(documents.sparkSession):
-        rows, found = with_text_results(documents, _scores_by_text(documents, shared))
+        rows, found = with_text_results(documents, _scores_by_text(documents, shared, task_bytes))
     shared.slabs.destroy()
     return rows.withColumns({name: F.col(found)[name] for name in _SCORES}).drop(found)
 
 
 @keeping_only_the_result
-def _scores_by_text(documents: DataFrame, softmax: "SharedSoftmax") -> DataFrame:
-    texts = distinct_texts(documents)
+def _scores_by_text(documents: DataFrame, softmax: "SharedSoftmax", task_bytes: float) -> DataFrame:
+    texts, cores = distinct_texts(documents), documents.sparkSession.sparkContext.defaultParallelism
+    # Every task first unpacks all weights, so small splits are joined, into the same number of tasks for each core.
+    tasks = cores * max(1, math.ceil(texts.size_in_bytes / task_bytes / cores))
     schema = "digest binary, " + ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
-    return texts.rows.select("digest", "text").mapInArrow(softmax.scores, schema)
+    return texts.rows.select("digest", "text").coalesce(tasks).mapInArrow(softmax.scores, schema)
+
+
+def _share_bytes(spark: SparkSession, softmax: "FactoredSoftmax") -> float:
+    """Every worker sends back all weights, so its share grows with them and the shuffle stays linear in the text."""
+    classes = softmax.tree.class_slots.size
+    return BLOCK_BYTES.of(spark) * (1 + classes / (softmax.visits.size // len(FEATURES + GROUP_FEATURES) - classes))
 
 
 def _small_batches(spark: SparkSession) -> AbstractContextManager:
@@ -132,17 +143,14 @@ class Tokens:
 
 
 def _count_tokens(endings: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def summed(rows: pa.Table) -> pa.Table:
-        totals = rows.group_by(["key", "ending"], use_threads=False).aggregate([("count", "sum")])
-        return totals.rename_columns({"count_sum": "count"})
-
-    def counted(chunk: pa.RecordBatch) -> pa.Table:
-        tokens = Tokens.of(chunk["text"], endings)
-        keys = tokens.keys.view(np.int64)
-        return summed(pa.table({"key": keys, "ending": tokens.endings, "count": np.ones_like(keys)}))
-
+    """Count the tokens of each batch. One more row, with `_NO_TOKEN` for an ending, counts its bytes and ends."""
     for batch in batches:
-        yield from summed(pa.concat_tables(map(counted, chunks([batch])))).to_batches()
+        parts = [Tokens.of(chunk["text"], endings) for chunk in chunks([batch])]
+        places, keys = pd.factorize(np.concatenate([tokens.keys for tokens in parts]).view(np.int64))
+        key_endings = np.full(keys.size + 1, _NO_TOKEN, np.int32)
+        key_endings[places] = np.concatenate([tokens.endings for tokens in parts])
+        counts = np.append(np.bincount(places), pc.sum(pc.binary_length(batch["text"])).as_py() + batch.num_rows)
+        yield pa.record_batch({"key": np.append(keys, _END), "ending": key_endings, "count": counts})
 
 
 @dataclass(frozen=True)
@@ -198,9 +206,15 @@ class ClassTree:
     def width(self) -> int:
         return self.log_priors.shape[1]
 
+    @cached_property
+    def multipliers(self) -> np.ndarray:
+        """Each class has a multiplier of its own, so histories that share a row in one class part in the others."""
+        return mixed(np.arange(self.class_slots.size, dtype=np.uint64) + GOLDEN) | 1
+
     def numbers(self, tokens: Tokens) -> np.ndarray:
-        keys, places = np.unique(tokens.keys, return_inverse=True)
-        found = np.searchsorted(self.keys, keys)
+        places, keys = pd.factorize(tokens.keys)
+        ascending, found = np.argsort(keys), np.empty(keys.size, np.int64)
+        found[ascending] = np.searchsorted(self.keys, keys[ascending])
         known = found < self.keys.size
         known[known] = self.keys[found[known]] == keys[known]
         return np.where(known, found, self.keys.size)[places]
@@ -216,17 +230,45 @@ class ClassTree:
         while slots.size:
             classes = slots // self.width
             levels.append((owners, classes, slots - classes * self.width))
-            below_root = classes != _ROOT
+            below_root = np.flatnonzero(classes != _ROOT)
             owners, slots = owners[below_root], self.class_slots[classes[below_root]]
         return tuple(map(np.concatenate, zip(*levels)))
 
 
-def _counted_tree(texts: DataFrame, width: int) -> ClassTree:
+def _counted_tree(texts: DataFrame, width: int) -> tuple[ClassTree, int]:
+    """The tree of all tokens and the size of all texts, from one pass over them."""
     endings = width * width // 4
     seen = texts.mapInArrow(partial(_count_tokens, endings), "key long, ending int, count long")
     with freeing_shuffles(texts.sparkSession), _small_batches(texts.sparkSession):
         vocabulary = seen.groupBy("key", "ending").agg(F.sum("count").alias("count")).toArrow()
-    return ClassTree.of(vocabulary, width, endings)
+    # Slices leave out the row with the size without copying the others.
+    size_row = max(0, pc.index(vocabulary["ending"], _NO_TOKEN).as_py())
+    text_bytes = sum(vocabulary["count"][size_row : size_row + 1].to_pylist())
+    tokens = pa.concat_tables([vocabulary[:size_row], vocabulary[size_row + 1 :]])
+    return ClassTree.of(tokens, width, endings), text_bytes
+
+
+class _Workspace:
+    """Working arrays that serve one batch after another. Fresh memory would have to be paged in for each of them."""
+
+    def __init__(self, arrays: int, width: int):
+        self._arrays, self._pair_numbers = np.empty((arrays, 0, width), np.float32), np.empty(0, np.int64)
+
+    def arrays(self, rows: int) -> np.ndarray:
+        """All arrays, each with that many rows of undefined values."""
+        count, room, width = self._arrays.shape
+        if room < rows:
+            self._arrays = _aligned_weights((count, rows + rows // 8, width))
+        return self._arrays[:, :rows]
+
+    def pairs_in(self, rows: np.ndarray) -> np.ndarray:
+        """The places of all pairs of weights in these rows."""
+        per_row = self._arrays.shape[2] // 2
+        places = (rows * per_row).repeat(per_row)
+        if self._pair_numbers.size < places.size:
+            self._pair_numbers = np.tile(np.arange(per_row), rows.size)
+        places += self._pair_numbers[: places.size]
+        return places
 
 
 @dataclass(frozen=True)
@@ -252,12 +294,14 @@ class FactoredSoftmax:
 
     def scores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mass = self.tree.counts.sum() + PSEUDO_COUNT * self.tree.counts.size
+        workspace = _Workspace(2, self.tree.width)
         for chunk in chunks(batches):
             tokens = Tokens.of(chunk["text"], self.tree.ending_slots.size)
             numbers, logs = self.tree.numbers(tokens), []
             for owners, rows, choices, chosen in self._batches(tokens, numbers):
-                odds, totals = self._odds((self.weights.take(own, axis=0) for own in rows), choices)
-                taken = odds[np.arange(chosen.size), chosen] / totals
+                odds, weights = workspace.arrays(chosen.size)
+                totals = self._odds(rows, choices, odds, repeat(weights))
+                taken = odds.take(np.arange(0, odds.size, self.tree.width) + chosen) / totals
                 logs.append(np.bincount(owners, np.log10(taken, dtype=float)))
             counts = self.tree.counts[numbers].astype(np.int64)
             per_token = {
@@ -271,10 +315,11 @@ class FactoredSoftmax:
 
     def learn(self, batches: Iterator[pa.RecordBatch]) -> None:
         """Run gradient steps over some texts, in place."""
+        workspace = _Workspace(2 + len(FEATURES + GROUP_FEATURES), self.tree.width)
         for chunk in chunks(batches):
             tokens = Tokens.of(chunk["text"], self.tree.ending_slots.size)
             for _, *batch in self._batches(tokens, self.tree.numbers(tokens)):
-                self._descend(*batch)
+                self._descend(*batch, workspace)
 
     def _batches(self, tokens: Tokens, numbers: np.ndarray) -> Iterator[tuple]:
         """Sparse batches of choices: the token that each is for, every feature's row, its class and what was chosen."""
@@ -285,52 +330,53 @@ class FactoredSoftmax:
         first_rows = np.arange(0, self.visits.size, rows_per_feature)[:, None]
         for start in range(0, numbers.size, _BATCH_TOKENS):
             owners, choices, chosen = self.tree.paths(slots[start : start + _BATCH_TOKENS])
-            # Each class has a multiplier of its own, so histories that share a row in one class part in the others.
-            rows = histories.take(start + owners, axis=1) * (mixed(choices.astype(np.uint64) + GOLDEN) | 1)
-            rows >>= 32
-            rows *= rows_per_feature
-            rows >>= 32
-            yield owners, rows.view(np.int64) + first_rows, choices, chosen
-
-    def _odds(self, weights: Iterable[np.ndarray], choices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The odds of the branches of each choice and their total, given its row of `weights` for every feature."""
-        logits = self.tree.log_priors.take(choices, axis=0)
-        for feature_weights in weights:
-            logits += feature_weights
-        odds = np.exp(logits, out=logits)
-        return odds, np.einsum("ij->i", odds)
-
-    def _descend(self, rows: np.ndarray, choices: np.ndarray, chosen: np.ndarray) -> None:
+            hashes = histories.take(start + owners, axis=1, mode="clip")
+            hashes *= self.tree.multipliers[choices]
+            hashes >>= 32
+            hashes *= rows_per_feature
+            hashes >>= 32
+            rows = hashes.view(np.int64)
+            rows += first_rows
+            yield owners, rows, choices, chosen
+
+    def _odds(self, rows: np.ndarray, choices: np.ndarray, odds: np.ndarray, read: Iterable[np.ndarray]) -> np.ndarray:
+        """Fill in the `odds` of each choice's branches and the weights `read` for every feature. Gives total odds."""
+        # No index is out of range. With "clip", NumPy writes to `out` directly and not through a copy.
+        logits = self.tree.log_priors.take(choices, axis=0, out=odds, mode="clip")
+        for feature_rows, weights in zip(rows, read):
+            logits += self.weights.take(feature_rows, axis=0, out=weights, mode="clip")
+        return np.einsum("ij->i", np.exp(logits, out=odds))
+
+    def _descend(self, rows: np.ndarray, choices: np.ndarray, chosen: np.ndarray, workspace: _Workspace) -> None:
         """One gradient step, in place. A row that is busy in this batch moves by at most its mean gradient."""
         # Of several values put in one place the last stays, so the batch is turned round to keep each row's first.
         rows, choices, chosen = rows[:, ::-1].copy(), choices[::-1], chosen[::-1]
-        weights = [self.weights.take(own, axis=0) for own in rows]
-        gradients, totals = self._odds(weights, choices)
+        gradients, scaled, *weights = workspace.arrays(chosen.size)
+        totals = self._odds(rows, choices, gradients, weights)
         gradients /= totals[:, None]
         places = np.arange(chosen.size)
-        gradients[places, chosen] -= 1
-        whole_row, per_row = f"V{self.weights.strides[0]}", self.weights.shape[1] // 2
+        gradients.ravel()[places * self.tree.width + chosen] -= 1
+        whole_row = f"V{self.weights.strides[0]}"
         whole_rows, pairs = (self.weights.view(kind).ravel() for kind in (whole_row, np.complex64))
-        scaled = np.empty_like(gradients)
         for feature_rows, moved in zip(rows, weights):
-            earlier, repeats = self._visit(feature_rows, places)
-            steps = -1 / (_DAMPING + self.visits.take(feature_rows) - earlier + earlier / _MEMORY)
+            earlier, new, repeats = self._visit(feature_rows, places)
+            steps = -_MEMORY / ((_DAMPING + new) * _MEMORY + earlier)
             moved += np.multiply(gradients, steps.astype(np.float32)[:, None], out=scaled)
             # Adding at repeated places costs per element. So a row's first change is stored as a whole row, and only
             # its later ones are added, two weights at a time as one complex number.
-            whole_rows.put(feature_rows, moved.view(whole_row))
-            cells = feature_rows.take(repeats)[:, None] * per_row + np.arange(per_row)
-            np.add.at(pairs, cells.ravel(), scaled.take(repeats, axis=0).view(np.complex64).ravel())
+            whole_rows.put(feature_rows, moved.view(whole_row), mode="clip")
+            later = scaled.take(repeats, axis=0, out=moved[: repeats.size], mode="clip")
+            np.add.at(pairs, workspace.pairs_in(feature_rows[repeats]), later.view(np.complex64).ravel())
 
-    def _visit(self, rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count a visit to each of `rows`. Gives the earlier counts, and all places but a row's last, backwards."""
-        earlier = self.visits.take(rows)
+    def _visit(self, rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Count a visit to each of `rows`. Gives earlier and new counts, and all places but a row's last, backwards."""
+        earlier = self.visits[rows]
         # For a moment each count makes way for the last place of its row.
-        self.visits.put(rows, places)
-        repeats = np.flatnonzero(self.visits.take(rows) != places)[::-1]
-        self.visits.put(rows, earlier + 1)
-        np.add.at(self.visits, rows.take(repeats), 1)
-        return earlier, repeats
+        self.visits[rows] = places
+        last = self.visits[rows]
+        new = np.bincount(last)[last]
+        self.visits[rows] = earlier + new
+        return earlier, new, np.flatnonzero(last != places)[::-1]
 
 
 @dataclass(frozen=True)
@@ -369,7 +415,7 @@ class SharedSoftmax:
         return local
 
 
-def _aligned_weights(shape: tuple[int, int]) -> np.ndarray:
+def _aligned_weights(shape: tuple[int, ...]) -> np.ndarray:
     """Room for weights in single precision, placed so that a row lies on as few cache lines as possible."""
     room = np.empty(4 * math.prod(shape) + _ALIGNMENT_BYTES, np.uint8)
     return np.ndarray(shape, np.float32, room, offset=-room.ctypes.data % _ALIGNMENT_BYTES)
